@@ -22,12 +22,18 @@ MONTH_FOLDER_PATTERN = f"^([^/]+)/{YEAR_PATTERN}/{MONTH_PATTERN}/"
 ORPHAN = "orphan"
 
 
-def source_month(key: Column) -> tuple[Column, Column]:
-    """The first year and month that a key names; both are null unless it names both."""
-    year = F.regexp_extract(key, YEAR_PATTERN, 1)
-    month = F.regexp_extract(key, MONTH_PATTERN, 1)
-    both_named = F.least(year, month) != ""
-    return F.when(both_named, year), F.when(both_named, month)
+def named_year(key: Column | str) -> Column:
+    """The digits of the first year that a key names, or the empty string."""
+    return F.regexp_extract(key, YEAR_PATTERN, 1)
+
+
+def named_month(key: Column | str) -> Column:
+    """The digits of the first month that a key names, or the empty string."""
+    return F.regexp_extract(key, MONTH_PATTERN, 1)
+
+
+def names_source_month(key: Column) -> Column:
+    return key.rlike(YEAR_PATTERN) & key.rlike(MONTH_PATTERN)
 
 
 def is_trip_file(key: Column) -> Column:

@@ -38,6 +38,11 @@ def load_zone_lookup(warehouse: Warehouse, zone_csv: str) -> DataFrame:
     return warehouse.publish(ZONE_TABLE, zones)
 
 
+def feature_rows(records: DataFrame, zones: DataFrame) -> DataFrame:
+    """Raw records with their source month as rows of the feature table, stamped with the time of the write."""
+    return trip_features(clean(records), zones).withColumn("processed_timestamp", F.current_timestamp())
+
+
 def process_month(warehouse: Warehouse, landing: Landing, month: Month, zone_csv: str, area: str = "") -> DataFrame:
     """Replace one month of the feature table from all of its landed files, and return it as stored.
 
@@ -86,8 +91,9 @@ def publish_metrics(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     return table.read().select(*metrics.columns)
 
 
-def log_summaries(warehouse: Warehouse, counts: DataFrame, run_time: datetime) -> DataFrame:
+def log_summaries(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     """Add this run's JSON summaries of ``file_counts`` to the processing log, and return them as stored."""
+    run_time = datetime.now(UTC)
     summaries = quality.run_summaries(counts, run_time)
     folder = warehouse.path("processing_logs", "success", f"{run_time:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}")
     summaries.write.json(folder)
@@ -109,8 +115,7 @@ def _check_usable(month: Month, landed: Sequence[LandedFile]) -> None:
 
 
 def _ingest(warehouse: Warehouse, raw: DataFrame, zones: DataFrame, months: Sequence[Month]) -> None:
-    run_time = datetime.now(UTC)
-    features = trip_features(clean(raw), zones).withColumn("processed_timestamp", F.lit(run_time))
+    features = feature_rows(with_source_month(raw), zones)
     counts, _ = concurrently(
         warehouse.spark,
         lambda: materialize(quality.file_counts(raw)),
@@ -120,7 +125,7 @@ def _ingest(warehouse: Warehouse, raw: DataFrame, zones: DataFrame, months: Sequ
         warehouse.spark,
         lambda: warehouse.register(FEATURE_TABLE),
         lambda: publish_metrics(warehouse, counts),
-        lambda: log_summaries(warehouse, counts, run_time),
+        lambda: log_summaries(warehouse, counts),
     )
 
 

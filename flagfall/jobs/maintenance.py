@@ -15,7 +15,7 @@ from flagfall.sources import files
 from flagfall.sources.month_table import ORPHANS, MonthTable
 from flagfall.sources.scratch import materialize, small_frame
 
-# Turns raw records into a table's rows, such as ``clean`` for a table of clean trips.
+# Turns raw records with their source month into a table's rows, such as ``clean`` for a table of clean trips.
 Preparation = Callable[[DataFrame], DataFrame]
 
 # Kept beside a table's data: for each re-sent month, which delivery it holds and who began writing it.
@@ -64,7 +64,7 @@ def apply_deliveries(
 
     def rows_of(chosen: dict[str, datetime]) -> DataFrame:
         wanted = _delivery_frame(spark, chosen)
-        labelled = with_source_month(delivered).select(*delivered.columns, source_month_label())
+        labelled = with_source_month(delivered).select("*", source_month_label())
         return prepare(labelled.join(wanted, wanted.columns, "left_semi").drop(*wanted.columns))
 
     if replacing:

@@ -1,41 +1,39 @@
 """Deciding which storage notifications start the monthly job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.json_fields import json_object, json_string
-from flagfall.functions.keys import BUCKET, RAW_AREA, is_trip_file, source_month
+from flagfall.functions.keys import BUCKET, RAW_AREA, is_trip_file, named_month, named_year, names_source_month
 from flagfall.functions.numbers import holds
+from flagfall.operators.relational import computed_once
 
 CREATED_EVENT = "Object Created"
 
 
-def _decide(events: DataFrame, bucket: str) -> DataFrame:
-    def detail(path: str):
-        return json_string(F.try_variant_get("event.detail", path, "variant"))
+def _detail(path: str) -> Column:
+    return json_string(F.try_variant_get("event.detail", path, "variant"))
+
 
-    parsed = events.withColumn("event", json_object(F.col("payload"), ["detail-type", "detail"])).select(
-        "event_id",
-        "received_at",
-        detail("$.bucket.name").alias("bucket"),
-        detail("$.object.key").alias("object_key"),
-        json_string(F.col("event.detail-type")).alias("kind"),
+def _decide(events: DataFrame, bucket: str) -> DataFrame:
+    parsed = computed_once(
+        events.withColumn("event", json_object(F.col("payload"), ["detail-type", "detail"])),
+        bucket=_detail("$.bucket.name"),
+        object_key=_detail("$.object.key"),
+        kind=json_string(F.col("event.detail-type")),
     )
     key = F.col("object_key")
-    year, month = source_month(key)
     watched = (F.col("kind") == CREATED_EVENT) & (F.col("bucket") == bucket) & key.startswith(f"{RAW_AREA}/")
     action = (
         F.when(~holds((F.col("bucket") != "") & (key != "")), "invalid_event")
         .when(~holds(watched), "ignored")
         .when(~is_trip_file(key), "skipped")
-        .when(year.isNull(), "invalid_key")
+        .when(~names_source_month(key), "invalid_key")
         .otherwise("process")
     )
     starts_job = F.col("action") == "process"
-    return (
-        parsed.withColumn("action", action)
-        .withColumns({"source_year": F.when(starts_job, year), "source_month": F.when(starts_job, month)})
-        .drop("kind")
+    return parsed.select("event_id", "received_at", "bucket", "object_key", action.alias("action")).withColumns(
+        {"source_year": F.when(starts_job, named_year(key)), "source_month": F.when(starts_job, named_month(key))}
     )
 
 

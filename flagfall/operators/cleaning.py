@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import epoch_seconds_sql
-from flagfall.functions.keys import source_month
+from flagfall.functions.keys import named_month, named_year
 from flagfall.functions.numbers import FLOATING_TYPES, INFINITY_SQL, finite_sql, holds, quoted_sql
+from flagfall.operators.relational import computed_once
 from flagfall.schemas import DROPOFF_TIME, DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE, SOURCE_MONTH, TARGET
 
 # From pickup to dropoff, with both times cut to whole seconds.
@@ -57,8 +58,10 @@ def with_finite_numbers(rows: DataFrame) -> DataFrame:
 
 
 def with_source_month(rows: DataFrame) -> DataFrame:
-    """Add the month that ``source_key`` names. Rows whose key names none are called orphans."""
-    return rows.withColumns(dict(zip(SOURCE_MONTH, source_month(F.col("source_key")), strict=True)))
+    """Add the year and month that ``source_key`` names. If it lacks either, both are null: an orphan."""
+    year, month = SOURCE_MONTH
+    named = computed_once(rows, **{year: named_year("source_key"), month: named_month("source_key")})
+    return named.withColumns({name: F.expr(f"IF({year} = '' OR {month} = '', NULL, {name})") for name in SOURCE_MONTH})
 
 
 def with_target(trips: DataFrame) -> DataFrame:
@@ -67,8 +70,8 @@ def with_target(trips: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The records that pass all rules, with their source month and target. Repeats stay repeated."""
-    return with_target(with_source_month(with_finite_numbers(raw.where(rules.passed()))))
+    """The records that pass all rules, with their target. Repeats stay repeated."""
+    return with_target(with_finite_numbers(raw.where(rules.passed())))
 
 
 def rejected(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

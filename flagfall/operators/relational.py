@@ -1,4 +1,4 @@
-"""General building blocks: size-checked broadcasts and top-k reports."""
+"""General building blocks: size-checked broadcasts, costly columns and top-k reports."""
 
 from collections.abc import Sequence
 
@@ -21,6 +21,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= limit else lookup
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    After ``withColumns`` the optimizer would copy an expression into every later filter and join
+    condition that uses it. It doesn't look through a generator, here one that yields a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

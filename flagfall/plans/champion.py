@@ -26,7 +26,7 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_truth_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's accuracy on the real fares of the newest source month."""
-    features, runs = features_in(spark, data_dir), runs_in(spark, data_dir)
+    features, runs = features_in(spark, data_dir, by_month=True), runs_in(spark, data_dir)
     return governance.evaluate_ground_truth(Warehouse.temporary(spark), features, runs)
 
 

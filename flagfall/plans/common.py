@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.models.boosting import DEMAND_SETTINGS, FARE_SETTINGS
-from flagfall.operators.cleaning import clean
+from flagfall.operators.cleaning import clean, with_source_month
 from flagfall.operators.features import trip_features
 from flagfall.operators.training_data import TimeSplit, hold_out_last_month, modelling_rows
 from flagfall.sources.inputs import read_input
@@ -27,12 +27,14 @@ def runs_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "model_runs")
 
 
-def trips_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_input(spark, data_dir, "raw_trips"))
+def trips_in(spark: SparkSession, data_dir: str, by_month: bool = False) -> DataFrame:
+    """The clean trips. Reading the source month off every row's key has a cost, so it is optional."""
+    raw = read_input(spark, data_dir, "raw_trips")
+    return clean(with_source_month(raw) if by_month else raw)
 
 
-def features_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_features(trips_in(spark, data_dir), zones_in(spark, data_dir))
+def features_in(spark: SparkSession, data_dir: str, by_month: bool = False) -> DataFrame:
+    return trip_features(trips_in(spark, data_dir, by_month), zones_in(spark, data_dir))
 
 
 def fare_split_in(spark: SparkSession, data_dir: str, before: str | None) -> TimeSplit:

@@ -11,7 +11,7 @@ from flagfall.sources.warehouse import Warehouse
 
 def store_trips(warehouse: Warehouse, data_dir: str) -> MonthTable:
     table = warehouse.month_table("trips")
-    table.replace_all(trips_in(warehouse.spark, data_dir))
+    table.replace_all(trips_in(warehouse.spark, data_dir, by_month=True))
     return table
 
 

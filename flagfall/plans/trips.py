@@ -1,7 +1,6 @@
 """Cleaning trips, deriving their features and checking their quality."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +20,12 @@ EXAMPLE_STATEMENTS = (
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that pass the quality rules, with their source month and fare target."""
-    return trips_in(spark, data_dir)
+    return trips_in(spark, data_dir, by_month=True)
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, speed, fare and zone features of every clean trip."""
-    return features_in(spark, data_dir)
+    return features_in(spark, data_dir, by_month=True)
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def processing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processing log: each source file's records before and after cleaning."""
     counts = quality.file_counts(read_input(spark, data_dir, "raw_trips"))
-    return ingest.log_summaries(Warehouse.temporary(spark), counts, datetime.now(UTC))
+    return ingest.log_summaries(Warehouse.temporary(spark), counts)
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +57,12 @@ def misdated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last check before training: monthly volumes, outliers, bad targets and nulls in the inputs."""
-    return audits.audit_feature_table(Warehouse.temporary(spark), features_in(spark, data_dir))
+    return audits.audit_feature_table(Warehouse.temporary(spark), features_in(spark, data_dir, by_month=True))
 
 
 def orphans_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 pickup months with the most trips that have no source month."""
-    return profiling.orphans_by_month(trips_in(spark, data_dir))
+    return profiling.orphans_by_month(trips_in(spark, data_dir, by_month=True))
 
 
 def trip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pre-trip feature's distribution moves from one source month to the next."""
-    return drift.feature_drift(features_in(spark, data_dir))
+    return drift.feature_drift(features_in(spark, data_dir, by_month=True))
 
 
 def busiest_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Listing Parquet files and reading their footers on the executors, without touching a row."""
 
 import sys
+from collections.abc import Iterable, Iterator
+from functools import cache
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -39,14 +42,19 @@ def with_footers(listed: DataFrame) -> DataFrame:
 
     @F.arrow_udf(footer_type)
     def footer(uris: pa.Array) -> pa.Array:
-        return pa.array([_read_footer(uri) for uri in uris.to_pylist()], to_arrow_type(footer_type))
+        return pa.array(list(_read_footers(uris.to_pylist())), to_arrow_type(footer_type))
 
     return listed.withColumn("footer", footer("uri")).select(*listed.columns, "footer.*")
 
 
-def _read_footer(uri: str) -> dict:
-    scheme, location = uri.split(":", 1)
-    storage, path = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{location}")
+def _read_footers(uris: Iterable[str]) -> Iterator[dict]:
+    connect = cache(FileSystem.from_uri)
+    for uri in map(urlsplit, uris):
+        storage, root = connect(f"{ARROW_SCHEMES.get(uri.scheme, uri.scheme)}://{uri.netloc}/")
+        yield _read_footer(storage, root.rstrip("/") + unquote(uri.path))
+
+
+def _read_footer(storage: FileSystem, path: str) -> dict:
     status = storage.get_file_info(path)
     footer = {"size_bytes": status.size, "modified_at": status.mtime}
     # Opening stays outside the guard: storage that can't be reached fails the task, which is retried.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import keys
 from flagfall.functions.numbers import FLOATING_TYPES, INTEGER_TYPES, cast_exactly_sql, quoted_sql
+from flagfall.operators.cleaning import with_source_month
 from flagfall.schemas import TRIP_FILE, TRIP_FILE_TYPES, Month
 from flagfall.sources import files, footers
 
@@ -60,20 +61,18 @@ class Landing:
         described = footers.with_footers(footers.parquet_uris(self.spark, f"{self.root}/{area}"))
         return described.select(self._key(F.col("uri")).alias("object_key"), "size_bytes", "modified_at", "footer_columns")
 
+    def deliveries(self, area: str = "") -> DataFrame:
+        """The ``uri`` of every Parquet file, with the ``source_key`` that it belongs to."""
+        key = self._source_key(F.col("uri"), F.substring_index("uri", "/", -1))
+        return footers.parquet_uris(self.spark, f"{self.root}/{area}").withColumn("source_key", key)
+
     def trip_files(self, area: str = "", month: Month | None = None) -> list[LandedFile]:
         """The files whose key names a source month, or the given one."""
-        year, month_no = keys.source_month(F.col("source_key"))
-        listed = (
-            footers.parquet_uris(self.spark, f"{self.root}/{area}")
-            .withColumn("source_key", self._source_key(F.col("uri"), F.substring_index("uri", "/", -1)))
-            .withColumns({"processed_year": year, "processing_month": month_no})
-            .where(keys.in_source_month(month) if month else keys.has_source_month())
+        wanted = keys.in_source_month(month) if month else keys.has_source_month()
+        described = footers.with_footers(with_source_month(self.deliveries(area)).where(wanted)).select(
+            "uri", "source_key", keys.source_month_label(), "row_count", F.xxhash64("footer_columns"), "error"
         )
-        described = footers.with_footers(listed).withColumn("layout", F.xxhash64("footer_columns")).drop("footer_columns")
-        return [
-            LandedFile(row.uri, row.source_key, Month(row.processed_year, row.processing_month), row.row_count, row.layout, row.error)
-            for row in described.collect()
-        ]
+        return [LandedFile(uri, key, Month.parse(label), *footer) for uri, key, label, *footer in described.collect()]
 
     def read(self, landed: Iterable[LandedFile]) -> DataFrame:
         """The records of readable files, whose columns may differ in presence, type and letter case.
@@ -95,7 +94,7 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         folder, key = f"{self.root}/{keys.RAW_AREA}", self._key_of_scanned_file()
         files.make_folder(self.spark, folder)
-        taken = reader.parquet(folder).where(keys.is_trip_file(key) & keys.source_month(key)[0].isNotNull())
+        taken = reader.parquet(folder).where(keys.is_trip_file(key) & keys.names_source_month(key))
         return taken.select(key.alias("source_key"), "*")
 
     def _conform(self, scan: DataFrame) -> DataFrame:
@@ -119,4 +118,5 @@ class Landing:
     def _key(self, uri: Column) -> Column:
         root = files.uri_without_scheme(self.spark, self.root) + "/"
         escaped = F.substr(uri, F.instr(uri, root) + len(root))
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.when(uri.contains("%"), decoded).otherwise(escaped)

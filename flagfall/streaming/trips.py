@@ -1,12 +1,12 @@
 """Streams of trip records."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.jobs.ingest import feature_rows
 from flagfall.jobs.maintenance import Preparation, apply_deliveries
 from flagfall.models.ensemble import SavedModel
-from flagfall.operators.cleaning import clean
+from flagfall.operators.cleaning import clean, with_source_month
 from flagfall.operators.demand import hourly_demand
 from flagfall.operators.features import trip_features
 from flagfall.operators.scoring import error_by_month, score
@@ -27,10 +27,10 @@ def ingest_landed_files(
     Only the new file is read and written, so a month's second file leaves its first alone. A file that
     is overwritten in place isn't seen again; send corrections through ``process_month``.
     """
-    features = trip_features(clean(landing.watch(max_files_per_batch=max_files_per_batch)), zones)
-    stamped = features.withColumn("processed_timestamp", F.current_timestamp())
+    records = with_source_month(landing.watch(max_files_per_batch=max_files_per_batch))
     table = warehouse.features
-    return run.for_each_batch(table.admit(stamped), lambda rows, batch: table.append_once(rows, str(batch)))
+    features = table.admit(feature_rows(records, zones))
+    return run.for_each_batch(features, lambda rows, batch: table.append_once(rows, str(batch)))
 
 
 def apply_redeliveries(
@@ -71,5 +71,5 @@ def maintain_champion_error(
 ) -> StreamingQuery:
     """Score trips as they come and keep ``champion_error_table`` up to date. The state is a few sums per month."""
     table = champion_error_table(warehouse)
-    errors = error_by_month(score(trip_features(clean(raw), zones), champion))
+    errors = error_by_month(score(trip_features(clean(with_source_month(raw)), zones), champion))
     return run.for_each_batch(errors, lambda months, batch: table.upsert(months, str(batch)))

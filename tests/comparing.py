@@ -1,5 +1,8 @@
 """Comparing Spark results with each other and with DuckDB's, whatever the order of their rows."""
 
+import io
+from contextlib import redirect_stdout
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -43,3 +46,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{name} differs in {len(different)} rows: {actual.take(first).to_pylist()} "
             f"instead of {expected.take(first).to_pylist()}"
         )
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
