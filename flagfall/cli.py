@@ -28,7 +28,8 @@ from flagfall.jobs import (
 )
 from flagfall.models import selection
 from flagfall.models.boosting import DEMAND_SETTINGS, FARE_SETTINGS, BoostingSettings
-from flagfall.operators import inventory
+from flagfall.operators import deliveries, inventory
+from flagfall.operators.demand import DemandHistory, hourly_demand
 from flagfall.operators.schema_drift import DOCUMENTED_GAPS
 from flagfall.operators.training_data import TimeSplit, hold_out_last_month, modelling_rows
 from flagfall.session import build_session
@@ -167,6 +168,12 @@ def audit_features(call: Call) -> DataFrame:
     return audits.audit_feature_table(call.store, call.features).orderBy("check_name", "subject")
 
 
+@command(*WAREHOUSE, "--input")
+def preview_deliveries(call: Call) -> DataFrame:
+    """Show what re-sent months would change in the feature table."""
+    return deliveries.preview(call.features, call.read(schemas.REDELIVERED_TRIPS)).orderBy("year_month")
+
+
 @command(*WAREHOUSE, "--input")
 def apply_deliveries(call: Call) -> DataFrame:
     """Let re-sent months replace theirs in the feature table."""
@@ -201,6 +208,16 @@ def tune(call: Call) -> DataFrame:
     return training.tune_fare_model(call.store, split, call.trials, call.settings(FARE_SETTINGS))
 
 
+@command(*WAREHOUSE, "--input")
+def import_runs(call: Call) -> str:
+    """Start the registry from a table of earlier training runs."""
+    registry = call.store.registry
+    if registry.revision():
+        raise JobError("This warehouse already has a registry.")
+    registry.store(call.read(schemas.MODEL_RUNS))
+    return f"{registry.runs().count()} runs imported"
+
+
 @command(*WAREHOUSE, "--before")
 def register(call: Call) -> DataFrame:
     """Give the newest candidate a version if it clearly beats the baseline."""
@@ -252,6 +269,14 @@ def forecast(call: Call) -> str:
     return f"{published.count()} zone-hours forecast"
 
 
+@command(*WAREHOUSE, "--before")
+def refresh_forecast(call: Call) -> str:
+    """Publish the next seven days from the last saved demand model, without retraining."""
+    predict = forecasting.last_predictor(call.store)
+    history = DemandHistory.of(hourly_demand(call.features), call.upper_bound)
+    return f"{forecasting.publish_forecast(call.store, history, predict).count()} zone-hours forecast"
+
+
 @command("statement", *WAREHOUSE)
 def sql(call: Call) -> str:
     """Print the first 100 rows of a SELECT as JSON lines."""
@@ -278,7 +303,8 @@ def stream_ingest(call: Call) -> StreamingQuery:
 @command(*WAREHOUSE, "--input", *STREAM)
 def stream_deliveries(call: Call) -> StreamingQuery:
     """Keep each month of the feature table at its newest delivery."""
-    delivered, prepare = call.read_stream(schemas.REDELIVERED_TRIPS), partial(ingest.feature_rows, zones=call.zone_lookup)
+    prepare = partial(ingest.feature_rows, zones=call.zone_lookup)
+    delivered = call.read_stream(schemas.REDELIVERED_TRIPS)
     return trips.apply_redeliveries(call.store.features, delivered, call.stream_run, prepare)
 
 
@@ -298,7 +324,15 @@ def stream_errors(call: Call) -> StreamingQuery:
 @command("--input", "--output", "--bucket", *STREAM)
 def stream_triggers(call: Call) -> StreamingQuery:
     """Write one job trigger per qualifying storage notification."""
-    return messages.emit_job_triggers(call.read_stream(schemas.ARRIVAL_EVENTS), call.output, call.stream_run, call.bucket)
+    events = call.read_stream(schemas.ARRIVAL_EVENTS)
+    return messages.emit_job_triggers(events, call.output, call.stream_run, call.bucket)
+
+
+@command(*WAREHOUSE, "--landing", "--zones", "--input", *STREAM)
+def stream_months(call: Call) -> StreamingQuery:
+    """Run the monthly job for each trigger that stream-triggers writes."""
+    triggers = call.read_stream(messages.JOB_TRIGGERS)
+    return messages.process_triggered_months(call.store, call.source, call.zones, triggers, call.stream_run)
 
 
 @command("--bundle", "--input", "--output", *STREAM)

@@ -36,6 +36,11 @@ def names_source_month(key: Column) -> Column:
     return key.rlike(YEAR_PATTERN) & key.rlike(MONTH_PATTERN)
 
 
+def may_name(key: Column, month: Month) -> Column:
+    """True of every key with this source month. Parquet can skip row groups by it, unlike by a pattern."""
+    return key.contains(f"year={month.year}") & key.contains(f"month={month.month}")
+
+
 def is_trip_file(key: Column) -> Column:
     return key.contains(TRIP_FILE_STEM) & key.endswith(PARQUET_SUFFIX)
 

@@ -33,6 +33,12 @@ def cast_exactly_sql(name: str, stored_type: str, wanted_type: str) -> str:
     return converted
 
 
+def round_half_away(value: Column) -> Column:
+    """The nearest whole number, as ``round`` gives it, but without a detour through decimals on every row."""
+    nearest_even = F.rint(value) + 0.0
+    return F.when(F.abs(value - nearest_even) == 0.5, value + F.signum(value) / 2).otherwise(nearest_even)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0."""
     return F.try_divide(part, whole) * 100

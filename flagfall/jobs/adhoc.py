@@ -24,7 +24,7 @@ def answer(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame],
     if not statement.strip().lower().startswith("select"):
         return small_frame(spark, [{"row_no": 0, "status": "refused"}], "row_no int, status string, row_json string")
     frames = {f"table{number}": table for number, table in enumerate(tables.values())}
-    named = ", ".join(f"{quoted_sql(name)} AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames, strict=True))
+    named = ", ".join(f"{quoted_sql(name)} AS (SELECT * FROM {{table{number}}})" for number, name in enumerate(tables))
     text = f"WITH {named} " + statement.replace("{", "{{").replace("}", "}}") if tables else statement
     # A limit leaves its rows in one partition, in order, where the generated ids count up from 0.
     return spark.sql(text, **frames).limit(max_rows).select(

@@ -5,13 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from flagfall.concurrency import concurrently
+from flagfall.errors import MissingModelError
 from flagfall.jobs.training import new_run_id
+from flagfall.models import selection
 from flagfall.models.boosting import DEMAND_SETTINGS, BoostingSettings, DemandBooster
 from flagfall.operators import forecasting
 from flagfall.operators.demand import DemandHistory, hourly_demand
+from flagfall.sources import files
 from flagfall.sources.warehouse import Warehouse
 
 FORECAST_TABLE = "demand_forecast"
+MODEL_FOLDER = ("models", "demand")
 
 
 def evaluate_demand_model(warehouse: Warehouse, history: DemandHistory, predict: forecasting.Predictor) -> DataFrame:
@@ -44,5 +48,26 @@ def forecast_demand(
     """Count the trips before ``before`` per zone and hour, fit and evaluate a model, and publish its forecast."""
     history = DemandHistory.of(hourly_demand(trips), before)
     model = DemandBooster.fit(history.train(), settings)
-    evaluate_demand_model(warehouse, history, model.predict)
+    concurrently(
+        warehouse.spark,
+        lambda: evaluate_demand_model(warehouse, history, model.predict),
+        lambda: _save(warehouse, model),
+    )
     return publish_forecast(warehouse, history, model.predict)
+
+
+def last_predictor(warehouse: Warehouse) -> forecasting.Predictor:
+    """The model that ``forecast_demand`` saved last, or else the registry's latest demand model."""
+    pointer = warehouse.path(*MODEL_FOLDER, "latest.json")
+    if files.exists(warehouse.spark, pointer):
+        return DemandBooster.load(warehouse.path(*MODEL_FOLDER, files.read_json(warehouse.spark, pointer))).predict
+    if saved := selection.demand_model(warehouse.registry.runs()):
+        return forecasting.saved_predictor(saved)
+    raise MissingModelError("No demand model has been saved; train one first.")
+
+
+def _save(warehouse: Warehouse, model: DemandBooster) -> None:
+    """The registry's trees can't split on a set of zones, so this model is kept in MLlib's own format."""
+    run_id = new_run_id()
+    model.save(warehouse.path(*MODEL_FOLDER, run_id))
+    files.write_json(warehouse.spark, warehouse.path(*MODEL_FOLDER, "latest.json"), run_id)

@@ -46,7 +46,7 @@ class Registration:
 
     @classmethod
     def decide(cls, runs: DataFrame, split: TimeSplit, run_id: int | None = None) -> "Registration":
-        """Judge the given run, or else the newest candidate. One that has a version keeps it."""
+        """Assess the given run, or else the newest candidate. One that has a version keeps it."""
         candidate = selection.candidate(runs) if run_id is None else selection.by_run_id(runs, run_id)
         if candidate is None:
             raise MissingModelError("The registry has no candidate fare model; train one first.")
@@ -54,14 +54,15 @@ class Registration:
         scored = split.baseline.predict(split.test).withColumn("prediction", predicted_fare(candidate))
         scores = scored.agg(F.count("*"), error, naive_error, improvement_pct(error, naive_error)).first()
         accepted = scores.mae_improvement_pct is not None and scores.mae_improvement_pct > MIN_IMPROVEMENT_PCT
-        version = (candidate.version or selection.next_version(runs)) if accepted else None
-        return cls(candidate.run_id, *scores, accepted, version)
+        version = selection.next_version(runs) if candidate.version is None else candidate.version
+        return cls(candidate.run_id, *scores, accepted, version if accepted else None)
 
     def carry_out(self, warehouse: Warehouse) -> DataFrame:
         """Store the version if there is one, and return the decision as recorded."""
         if self.accepted:
             warehouse.registry.assign_version(self.run_id, self.registered_version)
-        return warehouse.record("registrations", self.run_id, small_frame(warehouse.spark, [asdict(self)], REGISTRATIONS))
+        decision = small_frame(warehouse.spark, [asdict(self)], REGISTRATIONS)
+        return warehouse.record("registrations", self.run_id, decision)
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,8 @@ class Promotion:
         challenger, champion = selection.challenger(runs), selection.champion(runs)
         if challenger is None:
             raise MissingModelError("The registry has no fare model with a version; register one first.")
-        scored = split.test.withColumns({"challenger": predicted_fare(challenger), "champion": predicted_fare(champion)})
+        predictions = {"challenger": predicted_fare(challenger), "champion": predicted_fare(champion)}
+        scored = split.test.withColumns(predictions)
         test_rows, error, champion_error = scored.agg(
             F.count("*"), metric("mae", "challenger"), metric("mae", "champion")
         ).first()
@@ -128,7 +130,8 @@ def evaluate_ground_truth(
     if champion is None or month is None:
         return errors
     recorded = warehouse.record("ground_truth", month, errors)
-    headline = recorded.unpivot([*SOURCE_MONTH, "model_version"], ["mae", "pct_within_2usd"], "metric_name", "metric_value")
+    labels = [*SOURCE_MONTH, "model_version"]
+    headline = recorded.unpivot(labels, ["mae", "pct_within_2usd"], "metric_name", "metric_value")
     warehouse.record("model_metrics", month, headline)
     return recorded
 

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -24,7 +25,7 @@ from flagfall.sources.zone_csv import read_zone_csv
 
 log = logging.getLogger(__name__)
 
-BACKFILL_STATUS = "year_month string, status string, initial_records bigint, final_records bigint, error string"
+MONTH_STATUS = "year_month string, status string, initial_records bigint, final_records bigint, error string"
 
 
 def load_zone_lookup(warehouse: Warehouse, zone_csv: str) -> DataFrame:
@@ -55,33 +56,43 @@ def process_month(warehouse: Warehouse, landing: Landing, month: Month, zone_csv
 
 
 def backfill_months(warehouse: Warehouse, landing: Landing, zone_csv: str, area: str = HISTORICAL_AREA) -> DataFrame:
-    """Process every month folder of an area, and report each one's ``BACKFILL_STATUS``.
+    """Process every month folder of an area, and report each one's ``MONTH_STATUS``."""
+    status = process_folders(warehouse, landing, zone_csv, area, landing.month_folders(area))
+    return warehouse.report("backfill_status", status)
+
+
+def process_folders(
+    warehouse: Warehouse, landing: Landing, zone_csv: str, area: str, months: Sequence[Month]
+) -> DataFrame:
+    """Process some month folders of an area, and return each one's ``MONTH_STATUS``.
 
     Months whose footers already show a problem are set aside, and the rest run as one job. A month
     that fails keeps what the table held for it, and stops no other month.
     """
-    landed = landing.trip_files(area)
-    usable, errors = {}, {}
-    for month in landing.month_folders(area):
-        folder = f"{area}/year={month.year}/month={month.month}/"
-        in_folder = [file for file in landed if f"{file.source_key}/".startswith(folder)]
+    in_folder, usable, errors = defaultdict(list), {}, {}
+    for file in landing.trip_files(area):
+        if f"{file.source_key}/".startswith(f"{area}/year={file.month.year}/month={file.month.month}/"):
+            in_folder[file.month].append(file)
+    for month in months:
         try:
-            _check_usable(month, in_folder)
-            usable[month] = in_folder
+            _check_usable(month, in_folder[month])
+            usable[month] = in_folder[month]
         except JobError as error:
             errors[month] = str(error)
     if usable:
         errors |= _ingest_isolating_failures(warehouse, landing, load_zone_lookup(warehouse, zone_csv), usable)
-
-    stored = _stored_rows(warehouse, [month for month in usable if month not in errors])
-    status = [{"year_month": str(month), "status": "failed", "error": error} for month, error in errors.items()]
-    for month, final in stored.items():
-        initial = sum(file.row_count for file in usable[month])
-        status.append({"year_month": str(month), "status": "success", "initial_records": initial, "final_records": final})
     if errors:
         log.warning("Months to retry: %s", ", ".join(map(str, sorted(errors))))
-    status.sort(key=lambda record: record["year_month"])
-    return warehouse.report("backfill_status", small_frame(warehouse.spark, status, BACKFILL_STATUS))
+    stored = _stored_rows(warehouse, [month for month in usable if month not in errors])
+
+    def status_of(month: Month) -> dict:
+        if month in errors:
+            return {"status": "failed", "error": errors[month]}
+        received = sum(file.row_count for file in usable[month])
+        return {"status": "success", "initial_records": received, "final_records": stored[month]}
+
+    records = [{"year_month": str(month), **status_of(month)} for month in months]
+    return small_frame(warehouse.spark, records, MONTH_STATUS)
 
 
 def publish_metrics(warehouse: Warehouse, counts: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.keys import has_source_month, source_month_label
-from flagfall.operators.cleaning import clean, with_source_month
-from flagfall.operators.relational import broadcast_if_small
+from flagfall.functions.keys import source_month_label
+from flagfall.operators.cleaning import clean
+from flagfall.operators.deliveries import deliveries_per_month, records_of
 from flagfall.schemas import PICKUP_ZONE, Month
 from flagfall.sources import files
 from flagfall.sources.month_table import ORPHANS, MonthTable
@@ -29,15 +29,7 @@ def _read_ledger(table: MonthTable) -> dict[str, dict]:
 
 def _delivery_frame(spark: SparkSession, times: dict[str, datetime]) -> DataFrame:
     records = [{"year_month": month, "delivered_at": time} for month, time in times.items()]
-    return broadcast_if_small(small_frame(spark, records, "year_month string, delivered_at timestamp_ntz"))
-
-
-def deliveries_per_month(delivered: DataFrame) -> DataFrame:
-    """How often each source month was sent, and when last. Rows without a month are ignored."""
-    deliveries = with_source_month(delivered.select("source_key", "delivered_at").distinct()).where(has_source_month())
-    return deliveries.groupBy(source_month_label()).agg(
-        F.count_distinct("delivered_at").alias("deliveries"), F.max("delivered_at").alias("last_delivered_at")
-    )
+    return small_frame(spark, records, "year_month string, delivered_at timestamp_ntz")
 
 
 def apply_deliveries(
@@ -63,9 +55,7 @@ def apply_deliveries(
             ledger[month] = {"delivered_at": newest.isoformat(), "sender": sender, "part": part}
 
     def rows_of(chosen: dict[str, datetime]) -> DataFrame:
-        wanted = _delivery_frame(spark, chosen)
-        labelled = with_source_month(delivered).select("*", source_month_label())
-        return prepare(labelled.join(wanted, wanted.columns, "left_semi").drop(*wanted.columns))
+        return prepare(records_of(delivered, _delivery_frame(spark, chosen)))
 
     if replacing:
         table.replace_months(rows_of(replacing), map(Month.parse, replacing))
@@ -82,7 +72,8 @@ def replace_redelivered_months(table: MonthTable, delivered: DataFrame, prepare:
     after = table.read().groupBy(source_month_label()).agg(
         F.count("*").alias("rows_after"), F.sum("total_amount").alias("total_amount_after")
     )
-    return deliveries_per_month(delivered).join(before, "year_month", "full").join(after, "year_month", "left").fillna(0)
+    months = deliveries_per_month(delivered).join(before, "year_month", "full")
+    return months.join(after, "year_month", "left").fillna(0)
 
 
 def delivered_totals(table: MonthTable) -> DataFrame:

@@ -61,7 +61,7 @@ def monthly_cycle(
     ground_truth_mae = once("ground_truth", measure_champion)
     run_id = once("run_id", training.new_run_id)
     once("train", lambda: training.train_fare_models(warehouse, split(), sample_fraction, settings, run_id).count())
-    registration = Registration(**once("judge", lambda: asdict(Registration.decide(registry.runs(), split(), run_id))))
+    registration = Registration(**once("assess", lambda: asdict(Registration.decide(registry.runs(), split(), run_id))))
     once("register", lambda: registration.carry_out(warehouse).count())
     promotion = Promotion(**once("challenge", lambda: asdict(Promotion.decide(registry.runs(), split()))))
     once("promote", lambda: promotion.carry_out(warehouse).count())

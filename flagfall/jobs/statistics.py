@@ -20,7 +20,8 @@ DISTANCE_COUNTS = "monthly_distance_counts"
 def publish_route_statistics(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> RouteStatistics:
     """Fully replace the zone pair, borough pair and global tables, and return them as stored."""
     tables = RouteStatistics.of(trips, zones).tables()
-    return RouteStatistics(*concurrently(warehouse.spark, *[partial(warehouse.publish, *table) for table in tables.items()]))
+    writes = [partial(warehouse.publish, name, rows) for name, rows in tables.items()]
+    return RouteStatistics(*concurrently(warehouse.spark, *writes))
 
 
 def publish_pair_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:

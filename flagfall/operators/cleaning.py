@@ -43,6 +43,11 @@ class QualityRules:
     def passed(self) -> Column:
         return F.expr(" AND ".join(f"({rule})" for rule in self.by_name().values()))
 
+    def failed(self) -> Column:
+        """The names of the rules that a record breaks, joined by commas."""
+        failures = ", ".join(f"IF({rule}, NULL, '{name}')" for name, rule in self.by_name().items())
+        return F.expr(f"concat_ws(',', {failures})")
+
 
 DEFAULT_RULES = QualityRules()
 
@@ -76,6 +81,4 @@ def clean(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
 
 def rejected(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The records that ``clean`` drops, with the rules they break in ``failed_rules``."""
-    failures = ", ".join(f"IF({rule}, NULL, '{name}')" for name, rule in rules.by_name().items())
-    dropped = raw.where(~holds(rules.passed())).withColumn("failed_rules", F.expr(f"concat_ws(',', {failures})"))
-    return with_finite_numbers(dropped)
+    return with_finite_numbers(raw.where(~holds(rules.passed())).withColumn("failed_rules", rules.failed()))

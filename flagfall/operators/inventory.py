@@ -10,6 +10,7 @@ from flagfall.functions import keys
 from flagfall.functions.clock import month_label
 from flagfall.functions.numbers import total
 from flagfall.operators import arrivals, quality
+from flagfall.operators.relational import broadcast_if_small
 
 
 def in_month_folders(listing: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def missing_months(listing: DataFrame, as_of: date, lag_months: int = 2, depth_m
         keys.trip_file_key(keys.HISTORICAL_AREA, day).alias("backfill_key"),
     )
     # The inner join comes first because it lets the few expected keys filter the listing unshuffled.
-    landed = listing.join(expected, "object_key").select("year_month")
+    landed = listing.join(broadcast_if_small(expected), "object_key").select("year_month")
     missing = expected.join(landed, "year_month", "left_anti")
     return missing.where(F.col("object_key") == F.col("backfill_key")).select("year_month", "object_key")
 
@@ -64,7 +65,9 @@ def reconcile_months(listing: DataFrame, events: DataFrame, raw: DataFrame) -> D
         "concat_ws('-', source_year, source_month) AS year_month", "1 AS trigger_count"
     )
     loaded = quality.file_counts(raw).select(
-        keys.source_month_label(), F.col("initial_records").alias("raw_rows"), F.col("final_records").alias("clean_rows")
+        keys.source_month_label(),
+        F.col("initial_records").alias("raw_rows"),
+        F.col("final_records").alias("clean_rows"),
     )
     evidence = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [landed, triggered, loaded])
     counts = evidence.groupBy("year_month").agg(*[total(name).alias(name) for name in evidence.columns[1:]])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.operators.relational import broadcast_if_small
-from flagfall.sources.scratch import cached, materialize
+from flagfall.sources.scratch import cached, materialize, materialize_lookup
 
 # The most distinct values of one group that a single task is asked to sort.
 MAX_VALUES_PER_TASK = 100_000
@@ -58,8 +58,7 @@ def exact_medians(counts: DataFrame, max_values_per_task: int = MAX_VALUES_PER_T
                 break
             counts = materialize(_narrow(counts, keys, resolution))
         middle = _middle(counts, keys, low="value", high="value")
-        median = (F.col("low") + F.col("high")) / 2
-        return materialize(middle.select(*keys, "n", F.col("low").alias("lower_median"), median.alias("median")))
+        return materialize_lookup(middle.selectExpr(*keys, "n", "low AS lower_median", "(low + high) / 2 AS median"))
 
 
 def _middle(counts: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
@@ -92,7 +91,7 @@ def _narrow(counts: DataFrame, keys: Sequence[str], resolution: float) -> DataFr
     bands = counts.groupBy(*keys, _band(F.col("value"), resolution)).agg(
         F.min("value").alias("least"), F.max("value").alias("greatest"), F.sum("n").alias("n")
     )
-    edges = materialize(_middle(bands, keys, low="least", high="greatest").drop("n"))
+    edges = materialize_lookup(_middle(bands, keys, low="least", high="greatest").drop("n"))
     same_group = [counts[key].eqNullSafe(edges[key]) for key in keys]
     return (
         counts.join(broadcast_if_small(edges), same_group)

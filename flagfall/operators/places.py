@@ -14,10 +14,14 @@ from flagfall.operators.requests import DEFAULT_PASSENGERS, MAX_PASSENGERS, REQU
 from flagfall.operators.routes import MAX_ZONE_ID
 from flagfall.operators.zones import pickups_per_zone
 from flagfall.schemas import DROPOFF_ZONE, PICKUP_ZONE
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import materialize_lookup
 
 KEY_LENGTH = 6
 
+# A misspelt place may be this many edits from a zone's name. Shorter places are too vague to guess.
+MAX_EDITS = 2
+MIN_GUESSED_LENGTH = 5
+
 
 def _name_index(zones: DataFrame, preference: Column) -> DataFrame:
     """For each ``piece`` of any zone name, the zones that have it, by rising ``preference`` and id."""
@@ -29,7 +33,7 @@ def _name_index(zones: DataFrame, preference: Column) -> DataFrame:
         .withColumn("size", F.expr(f"explode(sequence(1, {KEY_LENGTH}))"))
         .select(F.expr("substring(folded_name, start, size) AS piece"), zone.alias("zone"))
     )
-    return materialize(pieces.groupBy("piece").agg(F.sort_array(F.collect_set("zone")).alias("candidates")))
+    return materialize_lookup(pieces.groupBy("piece").agg(F.sort_array(F.collect_set("zone")).alias("candidates")))
 
 
 def _with_matches(rows: DataFrame, place: str, index: DataFrame) -> DataFrame:
@@ -42,11 +46,14 @@ def _with_matches(rows: DataFrame, place: str, index: DataFrame) -> DataFrame:
     )
 
 
+def _sides(questions: DataFrame) -> DataFrame:
+    return questions.selectExpr("question_id", "stack(2, 'from', from_place, 'to', to_place) AS (side, place)")
+
+
 def resolve_places(questions: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per question, side and matching zone. A side without a match keeps a row, numbered 0."""
-    sides = questions.selectExpr("question_id", "stack(2, 'from', from_place, 'to', to_place) AS (side, place)")
     return (
-        _with_matches(sides, "place", _name_index(zones, preference=F.lit(0)))
+        _with_matches(_sides(questions), "place", _name_index(zones, preference=F.lit(0)))
         .withColumn("match_count", F.expr("coalesce(array_size(matches), 0)"))
         .selectExpr("question_id", "side", "match_count", "posexplode_outer(matches) AS (position, zone)")
         .selectExpr(
@@ -61,6 +68,29 @@ def resolve_places(questions: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def suggest_corrections(questions: DataFrame, zones: DataFrame) -> DataFrame:
+    """For each place that matches no zone, all zones whose name is at most ``MAX_EDITS`` edits away.
+
+    A place is cut into one part more than there may be edits, so one part is untouched and occurs in
+    the name. Looking up each part therefore finds every such zone.
+    """
+    index, parts = _name_index(zones, preference=F.lit(0)), MAX_EDITS + 1
+    typed = _sides(questions).groupBy(F.lower(F.trim("place")).alias("place")).agg(F.count("*").alias("mentions"))
+    unmatched = _with_matches(typed.where(F.length("place") >= MIN_GUESSED_LENGTH), "place", index).where(
+        "coalesce(array_size(matches), 0) = 0"
+    )
+    size = f"int(length(place) / {parts})"
+    cut = f"transform(sequence(0, {parts - 1}), part_no -> substring(place, 1 + part_no * {size}, {size}))"
+    return (
+        _with_matches(unmatched.withColumn("part", F.explode(F.expr(cut))), "part", index)
+        .select("place", "mentions", F.inline("matches"))
+        .withColumn("edits", F.levenshtein("place", "folded_name", MAX_EDITS))
+        .where("edits >= 0")
+        .select("place", "mentions", "locationid", "zone_name", "edits")
+        .distinct()
+    )
+
+
 def questions_as_requests(questions: DataFrame, zones: DataFrame, trips: DataFrame) -> DataFrame:
     """Turn questions into validated quote requests, reading each place as its busiest matching zone."""
     quotable = zones.where(F.col("locationid").between(1, MAX_ZONE_ID))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import has_source_month, source_month_label
+from flagfall.functions.numbers import round_half_away
 from flagfall.operators.cleaning import with_target
 from flagfall.operators.relational import top, top_per_group
 from flagfall.schemas import PICKUP_TIME, PICKUP_ZONE, PRETRIP_FEATURES, SOURCE_MONTH, TARGET, ZONE_PAIR, Month
@@ -102,9 +103,8 @@ def target_summary(trips: DataFrame) -> DataFrame:
 
 def target_histogram(trips: DataFrame, width: float = 5.0) -> DataFrame:
     """Trips per nearest multiple of ``width`` dollars. Those without a target form a null bucket."""
-    bucket = (F.round(F.col(TARGET) / width) * width).alias("target_bucket")
-    # Rounding a double is slow in Spark, so it is done once per distinct target.
-    return trips.groupBy(TARGET).count().groupBy(bucket).agg(F.sum("count").alias("trip_count"))
+    bucket = (round_half_away(F.col(TARGET) / width) * width).alias("target_bucket")
+    return trips.groupBy(bucket).agg(F.count("*").alias("trip_count"))
 
 
 def orphans_by_month(trips: DataFrame, count: int = 20) -> DataFrame:

@@ -73,6 +73,28 @@ def run_summaries(counts: DataFrame, run_time: datetime, bucket: str = BUCKET) -
     )
 
 
+def rejection_reasons(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Per source month and rule, the records that break it, and their share of the month's records.
+
+    ``only_reason_rows`` break no other rule: they are what relaxing this one would bring back.
+    """
+    per_file = raw.groupBy("source_key", rules.failed().alias("failed_rules")).count()
+    return (
+        with_source_month(per_file)
+        .groupBy(source_month_label(), "failed_rules")
+        .agg(F.sum("count").alias("records"))
+        .withColumn("month_records", F.sum("records").over(Window.partitionBy("year_month")))
+        .where("failed_rules <> ''")
+        .withColumn("rule", F.explode(F.split("failed_rules", ",")))
+        .groupBy("year_month", "rule")
+        .agg(
+            F.sum("records").alias("failed_rows"),
+            F.expr("sum(IF(failed_rules = rule, records, 0)) AS only_reason_rows"),
+            percent(F.sum("records"), F.max("month_records")).alias("failed_pct"),
+        )
+    )
+
+
 def null_profile(raw: DataFrame) -> DataFrame:
     """Per source month and raw column, how often it is null, NaN or infinite.
 
@@ -104,7 +126,11 @@ def misdated_trips(trips: DataFrame) -> DataFrame:
         with_source_month(per_file)
         .where(has_source_month())
         .groupBy(*SOURCE_MONTH, F.expr(f"pickup_month_no - (int({year}) * 12 + int({month})) AS month_offset"))
-        .agg(F.sum("trips").alias("trip_count"), F.min("first").alias("first_pickup"), F.max("last").alias("last_pickup"))
+        .agg(
+            F.sum("trips").alias("trip_count"),
+            F.min("first").alias("first_pickup"),
+            F.max("last").alias("last_pickup"),
+        )
     )
     share = percent("trip_count", F.sum("trip_count").over(Window.partitionBy(*SOURCE_MONTH))).alias("share_pct")
     return per_offset.select(*SOURCE_MONTH, "month_offset", "trip_count", share, "first_pickup", "last_pickup")

@@ -24,6 +24,10 @@ def at_least_minimum(prediction: Column) -> Column:
     return F.when(prediction < MINIMUM_FARE, MINIMUM_FARE).otherwise(prediction)
 
 
+def _as_quoted(prediction: Column) -> Column:
+    return F.bround(at_least_minimum(prediction), 2)
+
+
 @dataclass(frozen=True)
 class Quoter:
     """All that quoting needs: a model, the ``zone_flags`` and the route statistics.
@@ -54,7 +58,7 @@ class Quoter:
 
         Without a model, or without any history to estimate a distance from, the error is ``no_model``.
         """
-        fare = F.when(F.isnull("error_code"), F.bround(at_least_minimum(F.col("prediction")), 2))
+        fare = F.when(F.isnull("error_code"), _as_quoted(F.col("prediction")))
         return (
             self.features(validated)
             .withColumn("prediction", predicted_fare(self.model))
@@ -82,13 +86,39 @@ class Quoter:
 def coverage_gaps(valid: DataFrame, statistics: RouteStatistics, zones: DataFrame) -> DataFrame:
     """The requested zone pairs whose quotes rest on a fallback distance, with their share of all requests."""
     demand = materialize(
-        valid.groupBy(*ZONE_PAIR).agg(F.count("*").alias("request_count"), F.max("received_at").alias("last_requested_at"))
+        valid.groupBy(*ZONE_PAIR).agg(
+            F.count("*").alias("request_count"), F.max("received_at").alias("last_requested_at")
+        )
     )
     share = percent("request_count", demand.agg(F.sum("request_count")).scalar()).alias("request_share_pct")
     shares = demand.select(*ZONE_PAIR, "request_count", share, "last_requested_at")
     return statistics.estimate_distance(shares, zones).where(F.col("distance_source") != "pair")
 
 
+def price_impact(valid: DataFrame, quoter: Quoter, other: SavedModel | None) -> DataFrame:
+    """How the quotes for real requests would move with another model, per ``distance_source``.
+
+    A holdout of past trips says little about the thin routes that visitors also ask for; this does.
+    """
+    fares = {"current": predicted_fare(quoter.model), "other": predicted_fare(other)}
+    return (
+        quoter.features(valid)
+        .withColumns(fares)
+        .withColumns({name: _as_quoted(F.col(name)) for name in fares})
+        .dropna(subset=["trip_distance", *fares])
+        .withColumn("change", F.round(F.col("other") - F.col("current"), 2))
+        .groupBy("distance_source")
+        .agg(
+            F.count("*").alias("request_count"),
+            F.avg("current").alias("mean_fare"),
+            F.avg("change").alias("mean_change"),
+            F.min("change").alias("min_change"),
+            F.max("change").alias("max_change"),
+            F.count_if(F.abs("change") > 2).alias("moved_over_2usd"),
+        )
+    )
+
+
 def backtest(split: TimeSplit, model: SavedModel | None, zones: DataFrame) -> DataFrame:
     """What estimating the distance costs in accuracy, per ``distance_source``.
 

@@ -113,7 +113,7 @@ class RouteStatistics:
         )
         boroughs = self.borough_pair_stats.selectExpr(*BOROUGH_PAIR, "median_trip_distance AS by_borough")
         city_wide = F.lit(self.global_stats.first().global_median_distance).cast("double")
-        source = "CASE WHEN by_pair IS NOT NULL THEN 'pair' WHEN by_borough IS NOT NULL THEN 'borough' ELSE 'global' END"
+        source = "CASE WHEN by_pair IS NOT NULL THEN 'pair' WHEN by_borough IS NULL THEN 'global' ELSE 'borough' END"
         return (
             with_boroughs(rows, zones)
             .join(broadcast_if_small(pairs), list(ZONE_PAIR), "left")
@@ -149,7 +149,7 @@ def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .where("NOT (old.trips <=> new.trips AND old.distance <=> new.distance)")
         .selectExpr(
             *ZONE_PAIR,
-            "CASE WHEN old.trips IS NULL THEN 'added' WHEN new.trips IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            "IF(old.trips IS NULL, 'added', IF(new.trips IS NULL, 'removed', 'changed')) AS change",
             "coalesce(old.trips, 0) AS trips_before",
             "coalesce(new.trips, 0) AS trips_after",
             "old.distance AS distance_before",

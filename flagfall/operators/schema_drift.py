@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.keys import LANDING_AREAS
 from flagfall.operators.inventory import in_month_folders
+from flagfall.sources.scratch import materialize
 
 # Gaps that are known and harmless: this fee was introduced in January 2025.
 DOCUMENTED_GAPS = {"cbd_congestion_fee": ("2024-12",)}
 
 
+def _schemas_per_month(listing: DataFrame) -> DataFrame:
+    """The number of readable ``files`` per month folder and schema. Most of a month's files share one."""
+    readable = in_month_folders(listing).where(F.col("footer_columns").isNotNull())
+    return readable.groupBy("area", "year_month", "footer_columns").agg(F.count("*").alias("files"))
+
+
 def presence_matrix(listing: DataFrame, area: str | None = None) -> DataFrame:
     """Per area, every month with readable files against every column that any of the area's files has.
 
@@ -20,15 +27,16 @@ def presence_matrix(listing: DataFrame, area: str | None = None) -> DataFrame:
     """
     if area is not None:
         listing = listing.where(F.col("object_key").startswith(f"{area}/"))
-    readable = in_month_folders(listing).where(F.col("footer_columns").isNotNull())
-    months = readable.groupBy("area", "year_month").agg(F.count("*").alias("file_count"))
+    schemas = materialize(_schemas_per_month(listing))
+    months = schemas.groupBy("area", "year_month").agg(F.sum("files").alias("file_count"))
     found = (
-        readable.select("area", "year_month", "object_key", F.inline("footer_columns"))
-        .where(F.col("column_name").isNotNull())
-        .groupBy("area", "year_month", "column_name")
+        schemas.selectExpr("*", "posexplode(footer_columns) AS (position, field)")
+        .where("field.column_name IS NOT NULL")
+        .withColumn("is_first", F.expr("array_position(footer_columns.column_name, field.column_name) = position + 1"))
+        .groupBy("area", "year_month", "field.column_name")
         .agg(
-            F.count_distinct("object_key").alias("files"),
-            F.array_join(F.sort_array(F.collect_set("data_type")), ",").alias("types"),
+            F.expr("sum(IF(is_first, files, 0)) AS files"),
+            F.array_join(F.sort_array(F.collect_set("field.data_type")), ",").alias("types"),
         )
     )
     # Each column carries one entry per month that has it, and is then spread over the area's months.
@@ -74,13 +82,13 @@ def column_gaps(matrix: DataFrame, documented: Mapping[str, Collection[str]] = D
 def type_drift(listing: DataFrame, areas: Collection[str] = LANDING_AREAS) -> DataFrame:
     """Every spelling and type of the columns that have more than one, with where each occurs."""
     variants = (
-        in_month_folders(listing)
+        _schemas_per_month(listing)
         .where(F.col("area").isin(*areas))
-        .select("year_month", F.inline(F.array_distinct("footer_columns")))
+        .select("year_month", "files", F.inline(F.array_distinct("footer_columns")))
         .dropna()
         .groupBy("column_name", "data_type", F.lower("column_name").alias("canonical_name"))
         .agg(
-            F.count("*").alias("file_count"),
+            F.sum("files").alias("file_count"),
             F.min("year_month").alias("first_month"),
             F.max("year_month").alias("last_month"),
         )

@@ -59,7 +59,8 @@ def pickups_per_zone(trips: DataFrame) -> DataFrame:
 
 def busiest_zones(trips: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame:
     """Each borough's zones with the most pickups, for every calendar month and for ``all`` time."""
-    monthly = trips.groupBy(F.col(PICKUP_ZONE).alias("locationid"), F.trunc(PICKUP_TIME, "month").alias("month")).count()
+    month = F.trunc(PICKUP_TIME, "month").alias("month")
+    monthly = trips.groupBy(F.col(PICKUP_ZONE).alias("locationid"), month).count()
     per_period = (
         monthly.withColumn("period", F.explode(F.array(F.lit("all"), month_label(F.col("month")))))
         .groupBy("locationid", "period")

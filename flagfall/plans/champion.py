@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.functions.keys import may_name
 from flagfall.jobs import governance
 from flagfall.models import selection
 from flagfall.operators import scoring
-from flagfall.plans.common import END_OF_HISTORY, fare_split_in, features_in, runs_in, zones_in
+from flagfall.operators.cleaning import with_source_month
+from flagfall.operators.profiling import latest_month
+from flagfall.plans.common import END_OF_HISTORY, fare_split_in, features_in, runs_in, trips_in, zones_in
 from flagfall.sources.warehouse import Warehouse
 
 
@@ -26,8 +29,11 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_truth_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's accuracy on the real fares of the newest source month."""
-    features, runs = features_in(spark, data_dir, by_month=True), runs_in(spark, data_dir)
-    return governance.evaluate_ground_truth(Warehouse.temporary(spark), features, runs)
+    month = latest_month(with_source_month(trips_in(spark, data_dir).select("source_key").distinct()))
+    features = features_in(spark, data_dir, by_month=True)
+    if month:
+        features = features.where(may_name(features.source_key, month))
+    return governance.evaluate_ground_truth(Warehouse.temporary(spark), features, runs_in(spark, data_dir), month)
 
 
 def champion_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ FROM walkers JOIN starts USING (walker) JOIN runs USING (run_id) LEFT JOIN leave
 CHAMPION_SQL = "FROM model_runs WHERE model_name = 'fare' AND model_alias = 'champion' ORDER BY run_id DESC LIMIT 1"
 REGISTERED_SQL = "FROM model_runs WHERE model_name = 'fare' AND model_version IS NOT NULL"
 CHALLENGER_SQL = f"""
-{REGISTERED_SQL} AND regexp_full_match(model_version, '[0-9]+') ORDER BY model_version::HUGEINT DESC, run_id DESC LIMIT 1
+{REGISTERED_SQL} AND regexp_full_match(model_version, '[0-9]+')
+ORDER BY model_version::HUGEINT DESC, run_id DESC LIMIT 1
 """
 CANDIDATE_SQL = """
 FROM model_runs WHERE model_name = 'fare' AND run_name = 'boosted_default' ORDER BY start_time DESC, run_id DESC LIMIT 1
@@ -63,7 +64,8 @@ FROM ({SCORED_FEATURES_SQL}) WHERE processed_year IS NOT NULL AND target_fare_to
 
 GROUND_TRUTH_SQL = f"""
 SELECT * FROM ({CHAMPION_ERROR_BY_MONTH_SQL})
-WHERE processed_year || processing_month = (SELECT max(processed_year || processing_month) FROM ({FEATURES_WITH_TARGET_SQL}))
+WHERE processed_year || processing_month = (
+    SELECT max(processed_year || processing_month) FROM ({FEATURES_WITH_TARGET_SQL}))
 """
 
 CHAMPION_ERROR_BY_SEGMENT_SQL = f"""
@@ -98,7 +100,8 @@ REGISTRATION_SQL = f"""
 SELECT run_id, test_rows, mae AS candidate_mae, naive_mae,
     (naive_mae - mae) / nullif(naive_mae, 0) * 100 AS mae_improvement_pct,
     coalesce(mae_improvement_pct > 10, false) AS accepted,
-    if(accepted, coalesce(model_version, (SELECT (model_version::HUGEINT + 1)::VARCHAR FROM ({CHALLENGER_SQL})), '1'), NULL)
+    CASE WHEN accepted
+        THEN coalesce(model_version, (SELECT (model_version::HUGEINT + 1)::VARCHAR FROM ({CHALLENGER_SQL})), '1') END
         AS registered_version
 FROM (SELECT *, {NAIVE_MAE} AS naive_mae FROM ({HOLDOUT_METRICS_SQL.format(runs=CANDIDATE_SQL)}))
 """

@@ -1,8 +1,9 @@
-"""Correcting stored trips. Each plan first stores the clean trips as a table by source month."""
+"""Correcting stored trips. The plans that change them first store the clean trips by source month."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.jobs import maintenance, statistics
+from flagfall.operators import deliveries
 from flagfall.plans.common import trips_in
 from flagfall.sources.inputs import read_input
 from flagfall.sources.month_table import MonthTable
@@ -15,6 +16,12 @@ def store_trips(warehouse: Warehouse, data_dir: str) -> MonthTable:
     return table
 
 
+def preview_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each re-sent month would keep, add and remove, to catch a broken one beforehand."""
+    delivered = read_input(spark, data_dir, "redelivered_trips")
+    return deliveries.preview(trips_in(spark, data_dir, by_month=True), delivered)
+
+
 def replace_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows before and after the re-sent months replace theirs."""
     table = store_trips(Warehouse.temporary(spark), data_dir)

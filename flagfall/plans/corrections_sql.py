@@ -5,7 +5,8 @@ from flagfall.plans.trips_sql import CLEAN_TRIPS_SQL, IS_CLEAN, RECORD_COLUMNS,
 STORED_TRIPS_SQL = f"SELECT *, {YEAR_MONTH} AS year_month FROM ({CLEAN_TRIPS_SQL})"
 
 DELIVERED_RECORDS_SQL = f"""
-SELECT *, {YEAR_MONTH} AS year_month FROM (SELECT {RECORD_COLUMNS} FROM redelivered_trips) WHERE processed_year IS NOT NULL
+SELECT *, {YEAR_MONTH} AS year_month FROM (SELECT {RECORD_COLUMNS} FROM redelivered_trips)
+WHERE processed_year IS NOT NULL
 """
 
 CORRECTED_TRIPS_SQL = f"""
@@ -15,6 +16,18 @@ UNION ALL BY NAME
 SELECT * FROM delivered QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY year_month) AND {IS_CLEAN}
 """
 
+REDELIVERY_PREVIEW_SQL = f"""
+WITH earlier AS (SELECT * EXCLUDE (source_key, target_fare_total) FROM ({STORED_TRIPS_SQL})),
+later AS (SELECT * EXCLUDE (source_key, target_fare_total, delivered_at) FROM ({CORRECTED_TRIPS_SQL})),
+kept AS (SELECT year_month, count(*) AS n FROM (FROM earlier INTERSECT ALL FROM later) GROUP BY 1),
+added AS (SELECT year_month, count(*) AS n FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY 1),
+removed AS (SELECT year_month, count(*) AS n FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY 1)
+SELECT year_month, delivered_at, coalesce(kept.n, 0) AS unchanged_rows, coalesce(added.n, 0) AS added_rows,
+    coalesce(removed.n, 0) AS removed_rows, 2 * added_rows + unchanged_rows < removed_rows AS suspicious
+FROM (SELECT year_month, max(delivered_at) AS delivered_at FROM ({DELIVERED_RECORDS_SQL}) GROUP BY 1)
+LEFT JOIN kept USING (year_month) LEFT JOIN added USING (year_month) LEFT JOIN removed USING (year_month)
+"""
+
 REPLACED_MONTHS_SQL = f"""
 WITH sent AS (
     SELECT year_month, count(DISTINCT delivered_at) AS n, max(delivered_at) AS last_delivered_at

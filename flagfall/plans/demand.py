@@ -7,6 +7,7 @@ from flagfall.models import selection
 from flagfall.models.boosting import BoostingSettings, DemandBooster
 from flagfall.models.recursion import recursive_forecast
 from flagfall.operators import demand, forecasting
+from flagfall.operators.outages import outages
 from flagfall.plans.common import END_OF_HISTORY, QUICK_DEMAND_SETTINGS, runs_in, trips_in, zones_in
 from flagfall.sources.warehouse import Warehouse
 
@@ -29,6 +30,11 @@ def demand_series(spark: SparkSession, data_dir: str, before: str | None = END_O
     return _history_in(spark, data_dir, before).series()
 
 
+def demand_outages(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
+    """The stretches of hours in which the city's trips are all but missing, which points to lost data."""
+    return outages(_history_in(spark, data_dir, before))
+
+
 def demand_features(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """The demand model's training table: calendar values, lags and the weekly mean, with the last week held out."""
     return _history_in(spark, data_dir, before).features()

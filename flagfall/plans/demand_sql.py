@@ -18,10 +18,21 @@ WITH kept AS (
 SELECT pulocationid, ts, coalesce(trips, 0) AS trips FROM grid LEFT JOIN kept USING (pulocationid, ts)
 """
 
+DEMAND_OUTAGES_SQL = f"""
+WITH city AS (
+    SELECT ts, sum(trips) AS trips, median(sum(trips)::DOUBLE) OVER (PARTITION BY isodow(ts), hour(ts)) AS usual
+    FROM ({DEMAND_SERIES_SQL}) GROUP BY ts
+)
+SELECT min(ts) AS first_ts, max(ts) AS last_ts, sum(trips)::BIGINT AS actual_trips, sum(usual) AS expected_trips
+FROM (SELECT *, count(*) FILTER (4 * trips > usual) OVER (ORDER BY ts) AS ordinary_hours FROM city)
+WHERE 4 * trips <= usual GROUP BY ordinary_hours HAVING expected_trips - actual_trips >= 20
+"""
+
 DEMAND_FEATURES_SQL = f"""
 SELECT pulocationid, ts, trips, hour(ts)::INT AS hour, (isodow(ts) - 1)::INT AS day_of_week, month(ts)::INT AS month,
     (isodow(ts) >= 6)::INT AS is_weekend,
-    lag(trips, 1) OVER by_zone AS lag_1h, lag(trips, 24) OVER by_zone AS lag_24h, lag(trips, 168) OVER by_zone AS lag_168h,
+    lag(trips, 1) OVER by_zone AS lag_1h, lag(trips, 24) OVER by_zone AS lag_24h,
+    lag(trips, 168) OVER by_zone AS lag_168h,
     sum(trips) OVER (by_zone ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) / 168 AS rolling_mean_7d,
     if(ts >= max(ts) OVER () - INTERVAL 7 DAYS, 'test', 'train') AS split
 FROM ({DEMAND_SERIES_SQL}) WINDOW by_zone AS (PARTITION BY pulocationid ORDER BY ts) QUALIFY lag_168h IS NOT NULL

@@ -14,7 +14,7 @@ WITH events AS (
 )
 SELECT event_id, received_at, bucket, object_key,
     CASE WHEN coalesce(bucket, '') = '' OR coalesce(object_key, '') = '' THEN 'invalid_event'
-        WHEN kind IS DISTINCT FROM 'Object Created' OR bucket <> 'trip-lake' OR object_key NOT LIKE 'raw/%' THEN 'ignored'
+        WHEN (kind = 'Object Created' AND bucket = 'trip-lake' AND object_key LIKE 'raw/%') IS NOT TRUE THEN 'ignored'
         WHEN NOT (contains(object_key, 'yellow_tripdata') AND ends_with(object_key, '.parquet')) THEN 'skipped'
         WHEN NOT (regexp_matches(object_key, 'year=[0-9]{4}') AND regexp_matches(object_key, 'month=[0-9]{2}'))
             THEN 'invalid_key'

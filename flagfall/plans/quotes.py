@@ -85,6 +85,11 @@ def resolve_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.resolve_places(read_input(spark, data_dir, "place_questions"), zones_in(spark, data_dir))
 
 
+def suggest_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that visitors probably meant by the place names that match none."""
+    return places.suggest_corrections(read_input(spark, data_dir, "place_questions"), zones_in(spark, data_dir))
+
+
 def quote_by_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare or an error for every "how much from this place to that one"."""
     questions = read_input(spark, data_dir, "place_questions")
@@ -96,6 +101,12 @@ def quote_by_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoter.quote(requests).select("question_id", *ZONE_PAIR, "error_code", "estimated_fare_total")
 
 
+def challenger_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the logged requests' quotes would change if the highest version became the champion."""
+    challenger = selection.challenger(runs_in(spark, data_dir))
+    return quoting.price_impact(_valid_requests_in(spark, data_dir), quoter_in(spark, data_dir), challenger)
+
+
 def quote_backtest(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """How much accuracy quoting loses by estimating the distance, measured on the held-out trips."""
     champion = selection.champion(runs_in(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``plans.quotes``, stated independently in DuckDB's SQL over the input tables."""
 
-from flagfall.plans.champion_sql import CHAMPION_SQL, FARE_INPUT, TREE_WALK_SQL
+from flagfall.plans.champion_sql import CHALLENGER_SQL, CHAMPION_SQL, FARE_INPUT, TREE_WALK_SQL
 from flagfall.plans.corrections_sql import ROUNDED_MEDIAN_DISTANCE
 from flagfall.plans.fares_sql import SEASONS, TEST_ROWS_SQL, TRAIN_ROWS_SQL
 from flagfall.plans.trips_sql import CALENDAR_COLUMNS, CLEAN_TRIPS_SQL, PRETRIP_COLUMNS, ZONE_COLUMNS
@@ -40,7 +40,7 @@ by_pair AS (
     GROUP BY 1, 2
 )
 SELECT asked.*, coalesce(by_pair.n, 0) AS pair_trips,
-    CASE WHEN pair_trips >= 10 THEN 'pair' WHEN puborough IS NOT NULL THEN 'borough' ELSE 'global' END AS distance_source,
+    CASE WHEN pair_trips >= 10 THEN 'pair' WHEN puborough IS NULL THEN 'global' ELSE 'borough' END AS distance_source,
     CASE distance_source WHEN 'pair' THEN by_pair.miles WHEN 'borough' THEN by_borough.miles
         ELSE (SELECT quantile_disc(trip_distance, 0.5) FROM history) END AS estimated_distance
 FROM ({{rows}}) AS asked
@@ -51,7 +51,8 @@ LEFT JOIN by_borough ON puborough = origin.borough AND doborough = destination.b
 """
 
 ESTIMATED_DISTANCES_SQL = WITH_ESTIMATED_DISTANCE_SQL.format(
-    rows="SELECT range AS pulocationid, unnest(range(1, 264)) AS dolocationid FROM range(1, 264)", history=CLEAN_TRIPS_SQL
+    rows="SELECT range AS pulocationid, unnest(range(1, 264)) AS dolocationid FROM range(1, 264)",
+    history=CLEAN_TRIPS_SQL,
 )
 
 ZONE_COVERAGE_SQL = f"""
@@ -59,7 +60,8 @@ SELECT locationid, (SELECT model_version FROM ({CHAMPION_SQL})) AS model_version
     coalesce(borough = 'Manhattan', false) AS is_manhattan, coalesce(service_zone = 'Airports', false) AS is_airport,
     count(dolocationid) AS pair_count, count(*) FILTER (reliable) AS reliable_pairs,
     coalesce(sum(trip_count), 0)::BIGINT AS trip_count
-FROM zone_lookup LEFT JOIN ({ZONE_PAIR_STATS_SQL}) ON pulocationid = locationid GROUP BY locationid, borough, service_zone
+FROM zone_lookup LEFT JOIN ({ZONE_PAIR_STATS_SQL}) ON pulocationid = locationid
+GROUP BY locationid, borough, service_zone
 """
 
 CHECKED_REQUESTS_SQL = """
@@ -100,10 +102,12 @@ SELECT request_id, {PRETRIP_COLUMNS}, distance_source FROM (
     JOIN ({ESTIMATED_DISTANCES_SQL}) USING (pulocationid, dolocationid))
 """
 
+VALID_REQUEST_FEATURES_SQL = REQUEST_FEATURES_SQL.format(requests=CHECKED_REQUESTS_SQL)
+
 QUOTE_FEATURES_SQL = f"""
 SELECT * EXCLUDE (season, distance_source),
     {", ".join(f"(season = '{season}')::INT AS season_{season}" for season in SEASONS)}, distance_source
-FROM ({REQUEST_FEATURES_SQL.format(requests=CHECKED_REQUESTS_SQL)})
+FROM ({VALID_REQUEST_FEATURES_SQL})
 """
 
 # A template: {requests} with their fares.
@@ -120,6 +124,18 @@ QUOTED_REQUESTS_SQL = WITH_FARE_SQL.format(requests=CHECKED_REQUESTS_SQL)
 
 FARE_QUOTES_SQL = f"SELECT request_id, error_code, estimated_fare_total, currency FROM ({QUOTED_REQUESTS_SQL})"
 
+CHALLENGER_QUOTE_IMPACT_SQL = f"""
+SELECT distance_source, count(*) AS request_count, avg(fare) AS mean_fare, avg(change) AS mean_change,
+    min(change) AS min_change, max(change) AS max_change, count(*) FILTER (abs(change) > 2.005) AS moved_over_2usd
+FROM (
+    SELECT distance_source, round_even(greatest(serving.prediction, 3), 2) AS fare,
+        round_even(greatest(waiting.prediction, 3), 2) - fare AS change
+    FROM ({TREE_WALK_SQL.format(rows=VALID_REQUEST_FEATURES_SQL, runs=CHAMPION_SQL, input=FARE_INPUT)}) AS serving
+    JOIN ({TREE_WALK_SQL.format(rows=VALID_REQUEST_FEATURES_SQL, runs=CHALLENGER_SQL, input=FARE_INPUT)}) AS waiting
+    USING (request_id, distance_source, trip_distance))
+GROUP BY 1
+"""
+
 QUOTE_COVERAGE_GAPS_SQL = f"""
 SELECT * FROM (
     SELECT pulocationid, dolocationid, count(*) AS request_count,

@@ -33,6 +33,11 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine(Warehouse.temporary(spark), read_input(spark, data_dir, "raw_trips"))
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules cost each source month its records, and how many records break only that rule."""
+    return quality.rejection_reasons(read_input(spark, data_dir, "raw_trips"))
+
+
 def processing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source month's volumes, share kept and feature checks, as one long table."""
     counts = quality.file_counts(read_input(spark, data_dir, "raw_trips"))
@@ -70,6 +75,11 @@ def trip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.outliers(with_rates(with_duration(trips_in(spark, data_dir))))
 
 
+def outlier_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most recent outliers of each kind, for a person to look through."""
+    return profiling.outlier_examples(with_rates(with_duration(trips_in(spark, data_dir))))
+
+
 def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the fare target in 5-dollar buckets."""
     return profiling.target_histogram(trips_in(spark, data_dir))

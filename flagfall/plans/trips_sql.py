@@ -31,7 +31,7 @@ RECORD_COLUMNS = f"""
     * REPLACE ({FINITE_DOUBLES}),
     CASE WHEN regexp_matches(source_key, 'month=[0-9][0-9]')
         THEN nullif(regexp_extract(source_key, 'year=([0-9][0-9][0-9][0-9])', 1), '') END AS processed_year,
-    CASE WHEN processed_year IS NOT NULL THEN regexp_extract(source_key, 'month=([0-9][0-9])', 1) END AS processing_month
+    if(processed_year IS NULL, NULL, regexp_extract(source_key, 'month=([0-9][0-9])', 1)) AS processing_month
 """
 
 RECORDS_SQL = f"SELECT {RECORD_COLUMNS} FROM raw_trips"
@@ -71,8 +71,8 @@ FROM ({CLEAN_TRIPS_SQL})
 
 TRIP_FEATURES_SQL = f"SELECT * EXCLUDE (target_fare_total) FROM ({FEATURES_WITH_TARGET_SQL})"
 
-REJECTED_TRIPS_SQL = f"""
-SELECT * EXCLUDE (processed_year, processing_month), concat_ws(',',
+REJECTED_RECORDS_SQL = f"""
+SELECT *, concat_ws(',',
     if(pulocationid IS NOT NULL, NULL, 'pickup_zone'),
     if(dolocationid IS NOT NULL, NULL, 'dropoff_zone'),
     if(trip_distance > 0, NULL, 'distance'),
@@ -88,6 +88,16 @@ SELECT * EXCLUDE (processed_year, processing_month), concat_ws(',',
 FROM ({RECORDS_SQL}) WHERE NOT {IS_CLEAN}
 """
 
+REJECTED_TRIPS_SQL = f"SELECT * EXCLUDE (processed_year, processing_month) FROM ({REJECTED_RECORDS_SQL})"
+
+REJECTION_REASONS_SQL = f"""
+SELECT year_month, rule, count(*) AS failed_rows, count(*) FILTER (failed_rules NOT LIKE '%,%') AS only_reason_rows,
+    count(*) / received * 100 AS failed_pct
+FROM (SELECT *, {YEAR_MONTH} AS year_month, unnest(split(failed_rules, ',')) AS rule FROM ({REJECTED_RECORDS_SQL}))
+JOIN (SELECT {YEAR_MONTH} AS year_month, count(*) AS received FROM ({RECORDS_SQL}) GROUP BY 1) USING (year_month)
+GROUP BY year_month, rule, received
+"""
+
 PROCESSING_METRICS_SQL = f"""
 WITH volumes AS (
     SELECT processed_year, processing_month, count(*) AS received, count(*) FILTER ({IS_CLEAN}) AS kept
@@ -167,8 +177,19 @@ SELECT source_key, tpep_pickup_datetime, pulocationid, dolocationid, trip_distan
 FROM ({FEATURES_WITH_TARGET_SQL}) WHERE speed_outlier OR distance_outlier OR fare_outlier
 """
 
+OUTLIER_EXAMPLES_SQL = f"""
+SELECT replace(flag, '_outlier', '') AS kind,
+    row_number() OVER (
+        PARTITION BY flag ORDER BY tpep_pickup_datetime DESC, source_key, pulocationid, dolocationid, trip_distance,
+            target_fare_total NULLS FIRST, duration_minutes, fare_amount, tip_amount)::INT AS position,
+    * EXCLUDE (flag, is_set)
+FROM (UNPIVOT ({TRIP_OUTLIERS_SQL}) ON speed_outlier, distance_outlier, fare_outlier INTO NAME flag VALUE is_set)
+WHERE is_set QUALIFY position <= 20
+"""
+
 TARGET_HISTOGRAM_SQL = f"""
-SELECT round(target_fare_total / 5) * 5 + 0.0 AS target_bucket, count(*) AS trip_count FROM ({CLEAN_TRIPS_SQL}) GROUP BY 1
+SELECT round(target_fare_total / 5) * 5 + 0.0 AS target_bucket, count(*) AS trip_count
+FROM ({CLEAN_TRIPS_SQL}) GROUP BY 1
 """
 
 FEATURE_DRIFT_SQL = f"""
@@ -193,7 +214,8 @@ WHERE previous_month IS NOT NULL GROUP BY 1, 2, 3
 """
 
 BUSIEST_PICKUP_ZONES_SQL = f"""
-SELECT borough, period, row_number() OVER (PARTITION BY borough, period ORDER BY count(*) DESC, locationid)::INT AS position,
+SELECT borough, period,
+    row_number() OVER (PARTITION BY borough, period ORDER BY count(*) DESC, locationid)::INT AS position,
     locationid, zone_name, count(*) AS pickups
 FROM (SELECT pulocationid, unnest(['all', strftime(tpep_pickup_datetime, '%Y-%m')]) AS period FROM ({CLEAN_TRIPS_SQL}))
 JOIN zone_lookup ON locationid = pulocationid

@@ -59,7 +59,8 @@ class Landing:
     def listing(self, area: str = "") -> DataFrame:
         """The bucket's Parquet files, or one area's, with the columns of the ``lake_files`` table."""
         described = footers.with_footers(footers.parquet_uris(self.spark, f"{self.root}/{area}"))
-        return described.select(self._key(F.col("uri")).alias("object_key"), "size_bytes", "modified_at", "footer_columns")
+        key = self._key(F.col("uri")).alias("object_key")
+        return described.select(key, "size_bytes", "modified_at", "footer_columns")
 
     def deliveries(self, area: str = "") -> DataFrame:
         """The ``uri`` of every Parquet file, with the ``source_key`` that it belongs to."""
@@ -112,8 +113,8 @@ class Landing:
         return self._source_key(F.col("_metadata.file_path"), F.col("_metadata.file_name"))
 
     def _source_key(self, uri: Column, name: Column) -> Column:
-        folder = F.left(uri, F.length(uri) - F.length(name) - 1)
-        return self._key(F.when(name.startswith("part-"), folder).otherwise(uri))
+        part = F.when(name.startswith("part-"), F.concat(F.lit("/"), name)).otherwise("")
+        return F.replace(self._key(uri), part)
 
     def _key(self, uri: Column) -> Column:
         root = files.uri_without_scheme(self.spark, self.root) + "/"

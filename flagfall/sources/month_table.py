@@ -49,7 +49,8 @@ class MonthTable:
         types = stored | added
         if added:
             self._store_schema(types)
-        return rows.selectExpr(*[_convert_or_fail(name, kind, types[name].simpleString()) for name, kind in rows.dtypes])
+        converted = [_convert_or_fail(name, given, types[name].simpleString()) for name, given in rows.dtypes]
+        return rows.selectExpr(*converted)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Start the table afresh with these rows and their columns."""
@@ -110,4 +111,5 @@ def _convert_or_fail(name: str, given_type: str, stored_type: str) -> str:
     if given_type == stored_type:
         return column
     failure = f"raise_error(concat('The {given_type} ', string({column}), ' does not fit a {stored_type} column.'))"
-    return f"IF({column} IS NULL, NULL, coalesce({cast_exactly_sql(name, given_type, stored_type)}, {failure})) AS {column}"
+    converted = cast_exactly_sql(name, given_type, stored_type)
+    return f"IF({column} IS NULL, NULL, coalesce({converted}, {failure})) AS {column}"

@@ -48,6 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """``materialize`` in as few files as fit, so that thousands of footers don't inflate a small table's size."""
+    return materialize(rows.hint("rebalance"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Lost blocks are computed again."""

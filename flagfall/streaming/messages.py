@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.functions.keys import BUCKET
+from flagfall.functions.keys import BUCKET, RAW_AREA
+from flagfall.jobs import ingest
 from flagfall.jobs.serving import ANSWER_COLUMNS
 from flagfall.operators import arrivals
 from flagfall.operators.quoting import Quoter
 from flagfall.operators.requests import validate
-from flagfall.streaming.runtime import StreamRun
+from flagfall.schemas import Month
+from flagfall.sources.keyed_table import KeyedTable
+from flagfall.sources.landing import Landing
+from flagfall.sources.warehouse import Warehouse
+from flagfall.streaming.runtime import Batch, StreamRun
 
 JOB_TRIGGERS = (
     "event_id string, received_at timestamp_ntz, bucket string, object_key string, "
     "source_year string, source_month string"
 )
-RESPONSES = "request_id bigint, received_at timestamp_ntz, error_code string, estimated_fare_total double, currency string"
+RESPONSES = (
+    "request_id bigint, received_at timestamp_ntz, error_code string, estimated_fare_total double, currency string"
+)
 
 
 def emit_job_triggers(events: DataFrame, output: str, run: StreamRun, bucket: str = BUCKET) -> StreamingQuery:
@@ -22,6 +29,30 @@ def emit_job_triggers(events: DataFrame, output: str, run: StreamRun, bucket: st
     return run.append_to(arrivals.triggers(events, bucket), output)
 
 
+def month_status_table(warehouse: Warehouse) -> KeyedTable:
+    """How the latest triggered run of each month ended."""
+    path = warehouse.path("tables", "month_status")
+    return KeyedTable(warehouse.spark, path, ingest.MONTH_STATUS, ("year_month",), "left(year_month, 4)")
+
+
+def process_triggered_months(
+    warehouse: Warehouse, landing: Landing, zone_csv: str, job_triggers: DataFrame, run: StreamRun
+) -> StreamingQuery:
+    """Run the monthly job for the raw folders that a stream of ``JOB_TRIGGERS`` names, once per batch.
+
+    Each month is read whole, with its files' own schemas. That costs more than ``ingest_landed_files``,
+    but it also picks up new columns and files that were overwritten. A failed month stops nothing; it
+    shows in ``month_status_table`` until a later trigger succeeds.
+    """
+
+    def process(triggers: DataFrame, batch: Batch) -> None:
+        if months := sorted(Month(*row) for row in triggers.select("source_year", "source_month").distinct().collect()):
+            status = ingest.process_folders(warehouse, landing, zone_csv, RAW_AREA, months)
+            month_status_table(warehouse).upsert(status, str(batch))
+
+    return run.for_each_batch(job_triggers, process)
+
+
 def answer_quote_requests(requests: DataFrame, quoter: Quoter, output: str, run: StreamRun) -> StreamingQuery:
     """Append one of ``RESPONSES`` for each request, with the fare that bulk quoting would give."""
     return run.append_to(quoter.quote(validate(requests)).select("request_id", "received_at", *ANSWER_COLUMNS), output)

@@ -15,7 +15,7 @@ from flagfall.sources.keyed_table import KeyedTable
 from flagfall.sources.landing import Landing
 from flagfall.sources.month_table import MonthTable
 from flagfall.sources.scratch import cached
-from flagfall.sources.warehouse import Warehouse
+from flagfall.sources.warehouse import FEATURE_TABLE, Warehouse
 from flagfall.streaming.runtime import Batch, StreamRun
 
 
@@ -28,9 +28,12 @@ def ingest_landed_files(
     is overwritten in place isn't seen again; send corrections through ``process_month``.
     """
     records = with_source_month(landing.watch(max_files_per_batch=max_files_per_batch))
-    table = warehouse.features
-    features = table.admit(feature_rows(records, zones))
-    return run.for_each_batch(features, lambda rows, batch: table.append_once(rows, str(batch)))
+
+    def store(features: DataFrame, batch: Batch) -> None:
+        warehouse.features.append_once(features, str(batch))
+        warehouse.register(FEATURE_TABLE)
+
+    return run.for_each_batch(warehouse.features.admit(feature_rows(records, zones)), store)
 
 
 def apply_redeliveries(
@@ -48,7 +51,8 @@ def apply_redeliveries(
 def demand_table(warehouse: Warehouse) -> KeyedTable:
     """Trips per zone and hour. A partition holds a year, at most 8784 rows per zone."""
     schema = f"{PICKUP_ZONE} bigint, ts timestamp_ntz, trips bigint"
-    return KeyedTable(warehouse.spark, warehouse.path("tables", "hourly_demand"), schema, (PICKUP_ZONE, "ts"), "year(ts)")
+    path = warehouse.path("tables", "hourly_demand")
+    return KeyedTable(warehouse.spark, path, schema, key=(PICKUP_ZONE, "ts"), partition_sql="year(ts)")
 
 
 def maintain_hourly_demand(warehouse: Warehouse, raw: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -63,7 +67,8 @@ def champion_error_table(warehouse: Warehouse) -> KeyedTable:
         "processed_year string, processing_month string, scored_rows bigint, "
         "mae double, rmse double, r2 double, pct_within_2usd double"
     )
-    return KeyedTable(warehouse.spark, warehouse.path("tables", "champion_error"), schema, SOURCE_MONTH, "processed_year")
+    path = warehouse.path("tables", "champion_error")
+    return KeyedTable(warehouse.spark, path, schema, key=SOURCE_MONTH, partition_sql="processed_year")
 
 
 def maintain_champion_error(

@@ -68,7 +68,8 @@ def metered_trips(count: int, first_day: str = "2025-01-01", days: int = 120, se
         miles, route = round(draw.uniform(0.3, 12), 2), (draw.randint(1, 4), draw.randint(1, 7))
         total = round(3 + 2.5 * miles + 6 * (3 in route) + draw.gauss(0, 0.4), 2)
         pickup = at(first_day) + timedelta(seconds=draw.randrange(days * 86_400))
-        trips.append(trip(pickup, route=route, trip_distance=miles, total_amount=total, passenger_count=draw.randint(1, 4)))
+        riders = draw.randint(1, 4)
+        trips.append(trip(pickup, route=route, trip_distance=miles, total_amount=total, passenger_count=riders))
     return trips
 
 

@@ -48,13 +48,13 @@ ODD_ROWS = {
     ],
     "lake_files": [
         lake_file("historical/year=2023/month=13/a.parquet", []),
-        lake_file("historical/year=2025/month=01/twice.parquet", [("x", "int"), ("x", "int"), ("X", None), (None, "int")]),
+        lake_file(key_of("2025-01", "historical", "_twice"), [("x", "int"), ("x", "int"), ("X", None), (None, "int")]),
         lake_file("/year=2025/month=01/no_area.parquet", [("x", "double")]),
         lake_file("raw/year=2025/month=01"),
         lake_file("other/year=2025/month=01/", size=2**40),
     ],
     "arrival_events": builders.arrival_events(
-        [payload(7), payload(key_of("2025-13"), bucket=["trip-lake"]), payload(key_of("2025-01")) + "}", "[]", "null", ""]
+        [payload(7), payload(key_of("2025-13"), ["trip-lake"]), payload(key_of("2025-01")) + "}", "[]", "null", ""]
     ),
     "quote_requests": builders.quote_requests(
         [

@@ -14,7 +14,7 @@ def test_the_first_hundred_rows_come_in_order(spark):
 
 
 def test_json_keeps_the_select_order_nulls_accents_and_braces(spark, zones):
-    statement = "select zone_name, '{x}' AS `a.b`, nullif(1, 1) AS nothing FROM zone_lookup WHERE locationid = 4 -- note"
+    statement = "select zone_name, '{x}' AS `a.b`, nullif(1, 1) nothing FROM zone_lookup WHERE locationid = 4 -- note"
     assert rows(adhoc.answer(spark, statement, {"zone_lookup": zones}), "row_json") == [
         ('{"zone_name":"Öster (Old Town)","a.b":"{x}","nothing":null}',)
     ]

@@ -30,7 +30,9 @@ def test_every_command_explains_itself(function, capsys):
 
 
 def test_from_landed_files_to_a_quote(spark, flagfall, store, bucket, zone_csv, tmp_path):
-    history = [{**record, "source_key": record["source_key"].replace("raw/", "historical/")} for record in metered_trips(600, days=59)]
+    history = metered_trips(600, days=59)
+    for record in history:
+        record["source_key"] = record["source_key"].replace("raw/", "historical/")
     land(bucket, history + metered_trips(200, "2025-03-01", days=31, seed=2))
     source = "--landing", bucket, "--zones", zone_csv
 

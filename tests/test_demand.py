@@ -13,6 +13,7 @@ from flagfall.models.ensemble import SavedModel
 from flagfall.models.recursion import recursive_forecast
 from flagfall.operators import forecasting
 from flagfall.operators.demand import DEMAND_INPUTS, DemandHistory, hourly_demand
+from flagfall.operators.outages import outages
 from flagfall.plans import demand as plans
 from flagfall.sources.scratch import small_frame
 from tests.builders import at, clean_frame, model_run, rows, run_frame, stump, trip, walk_trees
@@ -28,12 +29,14 @@ def history_of(spark, series_by_zone, **limits):
         for index, trips in enumerate(series)
         if trips
     ]
-    return DemandHistory.of(small_frame(spark, records, "pulocationid bigint, ts timestamp_ntz, trips bigint"), **limits)
+    hourly = small_frame(spark, records, "pulocationid bigint, ts timestamp_ntz, trips bigint")
+    return DemandHistory.of(hourly, **limits)
 
 
 def inputs_at(zone, series, index):
     time, week = START + index * HOUR, series[index - 168 : index]
-    values = zone, time.hour, time.weekday(), time.month, int(time.weekday() >= 5), week[-1], week[-24], week[0], sum(week) / 168
+    calendar = time.hour, time.weekday(), time.month, int(time.weekday() >= 5)
+    values = zone, *calendar, week[-1], week[-24], week[0], sum(week) / 168
     return dict(zip(DEMAND_INPUTS, values, strict=True))
 
 
@@ -41,7 +44,8 @@ def inputs_at(zone, series, index):
 def series():
     """500 hours across the start of daylight saving: a busy zone, and two with a single early or late trip."""
     draw = random.Random(5)
-    return {1: [1, *(draw.choice([0, 0, 1, 4, 9]) for _ in range(498)), 1], 2: [0, 3] + [0] * 498, 3: [0] * 450 + [2] + [0] * 49}
+    busy = [1, *(draw.choice([0, 0, 1, 4, 9]) for _ in range(498)), 1]
+    return {1: busy, 2: [0, 3] + [0] * 498, 3: [0] * 450 + [2] + [0] * 49}
 
 
 @pytest.fixture(scope="module")
@@ -76,8 +80,17 @@ def test_building_only_the_last_week_gives_the_same_rows(history):
     assert_same_rows(history.test(), history.features().where("split = 'test'"))
 
 
+def test_an_outage_is_a_run_of_unusually_empty_hours_and_a_quiet_night_is_not(spark):
+    counts = [0 if index % 24 == 3 else 10 for index in range(3 * 168)]
+    counts[200:204] = [1, 0, 0, 2]
+    counts[300] = 0
+    assert rows(outages(history_of(spark, {1: counts}))) == [(START + 200 * HOUR, START + 203 * HOUR, 3, 40.0)]
+    assert outages(history_of(spark, {})).isEmpty()
+
+
 def test_next_week_reuses_last_weeks_inputs_and_is_never_negative(spark, warehouse, series, history):
-    run = model_run(1, 0.0, feature_names=["trips", "lag_1h"], nodes=stump(1, 4.0, -2.0, 6.5) + stump(0, 0.5, 0.0, 99.0, 1))
+    nodes = stump(1, 4.0, -2.0, 6.5) + stump(0, 0.5, 0.0, 99.0, tree_no=1)
+    run = model_run(1, 0.0, feature_names=["trips", "lag_1h"], nodes=nodes)
     predict = forecasting.saved_predictor(SavedModel.first_of(run_frame(spark, run)))
     assert rows(jobs.publish_forecast(warehouse, history, predict)) == [
         (zone, START + (index + 168) * HOUR, 6.5 * (trips[index - 1] >= 4))
@@ -89,7 +102,7 @@ def test_next_week_reuses_last_weeks_inputs_and_is_never_negative(spark, warehou
 
 def test_the_recursive_forecast_equals_stepping_each_zone_by_hand(spark, series, history):
     thresholds = [2.0, 12.0, 3.0, 3.0, 1.0, 1.5, 0.5, 4.0, 2.7, 0.5]
-    nodes = [node for index, limit in enumerate(thresholds) for node in stump(index, limit, -0.25, 0.125 * index, index)]
+    nodes = [node for index, limit in enumerate(thresholds) for node in stump(index, limit, -0.25, index / 8, index)]
     run, expected = model_run(1, 0.5, feature_names=[*DEMAND_INPUTS, "is_holiday"], nodes=nodes), []
     for zone, trips in series.items():
         extended = list(trips)
@@ -119,12 +132,16 @@ def test_the_forecast_job_learns_a_daily_rhythm_and_records_its_errors(spark, wa
         for _ in range(random_counts.poisson(level * (1.2 + math.cos(index % 24 / 24 * 2 * math.pi))))
     ]
     trips = clean_frame(spark, [*records, trip("2091-01-01"), trip("2001-01-01")])
-    forecast = jobs.forecast_demand(warehouse, trips, "2026-01-01", replace(DEMAND_SETTINGS, trees=3)).toArrow().to_pandas()
+    settings = replace(DEMAND_SETTINGS, trees=3)
+    forecast = jobs.forecast_demand(warehouse, trips, "2026-01-01", settings).toArrow().to_pandas()
     assert len(forecast) == 2 * 168
     assert forecast.ts.min() == START + 5 * 168 * HOUR
     assert forecast.groupby("pulocationid").forecast_trips.mean().to_dict() == pytest.approx({3: 7.2, 7: 1.2}, rel=0.15)
+    history = DemandHistory.of(hourly_demand(trips), "2026-01-01")
+    assert_same_rows(forecasting.next_week(history, jobs.last_predictor(warehouse)), warehouse.table("demand_forecast"))
     assert warehouse.table("demand_runs").first().mae_improvement_pct > 10
-    assert rows(spark.read.parquet(warehouse.path("reports", "top_zones_vs_forecast")), "position", "pulocationid") == [(1, 3), (2, 7)]
+    busiest = spark.read.parquet(warehouse.path("reports", "top_zones_vs_forecast"))
+    assert rows(busiest, "position", "pulocationid") == [(1, 3), (2, 7)]
 
 
 def test_boosted_trees_beat_the_weekly_baseline_on_the_input_tables(spark, medium_dir):

@@ -138,7 +138,8 @@ def test_walk_forward_needs_two_months(spark, records):
 
 
 def test_repeated_inputs_become_one_weighted_example(spark):
-    train = modelling_rows(feature_frame(spark, [trip(total_amount=10.0), trip(total_amount=14.0), trip(trip_distance=3.0)]))
+    records = [trip(total_amount=10.0), trip(total_amount=14.0), trip(trip_distance=3.0)]
+    train = modelling_rows(feature_frame(spark, records))
     assert rows(fare_examples(train), "trip_distance", "label", "weight") == [(2.0, 12.0, 2), (3.0, 12.0, 1)]
 
 

@@ -73,7 +73,8 @@ def test_registering_twice_gives_one_version_and_leaves_the_champion(warehouse,
 )
 def test_promotion_leaves_exactly_one_champion_also_when_repeated(warehouse, split, runs, decision, winner):
     store(warehouse, *runs, model_run(9, version="1", model_name="demand", model_alias="champion"))
-    assert rows(governance.promote_champion(warehouse, split), "decision", "new_champion_version") == [(decision, winner)]
+    promotion = governance.promote_champion(warehouse, split)
+    assert rows(promotion, "decision", "new_champion_version") == [(decision, winner)]
     governance.promote_champion(warehouse, split)
     champions = warehouse.registry.runs().where("model_alias = 'champion'")
     assert rows(champions, "model_name", "model_version") == [("demand", "1"), ("fare", winner)]
@@ -111,11 +112,14 @@ def test_ground_truth_takes_the_newest_file_month_with_its_late_rows(spark, ware
     features = feature_frame(spark, records)
     found = governance.evaluate_ground_truth(warehouse, features, run_frame(spark, serving(1, 10.0, "3")))
     assert rows(found, "processing_month", "model_version", "scored_rows", "mae") == [("02", "3", 2, 4.0)]
-    assert rows(warehouse.table("model_metrics"), "metric_name", "metric_value") == [("mae", 4), ("pct_within_2usd", 50)]
+    published = dict(rows(warehouse.table("model_metrics"), "metric_name", "metric_value"))
+    assert published == {"mae": 4, "pct_within_2usd": 50}
     assert governance.evaluate_ground_truth(warehouse, features, run_frame(spark)).isEmpty()
 
 
-def test_the_monthly_cycle_stops_at_a_failure_and_resumes_without_repeating(spark, warehouse, landing, bucket, zone_csv, monkeypatch):
+def test_the_monthly_cycle_stops_at_a_failure_and_resumes_without_repeating(
+    spark, warehouse, landing, bucket, zone_csv, monkeypatch
+):
     april = metered_trips(200, "2025-04-01", days=30, seed=2)
     warehouse.features.replace_all(feature_frame(spark, metered_trips(800, days=90)))
     store(warehouse, serving(1, 20.0, "4"))

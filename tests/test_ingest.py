@@ -34,7 +34,7 @@ def test_a_month_is_replaced_from_all_its_files_and_no_other_is_touched(spark, w
 
 
 def test_files_of_one_month_may_differ_in_columns_types_and_case(warehouse, landing, bucket, zone_csv):
-    drifted = TRIP_FILE.replace("passenger_count bigint", "passenger_count double").replace("airport_fee", "Airport_fee")
+    drifted = TRIP_FILE.replace("passenger_count bigint", "passenger_count double").replace("airport", "Airport")
     write_parquet(
         bucket / key_of("2025-01"),
         [trip(passenger_count=count, Airport_fee=1.75, RateCode=2) for count in (2.0, 2.5, float("nan"))],
@@ -89,7 +89,8 @@ def test_a_backfill_isolates_failed_months_and_picks_them_up_when_rerun(warehous
 
 def test_the_zone_csv_keeps_awkward_names_and_a_bad_one_leaves_the_table(spark, warehouse, tmp_path):
     path = tmp_path / "zones.csv"
-    path.write_text('LocationID,Borough,Zone,service_zone\n1," Añó ","The ""Spindle"", \\\nLower",""\n2,,N/A,Core\n', "utf-8")
+    lines = ["LocationID,Borough,Zone,service_zone", '1," Añó ","The ""Spindle"", \\\nLower",""', "2,,N/A,Core"]
+    path.write_text("\n".join(lines), "utf-8")
     expected = [(1, " Añó ", 'The "Spindle", \\\nLower', None), (2, None, "N/A", "Core")]
     for _ in range(2):
         assert rows(ingest.load_zone_lookup(warehouse, str(path))) == expected

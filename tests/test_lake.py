@@ -61,7 +61,8 @@ def test_a_field_of_the_wrong_type_does_not_hide_the_other(spark):
 
 
 def test_only_the_exact_key_in_a_landing_area_counts_as_landed(spark):
-    keys = [key_of("2024-11"), key_of("2024-11", "historical"), key_of("2024-12", "staging"), key_of("2025-01", suffix="_b")]
+    keys = [key_of("2024-11"), key_of("2024-11", "historical")]
+    keys += [key_of("2024-12", "staging"), key_of("2025-01", suffix="_b")]
     missing = inventory.missing_months(listing_of(spark, *map(lake_file, keys)), date(2025, 3, 31), 1, 4)
     assert rows(missing) == [(month, key_of(month, "historical")) for month in ("2024-12", "2025-01", "2025-02")]
 
@@ -71,7 +72,7 @@ def test_an_empty_listing_misses_every_month(spark):
 
 
 def test_reconciling_names_how_far_each_month_got(spark):
-    listing = listing_of(spark, lake_file(key_of("2025-03")), lake_file(key_of("2025-04")), lake_file(key_of("2025-06", "staging")))
+    listing = listing_of(spark, *map(lake_file, [key_of("2025-03"), key_of("2025-04"), key_of("2025-06", "staging")]))
     events = events_of(spark, [payload(key_of("2025-04")), payload(key_of("2025-05"))], copies=2)
     raw = raw_frame(spark, [trip("2025-01-05"), trip("2025-02-05", seconds=0)])
     assert rows(inventory.reconcile_months(listing, events, raw)) == [
@@ -94,7 +95,8 @@ def test_a_gap_is_documented_only_with_exactly_its_months(spark, warehouse):
 
 
 def test_no_documented_gaps_and_no_gaps_at_all(spark, warehouse):
-    assert rows(audits.audit_schemas(warehouse, months_with(spark, m01="a", m02="a b"), documented={})) == [("b", "2025-01", 1, False)]
+    gaps = audits.audit_schemas(warehouse, months_with(spark, m01="a", m02="a b"), documented={})
+    assert rows(gaps) == [("b", "2025-01", 1, False)]
     assert audits.audit_schemas(warehouse, months_with(spark, m01="a", m02="a")).isEmpty()
 
 
@@ -107,7 +109,8 @@ def test_the_listing_of_real_files_shows_their_schemas_and_drift(landing, bucket
         ("2025-01", 1, 0),
         ("2025-02", 2, 1),
     ]
-    assert rows(schema_drift.presence_matrix(listing).where("column_name = 'at'"), "year_month", "present", "data_type") == [
+    matrix = schema_drift.presence_matrix(listing)
+    assert rows(matrix.where("column_name = 'at'"), "year_month", "present", "data_type") == [
         ("2025-01", True, "timestamp_ntz"),
         ("2025-02", False, None),
     ]

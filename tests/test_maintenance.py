@@ -2,6 +2,7 @@ import pytest
 
 from flagfall import schemas
 from flagfall.jobs import maintenance, statistics
+from flagfall.operators import deliveries
 from flagfall.schemas import Month
 from flagfall.sources.scratch import small_frame
 from tests.builders import at, clean_frame, column, key_of, rows, trip
@@ -43,6 +44,16 @@ def test_each_month_ends_at_its_newest_delivery_and_a_rerun_changes_nothing(spar
     assert rows(table.read()) == first
 
 
+def test_the_preview_compares_trip_by_trip_and_flags_a_month_that_would_shrink(spark, table):
+    resent = [trip("2025-03-05", route=(3, 3), source_key=key_of("2025-03", suffix="_b"), delivered_at=MONDAY)] * 3
+    assert rows(deliveries.preview(table.read(), delivered(spark, DELIVERIES + resent))) == [
+        ("2025-01", TUESDAY, 0, 2, 1, False),
+        ("2025-02", MONDAY, 0, 0, 1, True),
+        ("2025-03", MONDAY, 1, 2, 0, False),
+        ("2025-04", MONDAY, 0, 1, 0, False),
+    ]
+
+
 def test_an_older_delivery_in_a_later_run_is_passed_over(spark, table):
     assert maintenance.apply_deliveries(table, delivered(spark, DELIVERIES[:2])) == [Month.of(2025, 1)]
     assert maintenance.apply_deliveries(table, delivered(spark, DELIVERIES[2:3])) == []

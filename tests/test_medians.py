@@ -30,13 +30,16 @@ def found_by(frame):
 
 
 def test_an_even_count_has_a_lower_and_an_interpolated_median(spark):
-    assert found_by(exact_medians(counts_of(spark, [("a", value) for value in (4.0, 1.0, 3.0, 2.0)]))) == {"a": (4, 2.0, 2.5)}
+    counts = counts_of(spark, [("a", value) for value in (4.0, 1.0, 3.0, 2.0)])
+    assert found_by(exact_medians(counts)) == {"a": (4, 2.0, 2.5)}
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
-        st.tuples(st.sampled_from(["a", "b", None]), st.none() | st.sampled_from([0.0, 2.5]) | st.floats(-1e300, 1e300)),
+        st.tuples(
+            st.sampled_from(["a", "b", None]), st.none() | st.sampled_from([0.0, 2.5]) | st.floats(-1e300, 1e300)
+        ),
         max_size=40,
     )
 )

@@ -24,12 +24,14 @@ STATED_IN_SQL = {
     trips.clean_trips: trips_sql.CLEAN_TRIPS_SQL,
     trips.trip_features: trips_sql.TRIP_FEATURES_SQL,
     trips.rejected_trips: trips_sql.REJECTED_TRIPS_SQL,
+    trips.rejection_reasons: trips_sql.REJECTION_REASONS_SQL,
     trips.processing_metrics: trips_sql.PROCESSING_METRICS_SQL,
     trips.raw_null_profile: trips_sql.RAW_NULL_PROFILE_SQL,
     trips.misdated_trips: trips_sql.MISDATED_TRIPS_SQL,
     trips.feature_table_audit: trips_sql.FEATURE_TABLE_AUDIT_SQL,
     trips.orphans_by_month: trips_sql.ORPHANS_BY_MONTH_SQL,
     trips.trip_outliers: trips_sql.TRIP_OUTLIERS_SQL,
+    trips.outlier_examples: trips_sql.OUTLIER_EXAMPLES_SQL,
     trips.target_histogram: trips_sql.TARGET_HISTOGRAM_SQL,
     trips.feature_drift: trips_sql.FEATURE_DRIFT_SQL,
     trips.busiest_pickup_zones: trips_sql.BUSIEST_PICKUP_ZONES_SQL,
@@ -42,6 +44,7 @@ STATED_IN_SQL = {
     lake.schema_presence: lake_sql.SCHEMA_PRESENCE_SQL,
     lake.schema_type_drift: lake_sql.SCHEMA_TYPE_DRIFT_SQL,
     corrections.replace_redelivered_months: corrections_sql.REPLACED_MONTHS_SQL,
+    corrections.preview_redeliveries: corrections_sql.REDELIVERY_PREVIEW_SQL,
     corrections.refresh_zone_pair_stats: corrections_sql.ZONE_PAIR_CHANGES_SQL,
     corrections.delete_orphans: corrections_sql.DELETED_ORPHANS_SQL,
     quotes.zone_pair_stats: quotes_sql.ZONE_PAIR_STATS_SQL,
@@ -56,6 +59,7 @@ STATED_IN_SQL = {
     quotes.resolve_zone_names: quotes_sql.ZONE_NAME_MATCHES_SQL,
     quotes.quote_by_place_names: quotes_sql.PLACE_NAME_QUOTES_SQL,
     quotes.quote_backtest: quotes_sql.QUOTE_BACKTEST_SQL,
+    quotes.challenger_quote_impact: quotes_sql.CHALLENGER_QUOTE_IMPACT_SQL,
     fares.fare_time_split: fares_sql.FARE_TIME_SPLIT_SQL,
     fares.fare_design_matrix: fares_sql.FARE_DESIGN_MATRIX_SQL,
     fares.baseline_medians: fares_sql.BASELINE_MEDIANS_SQL,
@@ -69,6 +73,7 @@ STATED_IN_SQL = {
     champion.promote_champion: champion_sql.PROMOTION_SQL,
     demand.hourly_demand: demand_sql.HOURLY_DEMAND_SQL,
     demand.demand_series: demand_sql.DEMAND_SERIES_SQL,
+    demand.demand_outages: demand_sql.DEMAND_OUTAGES_SQL,
     demand.demand_features: demand_sql.DEMAND_FEATURES_SQL,
     demand.demand_naive_mae: demand_sql.WEEKLY_BASELINE_ERROR_SQL,
     demand.saved_model_forecast: demand_sql.SAVED_MODEL_FORECAST_SQL,

@@ -16,7 +16,8 @@ def test_a_month_without_a_clean_trip_still_has_all_its_metrics(spark):
     metrics = quality.processing_metrics(quality.file_counts(raw_frame(spark, [trip(trip_distance=0.0, seconds=0)])))
     values = {(name, check): value for name, check, value in rows(metrics, "metric_name", "check_name", "metric_value")}
     assert len(values) == 11
-    assert {name for (name, _), value in values.items() if value} == {"InitialRecords", "RecordsRemoved", "ProcessingSuccess"}
+    above_zero = {name for (name, _), value in values.items() if value}
+    assert above_zero == {"InitialRecords", "RecordsRemoved", "ProcessingSuccess"}
 
 
 def test_the_log_has_one_summary_per_file_that_names_a_month(spark, warehouse):
@@ -36,6 +37,14 @@ def test_the_log_of_the_input_tables_adds_up(spark, odd_dir):
     assert logged == plans.clean_trips(spark, odd_dir).where("processed_year IS NOT NULL").count()
 
 
+def test_rejection_reasons_tell_sole_causes_from_shared_ones(spark):
+    records = [trip(), trip(seconds=0), trip(seconds=0, trip_distance=None), trip(seconds=0)]
+    assert rows(quality.rejection_reasons(raw_frame(spark, records))) == [
+        ("2025-01", "distance", 1, 0, 25.0),
+        ("2025-01", "time_order", 3, 2, 75.0),
+    ]
+
+
 def test_null_profile_counts_nan_but_not_zero_or_empty_text(spark):
     profile = quality.null_profile(raw_frame(spark, [trip(tip_amount=math.nan, store_and_fwd_flag=""), trip()]))
     found = {name: rest for name, *rest in rows(profile, "column_name", "null_count", "null_pct", "absent")}
@@ -57,7 +66,8 @@ def test_values_exactly_at_a_limit_are_not_outliers(spark):
         trip(seconds=0.5, tip_amount=None),
     ]
     found = profiling.outliers(with_target(feature_frame(spark, records)))
-    assert rows(found, "speed_outlier", "distance_outlier", "fare_outlier") == [(True, False, False), (True, True, True)]
+    flags = ("speed_outlier", "distance_outlier", "fare_outlier")
+    assert rows(found, *flags) == [(True, False, False), (True, True, True)]
 
 
 def test_target_quantiles_are_observed_values_at_their_positions(spark, medium_dir):
@@ -90,7 +100,8 @@ def test_the_audit_counts_all_outliers_and_reports_twenty_of_each_kind(spark, wa
         ("outlier", "speed", 1),
         ("total", "all", 26),
     ]
-    assert column(spark.read.parquet(warehouse.path("reports", "outlier_examples")), "kind") == ["fare"] * 20 + ["speed"]
+    examples = spark.read.parquet(warehouse.path("reports", "outlier_examples"))
+    assert column(examples, "kind") == ["fare"] * 20 + ["speed"]
     assert rows(spark.read.parquet(warehouse.path("reports", "orphans_by_month"))) == [(2025, 1, 1, 1)]
 
 

@@ -1,5 +1,7 @@
 import json
+import random
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,14 +11,15 @@ from flagfall.errors import JobError, MissingModelError
 from flagfall.jobs import serving, statistics
 from flagfall.models.ensemble import SavedModel
 from flagfall.operators import places
-from flagfall.operators.quoting import Quoter
-from flagfall.operators.requests import validate
+from flagfall.operators.quoting import Quoter, price_impact
+from flagfall.operators.requests import valid_only, validate
 from flagfall.operators.routes import RouteStatistics
 from flagfall.operators.zones import zone_flags
 from flagfall.sources.bundle import load_bundle
 from flagfall.sources.scratch import small_frame
 from tests.builders import (
     NOON,
+    ZONES,
     clean_frame,
     feature_frame,
     model_run,
@@ -53,7 +56,7 @@ def answers(quoter, requests):
 
 def questions_of(spark, *places_and_changes):
     records = [
-        {"question_id": number, "asked_at": NOON, "from_place": start, "to_place": end, "pickup_datetime": NOON, **changes}
+        {"question_id": number, "from_place": start, "to_place": end, "pickup_datetime": NOON, **changes}
         for number, (start, end, changes) in enumerate(places_and_changes)
     ]
     return small_frame(spark, records, schemas.PLACE_QUESTIONS)
@@ -79,12 +82,14 @@ def test_borough_statistics_keep_a_null_borough_and_drop_unlisted_zones(history)
 def test_publishing_statistics_replaces_all_three_tables(spark, warehouse, zones):
     statistics.publish_route_statistics(warehouse, clean_frame(spark, HISTORY), zones)
     published = statistics.publish_route_statistics(warehouse, clean_frame(spark, [trip()]), zones)
-    assert [rows(spark.table(warehouse.catalog_name(name)), "trip_count") for name in published.tables()] == [[(1,)]] * 3
+    for name in published.tables():
+        assert rows(spark.table(warehouse.catalog_name(name)), "trip_count") == [(1,)]
 
 
 def test_the_distance_falls_back_from_pair_to_boroughs_to_city(spark, zones, history):
-    routes = [dict(zip(schemas.ZONE_PAIR, route, strict=True)) for route in [(1, 2), (1, 3), (3, 1), (4, 2), (5, 1), (999, 998)]]
-    assert rows(history.estimate_distance(small_frame(spark, routes, "pulocationid bigint, dolocationid bigint"), zones)) == [
+    routes = [(1, 2), (1, 3), (3, 1), (4, 2), (5, 1), (999, 998)]
+    asked = clean_frame(spark, [trip(route=route) for route in routes]).select(*schemas.ZONE_PAIR)
+    assert rows(history.estimate_distance(asked, zones)) == [
         (1, 2, 9, "borough", 1.23),
         (1, 3, 0, "global", 1.234),
         (3, 1, 10, "pair", 17.61),
@@ -104,13 +109,24 @@ def test_a_request_gets_the_same_features_as_a_trip_like_it(spark, zones, histor
 @pytest.mark.parametrize(("prediction", "fare"), [(58.334, 58.33), (-7.84, 3.0), (10.125, 10.12), (10.375, 10.38)])
 def test_a_fare_is_at_least_the_minimum_and_rounded_to_the_even_cent(spark, zones, history, prediction, fare):
     quoter = Quoter(SavedModel.first_of(run_frame(spark, model_run(1, prediction))), zone_flags(zones), history)
-    assert answers(quoter, requests_of(spark, request_body(), "{")) == [(None, fare, "USD"), ("invalid_json", None, None)]
+    requests = requests_of(spark, request_body(), "{")
+    assert answers(quoter, requests) == [(None, fare, "USD"), ("invalid_json", None, None)]
 
 
 def test_without_a_model_or_history_there_is_no_fare_not_even_the_minimum(spark, zones, history):
     model = SavedModel.first_of(run_frame(spark, model_run(1)))
     for quoter in (Quoter(None, zone_flags(zones), history), Quoter.from_history(model, clean_frame(spark, []), zones)):
-        assert answers(quoter, requests_of(spark, request_body(), "{")) == [("no_model", None, None), ("invalid_json", None, None)]
+        requests = requests_of(spark, request_body(), "{")
+        assert answers(quoter, requests) == [("no_model", None, None), ("invalid_json", None, None)]
+
+
+def test_price_impact_compares_the_fares_as_they_would_be_quoted(spark, zones, history):
+    current = SavedModel.first_of(run_frame(spark, model_run(1, 5.0)))
+    other = SavedModel.first_of(run_frame(spark, model_run(2, 0.0, nodes=stump(0, 10.0, -1.0, 50.0))))
+    valid = valid_only(validate(requests_of(spark, request_body(), request_body(), request_body(pickup_zone=3), "{")))
+    quoter = Quoter(current, zone_flags(zones), history)
+    assert rows(price_impact(valid, quoter, other)) == [("borough", 3, 5.0, 41 / 3, -2.0, 45.0, 1)]
+    assert price_impact(valid, quoter, None).isEmpty()
 
 
 def test_a_bundle_quotes_on_its_own_and_may_lack_only_the_borough_table(spark, warehouse, zones, tmp_path):
@@ -133,7 +149,7 @@ def test_a_bundle_quotes_on_its_own_and_may_lack_only_the_borough_table(spark, w
 
 def test_exporting_needs_a_champion(spark, warehouse, zones):
     with pytest.raises(MissingModelError):
-        serving.export_bundle(warehouse, clean_frame(spark, HISTORY), zones, run_frame(spark, model_run(1, version="1")))
+        serving.export_bundle(warehouse, clean_frame(spark, HISTORY), zones, run_frame(spark, model_run(1, 9.0, "1")))
 
 
 def test_a_place_matches_every_zone_whose_name_contains_all_of_it(spark, zones):
@@ -160,6 +176,33 @@ def test_a_place_matches_every_zone_whose_name_contains_all_of_it(spark, zones):
     ]
 
 
+def edit_distance(text, other):
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(text, 1):
+        above, costs = costs, [row]
+        for index, other_letter in enumerate(other):
+            costs.append(min(above[index] + (letter != other_letter), above[index + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def test_suggestions_equal_comparing_every_unmatched_place_with_every_zone(spark, zones):
+    names = {zone["locationid"]: zone["zone_name"].lower() for zone in ZONES if zone["zone_name"]}
+    draw, typed = random.Random(4), []
+    for _ in range(400):
+        place = draw.choice(list(names.values()))
+        for _ in range(draw.randint(0, 3)):
+            cut = draw.randrange(len(place))
+            place = place[:cut] + draw.choice(["", "s", "ö", " "]) + place[cut + draw.randint(0, 1) :]
+        typed.append(place)
+    questions = questions_of(spark, *[(place, None, {}) for place in typed])
+    assert rows(places.suggest_corrections(questions, zones).drop("zone_name")) == sorted(
+        (place, mentions, zone, edit_distance(place, name))
+        for place, mentions in Counter(place.strip(" ") for place in typed).items()
+        for zone, name in names.items()
+        if len(place) >= 5 and edit_distance(place, name) <= 2 and not any(place in text for text in names.values())
+    )
+
+
 def test_a_question_takes_the_busiest_quotable_zone_of_each_place(spark, zones):
     questions = questions_of(
         spark,

@@ -75,7 +75,7 @@ def test_a_repeated_request_gets_one_row(validated):
     assert [row.request_id for row in validated] == list(range(len(CASES)))
 
 
-@pytest.mark.parametrize("number", range(len(CASES)), ids=[f"{error}-{number}" for number, (_, error) in enumerate(CASES)])
+@pytest.mark.parametrize("number", range(len(CASES)), ids=lambda number: f"{CASES[number][1]}-{number}")
 def test_a_request_has_either_its_first_error_or_its_fields(validated, number):
     _, error, *fields = validated[number]
     assert error == CASES[number][1]

@@ -1,6 +1,7 @@
 """Each stream is stopped and restarted, and its batches are replayed as if it had died before committing them."""
 
 import shutil
+from functools import partial
 from itertools import count
 
 import pytest
@@ -72,7 +73,9 @@ def model(spark):
     return SavedModel.first_of(run_frame(spark, model_run(1, 0.0, nodes=stump(0, 5.0, 11.0, 25.0))))
 
 
-def test_landed_files_are_added_once_and_other_files_are_left_alone(spark, warehouse, landing, bucket, zones, run_and_replay):
+def test_landed_files_are_added_once_and_other_files_are_left_alone(
+    spark, warehouse, landing, bucket, zones, run_and_replay
+):
     first = [trip(), trip(), trip(seconds=0)]
     second = [trip("2024-12-31", source_key=key_of("2025-01", suffix=" b")), trip("2025-02-05")]
     others = [key_of("2025-01", "historical"), "raw/year=2025/month=01/shuttles.parquet", "raw/yellow_tripdata.parquet"]
@@ -124,19 +127,39 @@ def test_the_newest_delivery_wins_across_batches_in_any_order(spark, warehouse,
 
 
 def test_each_qualifying_event_triggers_once(spark, tmp_path, feed):
-    events, output = arrival_events([payload(key_of("2025-01")), "{", payload(key_of("2025-01"))]), str(tmp_path / "out")
-    feed(schemas.ARRIVAL_EVENTS, [events[:2] * 2, events], lambda stream, run: messages.emit_job_triggers(stream, output, run))
+    events = arrival_events([payload(key_of("2025-01")), "{", payload(key_of("2025-01"))])
+    batches, output = [events[:2] * 2, events], str(tmp_path / "out")
+    feed(schemas.ARRIVAL_EVENTS, batches, lambda stream, run: messages.emit_job_triggers(stream, output, run))
     assert rows(spark.read.parquet(output).drop("received_at")) == [
         (event_id, "trip-lake", key_of("2025-01"), "2025", "01") for event_id in ("event-000", "event-002")
     ]
     assert not any(spark.conf.get(name, None) for name in STATE_STORE_SETTINGS)
 
 
+def test_a_trigger_reloads_an_overwritten_file_and_a_failed_month_recovers(warehouse, landing, bucket, zone_csv, feed):
+    def triggers(*months):
+        return [{"source_year": "2025", "source_month": month} for month in months]
+
+    def arrivals():
+        land(bucket, [trip("2025-01-05"), trip("2025-02-05")])
+        yield triggers("01", "01", "02", "03", "13")
+        land(bucket, [trip("2025-01-06"), trip("2025-01-07"), trip("2025-03-05")])
+        yield triggers("01", "03")
+
+    feed(messages.JOB_TRIGGERS, arrivals(), partial(messages.process_triggered_months, warehouse, landing, zone_csv))
+    assert rows(messages.month_status_table(warehouse).read(), "year_month", "status", "final_records") == [
+        ("2025-01", "success", 2),
+        ("2025-02", "success", 1),
+        ("2025-03", "success", 1),
+        ("2025-13", "failed", None),
+    ]
+
+
 def test_each_request_is_answered_once(spark, tmp_path, zones, model, feed):
     quoter, output = Quoter.from_history(model, clean_frame(spark, [trip()]), zones), str(tmp_path / "out")
     requests = quote_requests([request_body(), "{", request_body(passenger_count=2)])
     batches = [requests[:2] * 2, requests]
-    feed(schemas.QUOTE_REQUESTS, batches, lambda stream, run: messages.answer_quote_requests(stream, quoter, output, run))
+    feed(schemas.QUOTE_REQUESTS, batches, lambda asked, run: messages.answer_quote_requests(asked, quoter, output, run))
     assert rows(spark.read.parquet(output).drop("received_at")) == [
         (0, None, 11.0, "USD"),
         (1, "invalid_json", None, None),

@@ -38,13 +38,15 @@ def test_fitting_refuses_an_empty_side(spark, warehouse, times):
 
 
 def test_a_season_that_training_never_saw_has_no_indicator(spark, warehouse):
-    split = hold_out_last_month(modelling_rows(feature_frame(spark, map(trip, ["2025-01-05", "2025-02-25", "2025-03-10"]))))
+    records = map(trip, ["2025-01-05", "2025-02-25", "2025-03-10"])
+    split = hold_out_last_month(modelling_rows(feature_frame(spark, records)))
     assert rows(training.encode_inputs(warehouse, split), "pickup_month", "split", *SEASON_INPUTS) == [
         (1, "train", 0, 0, 0, 1),
         (2, "test", 0, 0, 0, 1),
         (3, "test", 0, 0, 0, 0),
     ]
-    assert files.read_json(spark, warehouse.path("models", "fare_inputs.json"))[-2:] == ["is_airport_trip", "season_winter"]
+    kept_inputs = files.read_json(spark, warehouse.path("models", "fare_inputs.json"))
+    assert kept_inputs[-2:] == ["is_airport_trip", "season_winter"]
 
 
 def test_a_sample_is_a_fair_share_of_every_month_and_zone_however_the_rows_are_split(spark, medium_dir):
