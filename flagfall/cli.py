@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagfall import schemas
 from flagfall.errors import JobError
-from flagfall.functions.keys import BUCKET, HISTORICAL_AREA
+from flagfall.functions.keys import BUCKET, HISTORICAL_AREA, in_source_month
 from flagfall.jobs import (
     adhoc,
     audits,
@@ -61,6 +61,7 @@ ARGUMENTS = {
     "--lag": {"type": int, "default": 2, "help": "the months until a month's file is published"},
     "--months": {"type": int, "default": 18, "help": "how many months are expected"},
     "--gap": {"action": "append", "nargs": "+", "metavar": ("COLUMN", "MONTH"), "help": "a documented gap; repeatable"},
+    "--changed": {"type": schemas.Month.parse, "nargs": "+", "help": "read only these months, as YYYY-MM"},
     "--before": {"type": datetime.fromisoformat, "help": "leave out pickups from this time on (default: now)"},
     "--sample-fraction": {"type": float, "default": 1.0, "help": "the share of the rows to train on"},
     "--attempt": {"type": int, "default": 1, "help": "raise this to run a finished month again"},
@@ -132,9 +133,10 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 
 @command("month", *WAREHOUSE, "--landing", "--zones")
-def process_month(call: Call) -> str:
-    """Replace one month of the feature table from its landed files."""
-    return f"{ingest.process_month(call.store, call.source, call.month, call.zones).count()} trips stored"
+def process_month(call: Call) -> DataFrame:
+    """Replace one month of the feature table from its files in the raw area, and show its metrics."""
+    ingest.process_month(call.store, call.source, call.month, call.zones)
+    return call.store.table(ingest.METRICS_TABLE).where(in_source_month(call.month))
 
 
 @command(*WAREHOUSE, "--landing", "--zones", "--area")
@@ -146,6 +148,12 @@ def backfill(call: Call) -> None:
         raise JobError("Some months failed.")
 
 
+@command(*WAREHOUSE, "--input")
+def quarantine(call: Call) -> DataFrame:
+    """Store the raw records that cleaning rejects, and count them by the rules they break."""
+    return ingest.quarantine(call.store, call.read(schemas.RAW_TRIPS)).groupBy("failed_rules").count()
+
+
 @command("--landing", "--as-of", "--lag", "--months")
 def missing_months(call: Call) -> DataFrame:
     """List the expected monthly files that have not landed."""
@@ -195,6 +203,14 @@ def route_stats(call: Call) -> DataFrame:
     return statistics.publish_route_statistics(call.store, call.features, call.zone_lookup).global_stats
 
 
+@command(*WAREHOUSE, "--changed")
+def pair_distances(call: Call) -> DataFrame:
+    """Publish each zone pair's median distance, or refresh it and show what changed."""
+    if call.changed:
+        return statistics.refresh_pair_distances(call.store, call.features, call.changed)
+    return statistics.publish_pair_distances(call.store, call.features)
+
+
 @command(*WAREHOUSE, "--before", "--sample-fraction", *BOOSTING)
 def train(call: Call) -> DataFrame:
     """Fit and compare the three fare models; the boosted one becomes the candidate."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
 def json_object(text: Column, keys: Sequence[str]) -> Column:
@@ -15,21 +15,23 @@ def json_object(text: Column, keys: Sequence[str]) -> Column:
     told apart. Of a repeated key the last value counts.
 
     Spark's parser stops after the first value and overlooks whatever follows. So the text is parsed
-    as the first of two array elements: the second, which holds the text's own hash, is found in its
-    place only if the text was exactly one value.
+    inside an array, between two seals that hold its own hash. Both are found in their places only if
+    the text was exactly one value.
 
     The result is a generator that yields one row per input row, so it must be a top-level column of
     a ``select``. That keeps the optimizer from copying the parse into every use of a field.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":"'), seal, F.lit('"}]'))
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"__seal":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     fields = "".join(f"`{key}`: variant, " for key in keys)
-    elements = F.from_json(sealed, f"array<struct<{fields}__seal: string>>", STRICT_SYNTAX)
+    parsed = F.from_json(sealed, f"items array<struct<{fields}__seal: string>>, flaw string", STRICT_SYNTAX)
 
-    def first_if_alone(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["__seal"] == seal, F.get(parsed, 0))
+    def between_seals(found: Column) -> Column:
+        first, middle, last = (F.get(found["items"], position) for position in range(3))
+        return F.when(found["flaw"].isNull() & (first["__seal"] == digest) & (last["__seal"] == digest), middle)
 
-    return F.explode(F.transform(F.array(elements), first_if_alone))
+    return F.explode(F.transform(F.array(parsed), between_seals))
 
 
 def json_string(value: Column) -> Column:

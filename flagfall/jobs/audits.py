@@ -10,9 +10,16 @@ from flagfall.errors import SchemaGapError
 from flagfall.functions.keys import HISTORICAL_AREA
 from flagfall.operators import profiling, schema_drift
 from flagfall.operators.cleaning import with_target
+from flagfall.sources.landing import Landing
 from flagfall.sources.warehouse import Warehouse
 
 
+def scan_month_schemas(landing: Landing, area: str = HISTORICAL_AREA) -> DataFrame:
+    """Whether each month folder of an area stores each column, and as what type, from the footers alone."""
+    matrix = schema_drift.presence_matrix(landing.listing(area))
+    return matrix.select("year_month", "column_name", "present", "data_type")
+
+
 def audit_schemas(
     warehouse: Warehouse,
     listing: DataFrame,

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from flagfall.concurrency import concurrently
 from flagfall.errors import EmptyInputError, JobError, UnreadableFileError
-from flagfall.functions.keys import HISTORICAL_AREA, in_source_month, source_month_label
+from flagfall.functions.keys import HISTORICAL_AREA, RAW_AREA, in_source_month, source_month_label
 from flagfall.operators import quality
 from flagfall.operators.cleaning import clean, rejected, with_source_month
 from flagfall.operators.features import trip_features
 from flagfall.schemas import SOURCE_MONTH, Month
 from flagfall.sources.landing import LandedFile, Landing
+from flagfall.sources.month_table import MonthTable
 from flagfall.sources.scratch import materialize, small_frame
 from flagfall.sources.warehouse import FEATURE_TABLE, ZONE_TABLE, Warehouse
 from flagfall.sources.zone_csv import read_zone_csv
 
 log = logging.getLogger(__name__)
 
+METRICS_TABLE = "processing_metrics"
 MONTH_STATUS = "year_month string, status string, initial_records bigint, final_records bigint, error string"
 
 
@@ -44,12 +46,14 @@ def feature_rows(records: DataFrame, zones: DataFrame) -> DataFrame:
     return trip_features(clean(records), zones).withColumn("processed_timestamp", F.current_timestamp())
 
 
-def process_month(warehouse: Warehouse, landing: Landing, month: Month, zone_csv: str, area: str = "") -> DataFrame:
-    """Replace one month of the feature table from all of its landed files, and return it as stored.
+def process_month(
+    warehouse: Warehouse, landing: Landing, month: Month, zone_csv: str, area: str = RAW_AREA
+) -> DataFrame:
+    """Replace one month of the feature table from all of its files in an area, and return it as stored.
 
     A month with an unreadable file or without records is an error, raised before anything is written.
     """
-    landed = landing.trip_files(area, month)
+    landed = landing.trip_files(area, [month])
     _check_usable(month, landed)
     _ingest(warehouse, landing.read(landed), load_zone_lookup(warehouse, zone_csv), [month])
     return warehouse.features.read().where(in_source_month(month))
@@ -70,7 +74,7 @@ def process_folders(
     that fails keeps what the table held for it, and stops no other month.
     """
     in_folder, usable, errors = defaultdict(list), {}, {}
-    for file in landing.trip_files(area):
+    for file in landing.trip_files(area, months):
         if f"{file.source_key}/".startswith(f"{area}/year={file.month.year}/month={file.month.month}/"):
             in_folder[file.month].append(file)
     for month in months:
@@ -95,9 +99,15 @@ def process_folders(
     return small_frame(warehouse.spark, records, MONTH_STATUS)
 
 
+def store_clean_months(table: MonthTable, landing: Landing, area: str, months: Sequence[Month]) -> None:
+    """Replace months of a table of clean trips from their files. New columns join the table."""
+    if landed := landing.trip_files(area, months):
+        table.replace_months(clean(with_source_month(landing.read(landed))), {file.month for file in landed})
+
+
 def publish_metrics(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     """Replace the metrics of the months in ``file_counts``, and return the whole metrics table."""
-    table, metrics = warehouse.month_table("processing_metrics"), quality.processing_metrics(counts)
+    table, metrics = warehouse.month_table(METRICS_TABLE), quality.processing_metrics(counts)
     table.replace_months(metrics)
     return table.read().select(*metrics.columns)
 
@@ -151,7 +161,7 @@ def _ingest_isolating_failures(
     except (PySparkException, Py4JJavaError) as error:
         if len(months) == 1:
             log.exception("Could not process %s.", months[0])
-            return {months[0]: str(getattr(error, "java_exception", error)).splitlines()[0]}
+            return {months[0]: str(getattr(error, "java_exception", error)).strip().splitlines()[0]}
     errors = {}
     for half in (months[: len(months) // 2], months[len(months) // 2 :]):
         errors |= _ingest_isolating_failures(warehouse, landing, zones, {month: landed[month] for month in half})

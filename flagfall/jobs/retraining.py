@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from flagfall.functions.keys import RAW_AREA
 from flagfall.jobs import governance, ingest, training
 from flagfall.jobs.governance import Promotion, Registration
 from flagfall.models.boosting import FARE_SETTINGS, BoostingSettings
@@ -34,6 +35,7 @@ def monthly_cycle(
     sample_fraction: float = 1.0,
     settings: BoostingSettings = FARE_SETTINGS,
     attempt: int = 1,
+    area: str = RAW_AREA,
 ) -> DataFrame:
     """Run the chain for one month, and return one row that sums it up. A failed step stops the rest.
 
@@ -57,7 +59,7 @@ def monthly_cycle(
         errors = governance.evaluate_ground_truth(warehouse, features.read(), registry.runs(), month).first()
         return errors.mae if errors else None
 
-    records_written = once("process", lambda: ingest.process_month(warehouse, landing, month, zone_csv).count())
+    records_written = once("process", lambda: ingest.process_month(warehouse, landing, month, zone_csv, area).count())
     ground_truth_mae = once("ground_truth", measure_champion)
     run_id = once("run_id", training.new_run_id)
     once("train", lambda: training.train_fare_models(warehouse, split(), sample_fraction, settings, run_id).count())

@@ -62,10 +62,10 @@ class DemandHistory:
         Without both limits one meter with a wrong clock would stretch every series by decades.
         """
         hour = F.col("hour_no")
-        counts = materialize(
-            hourly.where(earlier_than(F.col("ts"), before)).select(
-                PICKUP_ZONE, hour_number("ts").alias("hour_no"), "trips"
-            )
+        counts = (
+            materialize(hourly)
+            .where(earlier_than(F.col("ts"), before))
+            .select(PICKUP_ZONE, hour_number("ts").alias("hour_no"), "trips")
         )
         recent = counts.where(hour >= counts.agg(F.max(hour)).scalar() - 24 * days)
         first, last, zone_count = recent.agg(F.min(hour), F.max(hour), F.count_distinct(PICKUP_ZONE)).first()

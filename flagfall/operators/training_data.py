@@ -20,23 +20,27 @@ NUMERIC_INPUTS = tuple(name for name in PRETRIP_FEATURES if name != "season")
 SEASON_INPUTS = tuple(SEASON_PREFIX + season for season in sorted(SEASON_MONTHS))
 FARE_INPUTS = NUMERIC_INPUTS + SEASON_INPUTS
 
+# Where a row that comes straight from Parquet files is stored.
+STORED_POSITION = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
 
 def modelling_rows(features: DataFrame) -> DataFrame:
     """The pre-trip features, pickup time and target: nothing that would leak the fare."""
     return with_target(features).select(*PRETRIP_FEATURES, PICKUP_TIME, TARGET)
 
 
-def repeatable_sample(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Keep each row with probability ``fraction``, decided by a seeded hash of its values.
+def repeatable_sample(rows: DataFrame, fraction: float, seed: int = 42, identity: Sequence[str] = ()) -> DataFrame:
+    """Keep each row with probability ``fraction``, decided by a seeded hash of its ``identity``.
 
     Unlike ``DataFrame.sample``, this keeps the same rows however the files are split or a task is
-    retried, so every pass of a training run sees one sample. Identical rows share their fate.
+    retried, so every pass of a training run sees one sample. By default the identity is all of a row's
+    values, so that identical rows share their fate; ``STORED_POSITION`` tells them apart.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The sample fraction must lie between 0 and 1, not {fraction}.")
     if fraction == 1:
         return rows
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2.0**53
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(identity or rows.columns)), 11) / 2.0**53
     return rows.where(uniform < fraction)
 
 

@@ -30,7 +30,10 @@ class KeyedTable:
         """
         staging = f"{self.path}/_upserts/{token}"
         if files.exists(self.spark, staging):
-            if not files.is_committed(self.spark, staging):
+            if files.is_committed(self.spark, staging):
+                # A stream saves its state only when its batch is computed, so that can't be skipped.
+                changes.write.format("noop").mode("overwrite").save()
+            else:
                 self._merge(changes, staging)
             self._publish(staging)
         else:

@@ -20,6 +20,9 @@ from flagfall.operators.cleaning import with_source_month
 from flagfall.schemas import TRIP_FILE, TRIP_FILE_TYPES, Month
 from flagfall.sources import files, footers
 
+# In place of an area's name: all areas together.
+WHOLE_BUCKET = ""
+
 # Files may lack these columns, and they then stay out of the table until a file brings them. The jobs
 # compute with the other trip columns, so those read as null where a file lacks them.
 OPTIONAL_COLUMNS = (
@@ -56,20 +59,20 @@ class Landing:
         folders = files.find(self.spark, f"{self.root}/{area}", f"year={'[0-9]' * 4}/month={'[0-9]' * 2}")
         return [Month(*(part.split("=")[1] for part in folder.split("/"))) for folder in folders]
 
-    def listing(self, area: str = "") -> DataFrame:
+    def listing(self, area: str = WHOLE_BUCKET) -> DataFrame:
         """The bucket's Parquet files, or one area's, with the columns of the ``lake_files`` table."""
         described = footers.with_footers(footers.parquet_uris(self.spark, f"{self.root}/{area}"))
         key = self._key(F.col("uri")).alias("object_key")
         return described.select(key, "size_bytes", "modified_at", "footer_columns")
 
-    def deliveries(self, area: str = "") -> DataFrame:
+    def deliveries(self, area: str = WHOLE_BUCKET) -> DataFrame:
         """The ``uri`` of every Parquet file, with the ``source_key`` that it belongs to."""
         key = self._source_key(F.col("uri"), F.substring_index("uri", "/", -1))
         return footers.parquet_uris(self.spark, f"{self.root}/{area}").withColumn("source_key", key)
 
-    def trip_files(self, area: str = "", month: Month | None = None) -> list[LandedFile]:
-        """The files whose key names a source month, or the given one."""
-        wanted = keys.in_source_month(month) if month else keys.has_source_month()
+    def trip_files(self, area: str = WHOLE_BUCKET, months: Iterable[Month] | None = None) -> list[LandedFile]:
+        """The files whose key names a source month, or one of the given ones."""
+        wanted = keys.has_source_month() if months is None else keys.source_month_label().isin(*map(str, months))
         described = footers.with_footers(with_source_month(self.deliveries(area)).where(wanted)).select(
             "uri", "source_key", keys.source_month_label(), "row_count", F.xxhash64("footer_columns"), "error"
         )

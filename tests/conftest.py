@@ -14,14 +14,15 @@ from tests.odd_inputs import write_odd_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once, in a time zone on which no result may depend."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = SparkSession.getActiveSession() or build_session("local[4]", settings)
+    session = SparkSession.getActiveSession() or build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

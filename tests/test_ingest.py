@@ -5,6 +5,7 @@ import pytest
 from flagfall.errors import EmptyInputError, JobError, UnreadableFileError
 from flagfall.jobs import ingest
 from flagfall.schemas import TRIP_FILE, Month
+from flagfall.sources.landing import WHOLE_BUCKET
 from tests.builders import column, feature_frame, key_of, land, rows, trip, write_parquet
 from tests.comparing import assert_same_rows
 
@@ -22,7 +23,7 @@ def test_a_month_is_replaced_from_all_its_files_and_no_other_is_touched(spark, w
     land(bucket, [*january, trip("2025-02-06"), trip("2025-02-07")])
     (bucket / (key_of("2025-01") + ".crc")).write_text("made up: a checksum")
     for _ in range(2):
-        stored = ingest.process_month(warehouse, landing, JANUARY, zone_csv)
+        stored = ingest.process_month(warehouse, landing, JANUARY, zone_csv, WHOLE_BUCKET)
 
     expected = feature_frame(spark, january)
     assert_same_rows(stored.select(*expected.columns), expected)
@@ -42,6 +43,7 @@ def test_files_of_one_month_may_differ_in_columns_types_and_case(warehouse, land
     )
     narrow = TRIP_FILE.replace("bigint", "int").replace(", airport_fee double", "").replace(" tolls_amount double,", "")
     write_parquet(bucket / key_of("2025-01", suffix="_b") / "part-0.parquet", [trip()], narrow)
+    land(bucket, [trip(source_key=key_of("2025-01", "staging"))])
     stored = ingest.process_month(warehouse, landing, JANUARY, zone_csv)
     assert rows(stored, "source_key", "passenger_count", "airport_fee", "ratecode", "tolls_amount") == [
         (key_of("2025-01"), 2, 1.75, 2, 0.0),

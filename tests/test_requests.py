@@ -30,6 +30,9 @@ BODIES = {
         f"{VALID},{VALID}",
         VALID + "]",
         VALID + ',{"__seal": "0"}]',
+        VALID[:-1] + ', "passenger_count": [1,,2]}',
+        VALID[:-1] + ', "passenger_count": [tru]}',
+        '{}],"items":[{},' + VALID,
         VALID.replace('"', "'"),
         VALID[:-1] + ",}",
         VALID.replace(": 1,", ": 01,"),

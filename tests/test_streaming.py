@@ -5,12 +5,14 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flagfall import schemas
 from flagfall.jobs import maintenance
 from flagfall.models.ensemble import SavedModel
 from flagfall.operators.quoting import Quoter
 from flagfall.operators.scoring import error_by_month, score
+from flagfall.sources.keyed_table import KeyedTable
 from flagfall.streaming import messages, trips
 from flagfall.streaming.runtime import STATE_STORE_SETTINGS, StreamRun
 from tests.builders import (
@@ -99,6 +101,22 @@ def test_late_trips_add_to_their_own_hour_even_after_one_from_the_future(warehou
     ]
 
 
+def test_a_stream_that_dies_while_publishing_goes_on_with_its_counts_intact(spark, warehouse, tmp_path, monkeypatch):
+    def send(number):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", [trip()], schemas.RAW_TRIPS)
+        raw = spark.readStream.schema(schemas.RAW_TRIPS).parquet(str(tmp_path / "inbox"))
+        trips.maintain_hourly_demand(warehouse, raw, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+
+    def die(*_):
+        raise ConnectionError("made up: storage goes away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "_publish", die)
+        send(1)
+    send(2)
+    assert rows(trips.demand_table(warehouse).read(), "trips") == [(2,)]
+
+
 def test_the_champions_error_equals_the_batch_result(spark, warehouse, zones, model, feed):
     records = [*metered_trips(60), trip(tip_amount=None), trip(source_key="legacy/a.parquet")]
     batches = [records[:40], records[30:]]

@@ -6,11 +6,17 @@ import pytest
 from flagfall.errors import EmptyInputError
 from flagfall.functions.accuracy import metrics
 from flagfall.jobs import training
-from flagfall.operators.training_data import SEASON_INPUTS, hold_out_last_month, modelling_rows, repeatable_sample
+from flagfall.operators.training_data import (
+    SEASON_INPUTS,
+    STORED_POSITION,
+    hold_out_last_month,
+    modelling_rows,
+    repeatable_sample,
+)
 from flagfall.plans import fares
 from flagfall.sources import files
 from flagfall.sources.scratch import small_frame
-from tests.builders import at, clean_frame, feature_frame, rows, trip
+from tests.builders import at, clean_frame, feature_frame, rows, trip, write_parquet
 
 
 def metrics_of(spark, *pairs):
@@ -49,11 +55,13 @@ def test_a_season_that_training_never_saw_has_no_indicator(spark, warehouse):
     assert kept_inputs[-2:] == ["is_airport_trip", "season_winter"]
 
 
-def test_a_sample_is_a_fair_share_of_every_month_and_zone_however_the_rows_are_split(spark, medium_dir):
+def test_a_sample_is_a_fair_share_of_every_month_and_zone_however_the_rows_are_split(spark, medium_dir, configure):
     whole = fares.training_sample(spark, medium_dir, fraction=1)
     everything, sample = whole.collect(), fares.training_sample(spark, medium_dir).collect()
     assert Counter(sample) <= Counter(everything)
-    assert Counter(sample) == Counter(repeatable_sample(whole.repartition(7), 0.2, 42).collect())
+    assert rows(repeatable_sample(whole, 0.2)) == rows(repeatable_sample(whole.repartition(7), 0.2))
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    assert Counter(sample) == Counter(fares.training_sample(spark, medium_dir).collect())
     assert Counter(sample) != Counter(fares.training_sample(spark, medium_dir, seed=43).collect())
     for group in (lambda row: "all", lambda row: row.pickup_month, lambda row: row.pulocationid):
         kept = Counter(map(group, sample))
@@ -61,6 +69,11 @@ def test_a_sample_is_a_fair_share_of_every_month_and_zone_however_the_rows_are_s
             assert abs(kept[name] - 0.2 * size) <= 5 + 3 * math.sqrt(size)
 
 
+def test_stored_copies_of_one_trip_are_sampled_one_by_one(spark, tmp_path):
+    write_parquet(tmp_path / "copies.parquet", [trip()] * 2500)
+    assert 430 < repeatable_sample(spark.read.parquet(str(tmp_path)), 0.2, identity=STORED_POSITION).count() < 570
+
+
 def test_the_baseline_knows_a_pair_from_one_trip_but_not_its_reverse(spark):
     train = [trip("2025-01-05", total_amount=total) for total in (1.0, 2.0, 3.0, 4.0)]
     train.append(trip("2025-01-05", route=(3, 4), total_amount=50.0))
