@@ -143,7 +143,7 @@ def process_month(call: Call) -> DataFrame:
 def backfill(call: Call) -> None:
     """Process every month of an area; fail at the end if any has to be retried."""
     status = ingest.backfill_months(call.store, call.source, call.zones, call.area)
-    _show(status)
+    _show(status.orderBy("year_month"))
     if not status.where("status = 'failed'").isEmpty():
         raise JobError("Some months failed.")
 
@@ -333,7 +333,8 @@ def stream_demand(call: Call) -> StreamingQuery:
 @command(*WAREHOUSE, "--input", *STREAM)
 def stream_errors(call: Call) -> StreamingQuery:
     """Keep the champion's accuracy per source month up to date."""
-    raw, champion = call.read_stream(schemas.RAW_TRIPS), selection.champion(call.store.registry.runs())
+    raw = call.read_stream(schemas.RAW_TRIPS)
+    champion = selection.champion(call.store.registry.runs())
     return trips.maintain_champion_error(call.store, raw, call.zone_lookup, champion, call.stream_run)
 
 
@@ -354,7 +355,8 @@ def stream_months(call: Call) -> StreamingQuery:
 @command("--bundle", "--input", "--output", *STREAM)
 def stream_quotes(call: Call) -> StreamingQuery:
     """Answer each quote request exactly once."""
-    requests, quoter = call.read_stream(schemas.QUOTE_REQUESTS), load_bundle(call.spark, call.bundle)
+    requests = call.read_stream(schemas.QUOTE_REQUESTS)
+    quoter = load_bundle(call.spark, call.bundle)
     return messages.answer_quote_requests(requests, quoter, call.output, call.stream_run)
 
 
@@ -366,7 +368,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flagfall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, arguments in COMMANDS.items():
-        name, summary = function.__name__.replace("_", "-"), function.__doc__
+        name = function.__name__.replace("_", "-")
+        summary = function.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(function=function)
         for argument in arguments:

@@ -1,5 +1,7 @@
 """What an object's key, its path inside the bucket, says about it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +67,7 @@ def source_month_label() -> Column:
     """A row's source month as ``YYYY-MM``, or ``orphan``."""
     year_column, month_column = SOURCE_MONTH
     return F.coalesce(F.concat(year_column, F.lit("-"), month_column), F.lit(ORPHAN)).alias("year_month")
+
+
+def in_source_months(months: Iterable[Month]) -> Column:
+    return source_month_label().isin([str(month) for month in months])

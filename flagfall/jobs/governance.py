@@ -50,7 +50,8 @@ class Registration:
         candidate = selection.candidate(runs) if run_id is None else selection.by_run_id(runs, run_id)
         if candidate is None:
             raise MissingModelError("The registry has no candidate fare model; train one first.")
-        error, naive_error = metric("mae"), metric("mae", "naive_pred")
+        error = metric("mae")
+        naive_error = metric("mae", "naive_pred")
         scored = split.baseline.predict(split.test).withColumn("prediction", predicted_fare(candidate))
         scores = scored.agg(F.count("*"), error, naive_error, improvement_pct(error, naive_error)).first()
         accepted = scores.mae_improvement_pct is not None and scores.mae_improvement_pct > MIN_IMPROVEMENT_PCT
@@ -79,7 +80,8 @@ class Promotion:
     @classmethod
     def decide(cls, runs: DataFrame, split: TimeSplit) -> "Promotion":
         """Hold the highest version against the champion. It has to be strictly better to take over."""
-        challenger, champion = selection.challenger(runs), selection.champion(runs)
+        challenger = selection.challenger(runs)
+        champion = selection.champion(runs)
         if challenger is None:
             raise MissingModelError("The registry has no fare model with a version; register one first.")
         predictions = {"challenger": predicted_fare(challenger), "champion": predicted_fare(champion)}
@@ -88,13 +90,17 @@ class Promotion:
             F.count("*"), metric("mae", "challenger"), metric("mae", "champion")
         ).first()
         if champion is None:
-            decision, winner = "first_champion", challenger
+            decision = "first_champion"
+            winner = challenger
         elif champion.version == challenger.version:
-            decision, winner = "unchanged", champion
+            decision = "unchanged"
+            winner = champion
         elif test_rows and error < champion_error:
-            decision, winner = "promoted", challenger
+            decision = "promoted"
+            winner = challenger
         else:
-            decision, winner = "kept", champion
+            decision = "kept"
+            winner = champion
         versions = challenger.version, champion and champion.version
         return cls(*versions, test_rows, error, champion_error, decision, winner.version, winner.run_id)
 
@@ -123,7 +129,8 @@ def evaluate_ground_truth(
     Run before retraining, this shows how the model did on trips it has never seen. The two headline
     figures go to ``model_metrics``. Without a champion or a fare to check there is no row.
     """
-    champion, month = selection.champion(runs), month or latest_month(features)
+    champion = selection.champion(runs)
+    month = month or latest_month(features)
     version = F.lit(champion and champion.version).cast("string").alias("model_version")
     trips = features.where(in_source_month(month) if month else F.lit(False))
     errors = error_by_month(score(trips, champion)).select(*SOURCE_MONTH, version, "scored_rows", *MONITORED_METRICS)

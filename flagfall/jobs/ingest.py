@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flagfall.concurrency import concurrently
 from flagfall.errors import EmptyInputError, JobError, UnreadableFileError
-from flagfall.functions.keys import HISTORICAL_AREA, RAW_AREA, in_source_month, source_month_label
+from flagfall.functions.keys import HISTORICAL_AREA, RAW_AREA, in_source_month, in_source_months, source_month_label
 from flagfall.operators import quality
 from flagfall.operators.cleaning import clean, rejected, with_source_month
 from flagfall.operators.features import trip_features
@@ -73,7 +73,9 @@ def process_folders(
     Months whose footers already show a problem are set aside, and the rest run as one job. A month
     that fails keeps what the table held for it, and stops no other month.
     """
-    in_folder, usable, errors = defaultdict(list), {}, {}
+    in_folder = defaultdict(list)
+    usable = {}
+    errors = {}
     for file in landing.trip_files(area, months):
         if f"{file.source_key}/".startswith(f"{area}/year={file.month.year}/month={file.month.month}/"):
             in_folder[file.month].append(file)
@@ -107,7 +109,8 @@ def store_clean_months(table: MonthTable, landing: Landing, area: str, months: S
 
 def publish_metrics(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     """Replace the metrics of the months in ``file_counts``, and return the whole metrics table."""
-    table, metrics = warehouse.month_table(METRICS_TABLE), quality.processing_metrics(counts)
+    table = warehouse.month_table(METRICS_TABLE)
+    metrics = quality.processing_metrics(counts)
     table.replace_months(metrics)
     return table.read().select(*metrics.columns)
 
@@ -171,5 +174,6 @@ def _ingest_isolating_failures(
 def _stored_rows(warehouse: Warehouse, months: Sequence[Month]) -> dict[Month, int]:
     if not months:
         return {}
-    counts = dict(warehouse.features.read().groupBy(source_month_label()).count().collect())
+    stored = warehouse.features.read().where(in_source_months(months))
+    counts = dict(stored.groupBy(source_month_label()).count().collect())
     return {month: counts.get(str(month), 0) for month in months}

@@ -43,8 +43,11 @@ def apply_deliveries(
     A stream hands over its rows in numbered parts under one ``sender`` name. More rows of the delivery
     that an earlier part began are then added to the month. Any call can be repeated.
     """
-    spark, sender, ledger = table.spark, sender or uuid.uuid4().hex, _read_ledger(table)
-    replacing, continuing = {}, {}
+    spark = table.spark
+    sender = sender or uuid.uuid4().hex
+    ledger = _read_ledger(table)
+    replacing = {}
+    continuing = {}
     for month, newest in deliveries_per_month(delivered).select("year_month", "last_delivered_at").collect():
         held = ledger.get(month)
         held_since = datetime.fromisoformat(held["delivered_at"]) if held else None

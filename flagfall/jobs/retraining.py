@@ -43,7 +43,9 @@ def monthly_cycle(
     or registered twice, and the old champion's figures survive its replacement. To run a finished month
     again, say after a correction, give the next ``attempt`` number.
     """
-    spark, registry, features = warehouse.spark, warehouse.registry, warehouse.features
+    spark = warehouse.spark
+    registry = warehouse.registry
+    features = warehouse.features
 
     def once(step: str, action: Callable[[], Any]) -> Any:
         path = warehouse.path("cycles", month, attempt, f"{step}.json")

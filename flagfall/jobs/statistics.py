@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from flagfall.concurrency import concurrently
-from flagfall.functions.keys import source_month_label
+from flagfall.functions.keys import in_source_months
 from flagfall.operators import routes
 from flagfall.operators.medians import value_counts
 from flagfall.operators.routes import RouteStatistics
@@ -39,7 +39,7 @@ def refresh_pair_distances(warehouse: Warehouse, trips: DataFrame, changed: Sequ
     Returns the pairs whose number of trips or distance is now different.
     """
     counts = warehouse.month_table(DISTANCE_COUNTS)
-    counts.replace_months(_distance_counts(trips.where(source_month_label().isin(*map(str, changed)))), changed)
+    counts.replace_months(_distance_counts(trips.where(in_source_months(changed))), changed)
     fresh = routes.pair_distances(counts.read())
     changes = warehouse.report("zone_pair_changes", routes.pair_changes(warehouse.table(PAIR_DISTANCES), fresh))
     warehouse.publish(PAIR_DISTANCES, fresh)

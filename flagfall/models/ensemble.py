@@ -58,9 +58,11 @@ class TreeEnsemble:
         children = np.searchsorted(address, np.column_stack(targets))
         roots = np.flatnonzero(address == tree)
 
-        depth, level = 0, roots
+        depth = 0
+        level = roots
         while not is_leaf[level].all():
-            depth, level = depth + 1, np.unique(children[level])
+            depth = depth + 1
+            level = np.unique(children[level])
             if depth > len(nodes):
                 raise ValueError("The saved nodes contain a cycle.")
 
@@ -81,7 +83,8 @@ class TreeEnsemble:
         block_rows = max(1, BLOCK_POSITIONS // max(1, len(self.roots)))
         for start in range(0, len(inputs), block_rows):
             block = inputs[start : start + block_rows]
-            values, row_start = block.ravel(), np.arange(len(block))[:, None] * block.shape[1]
+            values = block.ravel()
+            row_start = np.arange(len(block))[:, None] * block.shape[1]
             node = np.tile(self.roots, (len(block), 1))
             for _ in range(self.depth):
                 goes_left = values[row_start + self.feature[node]] < self.threshold[node]

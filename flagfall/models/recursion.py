@@ -48,7 +48,8 @@ def recursive_forecast(history: DemandHistory, model: SavedModel | None) -> Data
         return small_frame(spark, [], RECURSIVE_FORECAST)
     step_time = hour_start(f"({history.last_hour} + step)")
     steps = spark.range(1, WEEK + 1, numPartitions=1).toDF("step").withColumns(calendar_inputs(step_time))
-    trees, calendar = model.trees, [row.asDict() for row in steps.select(*CALENDAR_INPUTS).collect()]
+    trees = model.trees
+    calendar = [row.asDict() for row in steps.select(*CALENDAR_INPUTS).collect()]
 
     @F.arrow_udf("array<double>")
     def coming_week(zones: pa.Array, last_weeks: pa.Array) -> pa.Array:

@@ -71,7 +71,8 @@ class RidgeModel:
     @classmethod
     def solve(cls, sums: np.ndarray, penalty: float = 1.0) -> "RidgeModel":
         """The model of the rows that have these ``product_sums``."""
-        row_count, totals = sums[0, 0], sums[0, 1:]
+        row_count = sums[0, 0]
+        totals = sums[0, 1:]
         means = totals / row_count
         scatter = sums[1:, 1:] - np.outer(totals, means)
         weights = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(FARE_INPUTS)), scatter[:-1, -1])

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from flagfall.models.ensemble import SavedModel
 
-FARE_MODEL, DEMAND_MODEL = "fare", "demand"
+FARE_MODEL = "fare"
+DEMAND_MODEL = "demand"
 CHAMPION_ALIAS = "champion"
 
 # The monthly training job records its boosted model under this run name; experiments use others.

@@ -116,7 +116,9 @@ class DemandHistory:
         the shuffled counts are small, and adaptive execution would merge them into a few tasks.
         """
         zone = Window.partitionBy(PICKUP_ZONE).orderBy("counted_hour")
-        counted, hour, trips = F.col("counted_hour"), F.col("hour_no"), F.col("trips")
+        counted = F.col("counted_hour")
+        hour = F.col("hour_no")
+        trips = F.col("trips")
         spans = (
             self.counts.withColumnRenamed("hour_no", "counted_hour")
             .repartition(max(1, min(self.zone_count, task_slots(self.counts.sparkSession))), PICKUP_ZONE)

@@ -35,7 +35,8 @@ def next_week(history: DemandHistory, predict: Predictor) -> DataFrame:
 
 def holdout_errors(scored: DataFrame) -> DataFrame:
     """One row with the mean absolute errors of the predictions and of "same hour last week"."""
-    model, naive = metric("mae", "prediction", "trips"), metric("mae", "lag_168h", "trips")
+    model = metric("mae", "prediction", "trips")
+    naive = metric("mae", "lag_168h", "trips")
     return scored.agg(model.alias("mae"), naive.alias("naive_mae"), improvement_pct(model, naive))
 
 

@@ -39,7 +39,7 @@ def roll_up(counts: DataFrame, levels: dict[str, Sequence[str]], within: Sequenc
     ]
     return (
         counts.select(*within, F.inline(F.array(*groupings)), "value", "n")
-        .groupBy(*within, "level", *keys, "value")
+        .groupBy(*keys, *within, "level", "value")
         .agg(F.sum("n").alias("n"))
     )
 

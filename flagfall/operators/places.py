@@ -74,7 +74,8 @@ def suggest_corrections(questions: DataFrame, zones: DataFrame) -> DataFrame:
     A place is cut into one part more than there may be edits, so one part is untouched and occurs in
     the name. Looking up each part therefore finds every such zone.
     """
-    index, parts = _name_index(zones, preference=F.lit(0)), MAX_EDITS + 1
+    index = _name_index(zones, preference=F.lit(0))
+    parts = MAX_EDITS + 1
     typed = _sides(questions).groupBy(F.lower(F.trim("place")).alias("place")).agg(F.count("*").alias("mentions"))
     unmatched = _with_matches(typed.where(F.length("place") >= MIN_GUESSED_LENGTH), "place", index).where(
         "coalesce(array_size(matches), 0) = 0"

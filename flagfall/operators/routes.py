@@ -23,19 +23,22 @@ MIN_RELIABLE_TRIPS = 10
 # The ids above this one are placeholders, not places.
 MAX_ZONE_ID = 263
 
-DISTANCE, TOLLS = "trip_distance", "tolls_amount"
+DISTANCE = "trip_distance"
+TOLLS = "tolls_amount"
 MEASURES = (DISTANCE, TOLLS, TARGET)
 LEVELS = {"pair": ZONE_PAIR, "borough": (*BOROUGH_PAIR, "zones_listed"), "global": ()}
 
 
 def _measure_counts(trips: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """``value_counts`` of several columns in one pass, told apart by ``measure``."""
-    return value_counts(trips.unpivot(list(keys), list(measures), "measure", "value"), [*keys, "measure"], "value")
+    """``value_counts`` of several columns in one pass. ``measure`` is the column's place in ``MEASURES``."""
+    cells = ", ".join(f"{MEASURES.index(name)}, {name}" for name in measures)
+    values = trips.selectExpr(*keys, f"stack({len(measures)}, {cells}) AS (measure, value)")
+    return value_counts(values, [*keys, "measure"], "value")
 
 
 def _of(measure: str, column: str = "lower_median") -> Column:
     """Picks one measure's figure when a group's rows of ``exact_medians`` are folded into one."""
-    return F.expr(f"max(IF(measure = '{measure}', {column}, NULL))")
+    return F.expr(f"max(IF(measure = {MEASURES.index(measure)}, {column}, NULL))")
 
 
 def _route_table(medians: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,7 +98,7 @@ class RouteStatistics:
     @classmethod
     def _from_counts(cls, counts: DataFrame, zones: DataFrame) -> "RouteStatistics":
         levels = roll_up(with_boroughs(counts, zones), LEVELS, within=["measure"])
-        medians = exact_medians(levels.where(f"level = 'pair' OR measure <> '{TARGET}'"))
+        medians = exact_medians(levels.where(f"level = 'pair' OR measure <> {MEASURES.index(TARGET)}"))
         return cls(
             _pair_table(medians.where("level = 'pair'")),
             _borough_table(medians.where("level = 'borough' AND zones_listed")),

@@ -24,7 +24,8 @@ def zone_flags(zones: DataFrame) -> DataFrame:
 
 def _look_up_both_ends(trips: DataFrame, lookup: DataFrame, *additions: str) -> DataFrame:
     """Add SQL expressions over the lookup rows ``pickup`` and ``dropoff``, which are null if unlisted."""
-    lookup, joined = broadcast_if_small(lookup), trips.alias("trip")
+    lookup = broadcast_if_small(lookup)
+    joined = trips.alias("trip")
     for end, zone in (("pickup", PICKUP_ZONE), ("dropoff", DROPOFF_ZONE)):
         joined = joined.join(lookup.alias(end), F.expr(f"trip.{zone} = {end}.locationid"), "left")
     return joined.selectExpr("trip.*", *additions)

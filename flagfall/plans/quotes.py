@@ -28,7 +28,8 @@ def _valid_requests_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical distance, tolls and fare per directed zone pair, and whether it has enough trips."""
-    trips, zones = trips_in(spark, data_dir), zones_in(spark, data_dir)
+    trips = trips_in(spark, data_dir)
+    zones = zones_in(spark, data_dir)
     return statistics.publish_route_statistics(Warehouse.temporary(spark), trips, zones).zone_pair_stats
 
 

@@ -4,14 +4,21 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Any
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from typing import Any, NamedTuple
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -85,25 +92,36 @@ def folder_until_done(spark: SparkSession, folder: str) -> Iterator[None]:
     storage.delete(location, True)
 
 
+class FileEnd(NamedTuple):
+    content: bytes
+    file_size: int
+    modified_at: datetime
+
+
+def read_end(spark: SparkSession, path: str, length: int) -> FileEnd:
+    """A file's last ``length`` bytes, or all if it has fewer."""
+    storage, location = _locate(spark, path)
+    status = storage.getFileStatus(location)
+    with closing(storage.open(location)) as stream:
+        stream.seek(max(0, status.getLen() - length))
+        content = bytes(stream.readAllBytes())
+    return FileEnd(content, status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     storage, location = _locate(spark, path)
-    stream = storage.open(location)
-    try:
+    with closing(storage.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small document under another name first, so that nobody reads half of it."""
     storage, destination = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
-    stream = storage.create(draft)
-    try:
+    with closing(storage.create(draft)) as stream:
         stream.write(bytearray(json.dumps(content).encode()))
-    finally:
-        stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf()).rename(draft, destination, options)
+    rename_option = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context = _hadoop_class(spark, "FileContext").getFileContext(storage.getUri(), storage.getConf())
+    context.rename(draft, destination, options)

@@ -1,8 +1,8 @@
-"""Listing Parquet files and reading their footers on the executors, without touching a row."""
+"""Listing Parquet files and reading their footers, without touching a row."""
 
 import sys
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
+from flagfall.concurrency import concurrently
 from flagfall.sources import files
 from flagfall.sources.scratch import small_frame
 
@@ -28,6 +29,10 @@ FOOTER = (
 # Arrow's names for the URI schemes that Hadoop names differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# A Parquet file ends with its footer, the footer's length in four bytes, and four magic bytes.
+TRAILER_BYTES = 8
+MAGIC = b"PAR1"
+
 
 def parquet_uris(spark: SparkSession, folder: str) -> DataFrame:
     """The ``uri`` of every ``*.parquet`` file under a folder. Unlike a scan, this includes empty files."""
@@ -36,35 +41,56 @@ def parquet_uris(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, [{"uri": uri} for uri in uris], "uri string")
 
 
-def with_footers(listed: DataFrame) -> DataFrame:
-    """Add the ``FOOTER`` columns for each ``uri``. A file that isn't Parquet gets an ``error``."""
+def with_footers(listed: DataFrame, folder: str) -> DataFrame:
+    """Add the ``FOOTER`` columns for each ``uri`` under ``folder``. A file that isn't Parquet gets an ``error``.
+
+    The executors read the footers with Arrow. On storage that only Hadoop can reach, this process does.
+    """
+    spark = listed.sparkSession
+    try:
+        FileSystem.from_uri(_arrow_root(files.qualified(spark, folder)))
+    except (OSError, pa.ArrowException):
+        reads = [partial(_read_with_hadoop, spark, row.uri) for row in listed.select("uri").collect()]
+        return listed.join(small_frame(spark, concurrently(spark, *reads), f"uri string, {FOOTER}"), "uri")
+
     footer_type = StructType.fromDDL(FOOTER)
 
     @F.arrow_udf(footer_type)
     def footer(uris: pa.Array) -> pa.Array:
-        return pa.array(list(_read_footers(uris.to_pylist())), to_arrow_type(footer_type))
+        return pa.array(list(_read_with_arrow(uris.to_pylist())), to_arrow_type(footer_type))
 
     return listed.withColumn("footer", footer("uri")).select(*listed.columns, "footer.*")
 
 
-def _read_footers(uris: Iterable[str]) -> Iterator[dict]:
+def _arrow_root(uri: str) -> str:
+    scheme, bucket, *_ = urlsplit(uri)
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{bucket}/"
+
+
+def _read_with_arrow(uris: Iterable[str]) -> Iterator[dict]:
     connect = cache(FileSystem.from_uri)
-    for uri in map(urlsplit, uris):
-        storage, root = connect(f"{ARROW_SCHEMES.get(uri.scheme, uri.scheme)}://{uri.netloc}/")
-        yield _read_footer(storage, root.rstrip("/") + unquote(uri.path))
-
-
-def _read_footer(storage: FileSystem, path: str) -> dict:
-    status = storage.get_file_info(path)
-    footer = {"size_bytes": status.size, "modified_at": status.mtime}
-    # Opening stays outside the guard: storage that can't be reached fails the task, which is retried.
-    with storage.open_input_file(path) as file:
-        try:
-            metadata = read_metadata(file)
-        except (OSError, pa.ArrowException) as error:
-            return {**footer, "error": str(error)}
+    for uri in uris:
+        storage, root = connect(_arrow_root(uri))
+        status = storage.get_file_info(root.rstrip("/") + unquote(urlsplit(uri).path))
+        with storage.open_input_file(status.path) as file:
+            yield {"size_bytes": status.size, "modified_at": status.mtime, **_parse(file)}
+
+
+def _read_with_hadoop(spark: SparkSession, uri: str) -> dict:
+    end = files.read_end(spark, unquote(uri), TRAILER_BYTES)
+    if end.content.endswith(MAGIC):
+        end = files.read_end(spark, unquote(uri), TRAILER_BYTES + int.from_bytes(end.content[:4], "little"))
+    footer = _parse(pa.BufferReader(end.content))
+    return {"uri": uri, "size_bytes": end.file_size, "modified_at": end.modified_at, **footer}
+
+
+def _parse(file: pa.NativeFile) -> dict:
+    try:
+        metadata = read_metadata(file)
+    except (OSError, pa.ArrowException) as error:
+        return {"error": str(error)}
     columns = [(field.name, _type_name(field.type)) for field in metadata.schema.to_arrow_schema()]
-    return {**footer, "row_count": metadata.num_rows, "footer_columns": columns}
+    return {"row_count": metadata.num_rows, "footer_columns": columns}
 
 
 def _type_name(stored: pa.DataType) -> str:

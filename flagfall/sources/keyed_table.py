@@ -49,7 +49,7 @@ class KeyedTable:
             kept.unionByName(incoming).write.mode("overwrite").parquet(staging)
 
     def _publish(self, staging: str) -> None:
-        writer = self._read_with_partition(staging).hint("rebalance", "part").write.partitionBy("part")
+        writer = self._read_with_partition(staging).repartitionByRange("part", *self.key).write.partitionBy("part")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _read_with_partition(self, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Landing:
 
     def listing(self, area: str = WHOLE_BUCKET) -> DataFrame:
         """The bucket's Parquet files, or one area's, with the columns of the ``lake_files`` table."""
-        described = footers.with_footers(footers.parquet_uris(self.spark, f"{self.root}/{area}"))
+        described = footers.with_footers(self.deliveries(area), self.root)
         key = self._key(F.col("uri")).alias("object_key")
         return described.select(key, "size_bytes", "modified_at", "footer_columns")
 
@@ -72,8 +72,8 @@ class Landing:
 
     def trip_files(self, area: str = WHOLE_BUCKET, months: Iterable[Month] | None = None) -> list[LandedFile]:
         """The files whose key names a source month, or one of the given ones."""
-        wanted = keys.has_source_month() if months is None else keys.source_month_label().isin(*map(str, months))
-        described = footers.with_footers(with_source_month(self.deliveries(area)).where(wanted)).select(
+        wanted = keys.has_source_month() if months is None else keys.in_source_months(months)
+        described = footers.with_footers(with_source_month(self.deliveries(area)).where(wanted), self.root).select(
             "uri", "source_key", keys.source_month_label(), "row_count", F.xxhash64("footer_columns"), "error"
         )
         return [LandedFile(uri, key, Month.parse(label), *footer) for uri, key, label, *footer in described.collect()]
@@ -96,7 +96,8 @@ class Landing:
         reader = reader.option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        folder, key = f"{self.root}/{keys.RAW_AREA}", self._key_of_scanned_file()
+        folder = f"{self.root}/{keys.RAW_AREA}"
+        key = self._key_of_scanned_file()
         files.make_folder(self.spark, folder)
         taken = reader.parquet(folder).where(keys.is_trip_file(key) & keys.names_source_month(key))
         return taken.select(key.alias("source_key"), "*")

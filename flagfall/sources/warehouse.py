@@ -67,7 +67,8 @@ class Warehouse:
     def register(self, name: str) -> None:
         """Make a month table known to the catalog, or bring its columns and months there up to date."""
         self._create_namespace()
-        table, full_name = self.month_table(name), self.catalog_name(name)
+        table = self.month_table(name)
+        full_name = self.catalog_name(name)
         schema = table.schema()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full_name} ({schema.toDDL()}) USING parquet "

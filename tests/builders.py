@@ -63,9 +63,11 @@ def trip(pickup: datetime | str = NOON, seconds: float = 600, route: tuple[int,
 
 def metered_trips(count: int, first_day: str = "2025-01-01", days: int = 120, seed: int = 1) -> list[dict]:
     """Random trips whose fare follows a tariff: a base, a rate per mile, an airport fee and some noise."""
-    draw, trips = random.Random(seed), []
+    draw = random.Random(seed)
+    trips = []
     for _ in range(count):
-        miles, route = round(draw.uniform(0.3, 12), 2), (draw.randint(1, 4), draw.randint(1, 7))
+        miles = round(draw.uniform(0.3, 12), 2)
+        route = (draw.randint(1, 4), draw.randint(1, 7))
         total = round(3 + 2.5 * miles + 6 * (3 in route) + draw.gauss(0, 0.4), 2)
         pickup = at(first_day) + timedelta(seconds=draw.randrange(days * 86_400))
         riders = draw.randint(1, 4)

@@ -33,9 +33,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    actual, expected = _sorted(actual), _sorted(expected)
+    actual = _sorted(actual)
+    expected = _sorted(expected)
     for name in expected.column_names:
-        found, wanted = actual[name], expected[name]
+        found = actual[name]
+        wanted = expected[name]
         if pa.types.is_floating(wanted.type):
             same = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
         else:

@@ -16,7 +16,6 @@ from tests.odd_inputs import write_odd_inputs
 def spark(tmp_path_factory) -> SparkSession:
     """A session that retries a failed task once, in a time zone on which no result may depend."""
     settings = {
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -19,7 +19,8 @@ from flagfall.sources.scratch import small_frame
 from tests.builders import at, clean_frame, model_run, rows, run_frame, stump, trip, walk_trees
 from tests.comparing import assert_same_rows
 
-START, HOUR = at("2025-02-20"), timedelta(hours=1)
+START = at("2025-02-20")
+HOUR = timedelta(hours=1)
 
 
 def history_of(spark, series_by_zone, **limits):
@@ -34,7 +35,8 @@ def history_of(spark, series_by_zone, **limits):
 
 
 def inputs_at(zone, series, index):
-    time, week = START + index * HOUR, series[index - 168 : index]
+    time = START + index * HOUR
+    week = series[index - 168 : index]
     calendar = time.hour, time.weekday(), time.month, int(time.weekday() >= 5)
     values = zone, *calendar, week[-1], week[-24], week[0], sum(week) / 168
     return dict(zip(DEMAND_INPUTS, values, strict=True))
@@ -103,7 +105,8 @@ def test_next_week_reuses_last_weeks_inputs_and_is_never_negative(spark, warehou
 def test_the_recursive_forecast_equals_stepping_each_zone_by_hand(spark, series, history):
     thresholds = [2.0, 12.0, 3.0, 3.0, 1.0, 1.5, 0.5, 4.0, 2.7, 0.5]
     nodes = [node for index, limit in enumerate(thresholds) for node in stump(index, limit, -0.25, index / 8, index)]
-    run, expected = model_run(1, 0.5, feature_names=[*DEMAND_INPUTS, "is_holiday"], nodes=nodes), []
+    run = model_run(1, 0.5, feature_names=[*DEMAND_INPUTS, "is_holiday"], nodes=nodes)
+    expected = []
     for zone, trips in series.items():
         extended = list(trips)
         for step in range(1, 169):

@@ -56,7 +56,9 @@ def ridge_by_least_squares(train, test):
 
 def random_tree(draw, tree_no, features):
     """A lopsided tree whose node numbers are in no order."""
-    numbers, waiting, nodes = draw.sample(range(1, 1000), 60), [0], []
+    numbers = draw.sample(range(1, 1000), 60)
+    waiting = [0]
+    nodes = []
     while waiting:
         node = {"tree_no": tree_no, "node_no": waiting.pop()}
         if numbers and draw.random() < 0.65:
@@ -71,7 +73,8 @@ def random_tree(draw, tree_no, features):
 
 @pytest.mark.parametrize("tree_count", [0, 1, 40])
 def test_an_ensemble_predicts_what_walking_each_tree_gives(spark, tree_count):
-    draw, names = random.Random(tree_count), ["a", "b", "c", "d"]
+    draw = random.Random(tree_count)
+    names = ["a", "b", "c", "d"]
     nodes = [node for tree_no in draw.sample(range(-50, 50), tree_count) for node in random_tree(draw, tree_no, 4)]
     run = model_run(1, 0.5, feature_names=names, nodes=draw.sample(nodes, len(nodes)))
     inputs = np.random.default_rng(0).integers(0, 11, (1500, 4)) / 2
@@ -121,9 +124,11 @@ def test_ridge_ignores_constant_inputs_and_is_saved_with_its_input_names(spark,
 def test_walk_forward_equals_refitting_on_the_earlier_months(spark, small_dir):
     trips = run_sql(FEATURES_WITH_TARGET_SQL, small_dir).to_pandas().dropna(subset=["processed_year", TARGET])
     trips = trips.assign(**{name: trips.season == name.removeprefix("season_") for name in FARE_INPUTS[-4:]})
-    month, expected = trips.processed_year + trips.processing_month, []
+    month = trips.processed_year + trips.processing_month
+    expected = []
     for current in sorted(set(month))[1:]:
-        train, test = trips[month < current], trips[month == current]
+        train = trips[month < current]
+        test = trips[month == current]
         medians = train.groupby(list(ZONE_PAIR))[TARGET].median().rename("naive")
         naive = test.join(medians, on=list(ZONE_PAIR)).naive.fillna(train[TARGET].median()) - test[TARGET]
         ridge = ridge_by_least_squares(train, test) - test[TARGET]

@@ -5,7 +5,8 @@ import pytest
 from flagfall.errors import EmptyInputError, JobError, UnreadableFileError
 from flagfall.jobs import ingest
 from flagfall.schemas import TRIP_FILE, Month
-from flagfall.sources.landing import WHOLE_BUCKET
+from flagfall.sources.landing import WHOLE_BUCKET, Landing
+from flagfall.sources.warehouse import Warehouse
 from tests.builders import column, feature_frame, key_of, land, rows, trip, write_parquet
 from tests.comparing import assert_same_rows
 
@@ -89,6 +90,18 @@ def test_a_backfill_isolates_failed_months_and_picks_them_up_when_rerun(warehous
     assert column(warehouse.features.read(), "processing_month") == ["01", "01", "05", "07"]
 
 
+def test_the_bucket_and_the_warehouse_may_be_on_storage_that_only_hadoop_knows(spark, bucket, tmp_path, zone_csv):
+    hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_settings.set("fs.viewfs.mounttable.fleet.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://fleet/data/warehouse", "mounted")
+    landing = Landing(spark, f"viewfs://fleet/data/{bucket.name}")
+    land(bucket, [historical("2025-01"), historical("2025-02"), historical("2025-03")])
+    (bucket / key_of("2025-02", "historical", "_b")).touch()
+    (bucket / key_of("2025-03", "historical", "_b")).write_text("made up: not Parquet")
+    assert column(ingest.backfill_months(warehouse, landing, zone_csv), "status") == ["failed", "failed", "success"]
+    assert column(warehouse.features.read(), "source_key") == [key_of("2025-01", "historical")]
+
+
 def test_the_zone_csv_keeps_awkward_names_and_a_bad_one_leaves_the_table(spark, warehouse, tmp_path):
     path = tmp_path / "zones.csv"
     lines = ["LocationID,Borough,Zone,service_zone", '1," Añó ","The ""Spindle"", \\\nLower",""', "2,,N/A,Core"]

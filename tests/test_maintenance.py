@@ -8,7 +8,8 @@ from flagfall.sources.scratch import small_frame
 from tests.builders import at, clean_frame, column, key_of, rows, trip
 
 ORPHAN_KEY = "legacy/trial.parquet"
-MONDAY, TUESDAY = at("2025-06-02"), at("2025-06-03")
+MONDAY = at("2025-06-02")
+TUESDAY = at("2025-06-03")
 
 DELIVERIES = [
     *[trip("2025-01-20", trip_distance=5.0, delivered_at=TUESDAY)] * 2,

@@ -52,7 +52,8 @@ def test_a_hot_group_of_distinct_values_is_narrowed_before_any_task_sorts_it(spa
     draw = random.Random(3)
     pairs = [("hot", draw.gauss(20, spread)) for _ in range(4000)]
     pairs += [(None, draw.gauss(-5, spread)) for _ in range(701)] + [("far apart", -1e200), ("far apart", 3.0)]
-    largest_sorted, middle = [], medians._middle
+    largest_sorted = []
+    middle = medians._middle
 
     def watched(counts, keys, low, high):
         if low == "value":

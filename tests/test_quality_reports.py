@@ -72,7 +72,8 @@ def test_values_exactly_at_a_limit_are_not_outliers(spark):
 
 def test_target_quantiles_are_observed_values_at_their_positions(spark, medium_dir):
     targets = column(plans.clean_trips(spark, medium_dir).dropna(subset="target_fare_total"), "target_fare_total")
-    summary, slack = plans.target_summary(spark, medium_dir).first(), 1 + len(targets) // 10_000
+    summary = plans.target_summary(spark, medium_dir).first()
+    slack = 1 + len(targets) // 10_000
     assert (summary.target_count, summary.min_target, summary.max_target) == (len(targets), targets[0], targets[-1])
     for name, quantile in profiling.TARGET_QUANTILES.items():
         index = math.ceil(quantile * len(targets)) - 1

@@ -179,7 +179,8 @@ def test_a_place_matches_every_zone_whose_name_contains_all_of_it(spark, zones):
 def edit_distance(text, other):
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(text, 1):
-        above, costs = costs, [row]
+        above = costs
+        costs = [row]
         for index, other_letter in enumerate(other):
             costs.append(min(above[index] + (letter != other_letter), above[index + 1] + 1, costs[-1] + 1))
     return costs[-1]
@@ -187,7 +188,8 @@ def edit_distance(text, other):
 
 def test_suggestions_equal_comparing_every_unmatched_place_with_every_zone(spark, zones):
     names = {zone["locationid"]: zone["zone_name"].lower() for zone in ZONES if zone["zone_name"]}
-    draw, typed = random.Random(4), []
+    draw = random.Random(4)
+    typed = []
     for _ in range(400):
         place = draw.choice(list(names.values()))
         for _ in range(draw.randint(0, 3)):

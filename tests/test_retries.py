@@ -37,7 +37,8 @@ def test_retried_writes_store_each_row_once(warehouse, features, flaky):
 
 
 def test_retried_aggregations_count_each_row_once(zones, features, flaky):
-    found, expected = RouteStatistics.of(flaky, zones), RouteStatistics.of(features, zones)
+    found = RouteStatistics.of(flaky, zones)
+    expected = RouteStatistics.of(features, zones)
     assert_same_rows(found.zone_pair_stats, expected.zone_pair_stats)
     assert RidgeModel.fit(modelling_rows(flaky)).train_rows == 600
 

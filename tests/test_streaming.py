@@ -146,7 +146,8 @@ def test_the_newest_delivery_wins_across_batches_in_any_order(spark, warehouse,
 
 def test_each_qualifying_event_triggers_once(spark, tmp_path, feed):
     events = arrival_events([payload(key_of("2025-01")), "{", payload(key_of("2025-01"))])
-    batches, output = [events[:2] * 2, events], str(tmp_path / "out")
+    batches = [events[:2] * 2, events]
+    output = str(tmp_path / "out")
     feed(schemas.ARRIVAL_EVENTS, batches, lambda stream, run: messages.emit_job_triggers(stream, output, run))
     assert rows(spark.read.parquet(output).drop("received_at")) == [
         (event_id, "trip-lake", key_of("2025-01"), "2025", "01") for event_id in ("event-000", "event-002")
@@ -174,7 +175,8 @@ def test_a_trigger_reloads_an_overwritten_file_and_a_failed_month_recovers(wareh
 
 
 def test_each_request_is_answered_once(spark, tmp_path, zones, model, feed):
-    quoter, output = Quoter.from_history(model, clean_frame(spark, [trip()]), zones), str(tmp_path / "out")
+    quoter = Quoter.from_history(model, clean_frame(spark, [trip()]), zones)
+    output = str(tmp_path / "out")
     requests = quote_requests([request_body(), "{", request_body(passenger_count=2)])
     batches = [requests[:2] * 2, requests]
     feed(schemas.QUOTE_REQUESTS, batches, lambda asked, run: messages.answer_quote_requests(asked, quoter, output, run))

@@ -14,7 +14,8 @@ from flagfall.sources.scratch import small_frame
 from tests.builders import column, rows
 from tests.comparing import physical_plan
 
-JANUARY, FEBRUARY = Month.of(2025, 1), Month.of(2025, 2)
+JANUARY = Month.of(2025, 1)
+FEBRUARY = Month.of(2025, 2)
 
 
 @pytest.fixture
@@ -66,7 +67,9 @@ def test_a_value_that_does_not_fit_its_column_fails_the_write_and_keeps_the_mont
 
 
 def test_an_append_that_stops_halfway_is_finished_by_its_repeat(spark, table, monkeypatch):
-    added, move, moved = amounts(spark, JANUARY, 2).union(amounts(spark, FEBRUARY, 3)), files.move, []
+    added = amounts(spark, JANUARY, 2).union(amounts(spark, FEBRUARY, 3))
+    move = files.move
+    moved = []
     table.append_once(amounts(spark, JANUARY, 1), "first")
 
     def move_only_one(*arguments):

@@ -57,7 +57,8 @@ def test_a_season_that_training_never_saw_has_no_indicator(spark, warehouse):
 
 def test_a_sample_is_a_fair_share_of_every_month_and_zone_however_the_rows_are_split(spark, medium_dir, configure):
     whole = fares.training_sample(spark, medium_dir, fraction=1)
-    everything, sample = whole.collect(), fares.training_sample(spark, medium_dir).collect()
+    everything = whole.collect()
+    sample = fares.training_sample(spark, medium_dir).collect()
     assert Counter(sample) <= Counter(everything)
     assert rows(repeatable_sample(whole, 0.2)) == rows(repeatable_sample(whole.repartition(7), 0.2))
     configure("spark.sql.files.maxPartitionBytes", 100_000)
