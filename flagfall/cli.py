@@ -132,6 +132,12 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return offer
 
 
+@command(*WAREHOUSE, "--zones")
+def load_zones(call: Call) -> str:
+    """Replace the zone lookup table with a CSV file's rows."""
+    return f"{ingest.load_zone_lookup(call.store, call.zones).count()} zones loaded"
+
+
 @command("month", *WAREHOUSE, "--landing", "--zones")
 def process_month(call: Call) -> DataFrame:
     """Replace one month of the feature table from its files in the raw area, and show its metrics."""

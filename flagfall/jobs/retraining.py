@@ -58,7 +58,7 @@ def monthly_cycle(
         return hold_out_last_month(modelling_rows(features.read()), before)
 
     def measure_champion() -> float | None:
-        errors = governance.evaluate_ground_truth(warehouse, features.read(), registry.runs(), month).first()
+        errors = governance.evaluate_ground_truth(warehouse, features.read(), registry.runs()).first()
         return errors.mae if errors else None
 
     records_written = once("process", lambda: ingest.process_month(warehouse, landing, month, zone_csv, area).count())

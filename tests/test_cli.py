@@ -1,9 +1,23 @@
 import json
+from itertools import count
 
 import pytest
 
 from flagfall import cli, schemas
-from tests.builders import key_of, land, metered_trips, quote_requests, request_body, trip, write_parquet
+from tests.builders import (
+    NOON,
+    arrival_events,
+    column,
+    key_of,
+    land,
+    metered_trips,
+    model_run,
+    payload,
+    quote_requests,
+    request_body,
+    trip,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -22,6 +36,19 @@ def store(warehouse):
     return "--warehouse", warehouse.root, "--namespace", warehouse.namespace
 
 
+@pytest.fixture
+def given(tmp_path):
+    """Writes records to a new folder, and returns the arguments that make it a command's input."""
+    numbers = count()
+
+    def write(records, schema):
+        folder = tmp_path / f"input-{next(numbers)}"
+        write_parquet(folder / "1.parquet", records, schema)
+        return "--input", folder
+
+    return write
+
+
 @pytest.mark.parametrize("function", cli.COMMANDS, ids=lambda function: function.__name__)
 def test_every_command_explains_itself(function, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -42,9 +69,9 @@ def test_from_landed_files_to_a_quote(spark, flagfall, store, bucket, zone_csv,
     assert json.loads(flagfall("sql", "SELECT count(*) AS trips FROM trip_features", *store)) == {"trips": 800}
     flagfall("sql", "DELETE FROM trip_features", *store, status=1)
 
-    write_parquet(tmp_path / "requests" / "1.parquet", quote_requests([request_body()]), schemas.QUOTE_REQUESTS)
+    requests = given(quote_requests([request_body()]), schemas.QUOTE_REQUESTS)
     bundle = flagfall("export-bundle", *store)
-    flagfall("quote", "--bundle", bundle, "--input", tmp_path / "requests", "--output", tmp_path / "responses")
+    flagfall("quote", "--bundle", bundle, *requests, "--output", tmp_path / "responses")
     assert bundle.endswith("/v1")
     assert 10 < spark.read.json(str(tmp_path / "responses")).first().estimated_fare_total < 28
 
@@ -56,3 +83,35 @@ def test_the_schema_gate_and_the_ingestion_plan(flagfall, store, bucket):
     flagfall("audit-schemas", *store, "--landing", bucket, "--gap", "tip_amount", "2025-01")
     missing = flagfall("missing-months", "--landing", bucket, "--as-of", "2025-05-05", "--months", 3)
     assert [month for month in ("2025-01", "2025-02", "2025-03") if month in missing] == ["2025-02"]
+
+
+def test_correcting_a_month_and_watching_imported_models(flagfall, store, warehouse, given, bucket, zone_csv):
+    land(bucket, [trip("2025-01-02"), trip("2025-01-20")])
+    assert "RecordsWritten" in flagfall("process-month", "2025-01", *store, "--landing", bucket, "--zones", zone_csv)
+    flagfall("pair-distances", *store)
+
+    corrected = [trip(f"2025-01-{day}", delivered_at=NOON) for day in ("02", "20", "20")]
+    resent = given(corrected, schemas.REDELIVERED_TRIPS)
+    assert "false" in flagfall("preview-deliveries", *store, *resent)
+    flagfall("apply-deliveries", *store, *resent)
+    assert column(warehouse.features.read(), "season") == ["winter"] * 3
+    assert "changed" in flagfall("pair-distances", *store, "--changed", "2025-01")
+
+    models = [model_run(1, 9.5, "1", model_alias="champion"), model_run(2, model_name="demand")]
+    runs = given(models, schemas.MODEL_RUNS)
+    flagfall("refresh-forecast", *store, status=1)
+    assert flagfall("import-runs", *store, *runs) == "2 runs imported"
+    flagfall("import-runs", *store, *runs, status=1)
+    assert "|2.5" in flagfall("ground-truth", *store)
+    assert flagfall("score", *store) == "3 trips scored"
+    assert flagfall("refresh-forecast", *store) == "168 zone-hours forecast"
+
+
+def test_a_notification_leads_to_a_processed_month(flagfall, store, warehouse, given, bucket, zone_csv, tmp_path):
+    land(bucket, [trip()])
+    assert flagfall("load-zones", *store, "--zones", zone_csv) == "7 zones loaded"
+    events = given(arrival_events([payload(key_of("2025-01"))]), schemas.ARRIVAL_EVENTS)
+    flagfall("stream-triggers", *events, "--output", tmp_path / "triggers", "--checkpoint", tmp_path / "routing")
+    source = "--landing", bucket, "--zones", zone_csv
+    flagfall("stream-months", *store, *source, "--input", tmp_path / "triggers", "--checkpoint", tmp_path / "loading")
+    assert warehouse.features.read().count() == 1

@@ -14,15 +14,17 @@ from flagfall.models.boosting import FARE_SETTINGS, FareBooster, fare_examples
 from flagfall.models.ensemble import SavedModel, TreeEnsemble
 from flagfall.models.ridge import RidgeModel
 from flagfall.models.walk_forward import walk_forward
+from flagfall.operators.cleaning import with_target
 from flagfall.operators.scoring import ERROR_QUANTILES, score
 from flagfall.operators.training_data import FARE_INPUTS, design_matrix, fare_input, hold_out_last_month, modelling_rows
 from flagfall.plans import champion, fares
-from flagfall.plans.trips_sql import FEATURES_WITH_TARGET_SQL
+from flagfall.plans.common import features_in
 from flagfall.schemas import MODEL_RUNS, TARGET, ZONE_PAIR
 from tests.builders import (
     arrow_table,
     column,
     feature_frame,
+    key_of,
     metered_trips,
     model_run,
     rows,
@@ -31,7 +33,7 @@ from tests.builders import (
     trip,
     walk_trees,
 )
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows
 
 FEW_TREES = replace(FARE_SETTINGS, trees=3, depth=4, column_sample=1.0)
 
@@ -121,8 +123,9 @@ def test_ridge_ignores_constant_inputs_and_is_saved_with_its_input_names(spark,
     assert RidgeModel.load(spark, warehouse.path("models", "fare_ridge", "5.json")) == model
 
 
-def test_walk_forward_equals_refitting_on_the_earlier_months(spark, small_dir):
-    trips = run_sql(FEATURES_WITH_TARGET_SQL, small_dir).to_pandas().dropna(subset=["processed_year", TARGET])
+def check_walk_forward(features):
+    """Refit both models from the rows for every month, and compare."""
+    trips = with_target(features).toArrow().to_pandas().dropna(subset=["processed_year", TARGET])
     trips = trips.assign(**{name: trips.season == name.removeprefix("season_") for name in FARE_INPUTS[-4:]})
     month = trips.processed_year + trips.processing_month
     expected = []
@@ -134,7 +137,22 @@ def test_walk_forward_equals_refitting_on_the_earlier_months(spark, small_dir):
         ridge = ridge_by_least_squares(train, test) - test[TARGET]
         errors = naive.abs().mean(), ridge.abs().mean(), (ridge**2).mean() ** 0.5
         expected.append(pytest.approx((current[:4], current[4:], len(train), len(test), *errors)))
-    assert rows(fares.fare_walk_forward(spark, small_dir)) == expected
+    assert rows(walk_forward(features)) == expected
+
+
+def test_walk_forward_equals_refitting_on_the_earlier_months(spark):
+    odd_rows = [
+        *[trip("2025-02-03", total_amount=40.0)] * 100,
+        trip("2025-09-03", route=(999, 0), tip_amount=20.0),
+        trip("2091-07-01", source_key=key_of("2025-01")),
+        trip("2025-06-03", tip_amount=None),
+        trip(source_key="legacy/a.parquet", total_amount=900.0),
+    ]
+    check_walk_forward(feature_frame(spark, metered_trips(300) + odd_rows))
+
+
+def test_walk_forward_equals_refitting_on_the_input_tables(spark, small_dir):
+    check_walk_forward(features_in(spark, small_dir, by_month=True))
 
 
 @pytest.mark.parametrize("records", [[], [trip()]], ids=["no month", "one month"])

@@ -103,6 +103,7 @@ def test_versions_are_ranked_across_passes_with_ties_to_the_lower_run(spark, spl
         (2, 3, True, 90.0),
         (3, 1, False, -200.0),
     ]
+    assert scoring.compare_versions(split, run_frame(spark, model_run(1))).isEmpty()
 
 
 def test_ground_truth_takes_the_newest_file_month_with_its_late_rows(spark, warehouse):

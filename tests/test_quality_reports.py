@@ -80,6 +80,12 @@ def test_target_quantiles_are_observed_values_at_their_positions(spark, medium_d
         assert summary[name] in targets[index - slack : index + slack + 1]
 
 
+def test_a_small_target_summary_is_exact(spark):
+    tips = [14.0, 12.0, 11.0, 11.0, 2.0, None, math.nan]
+    summary = profiling.target_summary(clean_frame(spark, [trip(tip_amount=tip) for tip in tips]))
+    assert rows(summary) == [(5, -2.0, 0.0, 1.0, 1.0, 10.0, 10.0, 10.0)]
+
+
 def test_target_summary_without_targets(spark):
     assert rows(profiling.target_summary(clean_frame(spark, [trip(tip_amount=None)]))) == [(0, *[None] * 7)]
 
