@@ -42,8 +42,12 @@ def bundle_name(model: SavedModel) -> str:
 def write_bundle(folder: str, run: DataFrame, flags: DataFrame, statistics: RouteStatistics) -> None:
     """Write a registry row, the ``zone_flags`` and the three statistics tables."""
     parts = {"model": run, "zone_flags": flags, **statistics.tables()}
-    writes = [partial(rows.write.save, f"{folder}/{name}", PARTS[name][0], "overwrite") for name, rows in parts.items()]
-    concurrently(run.sparkSession, *writes)
+
+    def write(name: str) -> None:
+        file_format, _ = PARTS[name]
+        files.marked_overwrite(parts[name]).save(f"{folder}/{name}", file_format)
+
+    concurrently(run.sparkSession, *[partial(write, name) for name in parts])
 
 
 def load_bundle(spark: SparkSession, folder: str) -> Quoter:

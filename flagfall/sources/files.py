@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
@@ -45,8 +45,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def marked_overwrite(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker for ``is_committed``, even on a cluster that has markers turned off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
+    """Whether a ``marked_overwrite`` of ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

@@ -46,7 +46,7 @@ class KeyedTable:
             touched = [row.part for row in incoming.select("part").distinct().collect()]
             stored = self._read_with_partition(self.path).where(F.col("part").isin(touched))
             kept = stored.join(incoming, list(self.key), "left_anti")
-            kept.unionByName(incoming).write.mode("overwrite").parquet(staging)
+            files.marked_overwrite(kept.unionByName(incoming)).parquet(staging)
 
     def _publish(self, staging: str) -> None:
         writer = self._read_with_partition(staging).repartitionByRange("part", *self.key).write.partitionBy("part")

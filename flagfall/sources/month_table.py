@@ -102,7 +102,7 @@ class MonthTable:
 
 def _write_by_month(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
     """Each task writes the rows it has, so a month of any size needs no shuffle."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    writer = files.marked_overwrite(rows).option("partitionOverwriteMode", overwrite_mode)
     writer.partitionBy(*SOURCE_MONTH).parquet(folder)
 
 

@@ -36,7 +36,7 @@ class ModelRegistry:
         return small_frame(self.spark, [], MODEL_RUNS)
 
     def store(self, runs: DataFrame) -> None:
-        runs.write.mode("overwrite").parquet(f"{self.path}/{self.revision() + 1:06d}")
+        files.marked_overwrite(runs).parquet(f"{self.path}/{self.revision() + 1:06d}")
 
     def add_fare_run(self, run_id: int, run_name: str, start_time: datetime, ensemble: DataFrame) -> None:
         """Record a fitted model without a version, in place of any earlier attempt with that id."""

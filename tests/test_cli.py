@@ -56,7 +56,7 @@ def test_every_command_explains_itself(function, capsys):
     assert function.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_from_landed_files_to_a_quote(spark, flagfall, store, bucket, zone_csv, tmp_path):
+def test_from_landed_files_to_a_quote(spark, flagfall, store, given, bucket, zone_csv, tmp_path):
     history = metered_trips(600, days=59)
     for record in history:
         record["source_key"] = record["source_key"].replace("raw/", "historical/")

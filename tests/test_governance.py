@@ -87,7 +87,8 @@ def test_registering_needs_a_candidate_and_promoting_a_version(warehouse, split)
             job(warehouse, split)
 
 
-def test_a_half_written_revision_of_the_registry_is_not_read(spark, warehouse):
+def test_a_half_written_revision_of_the_registry_is_not_read(spark, warehouse, configure):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     store(warehouse, model_run(1))
     files.write_json(spark, warehouse.path("registry", "000002", "part-0.parquet"), "made up: cut short")
     assert registry_of(warehouse) == [(1, None, None)]
