@@ -47,5 +47,6 @@ def refresh_pair_distances(warehouse: Warehouse, trips: DataFrame, changed: Sequ
 
 
 def _distance_counts(trips: DataFrame) -> DataFrame:
-    # Rebalancing gathers a month's counts into few files, and splits a month that has too many.
-    return value_counts(trips, [*SOURCE_MONTH, *ZONE_PAIR], routes.DISTANCE).hint("rebalance", *SOURCE_MONTH)
+    keys = [*SOURCE_MONTH, *ZONE_PAIR]
+    # Ranges keep a month's counts in few files, and still spread a large month or pair over many tasks.
+    return value_counts(trips, keys, routes.DISTANCE).repartitionByRange(*keys, "value")
