@@ -120,11 +120,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small document under another name first, so that nobody reads half of it."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under another name first, so that nobody reads half of it."""
     storage, destination = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
     with closing(storage.create(draft)) as stream:
-        stream.write(bytearray(json.dumps(content).encode()))
+        stream.write(bytearray(content))
     rename_option = _hadoop_class(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename_option, 1)
     options[0] = rename_option.OVERWRITE
