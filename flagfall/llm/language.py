@@ -17,7 +17,7 @@ from flagfall.errors import JobError
 from flagfall.llm.kernels.arrays import from_binary, offsets_of
 from flagfall.llm.kernels.gru import PADDING, BidirectionalGru
 from flagfall.llm.kernels.words import lower_ascii
-from flagfall.llm.tables import row_key
+from flagfall.llm.tables import row_key, unused_name
 from flagfall.llm.tasks import Columns, with_text_columns
 
 UNDETERMINED = "und"
@@ -82,12 +82,12 @@ class LanguageIdentifier:
 
         def accept(texts: pa.Array) -> Columns:
             scores = self._predict(texts)["score"]
-            return {unused: (scores > 0) & (scores >= min_score)}
+            return {name: (scores > 0) & (scores >= min_score)}
 
         if self.network is None:
             return documents.where(F.col("text").rlike(_LETTER))
-        unused = "accepted" + "_" * max(map(len, documents.columns))
-        return with_text_columns(documents, accept, f"{unused} boolean", True, _CHUNK_BYTES).where(unused).drop(unused)
+        name = unused_name(documents, "accepted")
+        return with_text_columns(documents, accept, f"{name} boolean", True, _CHUNK_BYTES).where(name).drop(name)
 
     def _predict(self, texts: pa.Array) -> Columns:
         predicted = np.full(len(texts), UNDETERMINED, object)

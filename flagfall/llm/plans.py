@@ -1,14 +1,34 @@
 """Each corpus operator with its production settings, over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import quality, token_store
+from flagfall.llm.decontamination import TilingDecontaminator
 from flagfall.llm.language import LanguageIdentifier
+from flagfall.llm.line_templates import LineTemplates
+from flagfall.llm.near_duplicates import ChosenPathJoin
+from flagfall.llm.packing import RetrievalPacker
+from flagfall.llm.passages import PassageFinder
+from flagfall.llm.personal_data import BASE_KINDS, find_personal_data
 from flagfall.llm.tables import read_table
 from flagfall.llm.tokenizing import Encoder
+from flagfall.llm.url_filter import PathTemplateFilter, UrlRule, is_junk_page
 from flagfall.sources.scratch import scratch_folder
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by three-word shingles and a similarity of 0.85."""
+    return ChosenPathJoin(shingle_words=3, threshold=0.85).groups(read_table(spark, data_dir, "documents"))
+
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and report each one's place and checksum from the files."""
@@ -18,6 +38,57 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those in checked formats."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["base"])
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 ids, with a checksum of its ids."""
+    packer = RetrievalPacker(Encoder.load(spark, "byte_bpe_50k.json", end_id=0), window=1024)
+    return packer.pack(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks a benchmark item, and how much of which."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    marked = TilingDecontaminator().mark(documents, benchmark)
+    return marked.select("doc_id", "contaminated", "coverage", "n_items", "item_id")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template five or more documents have."""
+    return LineTemplates().drop(read_table(spark, data_dir, "documents")).select("doc_id", "n_dropped_lines", "text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages of 50 or more words that earlier documents have."""
+    cut = PassageFinder().cut(read_table(spark, data_dir, "documents"))
+    repeated = (F.col("n_repeated_words") > 0).alias("has_repeat")
+    return cut.select("doc_id", repeated, "n_repeated_words", "passages", "source_ids", "text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the rules, or else by how much junk its path template holds."""
+    judged = PathTemplateFilter(URL_RULES).judge(read_table(spark, data_dir, "pages"), bad=is_junk_page(F.col("html")))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a network that never saw the third of them that is ``held_out``."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from flagfall.llm.kernels.arrays import GOLDEN_RATIO, count_between, starts_run
 from flagfall.llm.kernels.words import Words, hash_spans, in_range
 from flagfall.llm.quantile_sketch import QuantileSketches
-from flagfall.llm.tables import attach
+from flagfall.llm.tables import attach, stored
 from flagfall.llm.tasks import Columns, with_text_columns
-from flagfall.sources.scratch import materialize, materialize_lookup
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -72,7 +71,7 @@ def sketch(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> Quantile
     values = measured.where(~F.col("base_failed")).select("lang", "source", *[s.value.alias(s.name) for s in signals])
     stacked = values.unpivot(["lang", "source"], [signal.name for signal in signals], "signal", "value")
     sketches = QuantileSketches.of(stacked, ["lang", "source", "signal"], "value")
-    return replace(sketches, buckets=materialize_lookup(sketches.buckets))
+    return replace(sketches, buckets=stored(sketches.buckets))
 
 
 def thresholds(
@@ -114,7 +113,7 @@ def apply_thresholds(measured: DataFrame, limits: DataFrame, signals: Sequence[S
     """
     group = F.struct("lang", "source")
     by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high"))))
-    joined = attach(measured, group, materialize_lookup(limits.groupBy(group.alias("group")).agg(by_signal.alias("limits"))))
+    joined = attach(measured, group, limits.groupBy(group.alias("group")).agg(by_signal.alias("limits")))
 
     def broken(signal: Signal) -> Column:
         limit = F.col("limits")[signal.name]
@@ -133,7 +132,7 @@ def judge_quality(
     sketches. A null language or source is a group of its own, a value on a threshold is kept, other
     columns are ignored, and an empty table gives an empty result.
     """
-    measured = materialize(measure(documents))
+    measured = stored(measure(documents))
     return apply_thresholds(measured, thresholds(sketch(measured, signals), signals, fence, min_documents), signals)
 
 

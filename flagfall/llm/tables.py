@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.relational import broadcast_if_small
-from flagfall.sources.scratch import materialize_lookup
+from flagfall.sources.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -12,6 +12,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -26,27 +28,57 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def one_text_per_id(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` without null ids, and with the greatest text where rows share an id.
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder, and free the shuffle files that they no longer depend on."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, earlier)
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """``rows`` stored as one side of a join that hot keys can't slow down.
+
+    A small table is broadcast. A large one is shuffled, and adaptive execution splits the other side's
+    hot keys, which it doesn't do in a join that directly follows an aggregation.
+    """
+    return broadcast_if_small(stored(rows))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    return stem + "_" * max(map(len, rows.columns))
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, one with the greatest text. Rows without an id all stay.
 
     The ids alone are searched for repeats, so that texts are regrouped only for the ids that have any.
     """
-    rows = id_and_text(documents).where(F.col("doc_id").isNotNull())
-    repeated = materialize_lookup(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    repeated = lookup(documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
     if repeated.isEmpty():
-        return rows
-    repeated = broadcast_if_small(repeated)
-    merged = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    return rows.join(repeated, "doc_id", "left_anti").unionByName(merged)
+        return documents
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string"))).alias("row")
+    merged = documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest).select("row.*")
+    return documents.limit(0).unionByName(merged).unionByName(documents.join(repeated, "doc_id", "left_anti"))
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Left-join stored ``findings`` on their first column, which is unique and not kept.
+    """Store ``findings`` and left-join them on their first column, which is unique and not kept.
 
     Their other columns replace any of the same name in ``rows``.
     """
-    findings = broadcast_if_small(findings)
+    findings = lookup(findings)
     their_key, *added = findings.columns
-    unused = "key" + "_" * max(map(len, rows.columns))
-    joined = rows.withColumn(unused, key).drop(*added).join(findings.withColumnRenamed(their_key, unused), unused, "left")
-    return joined.drop(unused)
+    name = unused_name(rows, "key")
+    keyed = rows.withColumn(name, key).drop(*added)
+    return keyed.join(findings.withColumnRenamed(their_key, name), name, "left").drop(name)
+
+
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key isn't in the one column of ``unwanted``."""
+    name = unused_name(rows, "key")
+    return rows.join(lookup(unwanted.toDF(name)), key == F.col(name), "left_anti")

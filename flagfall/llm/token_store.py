@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.kernels.arrays import as_binary, offsets_of
 from flagfall.llm.kernels.elias_fano import SAMPLE_EVERY, EliasFano
-from flagfall.llm.tables import id_and_text
+from flagfall.llm.tables import id_and_text, stored
 from flagfall.llm.tasks import Columns, chunks, map_partitions
 from flagfall.llm.tokenizing import Encoder
 from flagfall.sources import files
-from flagfall.sources.scratch import materialize
 
 SHARD_TOKENS = 1 << 27
 MANIFEST = "shard_no int, name string, first_token bigint, n_tokens bigint, n_documents bigint, index_bytes bigint"
@@ -91,7 +90,7 @@ def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, shard_toke
     ordered = ordered.sortWithinPartitions(*order).select("doc_id", "text", F.spark_partition_id().alias("part"))
     write = partial(_write_shards, folder=files.qualified(spark, folder), encoder=encoder, shard_tokens=shard_tokens)
     schema = "part int, part_shard int, name string, n_tokens bigint, n_documents bigint, index_bytes bigint"
-    written = materialize(map_partitions(ordered, write, schema))
+    written = stored(map_partitions(ordered, write, schema))
 
     # This running sum is the only serial step, and it sees one row per shard.
     in_order = Window.orderBy("part", "part_shard")
