@@ -24,7 +24,7 @@ PRIOR_VOTES = 20
 
 # Most candidates without any vote are nothing, but that is only weak evidence about each.
 _UNVOTED_LABEL = 0.1
-_UNVOTED_WEIGHT = 0.2
+_UNVOTED_WEIGHT = 0.1
 _EM_STEPS = 100
 _DESCENT_STEPS = 150
 _PENALTY = 0.5

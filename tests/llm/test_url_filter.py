@@ -1,5 +1,4 @@
 import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
