@@ -60,14 +60,15 @@ def last_predictor(warehouse: Warehouse) -> forecasting.Predictor:
     """The model that ``forecast_demand`` saved last, or else the registry's latest demand model."""
     pointer = warehouse.path(*MODEL_FOLDER, "latest.json")
     if files.exists(warehouse.spark, pointer):
-        return DemandBooster.load(warehouse.path(*MODEL_FOLDER, files.read_json(warehouse.spark, pointer))).predict
+        name = files.read_json(warehouse.spark, pointer)
+        return DemandBooster.load(warehouse.spark, warehouse.path(*MODEL_FOLDER, name)).predict
     if saved := selection.demand_model(warehouse.registry.runs()):
         return forecasting.saved_predictor(saved)
     raise MissingModelError("No demand model has been saved; train one first.")
 
 
 def _save(warehouse: Warehouse, model: DemandBooster) -> None:
-    """The registry's trees can't split on a set of zones, so this model is kept in MLlib's own format."""
-    run_id = new_run_id()
-    model.save(warehouse.path(*MODEL_FOLDER, run_id))
-    files.write_json(warehouse.spark, warehouse.path(*MODEL_FOLDER, "latest.json"), run_id)
+    """The registry's trees can't split on a set of zones, so this model is kept in a file of its own."""
+    name = f"{new_run_id()}.npz"
+    model.save(warehouse.spark, warehouse.path(*MODEL_FOLDER, name))
+    files.write_json(warehouse.spark, warehouse.path(*MODEL_FOLDER, "latest.json"), name)

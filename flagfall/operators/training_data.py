@@ -1,7 +1,7 @@
 """From the feature table to the rows and inputs that fare models learn from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -14,6 +14,7 @@ from flagfall.operators.baseline import PairMedianBaseline
 from flagfall.operators.cleaning import with_target
 from flagfall.operators.features import SEASON_MONTHS
 from flagfall.schemas import PICKUP_TIME, PRETRIP_FEATURES, TARGET
+from flagfall.sources.scratch import materialize
 
 SEASON_PREFIX = "season_"
 NUMERIC_INPUTS = tuple(name for name in PRETRIP_FEATURES if name != "season")
@@ -70,6 +71,10 @@ class TimeSplit:
         """The split of a ``repeatable_sample`` of the rows."""
         return self if fraction == 1 else hold_out_last_month(repeatable_sample(self.rows, fraction, seed))
 
+    def stored(self) -> "TimeSplit":
+        """The same split with its narrow rows computed once, for a job that reads them many times."""
+        return replace(self, rows=materialize(self.rows))
+
     def labelled(self) -> DataFrame:
         """All rows, with their side in ``split``."""
         side = F.when(F.col(PICKUP_TIME) < wall_clock(self.cutoff), "train").otherwise("test")

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.models.boosting import DEMAND_SETTINGS, FARE_SETTINGS
 from flagfall.operators.cleaning import clean, with_source_month
 from flagfall.operators.features import trip_features
 from flagfall.operators.training_data import TimeSplit, hold_out_last_month, modelling_rows
@@ -13,11 +12,6 @@ from flagfall.sources.inputs import read_input
 # The end of the period that the input tables cover. Later pickups come from wrong meter clocks.
 END_OF_HISTORY = "2025-10-01 00:00:00"
 
-# Plans are for a quick look, so they fit few trees. MLlib gives the first tree its full weight, which
-# gets a short run most of the way; the jobs default to the full numbers.
-QUICK_FARE_SETTINGS = replace(FARE_SETTINGS, trees=10)
-QUICK_DEMAND_SETTINGS = replace(DEMAND_SETTINGS, trees=10)
-
 
 def zones_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "zone_lookup")

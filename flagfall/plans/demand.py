@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.jobs import forecasting as jobs
 from flagfall.models import selection
-from flagfall.models.boosting import BoostingSettings, DemandBooster
+from flagfall.models.boosting import DEMAND_SETTINGS, BoostingSettings, DemandBooster
 from flagfall.models.recursion import recursive_forecast
 from flagfall.operators import demand, forecasting
 from flagfall.operators.outages import outages
-from flagfall.plans.common import END_OF_HISTORY, QUICK_DEMAND_SETTINGS, runs_in, trips_in, zones_in
+from flagfall.plans.common import END_OF_HISTORY, runs_in, trips_in, zones_in
 from flagfall.sources.warehouse import Warehouse
 
 
-def _history_in(spark: SparkSession, data_dir: str, before: str | None) -> demand.DemandHistory:
+def history_in(spark: SparkSession, data_dir: str, before: str | None) -> demand.DemandHistory:
     return demand.DemandHistory.of(hourly_demand(spark, data_dir), before)
 
 
-def _saved_predictor_in(spark: SparkSession, data_dir: str) -> forecasting.Predictor:
+def saved_predictor_in(spark: SparkSession, data_dir: str) -> forecasting.Predictor:
     return forecasting.saved_predictor(selection.demand_model(runs_in(spark, data_dir)))
 
 
@@ -27,32 +27,32 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_series(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """A gap-free hourly series per zone, with stray dates trimmed and empty hours as zero."""
-    return _history_in(spark, data_dir, before).series()
+    return history_in(spark, data_dir, before).series()
 
 
 def demand_outages(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """The stretches of hours in which the city's trips are all but missing, which points to lost data."""
-    return outages(_history_in(spark, data_dir, before))
+    return outages(history_in(spark, data_dir, before))
 
 
 def demand_features(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """The demand model's training table: calendar values, lags and the weekly mean, with the last week held out."""
-    return _history_in(spark, data_dir, before).features()
+    return history_in(spark, data_dir, before).features()
 
 
 def demand_naive_mae(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """The errors of "same hour last week" in the held-out week."""
-    return demand.weekly_baseline_error(_history_in(spark, data_dir, before).test())
+    return demand.weekly_baseline_error(history_in(spark, data_dir, before).test())
 
 
 def demand_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     before: str | None = END_OF_HISTORY,
-    settings: BoostingSettings = QUICK_DEMAND_SETTINGS,
+    settings: BoostingSettings = DEMAND_SETTINGS,
 ) -> DataFrame:
     """A freshly fitted demand model's one-hour-ahead predictions for the held-out week."""
-    history = _history_in(spark, data_dir, before)
+    history = history_in(spark, data_dir, before)
     model = DemandBooster.fit(history.train(), settings)
     return jobs.evaluate_demand_model(Warehouse.temporary(spark), history, model.predict)
 
@@ -61,7 +61,7 @@ def demand_forecast(
     spark: SparkSession,
     data_dir: str,
     before: str | None = END_OF_HISTORY,
-    settings: BoostingSettings = QUICK_DEMAND_SETTINGS,
+    settings: BoostingSettings = DEMAND_SETTINGS,
 ) -> DataFrame:
     """The next seven days' demand per zone and hour, from a freshly fitted model."""
     return jobs.forecast_demand(Warehouse.temporary(spark), trips_in(spark, data_dir), before, settings)
@@ -69,27 +69,27 @@ def demand_forecast(
 
 def saved_model_forecast(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """The next seven days' demand from the last saved model, without retraining."""
-    history = _history_in(spark, data_dir, before)
-    return jobs.publish_forecast(Warehouse.temporary(spark), history, _saved_predictor_in(spark, data_dir))
+    history = history_in(spark, data_dir, before)
+    return jobs.publish_forecast(Warehouse.temporary(spark), history, saved_predictor_in(spark, data_dir))
 
 
 def top_zones_vs_forecast(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """Actual against predicted trips in the held-out week's ten busiest zones."""
-    predict = _saved_predictor_in(spark, data_dir)
-    return forecasting.busiest_zones_check(predict(_history_in(spark, data_dir, before).test()))
+    predict = saved_predictor_in(spark, data_dir)
+    return forecasting.busiest_zones_check(predict(history_in(spark, data_dir, before).test()))
 
 
 def peak_forecast_zones(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """For every hour of the coming week, the ten zones where demand will be highest."""
-    forecast = forecasting.next_week(_history_in(spark, data_dir, before), _saved_predictor_in(spark, data_dir))
+    forecast = forecasting.next_week(history_in(spark, data_dir, before), saved_predictor_in(spark, data_dir))
     return forecasting.peak_zones(forecast, zones_in(spark, data_dir))
 
 
 def demand_forecast_backtest(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """The seven-day forecast's real error week by week, beside the hour-ahead error and the weekly baseline."""
-    return forecasting.backtest(_history_in(spark, data_dir, before), _saved_predictor_in(spark, data_dir))
+    return forecasting.backtest(history_in(spark, data_dir, before), saved_predictor_in(spark, data_dir))
 
 
 def demand_recursive_forecast(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """The next seven days hour by hour, with each forecast feeding the lags of the following hours."""
-    return recursive_forecast(_history_in(spark, data_dir, before), selection.demand_model(runs_in(spark, data_dir)))
+    return recursive_forecast(history_in(spark, data_dir, before), selection.demand_model(runs_in(spark, data_dir)))

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flagfall.functions.accuracy import metric
 from flagfall.jobs import training
 from flagfall.models import ensemble, selection, tuning
 from flagfall.models.boosting import FARE_SETTINGS, FareBooster, fare_examples
 from flagfall.models.ensemble import SavedModel, TreeEnsemble
+from flagfall.models.gradient_boosting import Examples
 from flagfall.models.ridge import RidgeModel
 from flagfall.models.walk_forward import walk_forward
 from flagfall.operators.cleaning import with_target
@@ -160,10 +162,45 @@ def test_walk_forward_needs_two_months(spark, records):
     assert walk_forward(feature_frame(spark, records)).isEmpty()
 
 
-def test_repeated_inputs_become_one_weighted_example(spark):
-    records = [trip(total_amount=10.0), trip(total_amount=14.0), trip(trip_distance=3.0)]
-    train = modelling_rows(feature_frame(spark, records))
-    assert rows(fare_examples(train), "trip_distance", "label", "weight") == [(2.0, 12.0, 2), (3.0, 12.0, 1)]
+def test_many_rows_with_few_distinct_inputs_are_learned_from(spark):
+    miles = (1 + F.col("id") % 30).cast("double")
+    many = modelling_rows(feature_frame(spark, [trip()])).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    later = F.expr("tpep_pickup_datetime + make_dt_interval(0, 0, 0, id)")
+    train = many.withColumns({"trip_distance": miles, TARGET: 3 + 2.5 * miles, "tpep_pickup_datetime": later}).drop("id")
+    booster = FareBooster.fit(fare_examples(train))
+    assert booster.predict(train).agg(metric("mae")).first()[0] < 0.01
+    assert rows(booster.top_inputs(spark, count=1)) == [(1, "trip_distance", pytest.approx(1))]
+
+
+def best_tree(inputs, labels, depth, min_rows):
+    """Each row's leaf mean in a tree that tries every threshold of every input at every node."""
+    sides = [inputs[:, index] < value for index in range(inputs.shape[1]) for value in np.unique(inputs[:, index])]
+    sides = [left for left in sides if depth and min(left.sum(), (~left).sum()) >= min_rows]
+    predictions = np.full(len(labels), labels.mean())
+    if sides:
+        left = min(sides, key=lambda left: labels[left].var() * left.sum() + labels[~left].var() * (~left).sum())
+        for side in (left, ~left):
+            predictions[side] = best_tree(inputs[side], labels[side], depth - 1, min_rows)
+    return predictions
+
+
+@pytest.mark.parametrize(("trees", "depth"), [(1, 3), (35, 1)])
+def test_boosting_equals_exhaustive_search_on_one_machine(split, trees, depth):
+    settings = replace(FEW_TREES, trees=trees, depth=depth, row_sample=1.0, bins=2000, min_leaf_size=150, trees_per_pass=1)
+    fitted = design_matrix(FareBooster.fit(fare_examples(split.train), settings).predict(split.train))
+    fitted = fitted.toArrow().to_pandas()
+    inputs, labels = fitted[list(FARE_INPUTS)].to_numpy(float), fitted[TARGET].to_numpy()
+    expected = best_tree(inputs, labels, depth, 150)
+    for _ in range(trees - 1):
+        expected += 0.05 * best_tree(inputs, labels - expected, depth, 150)
+    assert fitted.prediction.to_numpy() == pytest.approx(expected, abs=1e-4)
+
+
+def test_an_unordered_input_splits_into_any_two_sets(spark):
+    zones = spark.range(600).selectExpr("id % 6 AS zone", "double(id % 6 IN (0, 3, 4)) AS fee", "id")
+    settings = replace(FEW_TREES, trees=1, depth=1)
+    model = Examples.of(zones, ["zone"], "fee").fit(settings, unordered=["zone"])
+    assert model.predict([np.arange(6)]).tolist() == [1, 0, 0, 1, 1, 0]
 
 
 def test_the_saved_trees_predict_what_the_fitted_ones_do_even_at_a_threshold(spark, split, booster):
@@ -201,6 +238,30 @@ def test_boosted_trees_clearly_beat_the_baseline_on_the_held_out_month(spark, me
     assert (scored.prediction - scored[TARGET]).abs().mean(skipna=False) < 0.6 * naive.mae
 
 
+def test_the_training_plan_compares_three_models_on_the_same_rows(spark, medium_dir):
+    found = {row.model: row for row in fares.train_fare_models(spark, medium_dir).collect()}
+    sides = dict(fares.fare_time_split(spark, medium_dir).groupBy("split").count().collect())
+    assert {(row.train_rows, row.test_rows) for row in found.values()} == {(sides["train"], sides["test"])}
+    assert found["naive"].mae == pytest.approx(fares.baseline_metrics(spark, medium_dir).first().mae)
+    assert found["ridge"].mae == pytest.approx(fares.fare_ridge(spark, medium_dir).agg(metric("mae")).first()[0])
+    assert found["boosted"].mae_improvement_pct == pytest.approx(100 * (1 - found["boosted"].mae / found["naive"].mae))
+    assert found["boosted"].mae_improvement_pct > 60
+
+
+def test_the_importance_plan_ranks_ten_inputs_with_the_distance_near_the_top(spark, medium_dir):
+    positions, names, shares = zip(*rows(fares.fare_feature_importance(spark, medium_dir)), strict=True)
+    assert positions == tuple(range(1, 11))
+    assert len(set(names) & set(FARE_INPUTS)) == 10
+    assert "trip_distance" in names[:3]
+    assert list(shares) == sorted(shares, reverse=True)
+    assert 0.95 < sum(shares) <= 1 + 1e-9
+
+
+def test_the_tuning_plan_fits_all_trees_in_each_trial_and_tests_only_the_best(spark, small_dir):
+    trials = sorted(fares.tune_fare_model(spark, small_dir, trials=2).collect(), key=lambda row: row.validation_mae)
+    assert [(row.trees, row.is_best, row.test_mae is None) for row in trials] == [(300, True, False), (300, False, True)]
+
+
 def test_random_settings_are_repeatable_distinct_and_start_with_the_default():
     drawn = tuning.draw_settings(FARE_SETTINGS, 30)
     assert drawn == tuning.draw_settings(FARE_SETTINGS, 30)
