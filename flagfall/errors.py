@@ -19,3 +19,8 @@ class MissingModelError(JobError):
 
 class SchemaGapError(JobError):
     """Some months lack a column, and the gap isn't a documented one."""
+
+
+def summary_of(error: Exception) -> str:
+    """The first line of an error from Spark, without its plan or stack trace."""
+    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import concurrently
-from flagfall.errors import EmptyInputError, JobError, UnreadableFileError
-from flagfall.functions.keys import HISTORICAL_AREA, RAW_AREA, in_source_month, in_source_months, source_month_label
+from flagfall.errors import EmptyInputError, JobError, UnreadableFileError, summary_of
+from flagfall.functions.keys import HISTORICAL_AREA, RAW_AREA, source_month_label
 from flagfall.operators import quality
 from flagfall.operators.cleaning import clean, rejected, with_source_month
 from flagfall.operators.features import trip_features
 from flagfall.schemas import SOURCE_MONTH, Month
-from flagfall.sources.landing import LandedFile, Landing
+from flagfall.sources.landing import LandedFiles, Landing
 from flagfall.sources.month_table import MonthTable
 from flagfall.sources.scratch import materialize, small_frame
 from flagfall.sources.warehouse import FEATURE_TABLE, ZONE_TABLE, Warehouse
@@ -47,16 +47,17 @@ def feature_rows(records: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def process_month(
-    warehouse: Warehouse, landing: Landing, month: Month, zone_csv: str, area: str = RAW_AREA
+    warehouse: Warehouse, landing: Landing, month: Month, zone_csv: str, locations: Collection[str] = ()
 ) -> DataFrame:
-    """Replace one month of the feature table from all of its files in an area, and return it as stored.
+    """Replace one month of the feature table from all of its files, and return it as stored.
 
+    They are looked for in the month's raw folder, or else at the keys of files or folders in ``locations``.
     A month with an unreadable file or without records is an error, raised before anything is written.
     """
-    landed = landing.trip_files(area, [month])
+    landed = landing.survey(dict.fromkeys(locations, month) or landing.month_locations(RAW_AREA, [month]))
     _check_usable(month, landed)
     _ingest(warehouse, landing.read(landed), load_zone_lookup(warehouse, zone_csv), [month])
-    return warehouse.features.read().where(in_source_month(month))
+    return warehouse.features.read_months([month])
 
 
 def backfill_months(warehouse: Warehouse, landing: Landing, zone_csv: str, area: str = HISTORICAL_AREA) -> DataFrame:
@@ -76,9 +77,8 @@ def process_folders(
     in_folder = defaultdict(list)
     usable = {}
     errors = {}
-    for file in landing.trip_files(area, months):
-        if f"{file.source_key}/".startswith(f"{area}/year={file.month.year}/month={file.month.month}/"):
-            in_folder[file.month].append(file)
+    for group in landing.survey(landing.month_locations(area, months)):
+        in_folder[group.month].append(group)
     for month in months:
         try:
             _check_usable(month, in_folder[month])
@@ -94,7 +94,7 @@ def process_folders(
     def status_of(month: Month) -> dict:
         if month in errors:
             return {"status": "failed", "error": errors[month]}
-        received = sum(file.row_count for file in usable[month])
+        received = sum(group.row_count for group in usable[month])
         return {"status": "success", "initial_records": received, "final_records": stored[month]}
 
     records = [{"year_month": str(month), **status_of(month)} for month in months]
@@ -103,8 +103,23 @@ def process_folders(
 
 def store_clean_months(table: MonthTable, landing: Landing, area: str, months: Sequence[Month]) -> None:
     """Replace months of a table of clean trips from their files. New columns join the table."""
-    if landed := landing.trip_files(area, months):
-        table.replace_months(clean(with_source_month(landing.read(landed))), {file.month for file in landed})
+    if landed := landing.survey(landing.month_locations(area, months)):
+        table.replace_months(clean(with_source_month(landing.read(landed))), {group.month for group in landed})
+
+
+def load_deliveries(
+    warehouse: Warehouse, landing: Landing, zones: DataFrame, deliveries: Mapping[str, Month], token: str
+) -> None:
+    """Store the features of some source files, in place of any rows that the table has from them already.
+
+    Rows from other files stay. A call that failed is repaired by repeating it with the same ``token``.
+    """
+    landed = landing.survey(deliveries)
+    _check_readable(landed)
+    if landed:
+        features = feature_rows(with_source_month(landing.read(landed)), zones)
+        warehouse.features.replace_sources(features, deliveries, token)
+        warehouse.register(FEATURE_TABLE, set(deliveries.values()))
 
 
 def publish_metrics(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
@@ -131,10 +146,14 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return table.read().drop(*SOURCE_MONTH)
 
 
-def _check_usable(month: Month, landed: Sequence[LandedFile]) -> None:
-    if broken := next((file for file in landed if file.error), None):
-        raise UnreadableFileError(f"{broken.source_key} is unreadable: {broken.error}")
-    if not any(file.row_count for file in landed):
+def _check_readable(landed: Sequence[LandedFiles]) -> None:
+    if errors := [group.error for group in landed if group.error]:
+        raise UnreadableFileError(min(errors))
+
+
+def _check_usable(month: Month, landed: Sequence[LandedFiles]) -> None:
+    _check_readable(landed)
+    if not any(group.row_count for group in landed):
         raise EmptyInputError(f"No records have landed for {month}.")
 
 
@@ -147,24 +166,24 @@ def _ingest(warehouse: Warehouse, raw: DataFrame, zones: DataFrame, months: Sequ
     )
     concurrently(
         warehouse.spark,
-        lambda: warehouse.register(FEATURE_TABLE),
+        lambda: warehouse.register(FEATURE_TABLE, months),
         lambda: publish_metrics(warehouse, counts),
         lambda: log_summaries(warehouse, counts),
     )
 
 
 def _ingest_isolating_failures(
-    warehouse: Warehouse, landing: Landing, zones: DataFrame, landed: Mapping[Month, Sequence[LandedFile]]
+    warehouse: Warehouse, landing: Landing, zones: DataFrame, landed: Mapping[Month, Sequence[LandedFiles]]
 ) -> dict[Month, str]:
     """Ingest the months together; if that fails, halve them until each failure has its month."""
     months = list(landed)
     try:
-        _ingest(warehouse, landing.read(file for month in months for file in landed[month]), zones, months)
+        _ingest(warehouse, landing.read(group for month in months for group in landed[month]), zones, months)
         return {}
     except (PySparkException, Py4JJavaError) as error:
         if len(months) == 1:
             log.exception("Could not process %s.", months[0])
-            return {months[0]: str(getattr(error, "java_exception", error)).strip().splitlines()[0]}
+            return {months[0]: summary_of(error)}
     errors = {}
     for half in (months[: len(months) // 2], months[len(months) // 2 :]):
         errors |= _ingest_isolating_failures(warehouse, landing, zones, {month: landed[month] for month in half})
@@ -174,6 +193,6 @@ def _ingest_isolating_failures(
 def _stored_rows(warehouse: Warehouse, months: Sequence[Month]) -> dict[Month, int]:
     if not months:
         return {}
-    stored = warehouse.features.read().where(in_source_months(months))
+    stored = warehouse.features.read_months(months)
     counts = dict(stored.groupBy(source_month_label()).count().collect())
     return {month: counts.get(str(month), 0) for month in months}

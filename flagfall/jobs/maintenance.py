@@ -64,7 +64,7 @@ def apply_deliveries(
         table.replace_months(rows_of(replacing), map(Month.parse, replacing))
         files.write_json(spark, f"{table.path}/{LEDGER_FILE}", ledger)
     if continuing:
-        table.append_once(rows_of(continuing), f"{sender}-{part}")
+        table.append_once(rows_of(continuing), [*map(Month.parse, continuing)], f"{sender}-{part}")
     return sorted(map(Month.parse, replacing | continuing))
 
 

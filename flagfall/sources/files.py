@@ -5,8 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from datetime import UTC, datetime
-from typing import Any, NamedTuple
+from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -97,26 +96,14 @@ def folder_until_done(spark: SparkSession, folder: str) -> Iterator[None]:
     storage.delete(location, True)
 
 
-class FileEnd(NamedTuple):
-    content: bytes
-    file_size: int
-    modified_at: datetime
-
-
-def read_end(spark: SparkSession, path: str, length: int) -> FileEnd:
-    """A file's last ``length`` bytes, or all if it has fewer."""
-    storage, location = _locate(spark, path)
-    status = storage.getFileStatus(location)
-    with closing(storage.open(location)) as stream:
-        stream.seek(max(0, status.getLen() - length))
-        content = bytes(stream.readAllBytes())
-    return FileEnd(content, status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC))
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     storage, location = _locate(spark, path)
     with closing(storage.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

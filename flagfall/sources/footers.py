@@ -1,20 +1,22 @@
 """Listing Parquet files and reading their footers, without touching a row."""
 
 import sys
-from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, reduce
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyarrow.parquet import read_metadata
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
-from flagfall.concurrency import concurrently
+from flagfall.errors import summary_of
 from flagfall.sources import files
 from flagfall.sources.scratch import small_frame
 
@@ -29,37 +31,71 @@ FOOTER = (
 # Arrow's names for the URI schemes that Hadoop names differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# A Parquet file ends with its footer, the footer's length in four bytes, and four magic bytes.
-TRAILER_BYTES = 8
-MAGIC = b"PAR1"
 
+def parquet_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads the ``*.parquet`` files at any depth, and takes no columns from folder names."""
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
-def parquet_uris(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``uri`` of every ``*.parquet`` file under a folder. Unlike a scan, this includes empty files."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    uris = reader.load(files.literal(folder)).inputFiles() if files.exists(spark, folder) else []
-    return small_frame(spark, [{"uri": uri} for uri in uris], "uri string")
 
+def parquet_uris(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The ``uri`` of every Parquet file in or at each ``location``.
 
-def with_footers(listed: DataFrame, folder: str) -> DataFrame:
-    """Add the ``FOOTER`` columns for each ``uri`` under ``folder``. A file that isn't Parquet gets an ``error``.
-
-    The executors read the footers with Arrow. On storage that only Hadoop can reach, this process does.
+    The names go from Spark's file index straight into a DataFrame, since a scan would skip empty files.
     """
-    spark = listed.sparkSession
-    try:
-        FileSystem.from_uri(_arrow_root(files.qualified(spark, folder)))
-    except (OSError, pa.ArrowException):
-        reads = [partial(_read_with_hadoop, spark, row.uri) for row in listed.select("uri").collect()]
-        return listed.join(small_frame(spark, concurrently(spark, *reads), f"uri string, {FOOTER}"), "uri")
-
+    listings = [small_frame(spark, [], "location string, uri string")]
+    for location in locations:
+        if files.exists(spark, location):
+            indexed = parquet_reader(spark).format("binaryFile").load(files.literal(location))._jdf.inputFiles()
+            names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(indexed)
+            uris = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+            listings.append(DataFrame(uris.toDF(), spark).select(F.lit(location), "value"))
+    return reduce(DataFrame.union, listings)
+
+
+def describe(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """``parquet_uris`` with the ``FOOTER`` that the executors read. A file that isn't Parquet gets an ``error``."""
+    if locations and not arrow_reaches(spark, locations[0]):
+        return reduce(DataFrame.unionByName, [_describe_as_a_whole(spark, location) for location in locations])
     footer_type = StructType.fromDDL(FOOTER)
 
     @F.arrow_udf(footer_type)
     def footer(uris: pa.Array) -> pa.Array:
         return pa.array(list(_read_with_arrow(uris.to_pylist())), to_arrow_type(footer_type))
 
-    return listed.withColumn("footer", footer("uri")).select(*listed.columns, "footer.*")
+    return parquet_uris(spark, locations).withColumn("footer", footer("uri")).select("location", "uri", "footer.*")
+
+
+def _describe_as_a_whole(spark: SparkSession, location: str) -> DataFrame:
+    """For storage that only Hadoop can reach, where Spark's own job merges the location's footers.
+
+    All its files then share the merged schema, or the error if one is damaged or their types conflict.
+    """
+    listed = parquet_uris(spark, [location])
+    schema = StructType.fromDDL(f"location string, uri string, {FOOTER}")
+    try:
+        scan = parquet_reader(spark).option("mergeSchema", True).parquet(files.literal(location))
+    except (PySparkException, Py4JJavaError) as error:
+        return listed.withColumn("error", F.lit(summary_of(error))).to(schema)
+    columns = [F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("data_type")) for name, kind in scan.dtypes]
+    sizes = parquet_reader(spark).format("binaryFile").load(files.literal(location)).selectExpr(
+        "_metadata.file_path AS uri", "length AS size_bytes", "CAST(modificationTime AS timestamp_ntz) AS modified_at"
+    )
+    counts = scan.groupBy(F.col("_metadata.file_path").alias("uri")).count()
+    readable = F.col("size_bytes").isNotNull()
+    footer = {
+        "row_count": F.when(readable, F.coalesce("count", F.lit(0))),
+        "footer_columns": F.when(readable, F.array(*columns)),
+        "error": F.when(~readable, "The file is empty."),
+    }
+    return listed.join(sizes, "uri", "left").join(counts, "uri", "left").withColumns(footer).to(schema)
+
+
+def arrow_reaches(spark: SparkSession, path: str) -> bool:
+    try:
+        FileSystem.from_uri(_arrow_root(files.qualified(spark, path)))
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
 def _arrow_root(uri: str) -> str:
@@ -76,14 +112,6 @@ def _read_with_arrow(uris: Iterable[str]) -> Iterator[dict]:
             yield {"size_bytes": status.size, "modified_at": status.mtime, **_parse(file)}
 
 
-def _read_with_hadoop(spark: SparkSession, uri: str) -> dict:
-    end = files.read_end(spark, unquote(uri), TRAILER_BYTES)
-    if end.content.endswith(MAGIC):
-        end = files.read_end(spark, unquote(uri), TRAILER_BYTES + int.from_bytes(end.content[:4], "little"))
-    footer = _parse(pa.BufferReader(end.content))
-    return {"uri": uri, "size_bytes": end.file_size, "modified_at": end.modified_at, **footer}
-
-
 def _parse(file: pa.NativeFile) -> dict:
     try:
         metadata = read_metadata(file)

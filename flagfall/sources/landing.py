@@ -5,19 +5,19 @@ file's name. Either way its path inside the bucket is the ``source_key`` of its
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions import keys
 from flagfall.functions.numbers import FLOATING_TYPES, INTEGER_TYPES, cast_exactly_sql, quoted_sql
 from flagfall.operators.cleaning import with_source_month
-from flagfall.schemas import TRIP_FILE, TRIP_FILE_TYPES, Month
+from flagfall.schemas import TRIP_FILE_TYPES, Month
 from flagfall.sources import files, footers
 
 # In place of an area's name: all areas together.
@@ -37,16 +37,22 @@ OPTIONAL_COLUMNS = (
 # Columns that the library doesn't know are kept, in the widest type of their kind.
 WIDEST_TYPES = {**dict.fromkeys(INTEGER_TYPES, "bigint"), **dict.fromkeys(FLOATING_TYPES, "double")}
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-class LandedFile(NamedTuple):
-    """A Parquet file as its footer describes it. ``layout`` is equal for files with equal schemas."""
+MONTH_FOLDERS = f"year={'[0-9]' * 4}/month={'[0-9]' * 2}"
+
+
+class LandedFiles(NamedTuple):
+    """The files of one location that share a month and a schema, as their footers describe them."""
 
-    uri: str
-    source_key: str
     month: Month
-    row_count: int | None
     layout: int
+    """Equal for equal schemas."""
+    row_count: int | None
     error: str | None
+    paths: list[str]
+    """The location itself, unless it also holds other files."""
 
 
 @dataclass(frozen=True)
@@ -56,51 +62,67 @@ class Landing:
 
     def month_folders(self, area: str) -> list[Month]:
         """The months that have a folder in an area, oldest first, empty folders included."""
-        folders = files.find(self.spark, f"{self.root}/{area}", f"year={'[0-9]' * 4}/month={'[0-9]' * 2}")
+        folders = files.find(self.spark, f"{self.root}/{area}", MONTH_FOLDERS)
         return [Month(*(part.split("=")[1] for part in folder.split("/"))) for folder in folders]
 
+    def month_locations(self, area: str, months: Iterable[Month]) -> dict[str, Month]:
+        """The keys of an area's folders for these months."""
+        return {f"{area}/year={month.year}/month={month.month}": month for month in months}
+
     def listing(self, area: str = WHOLE_BUCKET) -> DataFrame:
-        """The bucket's Parquet files, or one area's, with the columns of the ``lake_files`` table."""
-        described = footers.with_footers(self.deliveries(area), self.root)
+        """The Parquet files in all month folders, or one area's, with the columns of the ``lake_files`` table."""
+        folders = files.find(self.spark, self.root, f"{files.literal(area) or '*'}/{MONTH_FOLDERS}")
+        described = footers.describe(self.spark, [f"{self.root}/{folder}" for folder in folders])
         key = self._key(F.col("uri")).alias("object_key")
         return described.select(key, "size_bytes", "modified_at", "footer_columns")
 
     def deliveries(self, area: str = WHOLE_BUCKET) -> DataFrame:
-        """The ``uri`` of every Parquet file, with the ``source_key`` that it belongs to."""
-        key = self._source_key(F.col("uri"), F.substring_index("uri", "/", -1))
-        return footers.parquet_uris(self.spark, f"{self.root}/{area}").withColumn("source_key", key)
-
-    def trip_files(self, area: str = WHOLE_BUCKET, months: Iterable[Month] | None = None) -> list[LandedFile]:
-        """The files whose key names a source month, or one of the given ones."""
-        wanted = keys.has_source_month() if months is None else keys.in_source_months(months)
-        described = footers.with_footers(with_source_month(self.deliveries(area)).where(wanted), self.root).select(
-            "uri", "source_key", keys.source_month_label(), "row_count", F.xxhash64("footer_columns"), "error"
-        )
-        return [LandedFile(uri, key, Month.parse(label), *footer) for uri, key, label, *footer in described.collect()]
-
-    def read(self, landed: Iterable[LandedFile]) -> DataFrame:
+        """The ``source_key`` of every Parquet file."""
+        return footers.parquet_uris(self.spark, [f"{self.root}/{area}"]).select(self._key_of_listed_file())
+
+    def survey(self, locations: Mapping[str, Month]) -> list[LandedFiles]:
+        """Sum up the files at some keys of files or folders, leaving out those that name another month.
+
+        Nothing else in the bucket is listed. Single files are named only where a location mixes schemas.
+        """
+        wanted = {f"{self.root}/{key}": month for key, month in locations.items()}
+        described = footers.describe(self.spark, list(wanted)).select("*", self._key_of_listed_file())
+        layout = F.xxhash64("footer_columns").alias("layout")
+        kinds = with_source_month(described).groupBy("location", keys.source_month_label(), layout)
+        error = F.concat("source_key", F.lit(" is unreadable: "), "error")
+        summaries = kinds.agg(F.sum("row_count"), F.min(error), F.collect_list("uri").alias("uris"))
+        mixed = F.count("*").over(Window.partitionBy("location")) > 1
+        return [
+            LandedFiles(wanted[location], *footer, [unquote(uri) for uri in uris] if uris else [location])
+            for location, label, *footer, uris in summaries.withColumn("uris", F.when(mixed, F.col("uris"))).collect()
+            if label == str(wanted[location])
+        ]
+
+    def read(self, landed: Iterable[LandedFiles]) -> DataFrame:
         """The records of readable files, whose columns may differ in presence, type and letter case.
 
         There is one scan per distinct schema, each converted to the common names and types.
         """
         layouts = defaultdict(list)
-        for file in landed:
-            layouts[file.layout].append(files.literal(unquote(file.uri)))
-        scans = [self._conform(self.spark.read.parquet(*paths)) for paths in layouts.values()]
+        for group in landed:
+            layouts[group.layout] += map(files.literal, group.paths)
+        footers_differ = not footers.arrow_reaches(self.spark, self.root)
+        reader = footers.parquet_reader(self.spark).option("mergeSchema", footers_differ)
+        scans = [self._conform(reader.parquet(*paths)) for paths in layouts.values()]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
-    def watch(self, schema: str = TRIP_FILE, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the records of the trip files that land in the raw area. No other file is opened."""
-        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the ``source_key`` of each trip file that lands in the raw area. No file is opened."""
+        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE)
         # By default Spark overlooks a file that is dated a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet", maxFileAge="36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         folder = f"{self.root}/{keys.RAW_AREA}"
         key = self._key_of_scanned_file()
         files.make_folder(self.spark, folder)
-        taken = reader.parquet(folder).where(keys.is_trip_file(key) & keys.names_source_month(key))
-        return taken.select(key.alias("source_key"), "*")
+        taken = reader.load(folder).where(keys.is_trip_file(key) & keys.names_source_month(key))
+        return taken.select(key.alias("source_key"))
 
     def _conform(self, scan: DataFrame) -> DataFrame:
         columns = {name: f"CAST(NULL AS {kind})" for name, kind in TRIP_FILE_TYPES.items()}
@@ -113,6 +135,9 @@ class Landing:
         conformed = [F.expr(f"{value} AS {quoted_sql(name)}") for name, value in columns.items() if name not in absent]
         return scan.select(self._key_of_scanned_file().alias("source_key"), *conformed)
 
+    def _key_of_listed_file(self) -> Column:
+        return self._source_key(F.col("uri"), F.substring_index("uri", "/", -1)).alias("source_key")
+
     def _key_of_scanned_file(self) -> Column:
         return self._source_key(F.col("_metadata.file_path"), F.col("_metadata.file_name"))
 

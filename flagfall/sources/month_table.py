@@ -4,10 +4,12 @@ Plain Parquet has no transactions, so a table takes one writer at a time. Every
 after a failure and then leaves the same rows.
 """
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from flagfall.errors import EmptyInputError
@@ -42,6 +44,11 @@ class MonthTable:
         """All rows. Those stored before a column was added read null for it."""
         return self.spark.read.schema(self.schema()).parquet(self.path)
 
+    def read_months(self, months: Iterable[Month]) -> DataFrame:
+        """The rows of some months, without listing the files of any other."""
+        folders = [folder for folder in map(self._folder, months) if files.exists(self.spark, folder)]
+        return self.spark.read.schema(self.schema()).option("basePath", self.path).parquet(*folders)
+
     def admit(self, rows: DataFrame) -> DataFrame:
         """Add the rows' new columns to the schema, and give the others the type they already have."""
         stored = {field.name: field.dataType for field in self.schema()} if self.exists() else {}
@@ -69,17 +76,42 @@ class MonthTable:
             if old_file and files.exists(self.spark, old_file):
                 self.empty_month(month)
 
-    def append_once(self, rows: DataFrame, token: str) -> None:
-        """Add rows to their months, unless a call with the same ``token`` has already added them.
+    def replace_sources(self, rows: DataFrame, sources: Mapping[str, Month], token: str) -> None:
+        """Let ``rows`` be all that the table has from these source files. Rows from other files stay.
 
-        The rows are committed to a hidden folder and their files then moved into the months. A repeated
-        call finds the commit marker, writes nothing, and moves the files that are still there.
+        Files that are new to the table are simply added. Otherwise their months are written anew.
         """
-        staging = f"{self.path}/_appends/{token}"
-        if not files.is_committed(self.spark, staging):
-            _write_by_month(self.admit(rows), staging, "static")
-        for file in files.find(self.spark, staging, "*=*/*=*/part-*"):
-            files.move(self.spark, f"{staging}/{file}", f"{self.path}/{file}")
+        rows = self.admit(rows)
+        months = set(sources.values())
+        stored = self.read_months(months)
+        from_sources = F.col("source_key").isin(*sources)
+        staging = f"{self.path}/_rewrites/{token}"
+        if files.exists(self.spark, staging):
+            self._rewrite(stored.where(~from_sources), rows, months, staging)
+        elif stored.where(from_sources).isEmpty():
+            self._append(rows)
+        else:
+            with files.folder_until_done(self.spark, staging):
+                self._rewrite(stored.where(~from_sources), rows, months, staging)
+
+    def append_once(self, rows: DataFrame, months: Collection[Month], token: str) -> None:
+        """Add rows to their ``months``, unless a call with the same ``token`` has already added them.
+
+        The months' files are noted beforehand. If the call stops halfway, its repeat goes back to those.
+        """
+        journal = f"{self.path}/_appends/{token}"
+        if files.exists(self.spark, f"{journal}/done.json"):
+            return
+        rows = self.admit(rows)
+        stored = self.read_months(months)
+        file = stored.metadataColumn("_metadata")["file_path"]
+        if files.is_committed(self.spark, f"{journal}/files"):
+            noted = self.spark.read.parquet(f"{journal}/files")
+            self._rewrite(stored.join(noted, file == noted["file"], "left_semi"), rows, months, f"{journal}/kept")
+        else:
+            files.marked_overwrite(stored.select(file.alias("file")).distinct()).parquet(f"{journal}/files")
+            self._append(rows)
+        files.write_json(self.spark, f"{journal}/done.json", True)
 
     def empty_month(self, month: Month) -> None:
         """Overwrite a stored month, or ``ORPHANS``, with no rows."""
@@ -87,6 +119,18 @@ class MonthTable:
             nothing = self.spark.range(0).drop("id").to(self.schema()).drop(*SOURCE_MONTH)
             nothing.write.mode("overwrite").parquet(self._folder(month))
 
+    def _append(self, rows: DataFrame) -> None:
+        # With an attempt number of its own, the write can't commit what a crashed one has left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer.mode("append").partitionBy(*SOURCE_MONTH).parquet(self.path)
+
+    def _rewrite(self, kept: DataFrame, rows: DataFrame, months: Collection[Month], staging: str) -> None:
+        """Replace months by ``kept`` and ``rows``. The kept rows are saved first, to survive a stop in mid-swap."""
+        if not files.is_committed(self.spark, staging):
+            files.marked_overwrite(kept).parquet(staging)
+        saved = self.spark.read.schema(kept.schema).parquet(staging)
+        self.replace_months(saved.unionByName(rows, allowMissingColumns=True), months)
+
     def _folder(self, month: Month) -> str:
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(SOURCE_MONTH, month, strict=True))])
 

@@ -1,13 +1,14 @@
 """Where the jobs keep their tables, models, reports and logs."""
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flagfall.functions.numbers import quoted_sql
-from flagfall.schemas import SOURCE_MONTH
+from flagfall.schemas import SOURCE_MONTH, Month
 from flagfall.sources import files
 from flagfall.sources.month_table import MonthTable
 from flagfall.sources.registry import ModelRegistry
@@ -64,20 +65,30 @@ class Warehouse:
         rows.write.saveAsTable(self.catalog_name(name), format="parquet", mode="overwrite", path=location)
         return self.spark.table(self.catalog_name(name))
 
-    def register(self, name: str) -> None:
-        """Make a month table known to the catalog, or bring its columns and months there up to date."""
+    def register(self, name: str, written: Collection[Month] | None = None) -> None:
+        """Make a month table known to the catalog, or bring its columns and months there up to date.
+
+        If the catalog knows the table and the ``written`` months are given, no folder is listed.
+        """
         self._create_namespace()
         table = self.month_table(name)
         full_name = self.catalog_name(name)
         schema = table.schema()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {full_name} ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(SOURCE_MONTH)}) LOCATION {self._location_sql(table.path)}"
-        )
+        is_new = not self.spark.catalog.tableExists(full_name)
+        if is_new:
+            self.spark.sql(
+                f"CREATE TABLE {full_name} ({schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({', '.join(SOURCE_MONTH)}) LOCATION {self._location_sql(table.path)}"
+            )
         known = self.spark.table(full_name).columns
         if added := [field for field in schema if field.name not in known]:
             self.spark.sql(f"ALTER TABLE {full_name} ADD COLUMNS ({StructType(added).toDDL()})")
-        self.spark.catalog.recoverPartitions(full_name)
+        if is_new or written is None:
+            self.spark.catalog.recoverPartitions(full_name)
+        elif written:
+            year_column, month_column = SOURCE_MONTH
+            partitions = [f"PARTITION ({year_column} = '{year}', {month_column} = '{month}')" for year, month in written]
+            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep the latest edition of a report, and return it as stored."""

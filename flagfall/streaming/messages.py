@@ -40,9 +40,9 @@ def process_triggered_months(
 ) -> StreamingQuery:
     """Run the monthly job for the raw folders that a stream of ``JOB_TRIGGERS`` names, once per batch.
 
-    Each month is read whole, with its files' own schemas. That costs more than ``ingest_landed_files``,
-    but it also picks up new columns and files that were overwritten. A failed month stops nothing; it
-    shows in ``month_status_table`` until a later trigger succeeds.
+    Each month is read whole. That costs more than ``ingest_landed_files``, but it also picks up files
+    that were overwritten. A failed month stops nothing; it shows in ``month_status_table`` until a later
+    trigger succeeds.
     """
 
     def process(triggers: DataFrame, batch: Batch) -> None:

@@ -3,37 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.jobs.ingest import feature_rows
+from flagfall.jobs.ingest import load_deliveries
 from flagfall.jobs.maintenance import Preparation, apply_deliveries
 from flagfall.models.ensemble import SavedModel
 from flagfall.operators.cleaning import clean, with_source_month
 from flagfall.operators.demand import hourly_demand
 from flagfall.operators.features import trip_features
 from flagfall.operators.scoring import error_by_month, score
-from flagfall.schemas import PICKUP_ZONE, SOURCE_MONTH
+from flagfall.schemas import PICKUP_ZONE, SOURCE_MONTH, Month
 from flagfall.sources.keyed_table import KeyedTable
 from flagfall.sources.landing import Landing
 from flagfall.sources.month_table import MonthTable
 from flagfall.sources.scratch import cached
-from flagfall.sources.warehouse import FEATURE_TABLE, Warehouse
+from flagfall.sources.warehouse import Warehouse
 from flagfall.streaming.runtime import Batch, StreamRun
 
 
 def ingest_landed_files(
     warehouse: Warehouse, landing: Landing, zones: DataFrame, run: StreamRun, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Add each trip file that lands in the raw area to its month of the feature table.
+    """Store the features of each trip file that lands in the raw area.
 
-    Only the new file is read and written, so a month's second file leaves its first alone. A file that
-    is overwritten in place isn't seen again; send corrections through ``process_month``.
+    The stream carries the files' keys, and each batch reads them as the monthly job does, so their
+    columns and types may drift. A file's rows replace any that the table already has from it, and a
+    month's second file leaves its first alone. A file that is overwritten in place isn't seen again;
+    send such a correction through ``process_month``.
     """
-    records = with_source_month(landing.watch(max_files_per_batch=max_files_per_batch))
 
-    def store(features: DataFrame, batch: Batch) -> None:
-        warehouse.features.append_once(features, str(batch))
-        warehouse.register(FEATURE_TABLE)
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        deliveries = {key: Month(*month) for key, *month in with_source_month(arrived.distinct()).collect()}
+        load_deliveries(warehouse, landing, zones, deliveries, str(batch))
 
-    return run.for_each_batch(warehouse.features.admit(feature_rows(records, zones)), store)
+    return run.for_each_batch(landing.watch(max_files_per_batch), store)
 
 
 def apply_redeliveries(
@@ -49,10 +50,10 @@ def apply_redeliveries(
 
 
 def demand_table(warehouse: Warehouse) -> KeyedTable:
-    """Trips per zone and hour. A partition holds a year, at most 8784 rows per zone."""
+    """Trips per zone and hour. A partition holds a month, at most 744 rows per zone."""
     schema = f"{PICKUP_ZONE} bigint, ts timestamp_ntz, trips bigint"
     path = warehouse.path("tables", "hourly_demand")
-    return KeyedTable(warehouse.spark, path, schema, key=(PICKUP_ZONE, "ts"), partition_sql="year(ts)")
+    return KeyedTable(warehouse.spark, path, schema, (PICKUP_ZONE, "ts"), partition_sql="year(ts) * 100 + month(ts)")
 
 
 def maintain_hourly_demand(warehouse: Warehouse, raw: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -5,7 +5,8 @@ import pytest
 from flagfall.errors import EmptyInputError, JobError, UnreadableFileError
 from flagfall.jobs import ingest
 from flagfall.schemas import TRIP_FILE, Month
-from flagfall.sources.landing import WHOLE_BUCKET, Landing
+from flagfall.sources import footers
+from flagfall.sources.landing import Landing
 from flagfall.sources.warehouse import Warehouse
 from tests.builders import column, feature_frame, key_of, land, rows, trip, write_parquet
 from tests.comparing import assert_same_rows
@@ -21,10 +22,10 @@ def test_a_month_is_replaced_from_all_its_files_and_no_other_is_touched(spark, w
     late = trip("2024-11-30", source_key="historical/year=2025/month=01/late [1] a+b 100% ó.parquet")
     january = [trip(), trip(), trip(seconds=0), late]
     warehouse.features.replace_all(feature_frame(spark, [trip(route=(4, 4)), trip("2025-02-05")]))
-    land(bucket, [*january, trip("2025-02-06"), trip("2025-02-07")])
+    land(bucket, [*january, trip("2025-02-06"), trip("2025-02-07"), historical("2025-03")])
     (bucket / (key_of("2025-01") + ".crc")).write_text("made up: a checksum")
     for _ in range(2):
-        stored = ingest.process_month(warehouse, landing, JANUARY, zone_csv, WHOLE_BUCKET)
+        stored = ingest.process_month(warehouse, landing, JANUARY, zone_csv, [key_of("2025-01"), "historical"])
 
     expected = feature_frame(spark, january)
     assert_same_rows(stored.select(*expected.columns), expected)
@@ -35,6 +36,25 @@ def test_a_month_is_replaced_from_all_its_files_and_no_other_is_touched(spark, w
     assert spark.read.json(warehouse.path("processing_logs", "success", "*")).count() == 4
 
 
+def test_one_months_run_lists_and_registers_no_other_month(spark, warehouse, landing, bucket, zone_csv, monkeypatch):
+    land(bucket, [trip(), trip("2025-02-05"), trip("2025-03-05")])
+    ingest.process_month(warehouse, landing, Month.of(2025, 2), zone_csv)
+    listed = []
+    parquet_uris = footers.parquet_uris
+    monkeypatch.setattr(footers, "parquet_uris", lambda *given: listed.extend(given[1]) or parquet_uris(*given))
+    monkeypatch.delattr(type(spark.catalog), "recoverPartitions")
+    assert spark.table(warehouse.catalog_name("trip_features")).count() == 1
+    ingest.process_month(warehouse, landing, JANUARY, zone_csv)
+    assert listed == [f"{bucket}/raw/year=2025/month=01"]
+    assert column(spark.table(warehouse.catalog_name("trip_features")), "processing_month") == ["01", "02"]
+
+
+def test_files_with_one_schema_are_summed_up_and_read_by_their_folder(landing, bucket):
+    land(bucket, [trip(source_key=key_of("2025-01", suffix=f"_{number}")) for number in range(5)])
+    (landed,) = landing.survey(landing.month_locations("raw", [JANUARY]))
+    assert (landed.month, landed.row_count, landed.paths) == (JANUARY, 5, [f"{bucket}/raw/year=2025/month=01"])
+
+
 def test_files_of_one_month_may_differ_in_columns_types_and_case(warehouse, landing, bucket, zone_csv):
     drifted = TRIP_FILE.replace("passenger_count bigint", "passenger_count double").replace("airport", "Airport")
     write_parquet(

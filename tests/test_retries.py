@@ -9,6 +9,7 @@ from flagfall.models.boosting import FARE_SETTINGS, FareBooster, fare_examples
 from flagfall.models.ridge import RidgeModel
 from flagfall.operators.routes import RouteStatistics
 from flagfall.operators.training_data import modelling_rows
+from flagfall.schemas import Month
 from tests.builders import feature_frame, metered_trips
 from tests.comparing import assert_same_rows
 
@@ -32,7 +33,7 @@ def flaky(features):
 
 def test_retried_writes_store_each_row_once(warehouse, features, flaky):
     warehouse.features.replace_months(flaky)
-    warehouse.features.append_once(flaky, "batch")
+    warehouse.features.append_once(flaky, [Month.of(2025, month) for month in range(1, 5)], "batch")
     assert_same_rows(warehouse.features.read().select(*features.columns), features.union(features))
 
 
@@ -43,8 +44,10 @@ def test_retried_aggregations_count_each_row_once(zones, features, flaky):
     assert RidgeModel.fit(modelling_rows(flaky)).train_rows == 600
 
 
-def test_the_same_rows_give_the_same_trees_in_any_layout(spark, features):
-    settings = replace(FARE_SETTINGS, trees=2, depth=3)
-    layouts = features, features.repartition(7).sortWithinPartitions("total_amount")
-    first, second = (FareBooster.fit(fare_examples(modelling_rows(rows)), settings) for rows in layouts)
-    assert_same_rows(first.predict(features), second.predict(features))
+def test_the_same_rows_give_the_same_trees_with_any_number_of_tasks(spark, features, flaky):
+    settings = replace(FARE_SETTINGS, trees=20, depth=3)
+    layouts = features.coalesce(1), flaky.repartition(7).sortWithinPartitions("total_amount")
+    examples = [fare_examples(modelling_rows(rows)) for rows in layouts]
+    assert [len(each.table.inputFiles()) for each in examples] == [1, 7]
+    first, second = (FareBooster.fit(each, settings).as_ensemble(spark).collect() for each in examples)
+    assert first == second

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flagfall import schemas
-from flagfall.jobs import maintenance
+from flagfall.jobs import ingest, maintenance
 from flagfall.models.ensemble import SavedModel
 from flagfall.operators.quoting import Quoter
 from flagfall.operators.scoring import error_by_month, score
@@ -90,6 +90,33 @@ def test_landed_files_are_added_once_and_other_files_are_left_alone(
     assert_same_rows(warehouse.features.read().select(*expected.columns), expected)
 
 
+def test_the_stream_and_the_monthly_job_leave_every_row_once_in_either_order(
+    spark, warehouse, landing, bucket, zones, zone_csv, run_and_replay
+):
+    def check(records):
+        expected = feature_frame(spark, records)
+        assert_same_rows(warehouse.features.read().select(*expected.columns), expected)
+
+    january = [trip(), trip(), trip(source_key=key_of("2025-01", "historical"))]
+    february = [trip("2025-02-05")]
+    land(bucket, january + february)
+    ingest.process_month(warehouse, landing, schemas.Month.of(2025, 1), zone_csv, ["raw", "historical"])
+    run_and_replay(lambda run: trips.ingest_landed_files(warehouse, landing, zones, run))
+    check(january + february)
+    ingest.process_month(warehouse, landing, schemas.Month.of(2025, 2), zone_csv)
+    check(january + february)
+
+
+def test_a_streamed_file_may_bring_other_types_and_new_columns(warehouse, landing, bucket, zones, tmp_path):
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    land(bucket, [trip()])
+    trips.ingest_landed_files(warehouse, landing, zones, run).awaitTermination()
+    drifted = schemas.TRIP_FILE.replace("passenger_count bigint", "passenger_count double") + ", night_fee double"
+    write_parquet(bucket / key_of("2025-01", suffix="_b"), [trip(passenger_count=2.0, night_fee=0.5)], drifted)
+    trips.ingest_landed_files(warehouse, landing, zones, run).awaitTermination()
+    assert rows(warehouse.features.read(), "passenger_count", "night_fee") == [(1, None), (2, 0.5)]
+
+
 def test_late_trips_add_to_their_own_hour_even_after_one_from_the_future(warehouse, feed):
     batches = [[trip(), trip(), trip("2091-01-01"), trip("2025-06-01")], [trip(), trip(seconds=0), trip("2001-01-01")]]
     feed(schemas.RAW_TRIPS, batches, lambda raw, run: trips.maintain_hourly_demand(warehouse, raw, run))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from flagfall.errors import JobError
 from flagfall.functions.keys import in_source_month
 from flagfall.schemas import Month
-from flagfall.sources import files, scratch
+from flagfall.sources import scratch
 from flagfall.sources.keyed_table import KeyedTable
+from flagfall.sources.month_table import MonthTable
 from flagfall.sources.scratch import small_frame
 from tests.builders import column, rows
 from tests.comparing import physical_plan
@@ -68,23 +69,41 @@ def test_a_value_that_does_not_fit_its_column_fails_the_write_and_keeps_the_mont
 
 def test_an_append_that_stops_halfway_is_finished_by_its_repeat(spark, table, monkeypatch):
     added = amounts(spark, JANUARY, 2).union(amounts(spark, FEBRUARY, 3))
-    move = files.move
-    moved = []
-    table.append_once(amounts(spark, JANUARY, 1), "first")
+    append = MonthTable._append
+    table.append_once(amounts(spark, JANUARY, 1), [JANUARY], "first")
 
-    def move_only_one(*arguments):
-        if moved:
-            raise ConnectionError("made up: storage goes away")
-        moved.append(move(*arguments))
+    def append_only_one(self, some):
+        append(self, some.where("amount = 2"))
+        raise ConnectionError("made up: storage goes away")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(files, "move", move_only_one)
-        table.append_once(added, "second")
+        patch.setattr(MonthTable, "_append", append_only_one)
+        table.append_once(added, [JANUARY, FEBRUARY], "second")
     for _ in range(2):
-        table.append_once(added, "second")
+        table.append_once(added, [JANUARY, FEBRUARY], "second")
     assert column(table.read(), "amount") == [1, 2, 3]
 
 
+def test_replacing_a_source_file_keeps_the_others_even_after_a_stop_in_mid_swap(spark, table, monkeypatch):
+    def store(key, amount, token):
+        added = amounts(spark, JANUARY, amount).withColumn("source_key", F.lit(key))
+        table.replace_sources(added, {key: JANUARY}, token)
+
+    def lose_the_month(*_):
+        table.empty_month(JANUARY)
+        raise ConnectionError("made up: the old month is gone and the new one not yet there")
+
+    store("a", 1, "first")
+    untouched = files_of(table, JANUARY)
+    store("b", 2, "second")
+    assert untouched < files_of(table, JANUARY)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(MonthTable, "replace_months", lose_the_month)
+        store("b", 3, "third")
+    store("b", 3, "third")
+    assert rows(table.read(), "source_key", "amount") == [("a", 1), ("b", 3)]
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_survives_a_stop_in_mid_swap(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "counts"), "id int, n int", ("id",), "id DIV 10")
 
