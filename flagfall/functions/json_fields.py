@@ -1,4 +1,10 @@
-"""Strict reading of JSON that comes from outside."""
+"""Strict reading of JSON that comes from outside.
+
+Spark reads any JSON value into a string field, but then ``41`` looks like ``"41"`` and ``null`` like an
+absent key. Variants tell them apart, yet reject a value with a repeated key anywhere inside. So the text
+is *tagged* before it is parsed: every string, keys included, gets ``=`` in front, and every ``null``
+becomes a string of its own. The other functions here read the tagged values.
+"""
 
 from collections.abc import Sequence
 
@@ -7,12 +13,14 @@ from pyspark.sql import functions as F
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
+# A string, which may be cut off by the end of the text, or a null that isn't in the place of a key.
+STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|(null)(?!\s*+:)'
+
 
 def json_object(text: Column, keys: Sequence[str]) -> Column:
-    """Parse ``text`` into a struct with one variant per top-level key; null unless it is one object.
+    """Parse ``text`` into a struct with one tagged value per top-level key; null unless it is one object.
 
-    Variants keep JSON's own types, so ``41``, ``41.0``, ``"41"``, ``null`` and an absent key can be
-    told apart. Of a repeated key the last value counts.
+    Only an absent key gives a null field. Of a repeated key the last value counts, at any depth.
 
     Spark's parser stops after the first value and overlooks whatever follows. So the text is parsed
     inside an array, between two seals that hold its own hash. Both are found in their places only if
@@ -22,23 +30,32 @@ def json_object(text: Column, keys: Sequence[str]) -> Column:
     a ``select``. That keeps the optimizer from copying the parse into every use of a field.
     """
     digest = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit('{"__seal":"'), digest, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    fields = "".join(f"`{key}`: variant, " for key in keys)
-    parsed = F.from_json(sealed, f"items array<struct<{fields}__seal: string>>, flaw string", STRICT_SYNTAX)
+    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+    tagged = F.regexp_replace(text, STRING_OR_NULL, '"$2=$1"')
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), tagged, F.lit(","), seal, F.lit("]}"))
+    fields = "".join(f"`={key}`: string, " for key in keys)
+    parsed = F.from_json(sealed, f"items array<struct<{fields}seal: string>>, flaw string", STRICT_SYNTAX)
 
     def between_seals(found: Column) -> Column:
         first, middle, last = (F.get(found["items"], position) for position in range(3))
-        return F.when(found["flaw"].isNull() & (first["__seal"] == digest) & (last["__seal"] == digest), middle)
+        is_object = found["flaw"].isNull() & (first["seal"] == digest) & (last["seal"] == digest) & middle.isNotNull()
+        return F.when(is_object, F.struct(*[middle[f"={key}"].alias(key) for key in keys]))
 
     return F.explode(F.transform(F.array(parsed), between_seals))
 
 
+def json_member(value: Column, *path: str) -> Column:
+    """The tagged value that these keys lead to within a tagged value, or null if they lead nowhere."""
+    for key in path:
+        value = F.from_json(value, f"`={key}` string")[f"={key}"]
+    return value
+
+
 def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a tagged value that is a JSON string, else null."""
+    return F.when(value.startswith("="), F.substr(value, F.lit(2)))
 
 
 def json_integer(value: Column) -> Column:
-    """The value of a variant that is a number without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """The number of a tagged value that is one without fraction or exponent, else null."""
+    return value.try_cast("bigint")

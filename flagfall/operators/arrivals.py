@@ -1,9 +1,9 @@
 """Deciding which storage notifications start the monthly job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.json_fields import json_object, json_string
+from flagfall.functions.json_fields import json_member, json_object, json_string
 from flagfall.functions.keys import BUCKET, RAW_AREA, is_trip_file, named_month, named_year, names_source_month
 from flagfall.functions.numbers import holds
 from flagfall.operators.relational import computed_once
@@ -11,17 +11,13 @@ from flagfall.operators.relational import computed_once
 CREATED_EVENT = "Object Created"
 
 
-def _detail(path: str) -> Column:
-    return json_string(F.try_variant_get("event.detail", path, "variant"))
-
-
 def _decide(events: DataFrame, bucket: str) -> DataFrame:
     parsed = computed_once(
         events.withColumn("event", json_object(F.col("payload"), ["detail-type", "detail"])),
-        bucket=_detail("$.bucket.name"),
-        object_key=_detail("$.object.key"),
-        kind=json_string(F.col("event.detail-type")),
-    )
+        bucket=json_member(F.col("event.detail"), "bucket", "name"),
+        object_key=json_member(F.col("event.detail"), "object", "key"),
+        kind=F.col("event.detail-type"),
+    ).withColumns({name: json_string(F.col(name)) for name in ("bucket", "object_key", "kind")})
     key = F.col("object_key")
     watched = (F.col("kind") == CREATED_EVENT) & (F.col("bucket") == bucket) & key.startswith(f"{RAW_AREA}/")
     action = (

@@ -60,6 +60,18 @@ def test_a_field_of_the_wrong_type_does_not_hide_the_other(spark):
     assert rows(routed, "bucket", "object_key") == [(None, "k")]
 
 
+def test_the_last_of_a_repeated_key_counts_at_any_depth(spark):
+    good = payload(key_of("2025-01"))
+    payloads = [
+        good.replace('"key"', '"size": 1, "size": 2, "key": 7, "key"'),
+        good.replace('"bucket"', '"bucket": [], "bucket"'),
+        good[:-2] + ', "object": [{"key": "raw/a"}]}}',
+        good[:-2] + ', "object": "{\\"key\\": \\"raw/a\\"}"}}',
+    ]
+    routed = arrivals.route(small_frame(spark, arrival_events(payloads), schemas.ARRIVAL_EVENTS))
+    assert [action for _, action in rows(routed, "event_id", "action")] == ["process"] * 2 + ["invalid_event"] * 2
+
+
 def test_only_the_exact_key_in_a_landing_area_counts_as_landed(spark):
     keys = [key_of("2024-11"), key_of("2024-11", "historical")]
     keys += [key_of("2024-12", "staging"), key_of("2025-01", suffix="_b")]

@@ -16,6 +16,8 @@ BODIES = {
         request_body(pickup_datetime="2024-02-29T23:59"),
         request_body(notes="x" * 20_000, previous={"pickup_zone": 999}),
         '{"pickup_zone": 999, "extra": {"a": 1, "a": 2}, ' + VALID[1:],
+        '{"pickup_zone": {"a": 1, "a": 2}, ' + VALID[1:],
+        request_body(notes='a "null": null \\', seal=None),
         VALID.replace("pickup_zone", "\\u0070ickup_zone"),
     ],
     "invalid_json": [
@@ -29,7 +31,9 @@ BODIES = {
         VALID + VALID,
         f"{VALID},{VALID}",
         VALID + "]",
-        VALID + ',{"__seal": "0"}]',
+        VALID + ',{"seal": "0"}]',
+        "{null: 1, " + VALID[1:],
+        VALID[:-1] + ', "notes": "\\null}',
         VALID[:-1] + ', "passenger_count": [1,,2]}',
         VALID[:-1] + ', "passenger_count": [tru]}',
         '{}],"items":[{},' + VALID,
@@ -47,7 +51,10 @@ BODIES = {
         VALID[:-1] + ', "pickup_zone": null}',
     ],
     "bad_dropoff_zone": [request_body(dropoff_zone="230", passenger_count=9)],
-    "bad_passenger_count": [request_body(passenger_count=n, pickup_datetime="") for n in (0, 5, 1.5, "2", None)],
+    "bad_passenger_count": [
+        *(request_body(passenger_count=count, pickup_datetime="") for count in (0, 5, 1.5, "2", None)),
+        VALID[:-1] + ', "passenger_count": {"a": 1, "a": 2}}',
+    ],
     "bad_pickup_datetime": [
         request_body(pickup_datetime=time)
         for time in (
