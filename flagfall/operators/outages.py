@@ -14,7 +14,9 @@ from flagfall.operators.demand import WEEK, DemandHistory
 def outages(history: DemandHistory, max_share: float = 0.25, min_missing_trips: int = 20) -> DataFrame:
     """The runs of hours with at most ``max_share`` of the median trips for their hour of the week.
 
-    A run counts only if ``min_missing_trips`` are missing from it, which chance alone hardly does.
+    A run counts only if ``min_missing_trips`` are missing from it, which chance alone hardly does. The
+    search starts at the first ordinary hour of an ordinary day, since the series itself may open with a
+    few stray pickups from before the data begins.
     """
     hours = history.counts.sparkSession.range(history.first_hour, history.last_hour + 1)
     city = (
@@ -23,9 +25,13 @@ def outages(history: DemandHistory, max_share: float = 0.25, min_missing_trips:
         .groupBy("hour_no")
         .agg(F.sum("trips").alias("trips"))
     )
+    surplus = F.col("trips") - max_share * F.col("usual")
+    day = Window.partitionBy(F.floor(F.col("hour_no") / 24))
     return (
         city.withColumn("usual", F.median("trips").over(Window.partitionBy(F.pmod("hour_no", F.lit(WEEK)))))
-        .where(F.col("trips") <= max_share * F.col("usual"))
+        .withColumn("ordinary", (surplus > 0) & (F.sum(surplus).over(day) > 0))
+        .withColumn("covered", F.bool_or("ordinary").over(Window.orderBy("hour_no")))
+        .where(F.col("covered") & (surplus <= 0))
         .withColumn("run", F.col("hour_no") - F.row_number().over(Window.orderBy("hour_no")))
         .groupBy("run")
         .agg(

@@ -18,19 +18,21 @@ from flagfall.sources.scratch import materialize_lookup
 
 KEY_LENGTH = 6
 
-# A misspelt place may be this many edits from a zone's name. Shorter places are too vague to guess.
+# A misspelt place may be this many edits from a zone's name.
 MAX_EDITS = 2
-MIN_GUESSED_LENGTH = 5
 
 
-def _name_index(zones: DataFrame, preference: Column) -> DataFrame:
-    """For each ``piece`` of any zone name, the zones that have it, by rising ``preference`` and id."""
+def _name_index(zones: DataFrame, preference: Column, short_names: int = 0) -> DataFrame:
+    """For each ``piece`` of any zone name, the zones that have it, by rising ``preference`` and id.
+
+    Names of up to ``short_names`` characters are also listed under the empty piece.
+    """
     zone = F.struct(preference.alias("preference"), "locationid", "zone_name", "borough", "folded_name")
     pieces = (
         zones.withColumn("folded_name", F.lower("zone_name"))
         .where(F.col("folded_name") != "")
         .withColumn("start", F.expr("explode(sequence(1, length(folded_name)))"))
-        .withColumn("size", F.expr(f"explode(sequence(1, {KEY_LENGTH}))"))
+        .withColumn("size", F.expr(f"explode(sequence(int(length(folded_name) > {short_names}), {KEY_LENGTH}))"))
         .select(F.expr("substring(folded_name, start, size) AS piece"), zone.alias("zone"))
     )
     return materialize_lookup(pieces.groupBy("piece").agg(F.sort_array(F.collect_set("zone")).alias("candidates")))
@@ -72,22 +74,21 @@ def suggest_corrections(questions: DataFrame, zones: DataFrame) -> DataFrame:
     """For each place that matches no zone, all zones whose name is at most ``MAX_EDITS`` edits away.
 
     A place is cut into one part more than there may be edits, so one part is untouched and occurs in
-    the name. Looking up each part therefore finds every such zone.
+    the name. Looking up each part therefore finds every such zone. A place that is too short to cut has
+    empty parts, which find all the names that are short enough. A blank is no place.
     """
-    index = _name_index(zones, preference=F.lit(0))
+    index = _name_index(zones, preference=F.lit(0), short_names=2 * MAX_EDITS)
     parts = MAX_EDITS + 1
     typed = _sides(questions).groupBy(F.lower(F.trim("place")).alias("place")).agg(F.count("*").alias("mentions"))
-    unmatched = _with_matches(typed.where(F.length("place") >= MIN_GUESSED_LENGTH), "place", index).where(
-        "coalesce(array_size(matches), 0) = 0"
-    )
+    unmatched = _with_matches(typed.where("place <> ''"), "place", index).where("coalesce(array_size(matches), 0) = 0")
     size = f"int(length(place) / {parts})"
-    cut = f"transform(sequence(0, {parts - 1}), part_no -> substring(place, 1 + part_no * {size}, {size}))"
+    pieces = [F.expr(f"substring(place, 1 + {part} * {size}, least({size}, {KEY_LENGTH}))") for part in range(parts)]
+    near = F.filter("candidates", lambda zone: F.levenshtein("place", zone["folded_name"], MAX_EDITS) >= 0)
     return (
-        _with_matches(unmatched.withColumn("part", F.explode(F.expr(cut))), "part", index)
-        .select("place", "mentions", F.inline("matches"))
-        .withColumn("edits", F.levenshtein("place", "folded_name", MAX_EDITS))
-        .where("edits >= 0")
-        .select("place", "mentions", "locationid", "zone_name", "edits")
+        unmatched.withColumn("piece", F.explode(F.array(*pieces)))
+        .join(broadcast_if_small(index), "piece")
+        .select("place", "mentions", F.inline(near))
+        .select("place", "mentions", "locationid", "zone_name", F.levenshtein("place", "folded_name").alias("edits"))
         .distinct()
     )
 

@@ -1,9 +1,11 @@
 import math
+import os
 import random
 from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from flagfall.errors import EmptyInputError
@@ -15,6 +17,7 @@ from flagfall.operators import forecasting
 from flagfall.operators.demand import DEMAND_INPUTS, DemandHistory, hourly_demand
 from flagfall.operators.outages import outages
 from flagfall.plans import demand as plans
+from flagfall.plans.common import END_OF_HISTORY
 from flagfall.sources.scratch import small_frame
 from tests.builders import at, clean_frame, model_run, rows, run_frame, stump, trip, walk_trees
 from tests.comparing import assert_same_rows
@@ -90,6 +93,15 @@ def test_an_outage_is_a_run_of_unusually_empty_hours_and_a_quiet_night_is_not(sp
     assert outages(history_of(spark, {})).isEmpty()
 
 
+def test_the_hours_between_a_stray_pickup_and_the_start_of_the_data_are_no_outage(spark):
+    assert outages(history_of(spark, {1: [1, *[0] * 20, 4, *[0] * 30, *[10] * 4 * 168]})).isEmpty()
+
+
+def test_the_large_input_tables_have_one_outage(spark):
+    (night,) = plans.demand_outages(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1").collect()
+    assert (night.first_ts.year, night.first_ts.month) == (2025, 2)
+
+
 def test_next_week_reuses_last_weeks_inputs_and_is_never_negative(spark, warehouse, series, history):
     nodes = stump(1, 4.0, -2.0, 6.5) + stump(0, 0.5, 0.0, 99.0, tree_no=1)
     run = model_run(1, 0.0, feature_names=["trips", "lag_1h"], nodes=nodes)
@@ -152,3 +164,28 @@ def test_boosted_trees_beat_the_weekly_baseline_on_the_input_tables(spark, mediu
     assert scored.prediction.min() >= 0
     assert ((scored.prediction - scored.trips) ** 2).mean() < ((scored.lag_168h - scored.trips) ** 2).mean()
     assert scored.prediction.sum() == pytest.approx(scored.trips.sum(), rel=0.3)
+
+
+def test_the_forecast_plan_covers_next_week_and_fits_the_week_it_was_made_from(spark, small_dir):
+    forecast = plans.demand_forecast(spark, small_dir, settings=replace(DEMAND_SETTINGS, trees=20))
+    last_week = plans.history_in(spark, small_dir, END_OF_HISTORY).features(last_hours=168)
+    moved = last_week.selectExpr("pulocationid", "ts + INTERVAL 7 DAYS AS ts", "trips", "lag_168h")
+    both = forecast.join(moved, ["pulocationid", "ts"], "full").toArrow().to_pandas()
+    assert not both.isna().any(axis=None)
+    assert set(both.groupby("pulocationid").size()) == {168}
+    assert both.forecast_trips.min() >= 0
+    assert ((both.forecast_trips - both.trips) ** 2).mean() < ((both.lag_168h - both.trips) ** 2).mean()
+
+
+def test_the_recursive_plan_steps_the_latest_saved_model_through_the_week(spark, small_dir):
+    runs = pq.read_table(f"{small_dir}/model_runs.parquet").to_pylist()
+    run = max((run for run in runs if run["model_name"] == "demand"), key=lambda run: (run["start_time"], run["run_id"]))
+    series = plans.history_in(spark, small_dir, END_OF_HISTORY).series(last_hours=168).toArrow().to_pandas()
+    zone = series.groupby("pulocationid").trips.sum().idxmax()
+    own = series[series.pulocationid == zone].sort_values("ts")
+    extended = [0] * ((own.ts.min() - START) // HOUR) + own.trips.tolist()
+    for _ in range(168):
+        extended.append(max(0.0, walk_trees(run, inputs_at(zone, extended, len(extended)))))
+    found = plans.demand_recursive_forecast(spark, small_dir).toArrow().to_pandas().sort_values("step")
+    assert len(found) == len(series)
+    assert found[found.pulocationid == zone].forecast_trips.tolist() == pytest.approx(extended[-168:])
