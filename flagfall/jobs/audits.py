@@ -10,9 +10,12 @@ from flagfall.errors import SchemaGapError
 from flagfall.functions.keys import HISTORICAL_AREA
 from flagfall.operators import profiling, schema_drift
 from flagfall.operators.cleaning import with_target
+from flagfall.sources import files
 from flagfall.sources.landing import Landing
 from flagfall.sources.warehouse import Warehouse
 
+GAPS_REPORT = "schema_gaps"
+
 
 def scan_month_schemas(landing: Landing, area: str = HISTORICAL_AREA) -> DataFrame:
     """Whether each month folder of an area stores each column, and as what type, from the footers alone."""
@@ -28,7 +31,7 @@ def audit_schemas(
 ) -> DataFrame:
     """Report an area's month by column matrix, and return the columns that some months lack."""
     matrix = warehouse.report("schema_presence", schema_drift.presence_matrix(listing, area))
-    return schema_drift.column_gaps(matrix, documented)
+    return warehouse.report(GAPS_REPORT, schema_drift.column_gaps(matrix, documented))
 
 
 def require_documented(gaps: DataFrame) -> None:
@@ -39,6 +42,17 @@ def require_documented(gaps: DataFrame) -> None:
         raise SchemaGapError(f"Undocumented schema gaps: {named}.")
 
 
+def gate_training(warehouse: Warehouse, landing: Landing, documented: Mapping[str, Collection[str]]) -> None:
+    """Audit the backfilled months' footers, and fail unless every gap is documented."""
+    require_documented(audit_schemas(warehouse, landing.listing(HISTORICAL_AREA), documented=documented))
+
+
+def require_last_audit_passed(warehouse: Warehouse) -> None:
+    """The gate for training that has no access to the landed files. A warehouse that was never audited passes."""
+    if files.exists(warehouse.spark, warehouse.path("reports", GAPS_REPORT)):
+        require_documented(warehouse.spark.read.parquet(warehouse.path("reports", GAPS_REPORT)))
+
+
 def audit_feature_table(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     """Report the target's distribution, outlier examples and orphans, and return the ``audit_counts``.
 

@@ -1,6 +1,6 @@
 """The monthly chain: process the new month, measure the champion, retrain, register and promote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict
 from datetime import datetime
 from functools import cache
@@ -8,10 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from flagfall.functions.keys import RAW_AREA
-from flagfall.jobs import governance, ingest, training
+from flagfall.jobs import audits, governance, ingest, training
 from flagfall.jobs.governance import Promotion, Registration
 from flagfall.models.boosting import FARE_SETTINGS, BoostingSettings
+from flagfall.operators.schema_drift import DOCUMENTED_GAPS
 from flagfall.operators.training_data import TimeSplit, hold_out_last_month, modelling_rows
 from flagfall.schemas import Month
 from flagfall.sources import files
@@ -35,10 +35,13 @@ def monthly_cycle(
     sample_fraction: float = 1.0,
     settings: BoostingSettings = FARE_SETTINGS,
     attempt: int = 1,
-    area: str = RAW_AREA,
+    locations: Collection[str] = (),
+    documented: Mapping[str, Collection[str]] = DOCUMENTED_GAPS,
 ) -> DataFrame:
     """Run the chain for one month, and return one row that sums it up. A failed step stops the rest.
 
+    Nothing is trained if the backfilled months have a column gap that isn't ``documented``.
+
     Each step's outcome is stored as it finishes, and a restart goes on from there: no model is trained
     or registered twice, and the old champion's figures survive its replacement. To run a finished month
     again, say after a correction, give the next ``attempt`` number.
@@ -61,8 +64,9 @@ def monthly_cycle(
         errors = governance.evaluate_ground_truth(warehouse, features.read(), registry.runs()).first()
         return errors.mae if errors else None
 
-    records_written = once("process", lambda: ingest.process_month(warehouse, landing, month, zone_csv, area).count())
+    records = once("process", lambda: ingest.process_month(warehouse, landing, month, zone_csv, locations).count())
     ground_truth_mae = once("ground_truth", measure_champion)
+    once("schema_gate", lambda: audits.gate_training(warehouse, landing, documented))
     run_id = once("run_id", training.new_run_id)
     once("train", lambda: training.train_fare_models(warehouse, split(), sample_fraction, settings, run_id).count())
     registration = Registration(**once("assess", lambda: asdict(Registration.decide(registry.runs(), split(), run_id))))
@@ -74,7 +78,7 @@ def monthly_cycle(
         **asdict(registration),
         **asdict(promotion),
         "year_month": str(month),
-        "records_written": records_written,
+        "records_written": records,
         "ground_truth_mae": ground_truth_mae,
         "old_champion_mae": promotion.champion_mae,
     }
