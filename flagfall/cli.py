@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
 from functools import partial
@@ -28,6 +28,7 @@ from flagfall.jobs import (
 )
 from flagfall.models import selection
 from flagfall.models.boosting import DEMAND_SETTINGS, FARE_SETTINGS, BoostingSettings
+from flagfall.models.tuning import DEFAULT_TRIALS
 from flagfall.operators import deliveries, inventory
 from flagfall.operators.demand import DemandHistory, hourly_demand
 from flagfall.operators.schema_drift import DOCUMENTED_GAPS
@@ -65,7 +66,7 @@ ARGUMENTS = {
     "--before": {"type": datetime.fromisoformat, "help": "leave out pickups from this time on (default: now)"},
     "--sample-fraction": {"type": float, "default": 1.0, "help": "the share of the rows to train on"},
     "--attempt": {"type": int, "default": 1, "help": "raise this to run a finished month again"},
-    "--trials": {"type": int, "default": 20, "help": "how many settings to try"},
+    "--trials": {"type": int, "default": DEFAULT_TRIALS, "help": "how many settings to try"},
     **{f"--{field.name.replace('_', '-')}": {"type": field.type} for field in fields(BoostingSettings)},
 }
 
@@ -103,6 +104,10 @@ class Call(argparse.Namespace):
     def split(self) -> TimeSplit:
         return hold_out_last_month(modelling_rows(self.features), self.upper_bound)
 
+    @property
+    def documented_gaps(self) -> Mapping[str, Sequence[str]]:
+        return {name: months for name, *months in self.gap} if self.gap else DOCUMENTED_GAPS
+
     @property
     def stream_run(self) -> StreamRun:
         return StreamRun(self.checkpoint, self.interval)
@@ -170,8 +175,7 @@ def missing_months(call: Call) -> DataFrame:
 @command(*WAREHOUSE, "--landing", "--area", "--gap")
 def audit_schemas(call: Call) -> None:
     """List the columns that some months lack; fail unless every gap is documented."""
-    documented = {name: months for name, *months in call.gap} if call.gap else DOCUMENTED_GAPS
-    gaps = audits.audit_schemas(call.store, call.source.listing(call.area), call.area, documented)
+    gaps = audits.audit_schemas(call.store, call.source.listing(call.area), call.area, call.documented_gaps)
     _show(gaps)
     audits.require_documented(gaps)
 
@@ -203,29 +207,26 @@ def delete_orphans(call: Call) -> DataFrame:
     return maintenance.delete_orphans(call.store.features)
 
 
-@command(*WAREHOUSE)
-def route_stats(call: Call) -> DataFrame:
-    """Publish the zone pair, borough pair and global statistics."""
-    return statistics.publish_route_statistics(call.store, call.features, call.zone_lookup).global_stats
-
-
 @command(*WAREHOUSE, "--changed")
-def pair_distances(call: Call) -> DataFrame:
-    """Publish each zone pair's median distance, or refresh it and show what changed."""
+def route_stats(call: Call) -> DataFrame:
+    """Publish the zone pair, borough pair and global statistics, or refresh them and show what changed."""
     if call.changed:
-        return statistics.refresh_pair_distances(call.store, call.features, call.changed)
-    return statistics.publish_pair_distances(call.store, call.features)
+        changed_trips = call.store.features.read_months(call.changed)
+        return statistics.refresh_route_statistics(call.store, changed_trips, call.zone_lookup, call.changed)
+    return statistics.publish_route_statistics(call.store, call.features, call.zone_lookup).global_stats
 
 
 @command(*WAREHOUSE, "--before", "--sample-fraction", *BOOSTING)
 def train(call: Call) -> DataFrame:
     """Fit and compare the three fare models; the boosted one becomes the candidate."""
+    audits.require_last_audit_passed(call.store)
     return training.train_fare_models(call.store, call.split, call.sample_fraction, call.settings(FARE_SETTINGS))
 
 
 @command(*WAREHOUSE, "--before", "--sample-fraction", "--trials", *BOOSTING)
 def tune(call: Call) -> DataFrame:
     """Search the boosted fare model's settings, and refit the best."""
+    audits.require_last_audit_passed(call.store)
     split = call.split.sampled(call.sample_fraction)
     return training.tune_fare_model(call.store, split, call.trials, call.settings(FARE_SETTINGS))
 
@@ -264,17 +265,19 @@ def score(call: Call) -> str:
     return f"{governance.score_trips(call.store, call.features, call.store.registry.runs()).count()} trips scored"
 
 
-@command("month", *WAREHOUSE, "--landing", "--zones", "--before", "--sample-fraction", "--attempt", *BOOSTING)
+@command("month", *WAREHOUSE, "--landing", "--zones", "--before", "--sample-fraction", "--attempt", "--gap", *BOOSTING)
 def retrain(call: Call) -> DataFrame:
     """The monthly chain: process the month, measure the champion, train, register and promote."""
     options = call.upper_bound, call.sample_fraction, call.settings(FARE_SETTINGS), call.attempt
-    return retraining.monthly_cycle(call.store, call.source, call.month, call.zones, *options)
+    inputs = call.store, call.source, call.month, call.zones
+    return retraining.monthly_cycle(*inputs, *options, documented=call.documented_gaps)
 
 
 @command(*WAREHOUSE)
 def export_bundle(call: Call) -> str:
-    """Export the champion with all that quoting needs, and print the bundle's folder."""
-    return serving.export_bundle(call.store, call.features, call.zone_lookup, call.store.registry.runs())
+    """Export the champion with the published route statistics, and print the bundle's folder."""
+    published = statistics.published_statistics(call.store)
+    return serving.export_bundle(call.store, published, call.zone_lookup, call.store.registry.runs())
 
 
 @command("--bundle", "--input", "--output")
@@ -303,10 +306,10 @@ def refresh_forecast(call: Call) -> str:
 def sql(call: Call) -> str:
     """Print the first 100 rows of a SELECT as JSON lines."""
     tables = {name: call.store.table(name) for name in call.store.table_names() if name in call.statement.lower()}
-    answer = adhoc.answer(call.spark, call.statement, tables).collect()
-    if any(row.status == "refused" for row in answer):
-        raise JobError("Only statements that begin with SELECT are run.")
-    return "\n".join(row.row_json for row in answer)
+    answer = adhoc.answer(call.spark, call.statement, tables)
+    if answer.status != "ok":
+        raise JobError(answer.reason)
+    return "\n".join(answer.rows)
 
 
 @command("name", "--input")

@@ -4,40 +4,57 @@ Only statements that begin with ``select`` run, so none can change a table. That
 accidents and is no access control: a query can still read whatever the session can.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial
+from typing import Literal, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import concurrently
+from flagfall.errors import summary_of
 from flagfall.functions.numbers import quoted_sql
 from flagfall.sources.scratch import small_frame
 
+log = logging.getLogger(__name__)
+
 MAX_ROWS = 100
 
 
-def answer(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame], max_rows: int = MAX_ROWS) -> DataFrame:
-    """A statement's first rows in order, as ``row_json``, or one row with the status ``refused``.
+class Answer(NamedTuple):
+    status: Literal["ok", "refused", "error"]
+    rows: Sequence[str] = ()
+    """One JSON object per row."""
+    reason: str | None = None
+
+
+def answer(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame], max_rows: int = MAX_ROWS) -> Answer:
+    """A statement's first rows in order, or why it has none to give.
 
     The ``tables`` get their short names through a ``WITH`` clause, so the session gains no views.
     """
     if not statement.strip().lower().startswith("select"):
-        return small_frame(spark, [{"row_no": 0, "status": "refused"}], "row_no int, status string, row_json string")
+        return Answer("refused", reason="Only statements that begin with SELECT are run.")
     frames = {f"table{number}": table for number, table in enumerate(tables.values())}
     named = ", ".join(f"{quoted_sql(name)} AS (SELECT * FROM {{table{number}}})" for number, name in enumerate(tables))
     text = f"WITH {named} " + statement.replace("{", "{{").replace("}", "}}") if tables else statement
-    # A limit leaves its rows in one partition, in order, where the generated ids count up from 0.
-    return spark.sql(text, **frames).limit(max_rows).select(
-        (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"),
-        F.lit("ok").alias("status"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"),
-    )
+    try:
+        found = spark.sql(text, **frames).limit(max_rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        return Answer("ok", [row for (row,) in found.collect()])
+    except (PySparkException, Py4JJavaError) as error:
+        return Answer("error", reason=summary_of(error))
 
 
 def answer_all(spark: SparkSession, statements: Sequence[str], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``answer`` to each statement, numbered from 1 in ``statement_no``."""
-    answers = [
-        answer(spark, statement, tables).select(F.lit(number).alias("statement_no"), "*")
-        for number, statement in enumerate(statements, start=1)
-    ]
-    return reduce(DataFrame.unionByName, answers)
+    """Each statement's rows, both numbered from 1. One that is refused or fails has a single row 0 and stops no other."""
+    records = []
+    answers = concurrently(spark, *[partial(answer, spark, statement, tables) for statement in statements])
+    for number, (status, rows, reason) in enumerate(answers, start=1):
+        if reason:
+            log.warning("Statement %d has no answer: %s", number, reason)
+        numbered = enumerate(rows, start=1) if status == "ok" else [(0, None)]
+        records += [{"statement_no": number, "row_no": no, "status": status, "row_json": row} for no, row in numbered]
+    return small_frame(spark, records, "statement_no int, row_no int, status string, row_json string")

@@ -15,14 +15,17 @@ from flagfall.sources.warehouse import Warehouse
 ANSWER_COLUMNS = ("error_code", "estimated_fare_total", "currency")
 
 
-def export_bundle(warehouse: Warehouse, trips: DataFrame, zones: DataFrame, runs: DataFrame) -> str:
-    """Bundle the champion with fresh route statistics, and return the folder for ``load_bundle``."""
+def export_bundle(warehouse: Warehouse, published: RouteStatistics, zones: DataFrame, runs: DataFrame) -> str:
+    """Bundle the champion with the published statistics, reading no trips; return the folder for ``load_bundle``.
+
+    Exporting a version again replaces every part of its bundle.
+    """
     champion = selection.champion(runs)
     if champion is None:
         raise MissingModelError("The registry has no champion to export; promote one first.")
     folder = warehouse.path("bundles", bundle_name(champion))
     run = runs.where(F.col("run_id") == champion.run_id)
-    write_bundle(folder, run, zone_flags(zones), RouteStatistics.of(trips, zones))
+    write_bundle(folder, run, zone_flags(zones), published)
     return folder
 
 

@@ -1,52 +1,60 @@
-"""Publishing the route statistics, in full or for just the months that changed."""
+"""Publishing the route statistics, in full or for just the months that changed.
+
+Medians can't be updated, but counts per value can. Those are kept per month beside the three tables, so
+a refresh counts only the changed months' trips and then derives all three tables again.
+"""
 
 from collections.abc import Sequence
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from flagfall.concurrency import concurrently
+from flagfall.errors import EmptyInputError
 from flagfall.functions.keys import in_source_months
 from flagfall.operators import routes
-from flagfall.operators.medians import value_counts
 from flagfall.operators.routes import RouteStatistics
-from flagfall.schemas import SOURCE_MONTH, ZONE_PAIR, Month
+from flagfall.schemas import SOURCE_MONTH, Month
 from flagfall.sources.warehouse import Warehouse
 
-PAIR_DISTANCES = "zone_pair_distances"
-DISTANCE_COUNTS = "monthly_distance_counts"
+MONTHLY_COUNTS = "monthly_route_counts"
+TABLE_NAMES = tuple(field.name for field in fields(RouteStatistics))
 
 
 def publish_route_statistics(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> RouteStatistics:
-    """Fully replace the zone pair, borough pair and global tables, and return them as stored."""
-    tables = RouteStatistics.of(trips, zones).tables()
-    writes = [partial(warehouse.publish, name, rows) for name, rows in tables.items()]
-    return RouteStatistics(*concurrently(warehouse.spark, *writes))
+    """Fully replace the zone pair, borough pair and global tables, from trips with their source month."""
+    warehouse.month_table(MONTHLY_COUNTS).replace_all(_monthly_counts(trips))
+    return _publish(warehouse, RouteStatistics.from_counts(warehouse.table(MONTHLY_COUNTS), zones))
 
 
-def publish_pair_distances(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Publish each zone pair's trips and median distance, in a form that can be refreshed by month.
+def refresh_route_statistics(
+    warehouse: Warehouse, trips: DataFrame, zones: DataFrame, changed: Sequence[Month]
+) -> DataFrame:
+    """Bring all three published tables up to date, reading only the ``changed`` months of ``trips``.
 
-    Medians can't be updated, but counts per distance can. Those are kept per month beside the result.
+    Returns the zone pairs whose number of trips or distance is now different.
     """
-    warehouse.month_table(DISTANCE_COUNTS).replace_all(_distance_counts(trips))
-    return warehouse.publish(PAIR_DISTANCES, routes.pair_distances(warehouse.table(DISTANCE_COUNTS)))
+    before = published_statistics(warehouse).zone_pair_stats
+    counts = warehouse.month_table(MONTHLY_COUNTS)
+    counts.replace_months(_monthly_counts(trips.where(in_source_months(changed))), changed)
+    fresh = RouteStatistics.from_counts(counts.read(), zones)
+    changes = warehouse.report("zone_pair_changes", routes.pair_changes(before, fresh.zone_pair_stats))
+    _publish(warehouse, fresh)
+    return changes
 
 
-def refresh_pair_distances(warehouse: Warehouse, trips: DataFrame, changed: Sequence[Month]) -> DataFrame:
-    """Bring ``publish_pair_distances`` up to date, reading only the ``changed`` months of ``trips``.
+def published_statistics(warehouse: Warehouse) -> RouteStatistics:
+    if not set(TABLE_NAMES) <= set(warehouse.table_names()):
+        raise EmptyInputError("The route statistics haven't been published yet.")
+    return RouteStatistics(*map(warehouse.table, TABLE_NAMES))
 
-    Returns the pairs whose number of trips or distance is now different.
-    """
-    counts = warehouse.month_table(DISTANCE_COUNTS)
-    counts.replace_months(_distance_counts(trips.where(in_source_months(changed))), changed)
-    fresh = routes.pair_distances(counts.read())
-    changes = warehouse.report("zone_pair_changes", routes.pair_changes(warehouse.table(PAIR_DISTANCES), fresh))
-    warehouse.publish(PAIR_DISTANCES, fresh)
-    return changes
+
+def _publish(warehouse: Warehouse, statistics: RouteStatistics) -> RouteStatistics:
+    writes = [partial(warehouse.publish, name, rows) for name, rows in statistics.tables().items()]
+    return RouteStatistics(*concurrently(warehouse.spark, *writes))
 
 
-def _distance_counts(trips: DataFrame) -> DataFrame:
-    keys = [*SOURCE_MONTH, *ZONE_PAIR]
-    # Ranges keep a month's counts in few files, and still spread a large month or pair over many tasks.
-    return value_counts(trips, keys, routes.DISTANCE).repartitionByRange(*keys, "value")
+def _monthly_counts(trips: DataFrame) -> DataFrame:
+    # Rebalancing keeps a month's counts in few files, and still spreads a large month over many tasks.
+    return routes.route_counts(trips, SOURCE_MONTH).hint("rebalance", *SOURCE_MONTH)

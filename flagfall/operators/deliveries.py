@@ -27,15 +27,25 @@ def records_of(delivered: DataFrame, chosen: DataFrame) -> DataFrame:
     return labelled.join(broadcast_if_small(chosen), chosen.columns, "left_semi").drop(*chosen.columns)
 
 
+def _newest(delivered: DataFrame) -> DataFrame:
+    per_month = deliveries_per_month(delivered)
+    return materialize_lookup(per_month.select("year_month", F.col("last_delivered_at").alias("delivered_at")))
+
+
+def corrected(trips: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Clean trips as they would be once each month's newest delivery has replaced it, without writing a table."""
+    newest = _newest(delivered)
+    untouched = trips.join(broadcast_if_small(newest), source_month_label() == newest["year_month"], "left_anti")
+    return untouched.unionByName(clean(records_of(delivered, newest)))
+
+
 def preview(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """What each month's newest delivery would do to the stored trips, compared trip by trip.
 
     Trips have no key, so two are the same when all their meter columns are, and repeats count. A
     corrected trip is one removed and one added.
     """
-    newest = materialize_lookup(
-        deliveries_per_month(delivered).select("year_month", F.col("last_delivered_at").alias("delivered_at"))
-    )
+    newest = _newest(delivered)
     trip = [name for name in TRIP_FILE_TYPES if name in stored.columns]
     old = stored.select(source_month_label(), *trip).join(broadcast_if_small(newest), "year_month", "left_semi")
     new = clean(records_of(delivered, newest)).select(source_month_label(), *trip)

@@ -7,6 +7,7 @@ All medians are exact lower medians, so each is a value that some trip really ha
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def _measure_counts(trips: DataFrame, keys: Sequence[str], measures: Sequence[st
     return value_counts(values, [*keys, "measure"], "value")
 
 
+def route_counts(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """How often each distance, toll and fare occurs per zone pair and any further ``keys``."""
+    return _measure_counts(with_target(trips), [*keys, *ZONE_PAIR], MEASURES)
+
+
 def _of(measure: str, column: str = "lower_median") -> Column:
     """Picks one measure's figure when a group's rows of ``exact_medians`` are folded into one."""
     return F.expr(f"max(IF(measure = {MEASURES.index(measure)}, {column}, NULL))")
@@ -88,15 +94,16 @@ class RouteStatistics:
     @classmethod
     def of(cls, trips: DataFrame, zones: DataFrame) -> "RouteStatistics":
         """All three tables from one pass over the trips: the coarser ones add up the pairs' counts."""
-        return cls._from_counts(_measure_counts(with_target(trips), ZONE_PAIR, MEASURES), zones)
+        return cls.from_counts(route_counts(trips), zones)
 
     @classmethod
     def of_distances(cls, trips: DataFrame, zones: DataFrame) -> "RouteStatistics":
         """Only what ``estimate_distance`` needs; the medians of tolls and fares are null."""
-        return cls._from_counts(_measure_counts(trips, ZONE_PAIR, [DISTANCE]), zones)
+        return cls.from_counts(_measure_counts(trips, ZONE_PAIR, [DISTANCE]), zones)
 
     @classmethod
-    def _from_counts(cls, counts: DataFrame, zones: DataFrame) -> "RouteStatistics":
+    def from_counts(cls, counts: DataFrame, zones: DataFrame) -> "RouteStatistics":
+        """From ``route_counts``, which are added up over any further keys."""
         levels = roll_up(with_boroughs(counts, zones), LEVELS, within=["measure"])
         medians = exact_medians(levels.where(f"level = 'pair' OR measure <> {MEASURES.index(TARGET)}"))
         return cls(
@@ -109,6 +116,13 @@ class RouteStatistics:
         """The three tables under the names that they are stored as."""
         return dict(vars(self))
 
+    def stacked(self) -> DataFrame:
+        """The three tables as one, told apart by ``level``, with nulls for the columns that a level lacks."""
+        city = self.global_stats.toDF("median_trip_distance", "median_tolls", "trip_count")
+        levels = zip(LEVELS, (self.zone_pair_stats, self.borough_pair_stats, city), strict=True)
+        labelled = [rows.select(F.lit(level).alias("level"), "*") for level, rows in levels]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
     def estimate_distance(self, rows: DataFrame, zones: DataFrame) -> DataFrame:
         """Add ``pair_trips``, ``distance_source`` and ``estimated_distance`` to rows with a zone pair."""
         pairs = self.zone_pair_stats.selectExpr(
@@ -136,19 +150,13 @@ def quotable_pairs(spark: SparkSession) -> DataFrame:
     return origins.selectExpr("*", f"explode(sequence(1L, {MAX_ZONE_ID}L)) AS {DROPOFF_ZONE}")
 
 
-def pair_distances(counts: DataFrame) -> DataFrame:
-    """Each zone pair's ``trips`` and median ``distance``, from ``value_counts`` kept per month."""
-    medians = exact_medians(counts.groupBy(*ZONE_PAIR, "value").agg(F.sum("n").alias("n")))
-    return medians.selectExpr(
-        *ZONE_PAIR, "n AS trips", "round(lower_median, 2) AS distance", f"n >= {MIN_RELIABLE_TRIPS} AS reliable"
-    )
-
-
 def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The pairs that were added, removed or changed between two states of ``pair_distances``."""
+    """The pairs that were added, removed or changed between two states of ``zone_pair_stats``."""
+    compared = (*ZONE_PAIR, "trip_count AS trips", "median_trip_distance AS distance", "reliable")
     return (
-        before.alias("old")
-        .join(after.alias("new"), list(ZONE_PAIR), "full")
+        before.selectExpr(*compared)
+        .alias("old")
+        .join(after.selectExpr(*compared).alias("new"), list(ZONE_PAIR), "full")
         .where("NOT (old.trips <=> new.trips AND old.distance <=> new.distance)")
         .selectExpr(
             *ZONE_PAIR,

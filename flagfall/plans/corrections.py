@@ -1,10 +1,13 @@
 """Correcting stored trips. The plans that change them first store the clean trips by source month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.jobs import maintenance, statistics
+from flagfall.jobs import maintenance, serving, statistics
 from flagfall.operators import deliveries
-from flagfall.plans.common import trips_in
+from flagfall.plans.common import runs_in, trips_in, zones_in
+from flagfall.schemas import BOROUGH_PAIR, ZONE_PAIR
+from flagfall.sources.bundle import load_bundle
 from flagfall.sources.inputs import read_input
 from flagfall.sources.month_table import MonthTable
 from flagfall.sources.warehouse import Warehouse
@@ -28,13 +31,29 @@ def replace_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.replace_redelivered_months(table, read_input(spark, data_dir, "redelivered_trips"))
 
 
+def _publish_and_refresh(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    zones = zones_in(warehouse.spark, data_dir)
+    table = store_trips(warehouse, data_dir)
+    statistics.publish_route_statistics(warehouse, table.read(), zones)
+    changed = maintenance.apply_deliveries(table, read_input(warehouse.spark, data_dir, "redelivered_trips"))
+    return statistics.refresh_route_statistics(warehouse, table.read_months(changed), zones, changed)
+
+
 def refresh_zone_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone pairs whose published trips or distance change when the re-sent months are applied."""
+    return _publish_and_refresh(Warehouse.temporary(spark), data_dir)
+
+
+def bundle_published_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All statistics in the champion's bundle, exported from the published tables after the re-sent months."""
     warehouse = Warehouse.temporary(spark)
-    table = store_trips(warehouse, data_dir)
-    statistics.publish_pair_distances(warehouse, table.read())
-    changed = maintenance.apply_deliveries(table, read_input(spark, data_dir, "redelivered_trips"))
-    return statistics.refresh_pair_distances(warehouse, table.read(), changed)
+    _publish_and_refresh(warehouse, data_dir)
+    published = statistics.published_statistics(warehouse)
+    folder = serving.export_bundle(warehouse, published, zones_in(spark, data_dir), runs_in(spark, data_dir))
+    quoter = load_bundle(spark, folder)
+    version = F.lit(quoter.model.version).cast("string").alias("model_version")
+    figures = published.zone_pair_stats.drop(*ZONE_PAIR).columns
+    return quoter.statistics.stacked().select("level", *ZONE_PAIR, *BOROUGH_PAIR, version, *figures)
 
 
 def delete_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.concurrency import concurrently
 from flagfall.jobs import serving, statistics
 from flagfall.models import selection
-from flagfall.operators import places, quoting, routes
+from flagfall.operators import deliveries, places, quoting, routes
+from flagfall.operators.paid_fares import compare_with_paid
 from flagfall.operators.quoting import Quoter
 from flagfall.operators.requests import valid_only, validate
 from flagfall.operators.routes import RouteStatistics
@@ -28,7 +29,7 @@ def _valid_requests_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical distance, tolls and fare per directed zone pair, and whether it has enough trips."""
-    trips = trips_in(spark, data_dir)
+    trips = trips_in(spark, data_dir, by_month=True)
     zones = zones_in(spark, data_dir)
     return statistics.publish_route_statistics(Warehouse.temporary(spark), trips, zones).zone_pair_stats
 
@@ -52,8 +53,11 @@ def estimate_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_serving_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's flags and history, as loaded from a freshly exported serving bundle."""
-    inputs = trips_in(spark, data_dir), zones_in(spark, data_dir), runs_in(spark, data_dir)
-    return load_bundle(spark, serving.export_bundle(Warehouse.temporary(spark), *inputs)).zone_coverage()
+    warehouse = Warehouse.temporary(spark)
+    zones = zones_in(spark, data_dir)
+    published = statistics.publish_route_statistics(warehouse, trips_in(spark, data_dir, by_month=True), zones)
+    folder = serving.export_bundle(warehouse, published, zones, runs_in(spark, data_dir))
+    return load_bundle(spark, folder).zone_coverage()
 
 
 def validate_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +112,16 @@ def challenger_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoting.price_impact(_valid_requests_in(spark, data_dir), quoter_in(spark, data_dir), challenger)
 
 
+def quotes_vs_paid_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged request's quote against the fares paid on its route at such times, later deliveries included.
+
+    The quotes rest on the trips as first received, as they did when they were given.
+    """
+    quoted = quoter_in(spark, data_dir).quote(validate(read_input(spark, data_dir, "quote_requests")))
+    delivered = read_input(spark, data_dir, "redelivered_trips")
+    return compare_with_paid(quoted, deliveries.corrected(trips_in(spark, data_dir, by_month=True), delivered))
+
+
 def quote_backtest(spark: SparkSession, data_dir: str, before: str | None = END_OF_HISTORY) -> DataFrame:
     """How much accuracy quoting loses by estimating the distance, measured on the held-out trips."""
     champion = selection.champion(runs_in(spark, data_dir))

@@ -1,7 +1,7 @@
 """The results of ``plans.quotes``, stated independently in DuckDB's SQL over the input tables."""
 
 from flagfall.plans.champion_sql import CHALLENGER_SQL, CHAMPION_SQL, FARE_INPUT, TREE_WALK_SQL
-from flagfall.plans.corrections_sql import ROUNDED_MEDIAN_DISTANCE
+from flagfall.plans.corrections_sql import CORRECTED_TRIPS_SQL, ROUNDED_MEDIAN_DISTANCE
 from flagfall.plans.fares_sql import SEASONS, TEST_ROWS_SQL, TRAIN_ROWS_SQL
 from flagfall.plans.trips_sql import CALENDAR_COLUMNS, CLEAN_TRIPS_SQL, PRETRIP_COLUMNS, ZONE_COLUMNS
 
@@ -27,6 +27,16 @@ SELECT quantile_disc(trip_distance, 0.5) AS global_median_distance,
 FROM ({CLEAN_TRIPS_SQL})
 """
 
+BUNDLED_STATISTICS_SQL = f"""
+SELECT level, pulocationid, dolocationid, puborough, doborough,
+    (SELECT model_version FROM ({CHAMPION_SQL})) AS model_version,
+    median_trip_distance, median_tolls, median_fare_total, trip_count, reliable
+FROM (
+    SELECT 'pair' AS level, * FROM ({ZONE_PAIR_STATS_SQL})
+    UNION ALL BY NAME SELECT 'borough' AS level, * FROM ({BOROUGH_PAIR_STATS_SQL})
+    UNION ALL BY NAME SELECT 'global' AS level, * FROM ({GLOBAL_STATS_SQL}) AS city(median_trip_distance, median_tolls))
+""".replace(CLEAN_TRIPS_SQL, CORRECTED_TRIPS_SQL)
+
 # A template: {rows} with the distance that the trips of {history} suggest for their zone pair.
 WITH_ESTIMATED_DISTANCE_SQL = f"""
 WITH history AS ({{history}}),
@@ -124,6 +134,20 @@ QUOTED_REQUESTS_SQL = WITH_FARE_SQL.format(requests=CHECKED_REQUESTS_SQL)
 
 FARE_QUOTES_SQL = f"SELECT request_id, error_code, estimated_fare_total, currency FROM ({QUOTED_REQUESTS_SQL})"
 
+QUOTES_AGAINST_PAID_SQL = f"""
+WITH asked AS (
+    SELECT *, pickup_datetime AS tpep_pickup_datetime, {CALENDAR_COLUMNS}
+    FROM ({QUOTED_REQUESTS_SQL}) WHERE estimated_fare_total IS NOT NULL
+), paid AS (
+    SELECT pulocationid, dolocationid, total_amount - tip_amount AS fare, {CALENDAR_COLUMNS} FROM ({CORRECTED_TRIPS_SQL})
+)
+SELECT request_id, pulocationid, dolocationid, pickup_datetime, estimated_fare_total, count(fare) AS paid_trips,
+    avg(fare) AS mean_paid, avg(abs(fare - estimated_fare_total)) AS mae,
+    avg((abs(fare - estimated_fare_total) <= 2 + 1e-9)::INT) * 100 AS pct_within_2usd
+FROM asked LEFT JOIN paid USING (pulocationid, dolocationid, pickup_year, pickup_month, is_weekend, is_rush_hour)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 CHALLENGER_QUOTE_IMPACT_SQL = f"""
 SELECT distance_source, count(*) AS request_count, avg(fare) AS mean_fare, avg(change) AS mean_change,
     min(change) AS min_change, max(change) AS max_change, count(*) FILTER (abs(change) > 2.005) AS moved_over_2usd

@@ -102,5 +102,5 @@ def busiest_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_select(spark: SparkSession, data_dir: str, statements: Sequence[str] = EXAMPLE_STATEMENTS) -> DataFrame:
     """Answers to SQL over ``trip_features`` and ``zone_lookup`` as JSON rows; only selects are run."""
-    tables = {FEATURE_TABLE: features_in(spark, data_dir), ZONE_TABLE: zones_in(spark, data_dir)}
+    tables = {FEATURE_TABLE: trip_features(spark, data_dir), ZONE_TABLE: zones_in(spark, data_dir)}
     return adhoc.answer_all(spark, statements, tables)

@@ -1,24 +1,24 @@
-import pytest
-from pyspark.errors import ParseException
+import json
 
 from flagfall.jobs import adhoc
+from flagfall.plans import trips
 from tests.builders import rows
 
 
 def test_the_first_hundred_rows_come_in_order(spark):
     tables = {"numbers": spark.range(1000, numPartitions=7)}
-    answer = adhoc.answer(spark, "\n  SeLeCt id FROM numbers ORDER BY id % 500 DESC, -id;", tables)
+    answer = adhoc.answer_all(spark, ["\n  SeLeCt id FROM numbers ORDER BY id % 500 DESC, -id;"], tables)
     expected = sorted(range(1000), key=lambda number: (-(number % 500), -number))[:100]
-    assert rows(answer) == [(row_no, "ok", f'{{"id":{number}}}') for row_no, number in enumerate(expected, 1)]
+    assert rows(answer) == [(1, row_no, "ok", f'{{"id":{number}}}') for row_no, number in enumerate(expected, 1)]
     assert not spark.catalog.tableExists("numbers")
 
 
 def test_json_keeps_the_select_order_nulls_accents_and_braces(spark, zones):
     statement = "select zone_name, '{x}' AS `a.b`, nullif(1, 1) nothing FROM zone_lookup WHERE locationid = 4 -- note"
-    assert rows(adhoc.answer(spark, statement, {"zone_lookup": zones}), "row_json") == [
-        ('{"zone_name":"Öster (Old Town)","a.b":"{x}","nothing":null}',)
+    assert adhoc.answer(spark, statement, {"zone_lookup": zones}).rows == [
+        '{"zone_name":"Öster (Old Town)","a.b":"{x}","nothing":null}'
     ]
-    assert rows(adhoc.answer(spark, "select '{}' AS empty", {}), "row_json") == [('{"empty":"{}"}',)]
+    assert adhoc.answer(spark, "select '{}' AS empty", {}).rows == ['{"empty":"{}"}']
 
 
 def test_anything_but_a_select_is_refused_unparsed(spark):
@@ -27,5 +27,27 @@ def test_anything_but_a_select_is_refused_unparsed(spark):
 
 
 def test_a_second_statement_cannot_ride_along(spark, zones):
-    with pytest.raises(ParseException):
-        adhoc.answer(spark, "SELECT 1; DROP TABLE zone_lookup", {"zone_lookup": zones})
+    answer = adhoc.answer(spark, "SELECT 1; DROP TABLE zone_lookup", {"zone_lookup": zones})
+    assert answer.status == "error"
+    assert "PARSE_SYNTAX_ERROR" in answer.reason
+
+
+def test_a_statement_that_fails_while_running_stops_no_other(spark):
+    statements = ["SELECT 1 / id FROM range(3)", "SELECT 1 WHERE false", "SELECT 2 AS a"]
+    assert rows(adhoc.answer_all(spark, statements, {})) == [(1, 0, "error", None), (3, 1, "ok", '{"a":2}')]
+
+
+def test_the_plan_offers_every_feature_column_and_numbers_any_result(spark, small_dir):
+    features = trips.trip_features(spark, small_dir)
+    statements = [
+        "SELECT * FROM trip_features LIMIT 1",
+        "SELECT count(*) AS n FROM trip_features UNION ALL SELECT 2",
+        "SELECT total_amount FROM trip_features ORDER BY 1 DESC",
+    ]
+    answers = rows(trips.adhoc_select(spark, small_dir, statements))
+    assert [row[:2] for row in answers] == [(1, 1), (2, 1), (2, 2), *[(3, number) for number in range(1, 101)]]
+    example, count, literal, *dearest = (json.loads(row_json) for *_, row_json in answers)
+    assert list(example) == features.columns
+    assert {"processed_year", "processing_month"} <= set(example)
+    assert (count, literal) == ({"n": features.count()}, {"n": 2})
+    assert [(row["total_amount"],) for row in dearest] == rows(features, "total_amount")[:-101:-1]

@@ -70,6 +70,8 @@ def test_from_landed_files_to_a_quote(spark, flagfall, store, given, bucket, zon
     flagfall("sql", "DELETE FROM trip_features", *store, status=1)
 
     requests = given(quote_requests([request_body()]), schemas.QUOTE_REQUESTS)
+    flagfall("export-bundle", *store, status=1)
+    flagfall("route-stats", *store)
     bundle = flagfall("export-bundle", *store)
     flagfall("quote", "--bundle", bundle, *requests, "--output", tmp_path / "responses")
     assert bundle.endswith("/v1")
@@ -85,17 +87,30 @@ def test_the_schema_gate_and_the_ingestion_plan(flagfall, store, bucket):
     assert [month for month in ("2025-01", "2025-02", "2025-03") if month in missing] == ["2025-02"]
 
 
+def test_an_undocumented_gap_stops_training_before_any_fit(flagfall, store, warehouse, bucket, zone_csv, caplog):
+    write_parquet(bucket / key_of("2024-11", "historical"), [trip()], "fare_amount double")
+    write_parquet(bucket / key_of("2024-12", "historical"), [trip()], "fare_amount double, tip_amount double")
+    land(bucket, [record | {"source_key": key_of("2025-04")} for record in metered_trips(200)])
+    retrain = "retrain", "2025-04", *store, "--landing", bucket, "--zones", zone_csv, "--trees", 1, "--depth", 1
+    for command in (retrain, ("train", *store), ("tune", *store)):
+        flagfall(*command, status=1)
+    assert caplog.text.count("tip_amount is missing in 2024-11") == 3
+    assert not warehouse.registry.revision()
+    flagfall(*retrain, "--gap", "tip_amount", "2024-11")
+    assert warehouse.registry.revision()
+
+
 def test_correcting_a_month_and_watching_imported_models(flagfall, store, warehouse, given, bucket, zone_csv):
     land(bucket, [trip("2025-01-02"), trip("2025-01-20")])
     assert "RecordsWritten" in flagfall("process-month", "2025-01", *store, "--landing", bucket, "--zones", zone_csv)
-    flagfall("pair-distances", *store)
+    flagfall("route-stats", *store)
 
     corrected = [trip(f"2025-01-{day}", delivered_at=NOON) for day in ("02", "20", "20")]
     resent = given(corrected, schemas.REDELIVERED_TRIPS)
     assert "false" in flagfall("preview-deliveries", *store, *resent)
     flagfall("apply-deliveries", *store, *resent)
     assert column(warehouse.features.read(), "season") == ["winter"] * 3
-    assert "changed" in flagfall("pair-distances", *store, "--changed", "2025-01")
+    assert "changed" in flagfall("route-stats", *store, "--changed", "2025-01")
 
     models = [model_run(1, 9.5, "1", model_alias="champion"), model_run(2, model_name="demand")]
     runs = given(models, schemas.MODEL_RUNS)

@@ -3,6 +3,7 @@ import pytest
 from flagfall import schemas
 from flagfall.jobs import maintenance, statistics
 from flagfall.operators import deliveries
+from flagfall.operators.routes import RouteStatistics
 from flagfall.schemas import Month
 from flagfall.sources.scratch import small_frame
 from tests.builders import at, clean_frame, column, key_of, rows, trip
@@ -61,18 +62,18 @@ def test_an_older_delivery_in_a_later_run_is_passed_over(spark, table):
     assert column(table.read().where("processing_month = '01'"), "trip_distance") == [5.0, 5.0]
 
 
-def test_refreshing_needs_only_the_changed_months_and_equals_a_fresh_computation(spark, warehouse, table):
-    statistics.publish_pair_distances(warehouse, table.read())
+def test_refreshing_needs_only_the_changed_months_and_equals_a_fresh_computation(spark, warehouse, table, zones):
+    statistics.publish_route_statistics(warehouse, table.read(), zones)
     changed = maintenance.apply_deliveries(table, delivered(spark, DELIVERIES))
-    changes = statistics.refresh_pair_distances(warehouse, table.read().where("processing_month <> '03'"), changed)
+    changes = statistics.refresh_route_statistics(warehouse, table.read_months(changed), zones, changed)
     assert rows(changes, "pulocationid", "change", "trips_before", "trips_after", "distance_after") == [
         (1, "changed", 1, 2, 5.0),
         (2, "removed", 1, 0, None),
         (4, "added", 0, 1, 2.0),
     ]
-    assert statistics.refresh_pair_distances(warehouse, table.read(), changed).isEmpty()
-    refreshed = rows(warehouse.table(statistics.PAIR_DISTANCES))
-    assert refreshed == rows(statistics.publish_pair_distances(warehouse, table.read()))
+    assert statistics.refresh_route_statistics(warehouse, table.read(), zones, changed).isEmpty()
+    for name, fresh in RouteStatistics.of(table.read(), zones).tables().items():
+        assert rows(spark.table(warehouse.catalog_name(name))) == rows(fresh)
 
 
 def test_deleting_orphans_keeps_every_other_row_and_can_be_repeated(table):

@@ -13,6 +13,8 @@ from flagfall.plans import (
     fares_sql,
     lake,
     lake_sql,
+    questions,
+    questions_sql,
     quotes,
     quotes_sql,
     trips,
@@ -36,6 +38,7 @@ STATED_IN_SQL = {
     trips.feature_drift: trips_sql.FEATURE_DRIFT_SQL,
     trips.busiest_pickup_zones: trips_sql.BUSIEST_PICKUP_ZONES_SQL,
     trips.adhoc_select: trips_sql.EXAMPLE_ANSWERS_SQL,
+    questions.adhoc_forecast_and_routes: questions_sql.FORECAST_AND_ROUTE_ANSWERS_SQL,
     lake.route_arrivals: lake_sql.ROUTED_ARRIVALS_SQL,
     lake.missing_months: lake_sql.MISSING_MONTHS_SQL,
     lake.discover_months: lake_sql.MONTH_INVENTORY_SQL,
@@ -46,6 +49,7 @@ STATED_IN_SQL = {
     corrections.replace_redelivered_months: corrections_sql.REPLACED_MONTHS_SQL,
     corrections.preview_redeliveries: corrections_sql.REDELIVERY_PREVIEW_SQL,
     corrections.refresh_zone_pair_stats: corrections_sql.ZONE_PAIR_CHANGES_SQL,
+    corrections.bundle_published_stats: quotes_sql.BUNDLED_STATISTICS_SQL,
     corrections.delete_orphans: corrections_sql.DELETED_ORPHANS_SQL,
     quotes.zone_pair_stats: quotes_sql.ZONE_PAIR_STATS_SQL,
     quotes.borough_pair_stats: quotes_sql.BOROUGH_PAIR_STATS_SQL,
@@ -59,6 +63,7 @@ STATED_IN_SQL = {
     quotes.resolve_zone_names: quotes_sql.ZONE_NAME_MATCHES_SQL,
     quotes.quote_by_place_names: quotes_sql.PLACE_NAME_QUOTES_SQL,
     quotes.quote_backtest: quotes_sql.QUOTE_BACKTEST_SQL,
+    quotes.quotes_vs_paid_fares: quotes_sql.QUOTES_AGAINST_PAID_SQL,
     quotes.challenger_quote_impact: quotes_sql.CHALLENGER_QUOTE_IMPACT_SQL,
     fares.fare_time_split: fares_sql.FARE_TIME_SPLIT_SQL,
     fares.fare_design_matrix: fares_sql.FARE_DESIGN_MATRIX_SQL,
@@ -98,6 +103,7 @@ def test_plan_matches_its_sql(spark, odd_dir, plan):
         trips.feature_table_audit,
         quotes.global_stats,
         quotes.fare_quotes,
+        quotes.quotes_vs_paid_fares,
         fares.baseline_metrics,
         champion.ground_truth_eval,
         champion.compare_model_versions,

@@ -129,9 +129,9 @@ def test_price_impact_compares_the_fares_as_they_would_be_quoted(spark, zones, h
     assert price_impact(valid, quoter, None).isEmpty()
 
 
-def test_a_bundle_quotes_on_its_own_and_may_lack_only_the_borough_table(spark, warehouse, zones, tmp_path):
+def test_a_bundle_quotes_on_its_own_and_may_lack_only_the_borough_table(spark, warehouse, zones, history, tmp_path):
     champion = model_run(1, 0.0, "../7", model_alias="champion", nodes=stump(0, 10.0, 8.0, 50.0))
-    folder = Path(serving.export_bundle(warehouse, clean_frame(spark, HISTORY), zones, run_frame(spark, champion)))
+    folder = Path(serving.export_bundle(warehouse, history, zones, run_frame(spark, champion)))
     assert folder.parent.name == "bundles"
 
     requests = requests_of(spark, request_body(pickup_zone=4, dropoff_zone=2))
@@ -147,9 +147,9 @@ def test_a_bundle_quotes_on_its_own_and_may_lack_only_the_borough_table(spark, w
         load_bundle(spark, without("zone_flags"))
 
 
-def test_exporting_needs_a_champion(spark, warehouse, zones):
+def test_exporting_needs_a_champion(spark, warehouse, zones, history):
     with pytest.raises(MissingModelError):
-        serving.export_bundle(warehouse, clean_frame(spark, HISTORY), zones, run_frame(spark, model_run(1, 9.0, "1")))
+        serving.export_bundle(warehouse, history, zones, run_frame(spark, model_run(1, 9.0, "1")))
 
 
 def test_a_place_matches_every_zone_whose_name_contains_all_of_it(spark, zones):
@@ -186,14 +186,16 @@ def edit_distance(text, other):
     return costs[-1]
 
 
-def test_suggestions_equal_comparing_every_unmatched_place_with_every_zone(spark, zones):
-    names = {zone["locationid"]: zone["zone_name"].lower() for zone in ZONES if zone["zone_name"]}
+def test_suggestions_equal_comparing_every_unmatched_place_with_every_zone(spark):
+    short = [{"locationid": 10 + number, "zone_name": name} for number, name in enumerate(["SoHo", "Ab Cd", "Ox"])]
+    zones = small_frame(spark, ZONES + short, schemas.ZONE_LOOKUP)
+    names = {zone["locationid"]: zone["zone_name"].lower() for zone in ZONES + short if zone["zone_name"]}
     draw = random.Random(4)
-    typed = []
-    for _ in range(400):
+    typed = ["soko", "xy cd", "q", "sh", " "]
+    for _ in range(600):
         place = draw.choice(list(names.values()))
         for _ in range(draw.randint(0, 3)):
-            cut = draw.randrange(len(place))
+            cut = draw.randint(0, len(place))
             place = place[:cut] + draw.choice(["", "s", "ö", " "]) + place[cut + draw.randint(0, 1) :]
         typed.append(place)
     questions = questions_of(spark, *[(place, None, {}) for place in typed])
@@ -201,7 +203,7 @@ def test_suggestions_equal_comparing_every_unmatched_place_with_every_zone(spark
         (place, mentions, zone, edit_distance(place, name))
         for place, mentions in Counter(place.strip(" ") for place in typed).items()
         for zone, name in names.items()
-        if len(place) >= 5 and edit_distance(place, name) <= 2 and not any(place in text for text in names.values())
+        if edit_distance(place, name) <= 2 and not any(place in text for text in names.values())
     )
 
 
