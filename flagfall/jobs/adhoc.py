@@ -42,14 +42,15 @@ def answer(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame],
     named = ", ".join(f"{quoted_sql(name)} AS (SELECT * FROM {{table{number}}})" for number, name in enumerate(tables))
     text = f"WITH {named} " + statement.replace("{", "{{").replace("}", "}}") if tables else statement
     try:
-        found = spark.sql(text, **frames).limit(max_rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        found = spark.sql(text, **frames).limit(max_rows).select(as_json)
         return Answer("ok", [row for (row,) in found.collect()])
     except (PySparkException, Py4JJavaError) as error:
         return Answer("error", reason=summary_of(error))
 
 
 def answer_all(spark: SparkSession, statements: Sequence[str], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each statement's rows, both numbered from 1. One that is refused or fails has a single row 0 and stops no other."""
+    """Each statement's rows, both numbered from 1. One that is refused or fails has only row 0 and stops no other."""
     records = []
     answers = concurrently(spark, *[partial(answer, spark, statement, tables) for statement in statements])
     for number, (status, rows, reason) in enumerate(answers, start=1):

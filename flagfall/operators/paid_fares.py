@@ -29,7 +29,7 @@ def _step(dollars: Column) -> Column:
 
 
 def compare_with_paid(quoted: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each request that got a fare, with its slot's ``paid_trips`` and ``mean_paid``, and its quote's accuracy there."""
+    """Each request that got a fare, with its slot's ``paid_trips`` and ``mean_paid`` and its quote's accuracy."""
     requests = quoted.where(F.col(QUOTE).isNotNull()).select("request_id", *ZONE_PAIR, "pickup_datetime", QUOTE)
     slotted = materialize(with_calendar_features(requests, "pickup_datetime"))
     quotes = slotted.select(*SLOT, QUOTE, _step(F.col(QUOTE)).alias("step")).distinct()

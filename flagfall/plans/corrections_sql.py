@@ -13,7 +13,8 @@ CORRECTED_TRIPS_SQL = f"""
 WITH delivered AS ({DELIVERED_RECORDS_SQL})
 SELECT * FROM ({STORED_TRIPS_SQL}) WHERE year_month NOT IN (SELECT year_month FROM delivered)
 UNION ALL BY NAME
-SELECT * FROM delivered QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY year_month) AND {IS_CLEAN}
+SELECT *, total_amount - tip_amount AS target_fare_total FROM delivered
+QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY year_month) AND {IS_CLEAN}
 """
 
 REDELIVERY_PREVIEW_SQL = f"""

@@ -25,7 +25,8 @@ WITH city AS (
 ), ordinary_days AS (SELECT ts::DATE FROM city GROUP BY 1 HAVING 4 * sum(trips) > sum(usual))
 SELECT min(ts) AS first_ts, max(ts) AS last_ts, sum(trips)::BIGINT AS actual_trips, sum(usual) AS expected_trips
 FROM (SELECT *, count(*) FILTER (4 * trips > usual) OVER (ORDER BY ts) AS ordinary_hours FROM city)
-WHERE 4 * trips <= usual AND ts > (SELECT min(ts) FROM city WHERE 4 * trips > usual AND ts::DATE IN (FROM ordinary_days))
+WHERE 4 * trips <= usual
+    AND ts > (SELECT min(ts) FROM city WHERE 4 * trips > usual AND ts::DATE IN (FROM ordinary_days))
 GROUP BY ordinary_hours HAVING expected_trips - actual_trips >= 20
 """
 

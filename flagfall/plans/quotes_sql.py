@@ -139,7 +139,7 @@ WITH asked AS (
     SELECT *, pickup_datetime AS tpep_pickup_datetime, {CALENDAR_COLUMNS}
     FROM ({QUOTED_REQUESTS_SQL}) WHERE estimated_fare_total IS NOT NULL
 ), paid AS (
-    SELECT pulocationid, dolocationid, total_amount - tip_amount AS fare, {CALENDAR_COLUMNS} FROM ({CORRECTED_TRIPS_SQL})
+    SELECT pulocationid, dolocationid, target_fare_total AS fare, {CALENDAR_COLUMNS} FROM ({CORRECTED_TRIPS_SQL})
 )
 SELECT request_id, pulocationid, dolocationid, pickup_datetime, estimated_fare_total, count(fare) AS paid_trips,
     avg(fare) AS mean_paid, avg(abs(fare - estimated_fare_total)) AS mae,

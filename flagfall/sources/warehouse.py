@@ -87,8 +87,8 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(full_name)
         elif written:
             year_column, month_column = SOURCE_MONTH
-            partitions = [f"PARTITION ({year_column} = '{year}', {month_column} = '{month}')" for year, month in written]
-            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {' '.join(partitions)}")
+            specs = [f"PARTITION ({year_column} = '{year}', {month_column} = '{month}')" for year, month in written]
+            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {' '.join(specs)}")
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep the latest edition of a report, and return it as stored."""

@@ -179,7 +179,7 @@ def test_the_forecast_plan_covers_next_week_and_fits_the_week_it_was_made_from(s
 
 def test_the_recursive_plan_steps_the_latest_saved_model_through_the_week(spark, small_dir):
     runs = pq.read_table(f"{small_dir}/model_runs.parquet").to_pylist()
-    run = max((run for run in runs if run["model_name"] == "demand"), key=lambda run: (run["start_time"], run["run_id"]))
+    run = max(runs, key=lambda run: (run["model_name"] == "demand", run["start_time"], run["run_id"]))
     series = plans.history_in(spark, small_dir, END_OF_HISTORY).series(last_hours=168).toArrow().to_pandas()
     zone = series.groupby("pulocationid").trips.sum().idxmax()
     own = series[series.pulocationid == zone].sort_values("ts")

@@ -164,10 +164,10 @@ def test_walk_forward_needs_two_months(spark, records):
 
 def test_many_rows_with_few_distinct_inputs_are_learned_from(spark):
     miles = (1 + F.col("id") % 30).cast("double")
-    many = modelling_rows(feature_frame(spark, [trip()])).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    many = modelling_rows(feature_frame(spark, [trip()])).withColumn("id", F.expr("explode(sequence(1, 60000))"))
     later = F.expr("tpep_pickup_datetime + make_dt_interval(0, 0, 0, id)")
-    train = many.withColumns({"trip_distance": miles, TARGET: 3 + 2.5 * miles, "tpep_pickup_datetime": later}).drop("id")
-    booster = FareBooster.fit(fare_examples(train))
+    train = many.withColumns({"trip_distance": miles, TARGET: 3 + 2.5 * miles, "tpep_pickup_datetime": later})
+    booster = FareBooster.fit(fare_examples(train.drop("id")))
     assert booster.predict(train).agg(metric("mae")).first()[0] < 0.01
     assert rows(booster.top_inputs(spark, count=1)) == [(1, "trip_distance", pytest.approx(1))]
 
@@ -186,7 +186,8 @@ def best_tree(inputs, labels, depth, min_rows):
 
 @pytest.mark.parametrize(("trees", "depth"), [(1, 3), (35, 1)])
 def test_boosting_equals_exhaustive_search_on_one_machine(split, trees, depth):
-    settings = replace(FEW_TREES, trees=trees, depth=depth, row_sample=1.0, bins=2000, min_leaf_size=150, trees_per_pass=1)
+    exact = replace(FEW_TREES, row_sample=1.0, bins=2000, min_leaf_size=150, trees_per_pass=1)
+    settings = replace(exact, trees=trees, depth=depth)
     fitted = design_matrix(FareBooster.fit(fare_examples(split.train), settings).predict(split.train))
     fitted = fitted.toArrow().to_pandas()
     inputs, labels = fitted[list(FARE_INPUTS)].to_numpy(float), fitted[TARGET].to_numpy()
@@ -259,7 +260,7 @@ def test_the_importance_plan_ranks_ten_inputs_with_the_distance_near_the_top(spa
 
 def test_the_tuning_plan_fits_all_trees_in_each_trial_and_tests_only_the_best(spark, small_dir):
     trials = sorted(fares.tune_fare_model(spark, small_dir, trials=2).collect(), key=lambda row: row.validation_mae)
-    assert [(row.trees, row.is_best, row.test_mae is None) for row in trials] == [(300, True, False), (300, False, True)]
+    assert [(row.trees, row.is_best, not row.test_mae) for row in trials] == [(300, True, False), (300, False, True)]
 
 
 def test_random_settings_are_repeatable_distinct_and_start_with_the_default():

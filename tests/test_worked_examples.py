@@ -9,7 +9,19 @@ from flagfall.jobs import audits, ingest
 from flagfall.operators import profiling
 from flagfall.plans import champion, demand, quotes, trips
 from flagfall.sources.inputs import INPUT_SCHEMAS
-from tests.builders import NOON, ZONES, at, key_of, model_run, quote_requests, request_body, rows, stump, trip, write_parquet
+from tests.builders import (
+    NOON,
+    ZONES,
+    at,
+    key_of,
+    model_run,
+    quote_requests,
+    request_body,
+    rows,
+    stump,
+    trip,
+    write_parquet,
+)
 
 MONDAY = at("2025-01-06")
 HOUR = timedelta(hours=1)
