@@ -14,7 +14,6 @@ Comparisons return a spanning forest, never all pairs.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -112,16 +111,16 @@ class ChosenPathJoin:
             found.append(shared.where(final))
             if shared.where(~final).isEmpty():
                 return reduce(DataFrame.union, found)
-            branching = shared.where(~final).groupBy("doc_id").agg(F.collect_list(F.struct("node", "size")).alias("nodes"))
+            open_nodes = F.collect_list(F.struct("node", "size")).alias("nodes")
+            branching = shared.where(~final).groupBy("doc_id").agg(open_nodes)
             frontier = branching.join(sets.select("doc_id", "signature"), "doc_id")
 
     def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             parents, sizes = batch["nodes"].flatten().flatten()
             owners = owners_of(batch["nodes"].value_lengths().to_numpy())
-            nodes, origins = shingles.descend(
-                parents.to_numpy().view(np.uint64), owners, _tokens(batch["signature"]), self.threshold, LEVELS_PER_SHUFFLE
-            )
+            parents, tokens = parents.to_numpy().view(np.uint64), _tokens(batch["signature"])
+            nodes, origins = shingles.descend(parents, owners, tokens, self.threshold, LEVELS_PER_SHUFFLE)
             doc_ids = batch["doc_id"].take(owners[origins])
             yield {"doc_id": doc_ids, "node": nodes.view(np.int64), "parent_size": sizes.take(origins)}
 
@@ -131,15 +130,16 @@ class ChosenPathJoin:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 ids, signatures = batch["members"].flatten().flatten()
-                ids, tokens = ids.to_numpy(), _tokens(signatures)
+                bounds = offsets_of(batch["members"].value_lengths().to_numpy())[1:-1]
                 roots = [
-                    shingles.smallest_reachable(ids[start:end], shingles.similar_signatures(tokens[start:end], self.threshold))
-                    for start, end in pairwise(offsets_of(batch["members"].value_lengths().to_numpy()))
+                    shingles.smallest_reachable(members, shingles.similar_signatures(tokens, self.threshold))
+                    for members, tokens in zip(np.split(ids.to_numpy(), bounds), np.split(_tokens(signatures), bounds))
                 ]
                 yield {"doc_id": ids, "root": np.concatenate(roots)}
 
-        distinct = leaves.groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).groupBy("ids").min("node")
-        members = distinct.toDF("ids", "node").select("node", F.explode("ids").alias("doc_id")).join(sets, "doc_id")
+        listed = leaves.groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+        distinct = listed.groupBy("ids").agg(F.min("node").alias("node"))
+        members = distinct.select("node", F.explode("ids").alias("doc_id")).join(sets, "doc_id")
         gathered = members.groupBy("node").agg(F.collect_list(F.struct("doc_id", "signature")).alias("members"))
         return map_partitions(gathered.select("members"), compare, "doc_id bigint, root bigint")
 
@@ -155,22 +155,44 @@ class ChosenPathJoin:
 
         A large cluster is dealt into blocks, each of which also gets the cluster's most central member.
         Whatever reaches that pivot within its block is connected and needs no further comparison, so a
-        group of near copies takes linear work. Only the remaining *stragglers* meet every block.
+        group of near copies takes linear work. Only the rest has to meet the other blocks.
         """
         members = stored(texts.join(lookup(members), "doc_id"))
         pivot = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
         members = members.join(lookup(members.groupBy("cluster").agg(self._block_count("blocks"), pivot)), "cluster")
-        blocks = F.when(F.col("doc_id") == F.col("pivot"), _every("blocks")).otherwise(F.array(_own("blocks")))
+        blocks = F.when(F.col("doc_id") == F.col("pivot"), _all("blocks")).otherwise(F.array(_own("blocks")))
         within = stored(self._compare_blocks(members.withColumn("block", F.explode(blocks)), "block"))
 
         loose = within.where(~F.col("settled")).select("doc_id")
-        if loose.isEmpty():
-            return within.select("doc_id", "root")
-        stragglers = members.join(lookup(loose), "doc_id")
-        sides = lookup(stragglers.groupBy("cluster").agg(self._block_count("sides")))
-        hosts = members.join(sides, "cluster").withColumn("block", _own("blocks")).withColumn("side", F.explode(_every("sides")))
-        guests = stragglers.join(sides, "cluster").withColumn("side", _own("sides")).withColumn("block", F.explode(_every("blocks")))
-        return within.union(self._compare_blocks(hosts.unionByName(guests), "block", "side")).select("doc_id", "root")
+        if not loose.isEmpty():
+            within = within.union(self._compare_across_blocks(members.where(F.col("blocks") > 1), loose))
+        return within.select("doc_id", "root")
+
+    def _compare_across_blocks(self, members: DataFrame, loose: DataFrame) -> DataFrame:
+        """Compare the ``loose`` members of large clusters with all others, a block of each at a time.
+
+        Shingles that only one member has count against each of its pairs. A member with so many that no
+        partner could make up for them is left out, as are pages that share a template and little else.
+        """
+        holders = map_texts(members.select("doc_id", "text"), self._holders, "shingle bigint, doc_id bigint, n bigint")
+        sole = holders.groupBy("shingle").agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n")).where("n = 1")
+        counts = lookup(sole.groupBy("doc_id").agg(F.count("*").alias("own")))
+        members = members.join(counts, "doc_id", "left").fillna({"own": 0})
+        members = members.join(lookup(members.groupBy("cluster").agg(F.min("own").alias("least_own"))), "cluster")
+        at_best = (F.col("n_shingles") - F.col("own")) / (F.col("n_shingles") + F.col("least_own"))
+        hosts = members.where(at_best >= self.threshold - 1e-9)
+        guests = hosts.join(lookup(loose), "doc_id")
+
+        sides = lookup(guests.groupBy("cluster").agg(self._block_count("sides")))
+        hosts = hosts.join(sides, "cluster").withColumns({"block": _own("blocks"), "side": F.explode(_all("sides"))})
+        guests = guests.join(sides, "cluster").withColumns({"side": _own("sides"), "block": F.explode(_all("blocks"))})
+        return self._compare_blocks(hosts.unionByName(guests), "block", "side")
+
+    def _holders(self, chunk: pa.RecordBatch) -> Columns:
+        hashes, offsets = shingles.shingle_sets(chunk["text"], self.shingle_words)
+        distinct, examples, counts = np.unique(hashes, return_index=True, return_counts=True)
+        doc_ids = chunk["doc_id"].take(owners_of(np.diff(offsets))[examples])
+        return {"shingle": distinct.view(np.int64), "doc_id": doc_ids, "n": counts}
 
     def _block_count(self, name: str) -> Column:
         needed = F.greatest(F.count("*") / self.block_documents, F.sum("n_shingles") / self.block_shingles)
@@ -192,7 +214,7 @@ def _own(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), count)
 
 
-def _every(count: str) -> Column:
+def _all(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 

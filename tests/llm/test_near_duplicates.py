@@ -47,6 +47,22 @@ def test_large_groups_lose_no_link_when_dealt_into_blocks(spark, configure):
     assert bag(join.groups(documents(spark, texts.items())), "*") == brute_force(texts, 3, 85)
 
 
+def test_pages_of_one_template_are_not_compared_across_blocks_unless_they_could_link(spark, monkeypatch):
+    texts = {number: " ".join(prose("template", 182) + prose(number, 19)) for number in range(120)}
+    texts |= {200 + number: f"{texts[number]} {sentence(('more', number), 20)}" for number in range(3)}
+    texts |= {number: f"{texts[number]} {sentence(('own', number), 15)}" for number in range(3)}
+    compared, compare_blocks = [], ChosenPathJoin._compare_blocks
+
+    def record(self, rows, *keys):
+        compared.append({row.doc_id for row in rows.select("doc_id").collect()})
+        return compare_blocks(self, rows, *keys)
+
+    monkeypatch.setattr(ChosenPathJoin, "_compare_blocks", record)
+    join = ChosenPathJoin(shingle_words=3, threshold=0.85, block_documents=16)
+    assert bag(join.groups(documents(spark, texts.items())), "*") == brute_force(texts, 3, 85)
+    assert compared == [set(texts), {0, 1, 2, 200, 201, 202}]
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     words, long = prose("edge", 102), prose("long", 150_000)
     texts = {
@@ -72,7 +88,8 @@ def test_odd_rows_and_the_threshold_itself(spark):
 
     kept = join.deduplicate(rows)
     assert kept.columns == rows.columns
-    assert bag(kept, "doc_id", "kept") == Counter((doc_id, "mine") for doc_id in (-5, 3, 4, 5, 6, 7, 9, 10, 11, None, None))
+    kept_ids = -5, 3, 4, 5, 6, 7, 9, 10, 11, None, None
+    assert bag(kept, "doc_id", "kept") == Counter((doc_id, "mine") for doc_id in kept_ids)
 
 
 def test_an_empty_table_has_no_groups(spark):
