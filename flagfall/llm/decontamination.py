@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.kernels.arrays import as_binary, as_lists
 from flagfall.llm.kernels.tiling import greedy_tiles
 from flagfall.llm.kernels.words import Words
-from flagfall.llm.tables import attach, id_and_text, lookup, row_key, stored, without
+from flagfall.llm.tables import attach, id_and_text, lookup, row_key, stored, valid_text, without
 from flagfall.llm.tasks import Columns, chunks, map_partitions, map_texts
 from flagfall.operators.relational import broadcast_if_small
 
@@ -56,7 +56,8 @@ class TilingDecontaminator:
         Of equally covered items the smallest id is named. Columns with these names are replaced.
         """
         fullest = F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id")
-        found = self._leaks(documents, benchmark).groupBy("key").agg(F.count("*").alias("n_items"), fullest, F.max("coverage").alias("coverage"))
+        per_row = self._leaks(documents, benchmark).groupBy("key")
+        found = per_row.agg(F.count("*").alias("n_items"), fullest, F.max("coverage").alias("coverage"))
         marked = attach(documents, row_key(), found).withColumn("contaminated", F.col("n_items").isNotNull())
         return marked.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_items", "coverage")})
 
@@ -69,7 +70,8 @@ class TilingDecontaminator:
         seeds = items.select("item", "needed", F.posexplode("seeds").alias("position", "seed"))
         bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
         schema = "key bigint, doc_id bigint, seeds array<bigint>, words binary, positions binary"
-        scanned = map_texts(id_and_text(documents).withColumn("key", row_key()), partial(self._stretches, bloom=bloom), schema)
+        keyed = id_and_text(documents).withColumn("key", row_key())
+        scanned = map_texts(keyed, partial(self._stretches, bloom=bloom), schema)
         suspects = stored(scanned.where(F.size("seeds") > 0).distinct())
 
         hits = suspects.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
@@ -91,7 +93,7 @@ class TilingDecontaminator:
                 "seeds": as_lists(seeds.view(np.int64), np.searchsorted(owners, np.arange(chunk.num_rows + 1))),
             }
 
-        items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
+        items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct()
         schema = "item bigint, item_id bigint, needed bigint, item_words binary, seeds array<bigint>"
         return stored(map_texts(items.withColumn("item", F.xxhash64("item_id", "text")), split, schema))
 

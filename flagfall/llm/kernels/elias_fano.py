@@ -64,7 +64,8 @@ class EliasFano:
         count, high_bytes, low_width = _HEADER.unpack_from(content, position)
         position += _HEADER.size
         parts = []
-        for dtype, length in (("<u4", -(-count // SAMPLE_EVERY)), ("u1", -(-count * low_width // 8)), ("u1", high_bytes)):
+        n_samples, low_bytes = -(-count // SAMPLE_EVERY), -(-count * low_width // 8)
+        for dtype, length in (("<u4", n_samples), ("u1", low_bytes), ("u1", high_bytes)):
             parts.append(np.frombuffer(content, dtype, length, position))
             position += parts[-1].nbytes
         return cls(count, low_width, *parts), position

@@ -58,7 +58,7 @@ class BidirectionalGru:
 
     def pooled(self, windows: np.ndarray) -> np.ndarray:
         """Each window's sum of its positions' probabilities, a cache-sized group of windows at a time."""
-        groups = (np.ascontiguousarray(windows[:, first : first + _LANES]) for first in range(0, windows.shape[1], _LANES))
+        groups = map(np.ascontiguousarray, np.hsplit(windows, range(_LANES, windows.shape[1], _LANES)))
         return np.concatenate([self.probabilities(group).sum(axis=0).T for group in groups])
 
     def _steps(self, direction: int, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

@@ -43,7 +43,9 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (minima >> 1).astype(np.uint16)
 
 
-def descend(nodes: np.ndarray, owners: np.ndarray, tokens: np.ndarray, threshold: float, levels: int) -> tuple[np.ndarray, np.ndarray]:
+def descend(
+    nodes: np.ndarray, owners: np.ndarray, tokens: np.ndarray, threshold: float, levels: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The nodes that sets reach ``levels`` below ``nodes``, and for each the position in ``nodes`` it came from.
 
     ``tokens`` has the sets' signatures and ``owners`` says which is at each node. A node's id alone

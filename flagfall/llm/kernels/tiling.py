@@ -50,7 +50,8 @@ def greedy_tiles(item_words: np.ndarray, text_words: np.ndarray, min_match: int)
         for start, fingerprint in zip(*item.open_windows(length)):
             while places.get(fingerprint) and item.is_open(start, length):
                 place = places[fingerprint].popleft()
-                if text.is_open(place, length) and np.array_equal(item_words[start:][:length], text_words[place:][:length]):
+                ours, theirs = item_words[start : start + length], text_words[place : place + length]
+                if text.is_open(place, length) and np.array_equal(ours, theirs):
                     item.marked[start : start + length] = text.marked[place : place + length] = True
                     tiles.append((start, place, length))
         longest = length - 1

@@ -73,7 +73,7 @@ class WordCachingTokenizer:
         new_slots, examples = np.unique(slots[unknown], return_index=True)
         content = data.tobytes()
         bounds = zip(cuts[unknown[examples]].tolist(), cuts[unknown[examples] + 1].tolist())
-        pieces = [content[start:end].decode(errors="replace") for start, end in bounds]
+        pieces = [content[start:end].decode() for start, end in bounds]
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             self._learn(new_slots[first : first + _PIECES_PER_CALL], pieces[first : first + _PIECES_PER_CALL])
         entries[unknown] = self._entries[slots[unknown]]

@@ -36,7 +36,7 @@ class Training:
     max_examples: int = 16_000
     """The most documents that are sampled, in equal shares per language."""
     excerpt_bytes: int = 1024
-    """The most bytes of each that reach the driver, from a place drawn by hash."""
+    """The most bytes that are taken of each, from a place drawn by hash."""
     units: int = 8
     """The size of each direction's state. Many languages, or closely related ones, need more."""
     steps: int = 240
@@ -125,7 +125,8 @@ def _sample(documents: DataFrame, training: Training) -> pa.Table:
     # About the row's rank in a random order of its language.
     rank = F.pmod(draw, F.lit(1 << 52)) / (1 << 52) * size
     spare = F.greatest(F.octet_length("text") - training.excerpt_bytes, F.lit(0))
-    excerpt = F.col("text").cast("binary").substr((F.pmod(draw, spare + 1) + 1).cast("int"), F.lit(training.excerpt_bytes))
+    first_byte = (F.pmod(draw, spare + 1) + 1).cast("int")
+    excerpt = F.col("text").cast("binary").substr(first_byte, F.lit(training.excerpt_bytes))
     drawn = labelled.select("lang", excerpt.alias("excerpt"), rank.alias("rank"))
     drawn = drawn.where(F.col("rank") < training.max_examples / len(counts))
     return drawn.orderBy("rank", "lang").limit(training.max_examples).drop("rank").toArrow()

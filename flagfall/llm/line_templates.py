@@ -93,7 +93,8 @@ class LineTemplates:
         shapes = stored(lines.groupBy("leaf", "shape", "tokens").agg(F.count_distinct("key").alias("documents")))
         places = shapes.select("leaf", "shape", "documents", F.posexplode("tokens").alias("place", "token"))
         places = places.select("shape", "documents", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
-        supports = places.groupBy("slot").agg(F.sum("documents").alias("support")).where(F.col("support") >= self.min_documents)
+        supports = places.groupBy("slot").agg(F.sum("documents").alias("support"))
+        supports = supports.where(F.col("support") >= self.min_documents)
         ranked = F.sort_array(F.collect_list(F.struct("support", "place")), asc=False).alias("ranked")
         shapes = shapes.join(places.join(lookup(supports), "slot").groupBy("shape").agg(ranked), "shape")
 

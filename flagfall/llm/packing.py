@@ -64,7 +64,8 @@ class CorpusStatistics:
         order = np.argsort(draws + np.where(frequencies > 1, 0, draws.max()))
         ranks = np.empty(TERM_BUCKETS, np.int32)
         ranks[order] = np.arange(TERM_BUCKETS)
-        return cls(n_documents, n_bytes, max(n_terms, 1) / max(n_documents, 1), idf, ranks, frequencies[order].astype(np.float32))
+        mean_length = max(n_terms, 1) / max(n_documents, 1)
+        return cls(n_documents, n_bytes, mean_length, idf, ranks, frequencies[order].astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -144,7 +145,9 @@ class RetrievalPacker:
         if held:
             yield pa.concat_batches(held)
 
-    def _fill_windows(self, index: bm25.InvertedIndex, lengths: list[int]) -> Iterator[tuple[int, int | None, float | None]]:
+    def _fill_windows(
+        self, index: bm25.InvertedIndex, lengths: list[int]
+    ) -> Iterator[tuple[int, int | None, float | None]]:
         """Every document in packing order, with the seed that retrieved it and its score."""
         unretrieved = (document for document in range(len(lengths)) if index.unused[document])
         seed, neighbours, filled = None, iter(()), 0

@@ -66,27 +66,31 @@ class PassageFinder:
         documents = one_row_per_id(documents)
         span = F.struct(F.col("passage_start").alias("start"), F.col("passage_end").alias("end"))
         found = self._alignments(id_and_text(documents)).groupBy("doc_id")
-        found = found.agg(F.sort_array(F.collect_set(span)).alias("passages"), F.sort_array(F.collect_set("source_id")).alias("source_ids"))
+        lists = {"passages": F.collect_set(span), "source_ids": F.collect_set("source_id")}
+        found = found.agg(*[F.sort_array(values).alias(name) for name, values in lists.items()])
         joined = attach(documents, F.col("doc_id"), found)
-        joined = joined.withColumns({name: F.coalesce(name, F.array()) for name in ("passages", "source_ids")})
+        joined = joined.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
         def between_passages(words: Column) -> Column:
             starts, ends = F.array_prepend("passages.end", 0), F.array_append("passages.start", F.size(words))
-            return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))), "")
+            parts = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
+            return F.array_join(F.flatten(parts), "")
 
         # The one-element array has the text split once, not once for each passage.
         remaining = F.transform(F.array(F.regexp_extract_all("text", F.lit(r"\s*+\S++\s*+"), 0)), between_passages)[0]
-        repeated = F.aggregate("passages", F.lit(0).cast("bigint"), lambda total, part: total + part["end"] - part["start"])
+        repeated = F.aggregate("passages", F.lit(0), lambda total, part: total + part["end"] - part["start"])
         text = F.when(F.size("passages") > 0, remaining).otherwise(F.col("text"))
-        return joined.withColumns({"text": text, "n_repeated_words": repeated})
+        return joined.withColumns({"text": text, "n_repeated_words": repeated.cast("bigint")})
 
     def _alignments(self, texts: DataFrame) -> DataFrame:
         texts = texts.where(F.col("doc_id").isNotNull())
         anchors = F.collect_list(F.struct("position", "source_id", "source_position")).alias("anchors")
-        chained = stored(map_partitions(self._anchors(texts).groupBy("doc_id").agg(anchors), self._chain, f"{_SPANS}, matches binary"))
+        anchored = self._anchors(texts).groupBy("doc_id").agg(anchors)
+        chained = stored(map_partitions(anchored, self._chain, f"{_SPANS}, matches binary"))
 
         involved = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-        words = stored(map_texts(texts.join(lookup(involved), "doc_id", "left_semi"), _hash_words, "doc_id bigint, words binary"))
+        wanted = texts.join(lookup(involved), "doc_id", "left_semi")
+        words = stored(map_texts(wanted, _hash_words, "doc_id bigint, words binary"))
         paired = chained.join(words, "doc_id").withColumn("words", _excerpt("words", "start", "end"))
         paired = paired.join(words.toDF("source_id", "source"), "source_id")
         paired = paired.withColumn("source", _excerpt("source", "source_start", "source_end"))
@@ -115,7 +119,8 @@ class PassageFinder:
                 for chain in chains(matches, self.gap_cost):
                     start, source_start = max(chain[0].start - REACH, 0), max(chain[0].source_start - REACH, 0)
                     within = (np.array(chain) - (start, source_start, 0)).astype(np.int32).tobytes()
-                    rows.append((doc_id, source_id, start, chain[-1].end + REACH, source_start, chain[-1].source_end + REACH, within))
+                    end, source_end = chain[-1].end + REACH, chain[-1].source_end + REACH
+                    rows.append((doc_id, source_id, start, end, source_start, source_end, within))
             if rows:
                 yield dict(zip((*_SPAN_NAMES, "matches"), zip(*rows)))
 
@@ -127,7 +132,8 @@ class PassageFinder:
         positions, sources, source_positions = (field[order] for field in fields)
         gaps = np.diff(positions, prepend=0) - self.seed_words
         opens_region = starts_run(rows) | (gaps > self.max_gap)
-        firsts = np.flatnonzero(opens_region | (gaps > 0) | starts_run(sources) | starts_run(source_positions - positions))
+        leaves_diagonal = starts_run(sources) | starts_run(source_positions - positions)
+        firsts = np.flatnonzero(opens_region | (gaps > 0) | leaves_diagonal)
         starts, ends = positions[firsts], positions[np.append(firsts[1:], len(rows)) - 1] + self.seed_words
         table = np.column_stack([sources[firsts], starts, source_positions[firsts], ends - starts])
 
@@ -159,7 +165,8 @@ class PassageFinder:
         marked = alignments.repartition("doc_id").distinct().withColumn("opens", F.col("start") > reached)
         numbered = marked.withColumn("passage", F.count_if("opens").over(in_order))
         passage = Window.partitionBy("doc_id", "passage")
-        spanned = numbered.withColumns({"passage_start": F.min("start").over(passage), "passage_end": F.max("end").over(passage)})
+        start, end = F.min("start").over(passage), F.max("end").over(passage)
+        spanned = numbered.withColumns({"passage_start": start, "passage_end": end})
         return spanned.where(F.col("passage_end") - F.col("passage_start") >= self.min_words).drop("opens", "passage")
 
 

@@ -52,7 +52,8 @@ def find_personal_data(documents: DataFrame, min_score: float = 0.6, max_example
     base_reaches = F.max(F.when(base, F.col("end"))).over(in_text.orderBy("start"))
     next_base = F.min(F.when(base, F.col("start"))).over(in_text.orderBy(F.desc("start")))
     overlaps = F.coalesce((base_reaches > F.col("start")) | (next_base < F.col("end")), F.lit(False))
-    placed = placed.withColumn("accepted", base | ((F.col("search") == _PROPOSAL) & (F.col("score") >= min_score) & ~overlaps))
+    convincing = (F.col("search") == _PROPOSAL) & (F.col("score") >= min_score)
+    placed = placed.withColumn("accepted", base | (convincing & ~overlaps))
 
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     entry = F.struct("start", rank, F.struct("kind", "start", "end", "score", "base").alias("span"))
@@ -74,8 +75,9 @@ def _candidates(documents: DataFrame, votes: list[Column]) -> DataFrame:
     ]
     found = texts.select("row", "doc_id", F.inline_outer(F.concat(*searches, _matches(_PROPOSAL, proposal))))
 
-    proposed = [F.when(rules.matches(F.col("value"), pattern), kind) for kind, pattern in rules.PROPOSAL_PATTERNS.items()]
-    found = computed_once(found, kind=F.when(F.col("search") == _PROPOSAL, F.coalesce(*proposed)).otherwise(F.col("search")))
+    value = F.col("value")
+    proposed = [F.when(rules.matches(value, pattern), kind) for kind, pattern in rules.PROPOSAL_PATTERNS.items()]
+    found = computed_once(found, kind=F.coalesce(F.nullif("search", F.lit(_PROPOSAL)), *proposed))
     return computed_once(found, valid=rules.is_valid()).select(
         *["row", "doc_id", "search", "number", "gap", "kind", "valid"],
         F.length("value").alias("length"),

@@ -99,7 +99,8 @@ def votes() -> dict[str, Column]:
         return F.arrays_overlap(words, F.split(F.lit(" ".join(gazetteer)), " "))
 
     # A cue may be up to two short words away, as in "call me at".
-    cued = [F.when(kind == name, before.rlike(rf"(?<!\p{{L}})(?:{cues})(?: \p{{L}}{{1,6}}){{0,2}}\P{{L}}*+\z")) for name, cues in CUES.items()]
+    up_to_value = r"(?: \p{L}{1,6}){0,2}\P{L}*+\z"
+    cued = [F.when(kind == name, before.rlike(rf"(?<!\p{{L}})(?:{cues}){up_to_value}")) for name, cues in CUES.items()]
     return {
         "known_format": vote(1, F.coalesce("valid", matches(value, KNOWN_FORMATS))),
         "decoy_format": vote(-1, F.coalesce(~F.col("valid"), matches(value, DECOY_FORMATS))),

@@ -35,14 +35,16 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     encoder = Encoder.load(spark, "word_bpe_49k.json", end_id=1)
     token_store.write_tokens(read_table(spark, data_dir, "documents"), folder, encoder)
-    return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    read_back = token_store.read_tokens(spark, folder)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of those in checked formats."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

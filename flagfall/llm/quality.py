@@ -77,7 +77,7 @@ def sketch(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> Quantile
 def thresholds(
     sketches: QuantileSketches, signals: Sequence[Signal] = SIGNALS, fence: float = 3.0, min_documents: int = 100
 ) -> DataFrame:
-    """``low`` and ``high`` per ``lang``, ``source`` and ``signal``: ``fence`` interquartile ranges beyond the quartiles.
+    """``low`` and ``high`` per language, source and signal, ``fence`` interquartile ranges beyond the quartiles.
 
     A group of fewer than ``min_documents`` takes its language's merged sketch, and if that is too
     small as well, the whole corpus's. ``basis`` says which.

@@ -19,13 +19,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def valid_text() -> Column:
+    """``text`` with any bytes that aren't UTF-8 replaced, since Spark lets them through and Arrow doesn't."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return documents.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
 
 
 def row_key() -> Column:
     """A hash of ``doc_id`` and ``text``, by which findings return to their rows even if ids are null or repeat."""
-    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return F.xxhash64(F.col("doc_id").cast("bigint"), valid_text())
 
 
 def stored(rows: DataFrame) -> DataFrame:

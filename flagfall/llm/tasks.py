@@ -26,7 +26,9 @@ type Columns = Mapping[str, Any]
 _supplied_contexts = weakref.WeakSet()
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with about ``size`` bytes in ``column``. A longer row is never cut."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())

@@ -129,7 +129,9 @@ def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, shard_tokens: int) -> Iterator[Columns]:
+def _write_shards(
+    batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, shard_tokens: int
+) -> Iterator[Columns]:
     storage, root = _locate(folder)
     remaining = chunks(batches)
     for part_shard, opening in enumerate(remaining):

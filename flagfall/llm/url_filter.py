@@ -131,7 +131,8 @@ class PathTemplateFilter:
         unless a two-proportion z-test tells them apart.
         """
         rate = F.try_divide("bad", "labelled")
-        branches = branches.withColumn("pool", F.when(F.col("labelled") >= self.min_labels, F.round(rate * _RATE_STEPS).cast("int")))
+        pool = F.when(F.col("labelled") >= self.min_labels, F.round(rate * _RATE_STEPS).cast("int"))
+        branches = branches.withColumn("pool", pool)
         extremes = [F.min("segment").alias("first"), F.max("segment").alias("last")]
         pools = _totals(branches.where(F.col("pool").isNotNull()), "host", "template", "pool", more=extremes)
 
@@ -143,7 +144,8 @@ class PathTemplateFilter:
         pools = pools.withColumn("merger", F.count_if("apart").over(by_rate))
         merger = Window.partitionBy("host", "template", "merger")
         first, last = F.min("first").over(merger), F.max("last").over(merger)
-        names = pools.select("host", "template", "pool", F.when(first != last, F.format_string("{%s..%s}", first, last)).alias("merged"))
+        merged = F.when(first != last, F.format_string("{%s..%s}", first, last))
+        names = pools.select("host", "template", "pool", merged.alias("merged"))
         named = branches.join(names, ["host", "template", "pool"], "left")
         return named.select("host", "template", "segment", F.coalesce("merged", "segment").alias("branch"))
 

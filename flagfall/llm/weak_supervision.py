@@ -54,7 +54,7 @@ class WeaklySupervisedClassifier:
 
     @classmethod
     def fit(cls, candidates: DataFrame, labelers: Sequence[str], max_examples: int) -> "WeaklySupervisedClassifier":
-        """The driver gets at most ``3 ** len(labelers)`` counts, and ``max_examples`` distinct examples drawn by hash."""
+        """Fit on the at most ``3 ** len(labelers)`` counts, and on ``max_examples`` examples drawn by hash."""
         tallies = sorted(candidates.groupBy("votes").count().collect())
         patterns = np.array([votes for votes, _ in tallies], float).reshape(-1, len(labelers))
         reliabilities = estimate_reliabilities(patterns, np.array([count for _, count in tallies], float))
@@ -68,7 +68,8 @@ class WeaklySupervisedClassifier:
     def probability(self) -> Column:
         by_vote = F.zip_with("votes", _literal(self.vote_weights), lambda vote, weight: vote * weight)
         by_feature = F.transform("features", lambda bucket: _literal(self.feature_weights)[bucket])
-        return 1 / (1 + F.exp(-F.aggregate(F.concat(by_vote, by_feature), F.lit(0.0), lambda total, term: total + term)))
+        log_odds = F.aggregate(F.concat(by_vote, by_feature), F.lit(0.0), lambda total, term: total + term)
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def _regress(votes: np.ndarray, features: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -67,7 +67,8 @@ def test_leaks_equal_the_tiling_of_all_pairs_even_with_a_full_filter(spark, conf
 
 def test_the_plan_marks_the_documents_that_quote_an_item(spark, medium_dir):
     items = corpus.stored_texts(medium_dir, "benchmark").values()
-    quoting = {doc_id for doc_id, text in corpus.stored_texts(medium_dir).items() if any(item in text for item in items)}
+    texts = corpus.stored_texts(medium_dir)
+    quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     marked = {row.doc_id for row in plans.benchmark_leaks(spark, medium_dir).collect() if row.contaminated}
     assert quoting and quoting <= marked and len(marked - quoting) <= 2
 

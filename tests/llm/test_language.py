@@ -26,7 +26,8 @@ def text_in(language: str, n_words: int, seed: int = 0) -> str:
 def identifier(spark) -> LanguageIdentifier:
     rows = [(number, text_in(language, 30, number), language) for number in range(20) for language in SYLLABLES]
     odd = [(None, text_in("up", 1), "up"), (1, None, "void"), (2, "123", "digits"), (3, "unlabelled", None)]
-    return LanguageIdentifier.fit(corpus.with_clashing_columns(documents(spark, rows + odd), "rank"), Training(steps=80))
+    labelled = corpus.with_clashing_columns(documents(spark, rows + odd), "rank")
+    return LanguageIdentifier.fit(labelled, Training(steps=80))
 
 
 def test_backpropagation_matches_finite_differences():
@@ -72,8 +73,10 @@ def test_odd_rows_and_whole_texts(spark, identifier):
     frame = corpus.with_clashing_columns(documents(spark, rows), "lang_pred")
     found = identifier.identify(frame)
     assert identifier.languages == ("down", "up")
-    assert bag(found, "doc_id", "lang_pred") == Counter([(1, "und"), (2, "und"), (3, "und"), (None, "up"), *[(4, "down")] * 2])
-    assert dict(found.select("doc_id", "score").collect()) == pytest.approx({1: 0, 2: 0, 3: 0, None: 1, 4: 0.8}, abs=0.04)
+    expected = [(1, "und"), (2, "und"), (3, "und"), (None, "up"), (4, "down"), (4, "down")]
+    assert bag(found, "doc_id", "lang_pred") == Counter(expected)
+    scores = dict(found.select("doc_id", "score").collect())
+    assert scores == pytest.approx({1: 0, 2: 0, 3: 0, None: 1, 4: 0.8}, abs=0.04)
 
     assert identifier.keep_identified(frame).columns == frame.columns
     assert bag(identifier.keep_identified(frame), "doc_id", "score") == {(None, "mine"): 1, (4, "mine"): 2}

@@ -35,10 +35,11 @@ def brute_force(texts: dict[int, str]) -> Counter:
 
 
 def posts(count: int) -> list[tuple[int, str]]:
-    return [
-        (number, f"Posted by {sentence(number, 1)} on {number} May in the forum\n{sentence(('body', number), 9)}\n\n{number} 7")
-        for number in range(count)
-    ]
+    def post(number: int) -> str:
+        heading = f"Posted by {sentence(number, 1)} on {number} May in the forum"
+        return f"{heading}\n{sentence(('body', number), 9)}\n\n{number} 7"
+
+    return [(number, post(number)) for number in range(count)]
 
 
 def test_the_plan_equals_a_sequential_version(spark, medium_dir):

@@ -41,7 +41,8 @@ def sequence_lengths(pieces) -> list[int]:
 
 def topical_texts(topics: int, count: int) -> list[str]:
     rng = random.Random(2)
-    return [" ".join(rng.choices([*prose(number % topics, 25), "the", "of"], k=rng.randint(10, 40))) for number in range(count)]
+    vocabularies = [[*prose(topic, 25), "the", "of"] for topic in range(topics)]
+    return [" ".join(rng.choices(vocabularies[number % topics], k=rng.randint(10, 40))) for number in range(count)]
 
 
 def test_the_plan_holds_every_id_once_in_full_sequences(spark, small_dir, ids_of):
@@ -76,7 +77,8 @@ def test_neighbours_come_in_the_order_of_their_bm25_scores(spark):
     index.use(0)
     index.use(3)
     found = dict(index.neighbours(0, query_terms=100))
-    assert found == pytest.approx({other: score(other) for other in range(30) if other not in (0, 3) and score(other)}, rel=1e-5)
+    expected = {other: score(other) for other in range(30) if other not in (0, 3) and score(other)}
+    assert found == pytest.approx(expected, rel=1e-5)
     assert list(found.values()) == sorted(found.values(), reverse=True)
 
 
@@ -93,13 +95,15 @@ def test_odd_rows_are_all_packed_across_shards(spark, encoder, ids_of):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "?!"), (4, sentence("long", 60_000)), (5, "naïve 😀"), (5, "other")]
     rows += [(6, "the very same text")] * 40
     packer = RetrievalPacker(encoder, window=64, shard_bytes=100_000)
-    pieces = packer.pack(corpus.with_clashing_columns(documents(spark, rows), "ids")).orderBy("sequence_id", "offset").collect()
+    packed = packer.pack(corpus.with_clashing_columns(documents(spark, rows), "ids"))
+    pieces = packed.orderBy("sequence_id", "offset").collect()
     rebuilt = []
     for piece in pieces:
         if piece.start == 0:
             rebuilt.append((piece.doc_id, []))
         rebuilt[-1][1].extend(np.frombuffer(piece.ids, "<u4").tolist())
-    assert Counter((doc_id, tuple(ids)) for doc_id, ids in rebuilt) == Counter((doc_id, ids_of(text)) for doc_id, text in rows)
+    expected = Counter((doc_id, ids_of(text)) for doc_id, text in rows)
+    assert Counter((doc_id, tuple(ids)) for doc_id, ids in rebuilt) == expected
     assert max(sequence_lengths(pieces)) == 64
 
 

@@ -22,7 +22,8 @@ def digits_of(value: str) -> list[int]:
 
 def is_card(value: str) -> bool:
     digits = digits_of(value)[::-1]
-    return 14 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
+    doubled = [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]
+    return 14 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -45,7 +46,8 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_base_spans_equal_those_of_plain_patterns(spark):
     rng = random.Random(5)
-    pieces = [*"0123456789", *".. --@@+()aé😀\n\x00", "255", "256", "007", "1.2.3", "4111 1111 1111 1111", "+1 555 010", "x.org"]
+    pieces = [*"0123456789", *".. --@@+()aé😀\n\x00"]
+    pieces += ["255", "256", "007", "1.2.3", "4111 1111 1111 1111", "+1 555 010", "x.org"]
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(1500)] + ["a@b.c+d@e.f_g@h.i", "1.2.3.4.5.6.7.8"]
     found = dict(find_personal_data(documents(spark, enumerate(texts))).collect())
     expected = [base_spans(text) for text in texts]
@@ -64,14 +66,18 @@ def test_the_plan_digests_the_base_spans_and_adds_only_secrets(spark, medium_dir
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in expected) for kind in PLAIN_RULES]
         assert [span for span in row.spans.split(",") if span and not span.startswith("secret")] == expected
-        assert "secret" in row.spans or not re.search(r'(password=|token = ")[0-9a-f]{18}|AKIA\w{16}\b', texts[row.doc_id])
+        has_secret = re.search(r'(password=|token = ")[0-9a-f]{18}|AKIA\w{16}\b', texts[row.doc_id])
+        assert "secret" in row.spans or not has_secret
 
 
 def test_the_labelers_tell_personal_proposals_from_others(spark):
     cases = {
         "😀 Dear Maria Schmidt, welcome": [("name", "Maria Schmidt")],
         "she lives at 221 Baker Street now": [("address", "221 Baker Street")],
-        "my ssn is 123-45-6789, call me at (555) 010-4477": [("identifier", "123-45-6789"), ("identifier", "(555) 010-4477")],
+        "my ssn is 123-45-6789, call me at (555) 010-4477": [
+            ("identifier", "123-45-6789"),
+            ("identifier", "(555) 010-4477"),
+        ],
         "password=hunter2hunter2": [("secret", "hunter2hunter2")],
         "call +1 (555) 010-4477 today": [("phone", "+1 (555) 010-4477")],
         "under the General Public License": [],
@@ -79,7 +85,7 @@ def test_the_labelers_tell_personal_proposals_from_others(spark):
         "card 4111 1111 1111 1112 and Blue Mountain": [],
     }
     found = dict(find_personal_data(documents(spark, enumerate(cases))).collect())
-    spans = {text: [(span.kind, text[span.start : span.end]) for span in found[doc_id]] for doc_id, text in enumerate(cases)}
+    spans = {text: [(kind, text[start:end]) for kind, start, end, *_ in found[row]] for row, text in enumerate(cases)}
     assert spans == cases
 
 

@@ -31,7 +31,8 @@ def test_counts_of_odd_rows_equal_plain_ones(spark):
     rows = [(number, "".join(rng.choices(pieces, k=rng.randint(0, 150)))) for number in range(300)]
     for own in (42, 41):
         rows.append((own, " ".join(prose("twice", 9) + prose("once", own) + prose("twice", 9))))
-    rows += [(None, None), (1, ""), (1, ""), (2, sentence(1, 19)), (3, sentence(1, 20)), (4, sentence(1, 100_000) + "x" * 10**6)]
+    rows += [(None, None), (1, ""), (1, ""), (2, sentence(1, 19)), (3, sentence(1, 20))]
+    rows += [(4, sentence(1, 100_000) + "x" * 10**6)]
     judged = quality.judge_quality(corpus.with_clashing_columns(documents(spark, rows), "n_words"))
     assert bag(judged, *BASE_COLUMNS) == Counter(brute_force(*row) for row in rows)
     assert judged.where("base_failed AND kept").isEmpty()

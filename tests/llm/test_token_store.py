@@ -88,7 +88,8 @@ def test_odd_rows_make_a_round_trip_through_several_shards(spark, encoder, tmp_p
     rows = [(None, "no id"), (-(2**63), None), (0, ""), (4, "twice"), (4, "twice")]
     rows += [(10 + number, "long words, " * 50_000) for number in range(8)] + [(2**63 - 1, "naïve 😀")]
     folder = str(tmp_path / "token store")
-    manifest = write_tokens(corpus.with_clashing_columns(documents(spark, rows[::-1])), folder, encoder, shard_tokens=1000)
+    frame = corpus.with_clashing_columns(documents(spark, rows[::-1]))
+    manifest = write_tokens(frame, folder, encoder, shard_tokens=1000)
     found = read_tokens(spark, folder).orderBy("start").collect()
     expected = expected_ids(text for _, text in rows)
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]

@@ -30,16 +30,19 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rows = corpus.with_clashing_columns(pages(spark, [(url, None) for url in [*cases, *cases]]), "host", "template", "shape")
+    twice = pages(spark, [(url, None) for url in [*cases, *cases]])
+    rows = corpus.with_clashing_columns(twice, "host", "template", "shape")
     judged = PathTemplateFilter(plans.URL_RULES, depth=2).judge(rows, F.col("bad"))
     assert not re.search("Python|Pandas|Arrow", physical_plan(judged))
-    assert bag(judged, "url", "host", "path", "rule", "verdict", "shape") == {(url, *result, "mine"): 2 for url, result in cases.items()}
+    expected = {(url, *result, "mine"): 2 for url, result in cases.items()}
+    assert bag(judged, "url", "host", "path", "rule", "verdict", "shape") == expected
 
 
 def test_similar_branches_merge_and_decide_for_unlabelled_pages(spark):
     def section(host: str, name: str, bad: int, good: int):
         labels = [True] * bad + [False] * good + [None] * 3
-        return [(f"http://{host}/{name}/{sentence((name, number), 1)}/{number}", label) for number, label in enumerate(labels)]
+        urls = [f"http://{host}/{name}/{sentence((name, number), 1)}/{number}" for number in range(len(labels))]
+        return list(zip(urls, labels))
 
     rows = section("a.net", "tag", 10, 0) + section("a.net", "search", 9, 1) + section("a.net", "news", 1, 19)
     rows += section("a.net", "help", 2, 0) + section("b.net", "tag", 0, 10) + [("http://a.net/tag/kept/1", None)]
@@ -59,8 +62,9 @@ def test_similar_branches_merge_and_decide_for_unlabelled_pages(spark):
 
 def test_junk_pages_are_short_or_full_of_symbols(spark):
     body = sentence(1, 60)
-    cases = {f"<p>{body}</p>": False, f"<script>{body}</script><p>hi": True, body.replace(" ", "$$$ "): True, None: None}
-    labelled = small_frame(spark, [{"html": html} for html in cases], "html string").select("html", is_junk_page(F.col("html")))
+    cases = {f"<p>{body}</p>": False, f"<script>{body}</script>hi": True, body.replace(" ", "$$$ "): True, None: None}
+    frame = small_frame(spark, [{"html": html} for html in cases], "html string")
+    labelled = frame.select("html", is_junk_page(F.col("html")))
     assert dict(labelled.collect()) == cases
 
 
