@@ -1,7 +1,6 @@
 """The checks that run between loading the data and training on it."""
 
 from collections.abc import Collection, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +11,7 @@ from flagfall.operators import profiling, schema_drift
 from flagfall.operators.cleaning import with_target
 from flagfall.sources import files
 from flagfall.sources.landing import Landing
+from flagfall.sources.scratch import materialize
 from flagfall.sources.warehouse import Warehouse
 
 GAPS_REPORT = "schema_gaps"
@@ -56,15 +56,21 @@ def require_last_audit_passed(warehouse: Warehouse) -> None:
 def audit_feature_table(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     """Report the target's distribution, outlier examples and orphans, and return the ``audit_counts``.
 
-    Each report reads only the few columns it needs, which costs less than caching the table.
+    Three of the reports share one grouped pass. The quantiles and the examples read only the few columns
+    they need, which costs less than caching the table.
     """
     trips = with_target(features)
-    reports = {
-        "feature_table_audit": profiling.audit_counts(features),
-        "target_summary": profiling.target_summary(trips),
-        "target_histogram": profiling.target_histogram(trips),
-        "outlier_examples": profiling.outlier_examples(trips),
-        "orphans_by_month": profiling.orphans_by_month(trips),
-    }
-    counts, *_ = concurrently(warehouse.spark, *[partial(warehouse.report, *report) for report in reports.items()])
+
+    def count() -> DataFrame:
+        cells = materialize(profiling.audit_cells(features))
+        warehouse.report("target_histogram", profiling.target_histogram(cells, weight="row_count"))
+        warehouse.report("orphans_by_month", profiling.orphans_by_month(cells, weight="row_count"))
+        return warehouse.report("feature_table_audit", profiling.audit_counts(cells))
+
+    counts, *_ = concurrently(
+        warehouse.spark,
+        count,
+        lambda: warehouse.report("target_summary", profiling.target_summary(trips)),
+        lambda: warehouse.report("outlier_examples", profiling.outlier_examples(trips)),
+    )
     return counts

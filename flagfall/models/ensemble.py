@@ -22,6 +22,12 @@ MAX_NODES = 2_000_000
 
 # How many (tree, row) positions are advanced at once: few enough to stay in the CPU's cache.
 BLOCK_POSITIONS = 16_384
+BLOCK_ROWS = 512
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Indexing without the bounds check, which would cost as much as the lookup."""
+    return values.take(places, mode="clip")
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,16 +86,16 @@ class TreeEnsemble:
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """One prediction per row of a matrix whose columns follow ``feature_names``."""
         predictions = np.full(len(inputs), self.base_score)
-        block_rows = max(1, BLOCK_POSITIONS // max(1, len(self.roots)))
-        for start in range(0, len(inputs), block_rows):
-            block = inputs[start : start + block_rows]
-            values = block.ravel()
-            row_start = np.arange(len(block))[:, None] * block.shape[1]
-            node = np.tile(self.roots, (len(block), 1))
-            for _ in range(self.depth):
-                goes_left = values[row_start + self.feature[node]] < self.threshold[node]
-                node = self.children[2 * node + goes_left]
-            predictions[start : start + block_rows] += self.leaf_value[node].sum(axis=1)
+        for start in range(0, len(inputs), BLOCK_ROWS):
+            block = inputs[start : start + BLOCK_ROWS]
+            values, row_start = block.ravel(), np.arange(len(block)) * block.shape[1]
+            block_trees = BLOCK_POSITIONS // len(block)
+            for first in range(0, len(self.roots), block_trees):
+                node = self.roots[first : first + block_trees, None]
+                for _ in range(self.depth):
+                    goes_left = _at(values, row_start + _at(self.feature, node)) < _at(self.threshold, node)
+                    node = _at(self.children, node + node + goes_left)
+                predictions[start : start + BLOCK_ROWS] += _at(self.leaf_value, node).sum(axis=0)
         return predictions
 
     def prediction(self, supply: Callable[[str], Column | None]) -> Column:

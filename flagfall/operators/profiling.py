@@ -1,6 +1,6 @@
 """A look at the stored trips before a model is trained on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import has_source_month, source_month_label
@@ -40,6 +40,7 @@ AUDIT_CHECKS = {
 # The fees whose columns some months' files lack.
 FEES = {"congestion": "congestion_surcharge", "airport": "airport_fee", "cbd": "cbd_congestion_fee"}
 
+BUCKET_DOLLARS = 5.0
 TARGET_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 
 # An approximate quantile of n values is at most n / QUANTILE_ACCURACY positions off.
@@ -52,23 +53,31 @@ def latest_month(rows: DataFrame) -> Month | None:
     return Month(*newest) if newest and newest[0] is not None else None
 
 
-def audit_counts(features: DataFrame) -> DataFrame:
-    """The rows per source month and all ``AUDIT_CHECKS``, from one pass over the feature table."""
+def audit_cells(features: DataFrame) -> DataFrame:
+    """The ``row_count`` and ``AUDIT_CHECKS`` of the groups of trips that the audit's reports tell apart.
+
+    Those are by source month, by target bucket and, for orphans, by pickup month. One pass over the feature
+    table therefore serves ``audit_counts``, ``target_histogram`` and ``orphans_by_month``.
+    """
     checks = ", ".join(
         f"named_struct('check_name', '{check}', 'subject', '{subject}', 'row_count', count_if({rule}))"
         for (check, subject), rule in AUDIT_CHECKS.items()
     )
-    per_month = with_target(features).groupBy(*SOURCE_MONTH).agg(
-        F.count("*").alias("row_count"), F.expr(f"array({checks}) AS checks")
-    )
+    orphan_month = F.when(~has_source_month(), F.trunc(PICKUP_TIME, "month")).alias(PICKUP_TIME)
+    cells = with_target(features).groupBy(*SOURCE_MONTH, _target_bucket().alias(TARGET), orphan_month)
+    return cells.agg(F.count("*").alias("row_count"), F.expr(f"array({checks}) AS checks"))
+
+
+def audit_counts(cells: DataFrame) -> DataFrame:
+    """The rows per source month and the totals of all ``AUDIT_CHECKS``, from ``audit_cells``."""
     own_volume = F.struct(F.lit("month").alias("check_name"), source_month_label().alias("subject"), "row_count")
     zeros = small_frame(
-        features.sparkSession,
+        cells.sparkSession,
         [{"check_name": check, "subject": subject, "row_count": 0} for check, subject in AUDIT_CHECKS],
         "check_name string, subject string, row_count bigint",
     )
     return (
-        per_month.select(F.inline(F.array_append("checks", own_volume)))
+        cells.select(F.inline(F.array_append("checks", own_volume)))
         .unionByName(zeros)
         .groupBy("check_name", "subject")
         .agg(F.sum("row_count").alias("row_count"))
@@ -101,18 +110,24 @@ def target_summary(trips: DataFrame) -> DataFrame:
     return summary.selectExpr("target_count", "min_target", *quantiles, "max_target")
 
 
-def target_histogram(trips: DataFrame, width: float = 5.0) -> DataFrame:
-    """Trips per nearest multiple of ``width`` dollars. Those without a target form a null bucket."""
-    bucket = (round_half_away(F.col(TARGET) / width) * width).alias("target_bucket")
-    return trips.groupBy(bucket).agg(F.count("*").alias("trip_count"))
+def _target_bucket() -> Column:
+    return round_half_away(F.col(TARGET) / BUCKET_DOLLARS) * BUCKET_DOLLARS
+
+
+def target_histogram(trips: DataFrame, weight: str | None = None) -> DataFrame:
+    """Trips per nearest multiple of ``BUCKET_DOLLARS``. Those without a target form a null bucket.
+
+    Each row is one trip, or as many as its ``weight`` column says.
+    """
+    return trips.groupBy(_target_bucket().alias("target_bucket")).agg(F.sum(weight or F.lit(1)).alias("trip_count"))
 
 
-def orphans_by_month(trips: DataFrame, count: int = 20) -> DataFrame:
-    """The pickup months with the most rows that have no source month."""
+def orphans_by_month(trips: DataFrame, count: int = 20, weight: str | None = None) -> DataFrame:
+    """The pickup months with the most rows, or the most ``weight``, that have no source month."""
     per_month = (
         trips.where(~has_source_month())
         .groupBy(F.year(PICKUP_TIME).alias("pickup_year"), F.month(PICKUP_TIME).alias("pickup_month"))
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum(weight or F.lit(1)).alias("row_count"))
     )
     return top(per_month, count, F.desc("row_count"), "pickup_year", "pickup_month")
 

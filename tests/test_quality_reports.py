@@ -120,3 +120,9 @@ def test_drift_compares_with_the_nearest_earlier_month_that_has_rows(spark):
     assert found["trip_distance"] == ["2025-01", 0.75, 2]
     assert found["season"] == ["2025-01", 1.0, 1]
     assert found["pickup_day_of_week"] == ["2025-01", pytest.approx(0), 0]
+
+
+def test_the_audits_shared_pass_gives_the_same_reports_as_the_trips(spark, warehouse, odd_dir):
+    audits.audit_feature_table(warehouse, plans.trip_features(spark, odd_dir))
+    for plan in (plans.target_histogram, plans.orphans_by_month):
+        assert rows(spark.read.parquet(warehouse.path("reports", plan.__name__))) == rows(plan(spark, odd_dir))
