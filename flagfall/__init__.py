@@ -3,7 +3,7 @@
 ``functions`` builds column expressions, ``operators`` turns DataFrames into DataFrames, ``models``
 fits and applies fare and demand models, and ``sources`` reads and writes storage. ``jobs`` and
 ``streaming`` combine them into the work that runs on a schedule, and ``plans`` runs each analysis
-over a folder of input tables.
+over a folder of input tables. ``llm`` stands apart and prepares text corpora.
 """
 
 __version__ = "0.1.0"
