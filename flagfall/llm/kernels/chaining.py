@@ -57,10 +57,12 @@ def minimizers(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
         picked[shift : shift + windows] |= hashes[shift : shift + windows] == least
     picked = np.flatnonzero(picked)
     hashes, texts, firsts = hashes[picked], texts[picked], firsts[picked]
-    # One word over and over ties at every position. Every ``width``-th tie and the last cover the run.
-    opens_run = starts_run(hashes) | (np.diff(firsts, prepend=-2) > 1)
-    into_run = firsts - np.maximum.accumulate(firsts * opens_run)
-    kept = (into_run % width == 0) | np.roll(opens_run, -1)
+    # A short phrase said over and over ties once per period. Of such a run, the k-mers that just touch
+    # each other and the last one cover the same words.
+    periods, numbers = np.diff(firsts, prepend=-width), np.arange(len(firsts))
+    opens_run = starts_run(hashes) | starts_run(periods)
+    into_run = numbers - np.maximum.accumulate(numbers * opens_run)
+    kept = (into_run % np.maximum(width // periods, 1) == 0) | np.roll(opens_run, -1)
     return hashes[kept], texts[kept], (firsts - words.offsets[texts])[kept]
 
 

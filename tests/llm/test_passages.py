@@ -1,11 +1,14 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flagfall.llm import plans
-from flagfall.llm.kernels.chaining import Match, chain_scores, edit_distance
+from flagfall.llm.kernels.chaining import Match, chain_scores, edit_distance, minimizers
+from flagfall.llm.kernels.words import Words
 from flagfall.llm.passages import PassageFinder
 from flagfall.operators.relational import BROADCAST_LIMIT_SETTING
 from tests.llm import corpus
@@ -48,6 +51,13 @@ def test_wavefronts_find_the_edit_distance(ours, theirs, limit):
     assert edit_distance(ours, theirs, limit) == (row[-1] if row[-1] <= limit else None)
 
 
+@pytest.mark.parametrize("period", range(1, 10))
+def test_a_repeated_phrase_has_few_seeds_that_still_touch(period):
+    _, _, positions = minimizers(Words.split(pa.array([" ".join((prose(period, period) * 600)[:600])])), 8)
+    assert len(positions) <= 600 / 3.5
+    assert np.diff([-1, *positions, 593]).max() <= 8
+
+
 def test_the_plan_cuts_every_exact_repeat_and_little_else(spark, medium_dir):
     texts = corpus.stored_texts(medium_dir)
     required, plausible = repeated_words(texts, 50), repeated_words(texts, 5)
