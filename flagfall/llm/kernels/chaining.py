@@ -42,27 +42,28 @@ class Alignment(NamedTuple):
 
 
 def minimizers(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k-mers of ``width`` words with the least hash among ``width`` consecutive ones: hash, text and position.
+    """The k-mers of ``width`` words with the least hash among ``width - 1`` consecutive ones: hash, text and position.
 
-    Equal passages pick equal k-mers, and the picked ones touch or overlap.
+    Equal passages pick equal k-mers, and each picked one overlaps the next.
     """
     hashes, texts, firsts = words.grams(width)
-    windows = max(len(hashes) - width + 1, 0)
+    stride = width - 1
+    windows = max(len(hashes) - stride + 1, 0)
     least = hashes[:windows].copy()
-    for shift in range(1, width):
+    for shift in range(1, stride):
         np.minimum(least, hashes[shift : shift + windows], out=least)
-    least[texts[:windows] != texts[width - 1 :]] = 0
+    least[texts[:windows] != texts[stride - 1 :]] = 0
     picked = np.zeros(len(hashes), bool)
-    for shift in range(width):
+    for shift in range(stride):
         picked[shift : shift + windows] |= hashes[shift : shift + windows] == least
     picked = np.flatnonzero(picked)
     hashes, texts, firsts = hashes[picked], texts[picked], firsts[picked]
-    # A short phrase said over and over ties once per period. Of such a run, the k-mers that just touch
+    # A short phrase said over and over ties once per period. Of such a run, the k-mers that just overlap
     # each other and the last one cover the same words.
     periods, numbers = np.diff(firsts, prepend=-width), np.arange(len(firsts))
     opens_run = starts_run(hashes) | starts_run(periods)
     into_run = numbers - np.maximum.accumulate(numbers * opens_run)
-    kept = (into_run % np.maximum(width // periods, 1) == 0) | np.roll(opens_run, -1)
+    kept = (into_run % np.maximum(stride // periods, 1) == 0) | np.roll(opens_run, -1)
     return hashes[kept], texts[kept], (firsts - words.offsets[texts])[kept]
 
 
@@ -140,7 +141,8 @@ def align(chain: Sequence[Match], words: np.ndarray, source: np.ndarray, min_ide
     first, last, edits = chain[0], chain[0], 0
     for match in chain[1:]:
         allowed = min(int((1 - min_identity) * (match.end - first.start) + 1e-9) - edits, _MAX_GAP_EDITS)
-        needed = edit_distance(words[last.end : match.start].tolist(), source[last.source_end : match.source_start].tolist(), allowed)
+        our_gap, their_gap = words[last.end : match.start], source[last.source_end : match.source_start]
+        needed = edit_distance(our_gap.tolist(), their_gap.tolist(), allowed)
         if needed is None:
             yield extended(first, last, edits)
             first, edits = match, 0

@@ -4,7 +4,7 @@
    corpus, so a passage that a million documents share gives a million matches, not their pairs.
 2. A document's matches with each source are chained in order, with a cost for gaps.
 3. Each chain is aligned word by word with its source, which bridges edits and finds the true ends.
-4. Where alignments cover enough consecutive words, that passage is cut. They may have different sources,
+4. Where overlapping alignments cover enough words, that passage is cut. They may have different sources,
    since parts of a passage may have appeared before the whole.
 
 Texts aren't shuffled for this; the hashed words of the documents that have chains are.
@@ -44,7 +44,7 @@ class PassageFinder:
     min_identity: float = 0.8
     """The least share of an alignment's words that need no edit."""
     seed_words: int = 8
-    """Any unedited run of twice as many words, less one, is sure to have a seed."""
+    """Any unedited run of twice as many words, less two, is sure to have a seed."""
     gap_cost: float = 0.1
     max_gap: int = 40
     """The most words of the document between two matches of a chain."""
@@ -159,10 +159,10 @@ class PassageFinder:
             yield dict(zip((*_SPAN_NAMES, "edits"), zip(*rows)))
 
     def _in_passages(self, alignments: DataFrame) -> DataFrame:
-        """The alignments that, with those they touch or overlap, cover at least ``min_words``."""
+        """The alignments that, with those they overlap, cover at least ``min_words``."""
         in_order = Window.partitionBy("doc_id").orderBy("start", "end")
         reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = alignments.repartition("doc_id").distinct().withColumn("opens", F.col("start") > reached)
+        marked = alignments.repartition("doc_id").distinct().withColumn("opens", F.col("start") >= reached)
         numbered = marked.withColumn("passage", F.count_if("opens").over(in_order))
         passage = Window.partitionBy("doc_id", "passage")
         start, end = F.min("start").over(passage), F.max("end").over(passage)

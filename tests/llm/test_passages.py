@@ -52,10 +52,10 @@ def test_wavefronts_find_the_edit_distance(ours, theirs, limit):
 
 
 @pytest.mark.parametrize("period", range(1, 10))
-def test_a_repeated_phrase_has_few_seeds_that_still_touch(period):
+def test_a_repeated_phrase_has_few_seeds_that_still_overlap(period):
     _, _, positions = minimizers(Words.split(pa.array([" ".join((prose(period, period) * 600)[:600])])), 8)
-    assert len(positions) <= 600 / 3.5
-    assert np.diff([-1, *positions, 593]).max() <= 8
+    assert len(positions) <= 600 / 3
+    assert np.diff([-1, *positions, 593]).max() < 8
 
 
 def test_the_plan_cuts_every_exact_repeat_and_little_else(spark, medium_dir):
@@ -87,6 +87,11 @@ def test_a_passage_is_found_although_its_parts_appeared_earlier(spark):
     assert cut.where("doc_id = 3").select("passages", "source_ids").collect() == [([(9, 69)], [0, 1])]
 
 
+def test_short_quotations_that_merely_follow_each_other_are_no_passage(spark):
+    texts = [sentence(1, 30), sentence(2, 30), f"{sentence(1, 30)} {sentence(2, 30)}"]
+    assert PassageFinder().alignments(documents(spark, enumerate(texts))).isEmpty()
+
+
 def test_the_shortest_passage_and_odd_rows(spark):
     fifty, long = prose("fifty", 50), sentence("long", 100_000)
     whole, shorter = " ".join(fifty), " ".join(fifty[1:])
