@@ -54,7 +54,7 @@ def process_month(
     They are looked for in the month's raw folder, or else at the keys of files or folders in ``locations``.
     A month with an unreadable file or without records is an error, raised before anything is written.
     """
-    landed = landing.survey(dict.fromkeys(locations, month) or landing.month_locations(RAW_AREA, [month]))
+    landed = landing.summarize(dict.fromkeys(locations, month) or landing.month_locations(RAW_AREA, [month]))
     _check_usable(month, landed)
     _ingest(warehouse, landing.read(landed), load_zone_lookup(warehouse, zone_csv), [month])
     return warehouse.features.read_months([month])
@@ -77,7 +77,7 @@ def process_folders(
     in_folder = defaultdict(list)
     usable = {}
     errors = {}
-    for group in landing.survey(landing.month_locations(area, months)):
+    for group in landing.summarize(landing.month_locations(area, months)):
         in_folder[group.month].append(group)
     for month in months:
         try:
@@ -103,7 +103,7 @@ def process_folders(
 
 def store_clean_months(table: MonthTable, landing: Landing, area: str, months: Sequence[Month]) -> None:
     """Replace months of a table of clean trips from their files. New columns join the table."""
-    if landed := landing.survey(landing.month_locations(area, months)):
+    if landed := landing.summarize(landing.month_locations(area, months)):
         table.replace_months(clean(with_source_month(landing.read(landed))), {group.month for group in landed})
 
 
@@ -114,7 +114,7 @@ def load_deliveries(
 
     Rows from other files stay. A call that failed is repaired by repeating it with the same ``token``.
     """
-    landed = landing.survey(deliveries)
+    landed = landing.summarize(deliveries)
     _check_readable(landed)
     if landed:
         features = feature_rows(with_source_month(landing.read(landed)), zones)

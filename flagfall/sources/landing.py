@@ -80,7 +80,7 @@ class Landing:
         """The ``source_key`` of every Parquet file."""
         return footers.parquet_uris(self.spark, [f"{self.root}/{area}"]).select(self._key_of_listed_file())
 
-    def survey(self, locations: Mapping[str, Month]) -> list[LandedFiles]:
+    def summarize(self, locations: Mapping[str, Month]) -> list[LandedFiles]:
         """Sum up the files at some keys of files or folders, leaving out those that name another month.
 
         Nothing else in the bucket is listed. Single files are named only where a location mixes schemas.

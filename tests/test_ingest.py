@@ -51,7 +51,7 @@ def test_one_months_run_lists_and_registers_no_other_month(spark, warehouse, lan
 
 def test_files_with_one_schema_are_summed_up_and_read_by_their_folder(landing, bucket):
     land(bucket, [trip(source_key=key_of("2025-01", suffix=f"_{number}")) for number in range(5)])
-    (landed,) = landing.survey(landing.month_locations("raw", [JANUARY]))
+    (landed,) = landing.summarize(landing.month_locations("raw", [JANUARY]))
     assert (landed.month, landed.row_count, landed.paths) == (JANUARY, 5, [f"{bucket}/raw/year=2025/month=01"])
 
 
