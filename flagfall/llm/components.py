@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import lookup, stored
+from flagfall.llm.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,12 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = stored(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges)).distinct())
+        edges = stored(_large_star(_small_star(edges)).distinct())
     return edges.toDF("doc_id", "root")
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return lookup(edges.groupBy("high").agg(F.min("low")).toDF(key, "smallest"))
+    # As an aggregate, the key is shuffled again for the join, which lets adaptive execution split a hub.
+    return edges.groupBy("high").agg(F.min("high").alias("node"), F.min("low")).drop("high").toDF(key, "smallest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -63,9 +63,10 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
 
     The ids alone are searched for repeats, so that texts are regrouped only for the ids that have any.
     """
-    repeated = lookup(documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
-    if repeated.isEmpty():
+    repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    if not repeated.count():
         return documents
+    repeated = lookup(repeated)
     greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string"))).alias("row")
     merged = documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest).select("row.*")
     return documents.limit(0).unionByName(merged).unionByName(documents.join(repeated, "doc_id", "left_anti"))
