@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.kernels.arrays import GOLDEN_RATIO, count_between, starts_run
 from flagfall.llm.kernels.words import Words, hash_spans, in_range
 from flagfall.llm.quantile_sketch import QuantileSketches
-from flagfall.llm.tables import attach, stored
+from flagfall.llm.tables import attach, row_key, stored, valid_text, without
 from flagfall.llm.tasks import Columns, with_text_columns
 
 MIN_WORDS = 20
@@ -52,7 +52,7 @@ SIGNALS = (
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Every row's ``doc_id``, ``lang`` and ``source``, with the counts of its whole text and ``base_failed``.
+    """Every row's ``key``, ``doc_id``, ``lang`` and ``source``, with its whole text's counts and ``base_failed``.
 
     Words lie between ASCII white space, and a null text has none. ``word_chars`` counts their code
     points, ``n_symbols`` the characters ``#*$%&|<>`` and ``n_capitals`` A to Z. ``n_dup_lines`` counts the
@@ -60,7 +60,8 @@ def measure(documents: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words in runs of eight that the text has twice or more.
     ``base_failed`` holds for fewer than 20 words, or over 30% repeated ones.
     """
-    rows = documents.select("doc_id", *[F.col(name).cast("string") for name in ("lang", "source", "text")])
+    group = [F.col(name).cast("string") for name in ("lang", "source")]
+    rows = documents.select(row_key().alias("key"), "doc_id", *group, valid_text().alias("text"))
     counted = with_text_columns(rows, _count, ", ".join(f"{name} bigint" for name in COUNTS), keep_text=False)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
@@ -136,6 +137,11 @@ def judge_quality(
     return apply_thresholds(measured, thresholds(sketch(measured, signals), signals, fence, min_documents), signals)
 
 
+def keep_good(documents: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that are ``kept`` in ``judged``."""
+    return without(documents, row_key(), judged.where(~F.col("kept")).select("key").distinct())
+
+
 def _count(texts: pa.Array) -> Columns:
     words = Words.split(texts, lower=False)
     data = words.data

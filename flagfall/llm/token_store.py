@@ -10,7 +10,8 @@ A store is a folder of shards and a Parquet ``manifest`` that lists them in orde
     ``doc_id`` values. A boundary takes about 12 bits for documents of a thousand ids, instead of 64.
 
 Every task attempt writes under fresh names, and only the attempt that Spark commits gets into the
-manifest. A lost or repeated task therefore leaves at worst files that nobody reads.
+manifest. A lost or repeated task therefore leaves at worst files that nobody reads. The tasks open the
+shards with PyArrow, so the folder must be on storage that it can reach, such as S3, HDFS or a shared mount.
 """
 
 import struct

@@ -70,6 +70,8 @@ def test_thresholds_follow_the_language_and_source(spark):
         4: ["symbols"],
         5: ["capitals"],
     }
+    kept = quality.keep_good(corpus.with_clashing_columns(documents(spark, rows)), judged)
+    assert bag(kept, "doc_id", "key") == {(0, "mine"): 114}
 
 
 def test_the_plan_agrees_with_labels_that_it_never_saw(spark, medium_dir):
