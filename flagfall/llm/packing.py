@@ -36,6 +36,8 @@ PIECES = (
 
 _BUCKETS_PER_ROW = 1 << 12
 _PIECES_PER_BATCH = 1024
+# A routing term is salted until it can't draw more than one in so many of a shard's documents.
+_ROUTES_PER_SHARD = 32
 # What a document adds to a shard besides its text, so that very short ones don't come by the million.
 _DOCUMENT_BYTES = 512
 
@@ -96,8 +98,7 @@ class RetrievalPacker:
 
         schema = "doc_id bigint, key bigint, route int, route_documents float, ids binary, terms binary, counts binary"
         prepared = map_texts(texts.withColumn("key", row_key()), partial(self._prepare, statistics=shared), schema)
-        # A term that might draw more than an eighth of a shard is spread over several.
-        salts = F.ceil(F.col("route_documents") * (8 * n_shards / max(statistics.n_documents, 1)))
+        salts = F.ceil(F.col("route_documents") * (_ROUTES_PER_SHARD * n_shards / max(statistics.n_documents, 1)))
         sharded = prepared.repartition(n_shards, "route", F.pmod("key", salts)).sortWithinPartitions("doc_id", "key")
         sharded = sharded.select("doc_id", "ids", "terms", "counts", F.spark_partition_id().alias("part"))
         return map_partitions(sharded, partial(self._pack_partition, statistics=shared), PIECES)
