@@ -71,16 +71,18 @@ class LineTemplates:
         """
         lines = id_and_text(documents).withColumn("key", row_key())
         lines = lines.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        lines = computed_once(lines, tokens=F.regexp_extract_all("line", F.lit(r"\S+"), 0)).where(F.size("tokens") > 0)
+        tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
         leading = [_masked(F.get("tokens", place)) for place in range(self.leading_tokens)]
-        lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), *leading))
+        lines = computed_once(lines, tokens=tokens).where(F.size("tokens") > 0)
+        lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), *leading)).drop("tokens")
         busy = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents).select("leaf")
 
         # A line of numbers alone, such as a table row, would match every other one of its length.
         has_fields = F.col("line").rlike("[0-9]") & F.exists("tokens", lambda token: ~token.rlike("[0-9]"))
         masked = F.when(has_fields, F.transform("tokens", _masked)).otherwise(F.col("tokens"))
-        lines = lines.join(lookup(busy), "leaf", "left_semi").withColumn("tokens", masked).drop("line")
-        lines = stored(lines.withColumn("shape", F.xxhash64("tokens")))
+        lines = computed_once(lines.join(lookup(busy), "leaf", "left_semi"), tokens=tokens)
+        lines = lines.withColumn("line", F.array_join(masked, " ")).drop("tokens")
+        lines = stored(lines.withColumn("shape", F.xxhash64("line")))
         return lines, lookup(self._generalise(lines))
 
     def _generalise(self, lines: DataFrame) -> DataFrame:
@@ -90,8 +92,9 @@ class LineTemplates:
         supported ``similarity`` of a line's tokens are its frame. If the whole frame recurs, a token with
         less than half the support of the frame's weakest is a field. Otherwise the line is its own template.
         """
-        shapes = stored(lines.groupBy("leaf", "shape", "tokens").agg(F.count_distinct("key").alias("documents")))
-        places = shapes.select("leaf", "shape", "documents", F.posexplode("tokens").alias("place", "token"))
+        shapes = stored(lines.groupBy("leaf", "shape", "line").agg(F.count_distinct("key").alias("documents")))
+        tokens = F.split("line", " ")
+        places = shapes.select("leaf", "shape", "documents", F.posexplode(tokens).alias("place", "token"))
         places = places.select("shape", "documents", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
         supports = places.groupBy("slot").agg(F.sum("documents").alias("support"))
         supports = supports.where(F.col("support") >= self.min_documents)
@@ -99,14 +102,14 @@ class LineTemplates:
         shapes = shapes.join(places.join(lookup(supports), "slot").groupBy("shape").agg(ranked), "shape")
 
         weakest = F.get("ranked", (F.ceil(self.similarity * F.size("tokens") - 1e-9) - 1).cast("int"))["support"]
-        shapes = shapes.withColumn("weakest", weakest).where(F.col("weakest").isNotNull())
+        shapes = computed_once(shapes, tokens=tokens).withColumn("weakest", weakest).where("weakest IS NOT NULL")
         constant = F.filter("ranked", lambda entry: 2 * entry["support"] >= F.col("weakest"))["place"]
         variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), constant)
-        tokens = F.concat(
+        placed = F.concat(
             F.transform(constant, lambda place: F.struct(place.alias("place"), F.col("tokens")[place].alias("token"))),
             F.transform(variable, lambda place: F.struct(place.alias("place"), F.lit(WILDCARD).alias("token"))),
         )
-        templates = shapes.select("shape", F.array_join(F.sort_array(tokens)["token"], " ").alias("template"))
+        templates = shapes.select("shape", F.array_join(F.sort_array(placed)["token"], " ").alias("template"))
         return templates.withColumn("template_id", F.xxhash64("template"))
 
     def _recurring(self, lines: DataFrame) -> DataFrame:
