@@ -1,9 +1,9 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-One pass counts the corpus's document frequencies. A second tokenizes each document and sends it to the
-index shard of its *routing term*, a MinHash of its terms weighted by rarity, so that documents with much
-vocabulary in common tend to meet. Each shard then builds a BM25 inverted index, and fills one window
-after another with the unused documents that best match the window's seed.
+One pass counts the corpus's document frequencies. A second tokenizes the documents and sorts them by a
+*route*: three MinHashes of their terms, weighted by rarity, so that documents with much vocabulary in
+common tend to lie close together. The sorted corpus is cut into shards. Each builds a BM25 inverted index,
+and fills one window after another with the unused documents that best match the window's seed.
 
 Shards have a fixed size and their number grows with the corpus. A seed searches its own shard only,
 which is what lets thousands of tasks use up documents without asking each other.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.kernels import bm25
-from flagfall.llm.kernels.arrays import as_binary, from_binary, mix, uniform
+from flagfall.llm.kernels.arrays import as_binary, from_binary
 from flagfall.llm.tables import id_and_text, row_key
 from flagfall.llm.tasks import Columns, chunks, map_partitions, map_texts
 from flagfall.llm.tokenizing import Encoder
@@ -29,6 +29,9 @@ from flagfall.llm.tokenizing import Encoder
 # size however large the vocabulary grows.
 TERM_BUCKETS = 1 << 20
 
+# Beyond so many shards, a task packs several, one after the other.
+MAX_TASKS = 1 << 16
+
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "seed_id bigint, score double, ids binary"
@@ -36,8 +39,8 @@ PIECES = (
 
 _BUCKETS_PER_ROW = 1 << 12
 _PIECES_PER_BATCH = 1024
-# A routing term is salted until it can't draw more than one in so many of a shard's documents.
-_ROUTES_PER_SHARD = 32
+_ROUTE_HASHES = 3
+_SAMPLES_PER_TASK = 64
 # What a document adds to a shard besides its text, so that very short ones don't come by the million.
 _DOCUMENT_BYTES = 512
 
@@ -49,9 +52,8 @@ class CorpusStatistics:
     mean_length: float
     idf: np.ndarray
     """Per term bucket."""
-    routing_rank: np.ndarray
-    """Per term bucket, its place in a random order in which rare terms tend to come first."""
-    documents_by_rank: np.ndarray
+    draws: np.ndarray
+    """Per route hash and term bucket, a random number that tends to be smaller for a rarer term."""
 
     @classmethod
     def of(cls, documents: DataFrame) -> "CorpusStatistics":
@@ -62,12 +64,17 @@ class CorpusStatistics:
             totals[first : first + _BUCKETS_PER_ROW] = np.frombuffer(counts, np.int64)
         frequencies, (n_documents, n_terms, n_bytes) = totals[:TERM_BUCKETS], totals[TERM_BUCKETS:].tolist()
         idf = bm25.inverse_frequencies(frequencies, n_documents)
-        draws = -np.log(uniform(mix(np.arange(1, TERM_BUCKETS + 1, dtype=np.uint64)))) / idf
-        order = np.argsort(draws + np.where(frequencies > 1, 0, draws.max()))
-        ranks = np.empty(TERM_BUCKETS, np.int32)
-        ranks[order] = np.arange(TERM_BUCKETS)
-        mean_length = max(n_terms, 1) / max(n_documents, 1)
-        return cls(n_documents, n_bytes, mean_length, idf, ranks, frequencies[order].astype(np.float32))
+        draws = np.random.default_rng(0).standard_exponential((_ROUTE_HASHES, TERM_BUCKETS)) / idf
+        return cls(n_documents, n_bytes, max(n_terms, 1) / max(n_documents, 1), idf, draws.astype(np.float32))
+
+    def routes(self, terms: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Per document, 16 bits for each of its MinHashes and 16 of its key, by which even copies spread out."""
+        buckets, worded = _bucket(terms), np.diff(offsets) > 0
+        routes = np.zeros(len(keys), np.int64)
+        for draws in self.draws:
+            routes[worded] |= np.minimum.reduceat(draws.take(buckets), offsets[:-1][worded]).view(np.int32) & 0xFFFF
+            routes <<= 16
+        return routes | keys & 0xFFFF
 
 
 @dataclass(frozen=True)
@@ -91,36 +98,48 @@ class RetrievalPacker:
         or has no id. Of neighbours with equal scores the smallest id comes first. Other columns are
         ignored, and an empty table gives an empty result.
         """
-        texts = id_and_text(documents)
-        statistics = CorpusStatistics.of(texts)
-        n_shards = max(-(-(statistics.n_bytes + _DOCUMENT_BYTES * statistics.n_documents) // self.shard_bytes), 1)
-        shared = documents.sparkSession.sparkContext.broadcast(statistics)
-
-        schema = "doc_id bigint, key bigint, route int, route_documents float, ids binary, terms binary, counts binary"
-        prepared = map_texts(texts.withColumn("key", row_key()), partial(self._prepare, statistics=shared), schema)
-        salts = F.ceil(F.col("route_documents") * (_ROUTES_PER_SHARD * n_shards / max(statistics.n_documents, 1)))
-        sharded = prepared.repartition(n_shards, "route", F.pmod("key", salts)).sortWithinPartitions("doc_id", "key")
-        sharded = sharded.select("doc_id", "ids", "terms", "counts", F.spark_partition_id().alias("part"))
-        return map_partitions(sharded, partial(self._pack_partition, statistics=shared), PIECES)
-
-    def _prepare(self, chunk: pa.RecordBatch, statistics: Broadcast) -> Columns:
-        corpus = statistics.value
+        texts = id_and_text(documents).withColumn("key", row_key())
+        statistics = documents.sparkSession.sparkContext.broadcast(CorpusStatistics.of(texts))
+        bounds = self._route_bounds(texts, statistics)
+        schema = "doc_id bigint, key bigint, part int, route bigint, ids binary, terms binary, counts binary"
+        prepared = map_texts(texts, partial(self._prepare, statistics=statistics, bounds=bounds), schema)
+        ordered = prepared.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("route", "key")
+        return map_partitions(ordered.drop("route", "key"), partial(self._pack_range, statistics=statistics), PIECES)
+
+    def _route_bounds(self, texts: DataFrame, statistics: Broadcast) -> np.ndarray:
+        """The routes that divide the corpus among tasks, from a sample in which each text counts by its size.
+
+        ``repartitionByRange`` would balance rows rather than bytes, and tokenize everything twice for its sample.
+        """
+
+        def route(chunk: pa.RecordBatch) -> Columns:
+            terms, _, offsets = bm25.term_counts(chunk["text"])
+            return {"route": statistics.value.routes(terms, offsets, chunk["key"].to_numpy())}
+
+        total = statistics.value.n_bytes + _DOCUMENT_BYTES * statistics.value.n_documents
+        tasks = min(-(-total // self.shard_bytes), MAX_TASKS)
+        if tasks < 2:
+            return np.zeros(0, np.int64)
+        size = F.coalesce(F.octet_length("text"), F.lit(0)) + _DOCUMENT_BYTES
+        drawn = texts.where(F.shiftrightunsigned("key", 16) / 2.0**48 < size * (_SAMPLES_PER_TASK * tasks / total))
+        routes = np.sort(map_texts(drawn, route, "route bigint").distinct().toArrow()["route"].to_numpy())
+        return np.array([some[0] for some in np.array_split(routes, tasks)[1:] if len(some)], np.int64)
+
+    def _prepare(self, chunk: pa.RecordBatch, statistics: Broadcast, bounds: np.ndarray) -> Columns:
         terms, counts, offsets = bm25.term_counts(chunk["text"])
-        routes = np.full(chunk.num_rows, -1, np.int32)
-        worded = np.diff(offsets) > 0
-        routes[worded] = np.minimum.reduceat(corpus.routing_rank.take(_bucket(terms)), offsets[:-1][worded])
+        routes = statistics.value.routes(terms, offsets, chunk["key"].to_numpy())
         return {
             "doc_id": chunk["doc_id"],
             "key": chunk["key"],
+            "part": np.searchsorted(bounds, routes, "right"),
             "route": routes,
-            "route_documents": np.where(worded, corpus.documents_by_rank[routes], np.float32(corpus.n_documents)),
             "ids": as_binary(*self.encoder.encode(chunk["text"])),
             "terms": as_binary(terms, offsets),
             # BM25 has long been saturated at the largest count that 16 bits hold.
             "counts": as_binary(np.minimum(counts, 0xFFFF).astype(np.uint16), offsets),
         }
 
-    def _pack_partition(self, batches: Iterator[pa.RecordBatch], statistics: Broadcast) -> Iterator[Columns]:
+    def _pack_range(self, batches: Iterator[pa.RecordBatch], statistics: Broadcast) -> Iterator[Columns]:
         corpus, sequences = statistics.value, 0
         for shard in self._shards(batches):
             terms, offsets = from_binary(shard["terms"], np.uint32)
@@ -135,16 +154,16 @@ class RetrievalPacker:
             sequences += -(-int(lengths.sum()) // self.window)
 
     def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A partition as one shard, or as several if it came out far larger than planned."""
+        """A task's range as one shard, or as several if it is far larger than a shard should be."""
         held, size = [], 0
         for chunk in chunks(batches, "ids"):
             held.append(chunk)
             size += chunk.nbytes + _DOCUMENT_BYTES * chunk.num_rows
             if size >= 2 * self.shard_bytes:
-                yield pa.concat_batches(held)
-                held, size = [], 0
+                yield _drained(held)
+                size = 0
         if held:
-            yield pa.concat_batches(held)
+            yield _drained(held)
 
     def _fill_windows(
         self, index: bm25.InvertedIndex, lengths: list[int]
@@ -178,6 +197,13 @@ class RetrievalPacker:
             }
 
 
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one in ``doc_id`` order. The list is emptied, which frees them while the shard is packed."""
+    shard = pa.concat_batches(held)
+    held.clear()
+    return shard.sort_by("doc_id")
+
+
 def _bucket(terms: np.ndarray) -> np.ndarray:
     return terms & np.uint32(TERM_BUCKETS - 1)
 
