@@ -24,7 +24,7 @@ from flagfall.llm.components import connected_components
 from flagfall.llm.kernels import shingles
 from flagfall.llm.kernels.arrays import as_binary, from_binary, offsets_of, owners_of
 from flagfall.llm.tables import id_and_text, lookup, one_row_per_id, stored, without
-from flagfall.llm.tasks import Columns, map_partitions, map_texts
+from flagfall.llm.tasks import CHUNK_BYTES, Columns, map_partitions, map_texts, release_memory
 
 LEVELS_PER_SHUFFLE = 4
 
@@ -204,6 +204,8 @@ class ChosenPathJoin:
             sets = shingles.shingle_sets(block["text"].combine_chunks(), self.shingle_words)
             roots = shingles.smallest_reachable(ids, shingles.similar_sets(*sets, self.threshold))
             settled = (roots == roots[np.argmax(ids == block["pivot"][0].as_py())]) | (block["blocks"][0].as_py() == 1)
+            if block.nbytes > CHUNK_BYTES:
+                release_memory()
             return pa.table({"doc_id": ids, "root": roots, "settled": settled})
 
         grouped = rows.select("cluster", *keys, "blocks", "pivot", "doc_id", "text").groupBy("cluster", *keys)

@@ -140,6 +140,7 @@ class RetrievalPacker:
         }
 
     def _pack_range(self, batches: Iterator[pa.RecordBatch], statistics: Broadcast) -> Iterator[Columns]:
+        self.encoder.unload()
         corpus, sequences = statistics.value, 0
         for shard in self._shards(batches):
             terms, offsets = from_binary(shard["terms"], np.uint32)

@@ -1,6 +1,8 @@
 """Running array code in Spark's tasks, on batches of bounded size."""
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -21,6 +23,11 @@ from flagfall.sources.scratch import scratch_folder
 CHUNK_BYTES = 1 << 19
 """So much text that NumPy's calls cost nothing, and so little that their arrays stay in the cache."""
 
+# Spark hands over up to 64 MiB at a time by default, and each task holds several copies of that outside
+# the executor's heap. Unless the session sets this itself, the operators lower it for the session.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
+
 type Columns = Mapping[str, Any]
 
 _supplied_contexts = weakref.WeakSet()
@@ -41,17 +48,29 @@ def map_partitions(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as a mapping from column names to arrays."""
-    supply_library(rows.sparkSession)
+    spark = rows.sparkSession
+    supply_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+            del columns
+        release_memory()
 
     return rows.mapInArrow(run, struct)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_texts(rows: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``transform`` to chunks of rows that have a ``text`` column."""
     return map_partitions(rows, lambda batches: map(transform, chunks(batches)), schema)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from flagfall.llm.kernels.tokens import id_type, tokenizer_for
+from flagfall.llm.tasks import release_memory
 
 
 @dataclass(frozen=True)
@@ -36,3 +37,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and each text's offset among them. A null text counts as empty."""
         return tokenizer_for(self.definition.value).encode(texts, self.end_id)
+
+    @staticmethod
+    def unload() -> None:
+        """Free this worker's tokenizer and its table of words, once a job has no more texts to encode."""
+        tokenizer_for.cache_clear()
+        release_memory()
