@@ -2,15 +2,18 @@
 
 Most tokenizers never merge across the start of a word, so a text's ids are those of its words end to
 end. Looking the words up in a table is several times faster than tokenizing them again.
+
+New words are tokenized many at a time. Much of that work is tracking which id came from which word. A
+byte-level tokenizer is spared it, because the sizes of its tokens say where each word ends.
 """
 
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from flagfall.llm.kernels.arrays import from_binary, offsets_of, ranges
+from flagfall.llm.kernels.arrays import count_between, from_binary, offsets_of, ranges
 from flagfall.llm.kernels.words import hash_spans, in_range, is_space
 
 _TABLE_BITS = 21
@@ -32,6 +35,7 @@ class WordCachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = id_type(self._tokenizer.get_vocab_size())
+        self._token_sizes = _token_sizes(self._tokenizer)
         self._forget()
         probe = pa.array([_PROBE])
         self._splits_at_words = np.array_equal(self._encode_by_piece(probe)[0], self._encode_whole(probe)[0])
@@ -71,11 +75,13 @@ class WordCachingTokenizer:
         entries = self._entries.take(slots)
         unknown = np.flatnonzero(entries < 0)
         new_slots, examples = np.unique(slots[unknown], return_index=True)
-        content = data.tobytes()
-        bounds = zip(cuts[unknown[examples]].tolist(), cuts[unknown[examples] + 1].tolist())
-        pieces = [content[start:end].decode() for start, end in bounds]
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            self._learn(new_slots[first : first + _PIECES_PER_CALL], pieces[first : first + _PIECES_PER_CALL])
+        starts, ends = cuts[unknown[examples]], cuts[unknown[examples] + 1]
+        joinable = is_space(data[starts]) & _ends_word(data)[ends - 1] & (self._token_sizes is not None)
+        for tokenize, chosen in ((self._tokenize_joined, joinable), (self._tokenize_apart, ~joinable)):
+            pieces = np.flatnonzero(chosen)
+            for first in range(0, len(pieces), _PIECES_PER_CALL):
+                some = pieces[first : first + _PIECES_PER_CALL]
+                self._learn(new_slots[some], *tokenize(data, starts[some], ends[some]))
         entries[unknown] = self._entries[slots[unknown]]
         return entries
 
@@ -90,15 +96,27 @@ class WordCachingTokenizer:
             slots[searching] = (slots[searching] + 1) & (len(self._keys) - 1)
         return slots
 
-    def _learn(self, slots: np.ndarray, pieces: list[str]) -> None:
+    def _tokenize_apart(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any pieces end to end, and how many each has."""
+        content = memoryview(data)
+        pieces = [str(content[start:end], "utf-8") for start, end in zip(starts.tolist(), ends.tolist())]
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        return np.array(encoding.ids, self.dtype), counts
+
+    def _tokenize_joined(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that begin with white space and end without, and so stay apart within one text."""
+        text = data[ranges(starts, ends - starts)].tobytes().decode()
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        return ids, count_between(offsets_of(self._token_sizes.take(ids)), offsets_of(ends - starts))
+
+    def _learn(self, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
         starts = self._pool_used + offsets_of(counts)
         if starts[-1] > len(self._pool):
             self._pool = np.resize(self._pool, 2 * starts[-1])
-        self._pool[starts[0] : starts[-1]] = encoding.ids
+        self._pool[starts[0] : starts[-1]] = ids
         self._entries[slots] = starts[:-1] << 32 | counts
-        self._entry_count += len(pieces)
+        self._entry_count += len(slots)
         self._pool_used = starts[-1]
 
 
@@ -112,14 +130,35 @@ def id_type(vocabulary_size: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, or None unless a text's tokens are sure to spell just that text."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder()
+    if (
+        tokenizer.normalizer is not None
+        or not isinstance(splitter, pre_tokenizers.ByteLevel)
+        or splitter.add_prefix_space
+        or any(getattr(model, affix, True) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        or any(tokenizer.token_to_id(byte) is None for byte in splitter.alphabet())
+        or any(token.lstrip or token.rstrip or not token.content.isascii() for token in added.values())
+    ):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """The bytes after which white space is sure to start a run of its own."""
+    ends = data > ord(" ")
+    # White space beyond ASCII starts with one of these bytes in UTF-8, and a run of it stays whole.
+    ends[1:] &= data[:-1] != 0xC2
+    ends[2:] &= ~in_range(data[:-2], "\xe1", "\xe3")
+    return ends
+
+
 def _cuts(data: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
     """The bounds of the pieces: texts, starts of white space, and commas and full stops after a letter."""
     cut = np.zeros(len(data) + 1, bool)
-    space = is_space(data)
-    cut[1:-1] = space[1:] & ~space[:-1] & (data[:-1] > ord(" "))
-    # White space beyond ASCII starts with one of these bytes in UTF-8, and a run of it stays whole.
-    cut[2:-1] &= data[:-2] != 0xC2
-    cut[3:-1] &= ~in_range(data[:-3], "\xe1", "\xe3")
+    cut[1:-1] = is_space(data[1:]) & _ends_word(data)[:-1]
     cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & in_range(data[:-1], "a", "z")
     cut[byte_offsets] = True
     return np.flatnonzero(cut)

@@ -75,6 +75,25 @@ def test_a_tokenizer_whose_words_depend_on_their_place_gets_whole_texts():
     assert ids[:-1].tolist() == Tokenizer.from_str(json.dumps(definition)).encode("one, two\nthree").ids
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda definition: None,
+        lambda definition: definition.update(normalizer={"type": "NFKC"}),
+        lambda definition: definition["model"]["vocab"].pop("\u0101"),
+    ],
+    ids=["spells every byte", "normalizes", "lacks a byte"],
+)
+def test_new_words_keep_their_own_ids_when_they_come_again_in_another_order(change):
+    definition = json.loads(definition_of("byte_bpe_50k.json"))
+    change(definition)
+    plain, caching = Tokenizer.from_str(json.dumps(definition)), tokens.WordCachingTokenizer(json.dumps(definition))
+    words = [*corpus.prose("new", 1500), "o\ufb03ce", "a\x01b", "слово", "x<|endoftext|>y", "😀"]
+    for text in (" ".join(words), " ".join(sorted(words))):
+        ids, _ = caching.encode(pa.array([text]), 0)
+        assert ids[:-1].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_the_plan_reads_back_what_the_tokenizer_gives(spark, small_dir):
     texts = dict(sorted(corpus.stored_texts(small_dir).items()))
     expected, start = [], 0
