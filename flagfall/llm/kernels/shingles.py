@@ -43,6 +43,18 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (minima >> 1).astype(np.uint16)
 
 
+def signature_bits(texts: pa.Array, width: int) -> np.ndarray:
+    """One bit for each signature position of each text, in two 64-bit words. A wordless text has zeros.
+
+    Texts with a Jaccard similarity of ``J`` differ in about ``(1 - J) / 2`` of the bits (Li and König, 2010).
+    """
+    hashes, offsets = shingle_sets(texts, width)
+    worded = np.diff(offsets) > 0
+    bits = np.zeros((len(texts), SIGNATURE_SIZE), bool)
+    bits[worded] = mix(signatures(hashes, offsets[:-1][worded]).astype(np.uint64)) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def descend(
     nodes: np.ndarray, owners: np.ndarray, tokens: np.ndarray, threshold: float, levels: int
 ) -> tuple[np.ndarray, np.ndarray]:

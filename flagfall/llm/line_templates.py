@@ -11,14 +11,19 @@ and a leaf with a third of the corpus spreads over all tasks.
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.llm.kernels.shingles import SIGNATURE_SIZE, signature_bits
 from flagfall.llm.tables import attach, id_and_text, lookup, row_key, stored, unused_name
+from flagfall.llm.tasks import Columns, map_texts
 from flagfall.operators.relational import computed_once
 
 WILDCARD = "<*>"
 
+_SHINGLE_WORDS = 5
+
 
 @dataclass(frozen=True)
 class LineTemplates:
@@ -31,6 +36,12 @@ class LineTemplates:
     """The share of a line's tokens that must recur in its leaf for the others to count as fields."""
     keep_first: bool = False
     """Whether a template's lines stay in the document with the smallest id, so that no content is lost outright."""
+    copy_similarity: float = 0.7
+    """With ``keep_first``, the lines also stay in texts this similar to that document, by five-word shingles.
+
+    A near copy would otherwise be cut down to its edited lines, which no later step could recognise as a
+    copy. The similarity is an estimate, so the default lies two standard errors below the usual 0.8.
+    """
 
     def templates(self, documents: DataFrame) -> DataFrame:
         """Each recurring ``template`` with its ``n_documents``."""
@@ -46,9 +57,10 @@ class LineTemplates:
         unless one has the count's name. An empty table gives an empty result.
         """
         lines = _with_templates(*self._parse(documents))
-        doomed = lines.join(lookup(self._recurring(lines)), "template_id")
         if self.keep_first:
-            doomed = doomed.where(F.col("key") != F.col("first_key"))
+            doomed = self._unlike_first(lines, documents)
+        else:
+            doomed = lines.join(lookup(self._recurring(lines).select("template_id")), "template_id")
         numbers = unused_name(documents, "lines")
         joined = attach(documents, row_key(), doomed.groupBy("key").agg(F.collect_list("line_no").alias(numbers)))
 
@@ -118,6 +130,21 @@ class LineTemplates:
         counts = holders.groupBy("template_id").agg(F.count("*").alias("n_documents"), first)
         return counts.where(F.col("n_documents") >= self.min_documents)
 
+    def _unlike_first(self, lines: DataFrame, documents: DataFrame) -> DataFrame:
+        """The recurring lines of the texts that don't resemble the first one with their template."""
+        texts = id_and_text(documents).select(row_key().alias("key"), "text")
+        sketches = stored(map_texts(texts, _sketch, "key bigint, low bigint, high bigint").distinct())
+        firsts = self._recurring(lines).join(sketches.toDF("first_key", "first_low", "first_high"), "first_key")
+        firsts = lookup(firsts.select("template_id", "first_low", "first_high"))
+        differing = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"first_{half}"))) for half in ("low", "high"))
+        similarity = 1 - 2 * differing / SIGNATURE_SIZE
+        return lines.join(firsts, "template_id").join(sketches, "key").where(similarity < self.copy_similarity)
+
+
+def _sketch(chunk: pa.RecordBatch) -> Columns:
+    low, high = signature_bits(chunk["text"], _SHINGLE_WORDS).T
+    return {"key": chunk["key"], "low": low, "high": high}
+
 
 def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token)

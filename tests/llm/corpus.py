@@ -45,6 +45,12 @@ def edited(words: list[str], places, seed=0) -> list[str]:
     return [prose((seed, place), 1)[0] if place in places else word for place, word in enumerate(words)]
 
 
+def article_versions(count: int) -> list[str]:
+    """Near copies of a text of twelve lines, each with a word inserted into another line."""
+    lines = [sentence(("article", number), 30) for number in range(12)]
+    return ["\n".join([*lines[:place], f"Update: {lines[place]}", *lines[place + 1 :]]) for place in range(count)]
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
 

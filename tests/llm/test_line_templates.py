@@ -63,6 +63,17 @@ def test_the_first_document_can_keep_its_lines(spark):
     assert bag(dropped, "doc_id", "n_dropped_lines") == Counter([(0, 0), (1, 1), (2, 1), (3, 1), (4, 1)])
 
 
+def test_near_copies_of_the_first_document_lose_only_what_it_loses(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    copies = [(100 + number, text) for number, text in enumerate(corpus.article_versions(8))]
+    with_heading = [(doc_id, f"Posted by me on 9 May in the forum\n{text}") for doc_id, text in copies]
+    quoting = (200, f"{sentence('review', 80)}\n{copies[0][1].splitlines()[-1]}")
+    odd = [(300, None), (301, ""), (None, "no id"), (None, "no id")]
+    frame = corpus.with_clashing_columns(documents(spark, [*posts(30), *with_heading, quoting, quoting, *odd]), "low")
+    dropped = LineTemplates(keep_first=True).drop(frame).where("doc_id IS NULL OR doc_id >= 100")
+    assert bag(dropped, "doc_id", "text") == Counter([*copies, *[(200, sentence("review", 80))] * 2, *odd])
+
+
 def test_odd_rows(spark):
     long = "\n".join(sentence(number, 3) for number in range(30_000)) + "\n" + sentence("wide", 50_000)
     rows = [(1, None), (2, ""), (3, " \n"), (None, "menu\nmine"), (4, " menu\r"), (5, "menu\nmenu\na"), (5, "b\nmenu")]

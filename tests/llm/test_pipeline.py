@@ -31,6 +31,12 @@ def test_each_stage_removes_what_it_is_for_and_passes_odd_rows_on(spark, tmp_pat
     assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_line_removal_leaves_no_remnants_of_near_copies(spark):
+    versions = list(enumerate(corpus.article_versions(10)))
+    docs = stored(corpus_pipeline.drop_boilerplate(spark, documents(spark, versions), ""))
+    assert bag(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "doc_id", "text") == Counter(versions[:1])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, []).withColumnRenamed("doc_id", "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
