@@ -33,7 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out recurring lines, bring ``n_chars`` up to date, and drop the documents that had nothing else.
 
-    The first document with a template keeps its lines, so a much-copied text survives once.
+    The first document with a template keeps its lines, so a much-copied text survives. So do its near
+    copies, which reach the next stage whole and are recognised there.
     """
     name = unused_name(docs, "dropped")
     dropped = F.col(name)
