@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from flagfall.llm.kernels.arrays import owners_of, ranges, starts_run
+from flagfall.llm.kernels.arrays import offsets_of, owners_of, ranges, starts_run
 from flagfall.llm.kernels.words import Words
 
 # The customary saturation of term frequency and strength of length normalisation.
@@ -27,24 +27,35 @@ def inverse_frequencies(document_counts: np.ndarray, n_documents: int) -> np.nda
     return np.log1p((n_documents - document_counts + 0.5) / (document_counts + 0.5)).astype(np.float32)
 
 
+def _weights(counts: np.ndarray, offsets: np.ndarray, idf: np.ndarray, mean_length: float) -> np.ndarray:
+    """What each term of each document adds to that document's score."""
+    damping = K1 * (1 - B + B * np.diff(offsets_of(counts)[offsets]) / mean_length)
+    return idf * counts * np.float32(K1 + 1) / (counts + np.repeat(damping.astype(np.float32), np.diff(offsets)))
+
+
+def _by_term(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the terms, and where each distinct one starts in it."""
+    pairs = np.empty(len(terms), [("place", "<i4"), ("term", "<u4")])
+    pairs["place"], pairs["term"] = np.arange(len(terms), dtype=np.int32), terms
+    pairs.view("<u8").sort()
+    return pairs["place"].copy(), np.flatnonzero(starts_run(pairs["term"]))
+
+
 class InvertedIndex:
+    """Holds 16 bytes per term of a document, and needs little more while it is built."""
+
     def __init__(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray, idf: np.ndarray, mean_length: float):
         """Index documents given as by ``term_counts``, with each term's ``idf`` in the whole corpus."""
         sizes = np.diff(offsets)
-        documents = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        damping = K1 * (1 - B + B * np.bincount(documents, counts, len(sizes)) / mean_length)
-        counts = counts.astype(np.float32)
-        self._weights = idf * counts * np.float32(K1 + 1) / (counts + np.repeat(damping.astype(np.float32), sizes))
+        self._weights = _weights(counts, offsets, idf, mean_length)
         self._offsets = offsets.tolist()
 
-        postings = terms.astype(np.uint64) << np.uint64(32) | np.arange(len(terms), dtype=np.uint64)
-        postings.sort()
-        order, first = postings.astype(np.uint32), starts_run(postings >> np.uint64(32))
-        self._posted_documents, self._posted_weights = documents.take(order), self._weights.take(order)
-        self._starts = np.flatnonzero(first)
+        order, self._starts = _by_term(terms)
         self._lengths = np.diff(self._starts, append=len(terms))
-        self._terms = np.empty(len(terms), np.int64)
-        self._terms[order] = np.cumsum(first) - 1
+        self._terms = np.empty(len(terms), np.int32)
+        self._terms[order] = np.repeat(np.arange(len(self._starts), dtype=np.int32), self._lengths)
+        self._posted_documents = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        self._posted_weights = self._weights[order]
         self._unused_with = self._lengths.astype(np.int32)
         self.unused = np.ones(len(sizes), bool)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.kernels import bm25
 from flagfall.llm.kernels.arrays import as_binary, from_binary
 from flagfall.llm.tables import id_and_text, row_key
-from flagfall.llm.tasks import Columns, chunks, map_partitions, map_texts
+from flagfall.llm.tasks import Columns, chunks, map_partitions, map_texts, release_memory
 from flagfall.llm.tokenizing import Encoder
 
 # Document frequencies are counted per hash bucket, so that the table that every task needs has one
@@ -141,18 +141,21 @@ class RetrievalPacker:
 
     def _pack_range(self, batches: Iterator[pa.RecordBatch], statistics: Broadcast) -> Iterator[Columns]:
         self.encoder.unload()
-        corpus, sequences = statistics.value, 0
-        for shard in self._shards(batches):
-            terms, offsets = from_binary(shard["terms"], np.uint32)
-            counts, _ = from_binary(shard["counts"], np.uint16)
-            index = bm25.InvertedIndex(terms, counts, offsets, corpus.idf.take(_bucket(terms)), corpus.mean_length)
-            lengths = np.diff(from_binary(shard["ids"], self.encoder.dtype)[1])
-            order, seeds, scores = zip(*self._fill_windows(index, lengths.tolist()))
-            packed = shard.select(["doc_id", "ids"]).take(pa.array(order))
-            packed = packed.append_column("seed_id", shard["doc_id"].take(pa.array(seeds, pa.int64())))
-            packed = packed.append_column("score", pa.array(scores, pa.float64()))
-            yield from self._cut(packed, (shard["part"][0].as_py() << 32) + sequences)
-            sequences += -(-int(lengths.sum()) // self.window)
+        sequences = 0
+        for packed in map(partial(self._arrange, corpus=statistics.value), self._shards(batches)):
+            yield from self._cut(packed, (packed["part"][0].as_py() << 32) + sequences)
+            sequences += -(-len(from_binary(packed["ids"], self.encoder.dtype)[0]) // self.window)
+
+    def _arrange(self, shard: pa.RecordBatch, corpus: CorpusStatistics) -> pa.RecordBatch:
+        """A shard's documents in packing order, with ``seed_id`` and ``score``. Its index ends with this call."""
+        terms, offsets = from_binary(shard["terms"], np.uint32)
+        counts, _ = from_binary(shard["counts"], np.uint16)
+        index = bm25.InvertedIndex(terms, counts, offsets, corpus.idf[_bucket(terms)], corpus.mean_length)
+        lengths = np.diff(from_binary(shard["ids"], self.encoder.dtype)[1])
+        order, seeds, scores = zip(*self._fill_windows(index, lengths.tolist()))
+        packed = shard.select(["doc_id", "part", "ids"]).take(pa.array(order))
+        packed = packed.append_column("seed_id", shard["doc_id"].take(pa.array(seeds, pa.int64())))
+        return packed.append_column("score", pa.array(scores, pa.float64()))
 
     def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task's range as one shard, or as several if it is far larger than a shard should be."""
@@ -202,7 +205,9 @@ def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     """The batches as one in ``doc_id`` order. The list is emptied, which frees them while the shard is packed."""
     shard = pa.concat_batches(held)
     held.clear()
-    return shard.sort_by("doc_id")
+    shard = shard.sort_by("doc_id")
+    release_memory()
+    return shard
 
 
 def _bucket(terms: np.ndarray) -> np.ndarray:
