@@ -1,8 +1,9 @@
 """Minimizer seeds, collinear chaining through a Fenwick tree, and word alignment along a chain."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from flagfall.llm.kernels.arrays import starts_run
 from flagfall.llm.kernels.words import Words
 
 REACH = 64
-"""The most words by which an alignment grows beyond a chain's outermost seeds."""
+"""The most words by which ``align`` goes beyond a chain's outermost seeds."""
 
 _MAX_GAP_EDITS = 12
 _MAX_FRUITLESS_EDITS = 3
@@ -140,7 +141,7 @@ def align(chain: Sequence[Match], words: np.ndarray, source: np.ndarray, min_ide
 
     first, last, edits = chain[0], chain[0], 0
     for match in chain[1:]:
-        allowed = min(int((1 - min_identity) * (match.end - first.start) + 1e-9) - edits, _MAX_GAP_EDITS)
+        allowed = min(allowed_edits(match.end - first.start, min_identity) - edits, _MAX_GAP_EDITS)
         our_gap, their_gap = words[last.end : match.start], source[last.source_end : match.source_start]
         needed = edit_distance(our_gap.tolist(), their_gap.tolist(), allowed)
         if needed is None:
@@ -152,6 +153,63 @@ def align(chain: Sequence[Match], words: np.ndarray, source: np.ndarray, min_ide
     yield extended(first, last, edits)
 
 
+def allowed_edits(length: int, min_identity: float) -> int:
+    return int((1 - min_identity) * length + 1e-9)
+
+
+def passage_through(
+    match: Match, words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float
+) -> Alignment | None:
+    """The best alignment through ``match`` that has ``min_words`` and ``min_identity``, and equal words at both ends.
+
+    Every way to divide the edits between the two sides is tried, so none of under twice ``min_words`` is missed.
+    """
+    reach = 2 * min_words - 1
+    limit = allowed_edits(reach, min_identity)
+    sides = [
+        (words[: match.start][::-1][:reach].tolist(), source[: match.source_start][::-1][: reach + limit].tolist()),
+        (words[match.end :][:reach].tolist(), source[match.source_end :][: reach + limit].tolist()),
+    ]
+    before, after = (_most_words(*side, limit) for side in sides)
+    lengths = np.add.outer(before, after) + match.length
+    fewest = np.add.outer(np.arange(len(before)), np.arange(len(after)))
+    if not ((lengths >= min_words) & (fewest <= (1 - min_identity) * lengths + 1e-9)).any():
+        return None
+    best, best_score = None, -np.inf
+    for left, right in product(*(_equal_ends(*side, limit) for side in sides)):
+        length, edits = left[0] + match.length + right[0], left[2] + right[2]
+        if length >= min_words and edits <= allowed_edits(length, min_identity) and length - 2 * edits > best_score:
+            span = match.start - left[0], match.end + right[0]
+            source_span = match.source_start - left[1], match.source_end + right[1]
+            best, best_score = Alignment(*span, *source_span, edits), length - 2 * edits
+    return best
+
+
+def _most_words(ours: list[int], theirs: list[int], limit: int) -> list[int]:
+    """For 0, 1, 2, ... edits, a bound on our words that an alignment takes: each that they lack needs an edit."""
+    spare, lacking = Counter(theirs), []
+    for place, word in enumerate(ours):
+        if spare.get(word):
+            spare[word] -= 1
+        else:
+            lacking.append(place)
+            if len(lacking) > limit:
+                return lacking
+    return [*lacking, len(ours)]
+
+
+def _equal_ends(ours: list[int], theirs: list[int], limit: int) -> list[tuple[int, int, int]]:
+    """The words taken from each side, and the edits, of ever longer alignments that end in equal words."""
+    ends = [(0, 0, 0)]
+    for edits, front in enumerate(islice(_wavefronts(ours, theirs), limit + 1)):
+        for diagonal, furthest in front.items():
+            for taken in range(furthest, max(ends[-1][0], -diagonal), -1):
+                if ours[taken - 1] == theirs[taken + diagonal - 1]:
+                    ends.append((taken, taken + diagonal, edits))
+                    break
+    return ends
+
+
 def edit_distance(ours: list[int], theirs: list[int], limit: int) -> int | None:
     """The fewest insertions, deletions and substitutions, or None if they are more than ``limit``."""
     for edits, front in enumerate(islice(_wavefronts(ours, theirs), limit + 1)):

@@ -1,7 +1,9 @@
 """Substring deduplication by seeding, collinear chaining and alignment, as in genome mapping.
 
-1. Each document's minimizer k-mers are its seeds. Every seed is joined with its first occurrence in the
-   corpus, so a passage that a million documents share gives a million matches, not their pairs.
+1. A document's seeds are all its k-mers so short that the allowed edits must leave some whole, and its
+   longer minimizer k-mers, which still tell the source where the short ones are common phrases. Every seed
+   is joined with its first occurrence in the corpus, so a passage that a million documents share gives a
+   million matches, not their pairs.
 2. A document's matches with each source are chained in order, with a cost for gaps.
 3. Each chain is aligned word by word with its source, which bridges edits and finds the true ends.
 4. Where overlapping alignments cover enough words, that passage is cut. They may have different sources,
@@ -10,7 +12,6 @@
 Texts aren't shuffled for this; the hashed words of the documents that have chains are.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.kernels.arrays import as_binary, owners_of, starts_run
-from flagfall.llm.kernels.chaining import REACH, Alignment, Match, align, chains, minimizers
+from flagfall.llm.kernels.arrays import as_binary, from_binary, starts_run
+from flagfall.llm.kernels.chaining import REACH, Alignment, Match, align, allowed_edits, chains, passage_through
 from flagfall.llm.kernels.words import Words
+from flagfall.llm.seed_matches import MATCH, SeedMatcher, merged
 from flagfall.llm.tables import attach, id_and_text, lookup, one_row_per_id, stored
 from flagfall.llm.tasks import Columns, chunks, map_partitions, map_texts
 
@@ -44,7 +46,7 @@ class PassageFinder:
     min_identity: float = 0.8
     """The least share of an alignment's words that need no edit."""
     seed_words: int = 8
-    """Any unedited run of twice as many words, less two, is sure to have a seed."""
+    """The width of the minimizers, and the fewest words with which an alignment counts towards a passage."""
     gap_cost: float = 0.1
     max_gap: int = 40
     """The most words of the document between two matches of a chain."""
@@ -82,11 +84,23 @@ class PassageFinder:
         text = F.when(F.size("passages") > 0, remaining).otherwise(F.col("text"))
         return joined.withColumns({"text": text, "n_repeated_words": repeated.cast("bigint")})
 
+    @property
+    def _short_seed_words(self) -> int:
+        """The longest run that every passage leaves unedited, wherever its edits fall."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        return max(min(length // (allowed_edits(length, self.min_identity) + 1) for length in lengths), 1)
+
+    @property
+    def _drift(self) -> int:
+        """The most edits in under twice ``min_words``. Any longer passage has such a part that is a passage too."""
+        return allowed_edits(2 * self.min_words - 1, self.min_identity)
+
     def _alignments(self, texts: DataFrame) -> DataFrame:
         texts = texts.where(F.col("doc_id").isNotNull())
-        anchors = F.collect_list(F.struct("position", "source_id", "source_position")).alias("anchors")
-        anchored = self._anchors(texts).groupBy("doc_id").agg(anchors)
-        chained = stored(map_partitions(anchored, self._chain, f"{_SPANS}, matches binary"))
+        matcher = SeedMatcher.of(texts)
+        matched = matcher.of_every_run(self._short_seed_words).union(matcher.of_minimizers(self.seed_words))
+        matched = matched.groupBy("doc_id").agg(F.listagg("matches").alias("matches"))
+        chained = stored(map_partitions(matched, self._chain, f"{_SPANS}, matches binary"))
 
         involved = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
         wanted = texts.join(lookup(involved), "doc_id", "left_semi")
@@ -96,56 +110,59 @@ class PassageFinder:
         paired = paired.withColumn("source", _excerpt("source", "source_start", "source_end"))
         return self._in_passages(map_partitions(paired, self._align, f"{_SPANS}, edits int"))
 
-    def _anchors(self, texts: DataFrame) -> DataFrame:
-        """Every seed that an earlier document has, with its first occurrence.
-
-        The seeds are derived twice rather than stored, because they are nearly as large as the texts.
-        """
-        seeds = map_texts(texts, self._seeds, "seed bigint, doc_id bigint, position int")
-        holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        shared = stored(seeds.join(stored(holders.where("source_id < last_id").drop("last_id")), "seed"))
-        origins = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("position").alias("source_position"))
-        return shared.where("doc_id > source_id").join(stored(origins), "seed")
-
-    def _seeds(self, chunk: pa.RecordBatch) -> Columns:
-        seeds, texts, positions = minimizers(Words.split(chunk["text"]), self.seed_words)
-        return {"seed": seeds.view(np.int64), "doc_id": chunk["doc_id"].take(texts), "position": positions}
-
     def _chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Each chain with the excerpts of both documents that its alignment can reach, and its matches within them."""
-        for batch in batches:
+        reach = max(REACH, 2 * self.min_words)
+        source_reach = reach + self._drift
+        for chunk in chunks(batches, "matches"):
             rows = []
-            for doc_id, source_id, matches in self._matches(batch):
+            for doc_id, source_id, matches in self._regions(merged(from_binary(chunk["matches"], MATCH)[0])):
                 for chain in chains(matches, self.gap_cost):
-                    start, source_start = max(chain[0].start - REACH, 0), max(chain[0].source_start - REACH, 0)
+                    start, source_start = max(chain[0].start - reach, 0), max(chain[0].source_start - source_reach, 0)
                     within = (np.array(chain) - (start, source_start, 0)).astype(np.int32).tobytes()
-                    end, source_end = chain[-1].end + REACH, chain[-1].source_end + REACH
+                    end, source_end = chain[-1].end + reach, chain[-1].source_end + source_reach
                     rows.append((doc_id, source_id, start, end, source_start, source_end, within))
             if rows:
                 yield dict(zip((*_SPAN_NAMES, "matches"), zip(*rows)))
 
-    def _matches(self, batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[Match]]]:
-        """The matches with each source in each region of a document whose seeds span half a passage or more."""
-        rows = owners_of(batch["anchors"].value_lengths().to_numpy())
-        fields = [field.to_numpy() for field in batch["anchors"].flatten().flatten()]
-        order = np.argsort(rows << 32 | fields[0])
-        positions, sources, source_positions = (field[order] for field in fields)
-        gaps = np.diff(positions, prepend=0) - self.seed_words
-        opens_region = starts_run(rows) | (gaps > self.max_gap)
-        leaves_diagonal = starts_run(sources) | starts_run(source_positions - positions)
-        firsts = np.flatnonzero(opens_region | (gaps > 0) | leaves_diagonal)
-        starts, ends = positions[firsts], positions[np.append(firsts[1:], len(rows)) - 1] + self.seed_words
-        table = np.column_stack([sources[firsts], starts, source_positions[firsts], ends - starts])
-
-        bounds = np.append(np.flatnonzero(opens_region[firsts]), len(firsts))
-        wide = np.flatnonzero(2 * (ends[bounds[1:] - 1] - starts[bounds[:-1]]) >= self.min_words)
-        doc_ids = batch["doc_id"].to_numpy()[rows[firsts[bounds[wide]]]]
-        for doc_id, first, stop in zip(doc_ids.tolist(), bounds[wide], bounds[wide + 1]):
-            by_source = defaultdict(list)
-            for source_id, *match in table[first:stop].tolist():
-                by_source[source_id].append(Match(*match))
-            for source_id, matches in by_source.items():
-                yield doc_id, source_id, matches
+    def _regions(self, matches: np.ndarray) -> Iterator[tuple[int, int, list[Match]]]:
+        """The matches with each source in each region of a document."""
+        matches = self._without_lone_phrases(self._without_echoes(matches))
+        matches = matches.take(np.lexsort([matches[name] for name in ("start", "source_id", "doc_id")]))
+        pairs = np.cumsum(starts_run(matches["doc_id"]) | starts_run(matches["source_id"]))
+        firsts = np.flatnonzero(_follows_gap(matches, pairs, self.max_gap)).tolist()
+        table = np.column_stack([matches["start"], matches["start"] + matches["diagonal"], matches["length"]]).tolist()
+        ids = matches[["doc_id", "source_id"]][firsts].tolist()
+        for (doc_id, source_id), first, stop in zip(ids, firsts, [*firsts[1:], len(table)]):
+            yield doc_id, source_id, [Match(*match) for match in table[first:stop]]
+
+    def _without_echoes(self, matches: np.ndarray) -> np.ndarray:
+        """A phrase said over and over matches the same words of its source once per period.
+
+        Of those short matches the first and the last stay. The minimizers cover the words between them.
+        """
+        keys = matches["start"] + matches["diagonal"], matches["source_id"], matches["doc_id"]
+        order = np.lexsort([matches["start"], *keys])
+        targets = np.cumsum(np.logical_or.reduce([starts_run(key[order]) for key in keys]))
+        opens = _follows_gap(matches.take(order), targets, -1)
+        kept = matches["length"] >= self.seed_words
+        kept[order[opens | np.roll(opens, -1)]] = True
+        return matches.compress(kept)
+
+    def _without_lone_phrases(self, matches: np.ndarray) -> np.ndarray:
+        """Merged matches, less any under ``seed_words`` that is all that its source has near that place and diagonal.
+
+        An edit spoils at most k k-mers, so a passage shares more with its source than one such phrase.
+        """
+        width, lengths = self._short_seed_words, range(self.min_words, 2 * self.min_words)
+        assured = min(length - width * allowed_edits(length, self.min_identity) for length in lengths)
+        apart = np.diff(matches["diagonal"], prepend=0) > self._drift
+        bands = np.cumsum(starts_run(matches["doc_id"]) | starts_run(matches["source_id"]) | apart)
+        matches = matches.take(np.argsort(bands << 32 | matches["start"], kind="stable"))
+        opens = _follows_gap(matches, bands, 2 * self.min_words)
+        firsts, starts = np.flatnonzero(opens), matches["start"] + matches["diagonal"]
+        spans = np.maximum.reduceat(starts + matches["length"], firsts) - np.minimum.reduceat(starts, firsts)
+        return matches[(spans >= min(self.seed_words, assured))[np.cumsum(opens) - 1]]
 
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "words"):
@@ -154,9 +171,20 @@ class PassageFinder:
                 chain = [Match(*match) for match in np.frombuffer(pair["matches"], np.int32).reshape(-1, 3).tolist()]
                 words, source = np.frombuffer(pair["words"], _WORD), np.frombuffer(pair["source"], _WORD)
                 shifts = pair["start"], pair["start"], pair["source_start"], pair["source_start"], 0
-                for part in align(chain, words, source, self.min_identity):
+                for part in self._parts(chain, words, source):
                     rows.append((pair["doc_id"], pair["source_id"], *map(sum, zip(part, shifts))))
-            yield dict(zip((*_SPAN_NAMES, "edits"), zip(*rows)))
+            if rows:
+                yield dict(zip((*_SPAN_NAMES, "edits"), zip(*rows)))
+
+    def _parts(self, chain: list[Match], words: np.ndarray, source: np.ndarray) -> Iterator[Alignment]:
+        """A chain's alignments. They stop where edits crowd, so a short one may yet lie within a passage."""
+        for part in align(chain, words, source, self.min_identity):
+            if part.end - part.start < self.min_words:
+                inside = (match for match in chain if part.start <= match.start < part.end)
+                found = (passage_through(match, words, source, self.min_words, self.min_identity) for match in inside)
+                part = next(filter(None, found), part)
+            if part.end - part.start >= min(self.seed_words, self.min_words):
+                yield part
 
     def _in_passages(self, alignments: DataFrame) -> DataFrame:
         """The alignments that, with those they overlap, cover at least ``min_words``."""
@@ -170,6 +198,12 @@ class PassageFinder:
         return spanned.where(F.col("passage_end") - F.col("passage_start") >= self.min_words).drop("opens", "passage")
 
 
+def _follows_gap(matches: np.ndarray, groups: np.ndarray, gap: int) -> np.ndarray:
+    """Of matches in order of group and start, those that open a group or lie over ``gap`` words past all before."""
+    starts = (groups << 32) + matches["start"]
+    return starts - np.append(0, np.maximum.accumulate(starts + matches["length"]))[:-1] > gap
+
+
 def _hash_words(chunk: pa.RecordBatch) -> Columns:
     words = Words.split(chunk["text"])
     return {"doc_id": chunk["doc_id"], "words": as_binary(words.hashes.astype(_WORD), words.offsets)}

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -80,6 +81,23 @@ def test_an_edited_passage_is_aligned_to_its_true_ends(spark, configure):
     assert bag(found, "*") == {(2, 1, 25, 146, 10, 130, 8, 25, 146): 1}
 
 
+def test_every_passage_within_the_allowed_edits_is_found(spark):
+    # The passages and their edits are made up for the test.
+    rng = random.Random(0)
+    cases = [(120, range(7, 119, 8)), (101, range(4, 100, 5)), (50, range(3, 49, 5)), (50, range(1, 11))]
+    for length in (50, 60, 100):
+        cases += [(length, rng.sample(range(1, length - 1), length * share // 100)) for share in (10, 15, 20) * 10]
+    beyond = [(50, range(3, 47, 4)), (49, [20])]
+    rows = []
+    for number, (length, places) in enumerate(cases + beyond, 1):
+        passage = prose(("passage", number), length)
+        for doc_id, words in ((-number, passage), (number, edited(passage, places, number))):
+            rows.append((doc_id, " ".join(prose(("before", doc_id), 30) + words + prose(("after", doc_id), 30))))
+    found = PassageFinder().cut(documents(spark, rows)).where("n_repeated_words > 0").collect()
+    assert sorted(row.doc_id for row in found) == list(range(1, len(cases) + 1))
+    assert all(30 <= start and end <= 30 + cases[row.doc_id - 1][0] for row in found for start, end in row.passages)
+
+
 def test_a_passage_is_found_although_its_parts_appeared_earlier(spark):
     passage = prose("parts", 60)
     texts = [passage[:40], passage[20:], passage, prose(1, 9) + passage]
