@@ -8,19 +8,21 @@
 3. Each chain is aligned word by word with its source, which bridges edits and finds the true ends.
 4. Where overlapping alignments cover enough words, that passage is cut. They may have different sources,
    since parts of a passage may have appeared before the whole.
+5. Such a part can draw all of a passage's seeds to itself. So every run of ``min_words`` is matched with its
+   own first occurrence as well, and no exact repeat stays.
 
 Texts aren't shuffled for this; the hashed words of the documents that have chains are.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.kernels.arrays import as_binary, from_binary, starts_run
+from flagfall.llm.kernels.arrays import as_binary, from_binary, owners_of, starts_run
 from flagfall.llm.kernels.chaining import REACH, Alignment, Match, align, allowed_edits, chains, passage_through
 from flagfall.llm.kernels.words import Words
 from flagfall.llm.seed_matches import MATCH, SeedMatcher, merged
@@ -99,8 +101,7 @@ class PassageFinder:
         texts = texts.where(F.col("doc_id").isNotNull())
         matcher = SeedMatcher.of(texts)
         matched = matcher.of_every_run(self._short_seed_words).union(matcher.of_minimizers(self.seed_words))
-        matched = matched.groupBy("doc_id").agg(F.listagg("matches").alias("matches"))
-        chained = stored(map_partitions(matched, self._chain, f"{_SPANS}, matches binary"))
+        chained = stored(map_partitions(_per_document(matched), self._chain, f"{_SPANS}, matches binary"))
 
         involved = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
         wanted = texts.join(lookup(involved), "doc_id", "left_semi")
@@ -108,7 +109,13 @@ class PassageFinder:
         paired = chained.join(words, "doc_id").withColumn("words", _excerpt("words", "start", "end"))
         paired = paired.join(words.toDF("source_id", "source"), "source_id")
         paired = paired.withColumn("source", _excerpt("source", "source_start", "source_end"))
-        return self._in_passages(map_partitions(paired, self._align, f"{_SPANS}, edits int"))
+        aligned = stored(map_partitions(paired, self._align, f"{_SPANS}, edits int"))
+
+        # Both holders of an exact repeat have its seeds, so each has a chain or is the source of one.
+        repeats = _per_document(replace(matcher, texts=wanted).of_every_run(self.min_words))
+        spans = F.sort_array(F.collect_set(F.struct("passage_start", "passage_end"))).alias("passages")
+        repeats = repeats.join(self._in_passages(aligned).groupBy("doc_id").agg(spans), "doc_id", "left")
+        return self._in_passages(aligned.union(map_partitions(repeats, _uncovered, aligned.schema)))
 
     def _chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Each chain with the excerpts of both documents that its alignment can reach, and its matches within them."""
@@ -198,6 +205,24 @@ class PassageFinder:
         return spanned.where(F.col("passage_end") - F.col("passage_start") >= self.min_words).drop("opens", "passage")
 
 
+def _per_document(matched: DataFrame) -> DataFrame:
+    return matched.groupBy("doc_id").agg(F.listagg("matches").alias("matches"))
+
+
+def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """As alignments without edits, the ``matches`` that don't lie within one of their document's ``passages``."""
+    for batch in batches:
+        matches, offsets = from_binary(batch["matches"], MATCH)
+        starts = (owners_of(np.diff(offsets)) << 32) + matches["start"]
+        rows = owners_of(batch["passages"].value_lengths().fill_null(0).to_numpy()) << 32
+        passage_starts, passage_ends = (rows + field.to_numpy() for field in batch["passages"].flatten().flatten())
+        reached = np.append(0, passage_ends)[np.searchsorted(passage_starts, starts, "right")]
+        left = merged(matches.compress(starts + matches["length"] > reached))
+        start, source_start, length = left["start"], left["start"] + left["diagonal"], left["length"]
+        spans = left["doc_id"], left["source_id"], start, start + length, source_start, source_start + length
+        yield {**dict(zip(_SPAN_NAMES, map(np.copy, spans))), "edits": np.zeros(len(left), np.int32)}
+
+
 def _follows_gap(matches: np.ndarray, groups: np.ndarray, gap: int) -> np.ndarray:
     """Of matches in order of group and start, those that open a group or lie over ``gap`` words past all before."""
     starts = (groups << 32) + matches["start"]

@@ -105,6 +105,20 @@ def test_a_passage_is_found_although_its_parts_appeared_earlier(spark):
     assert cut.where("doc_id = 3").select("passages", "source_ids").collect() == [([(9, 69)], [0, 1])]
 
 
+def test_an_exact_repeat_is_found_although_a_shorter_quotation_came_first(spark):
+    # The passages and their quotations are made up for the test.
+    texts, expected = [], {}
+    for number, (length, skipped) in enumerate([(50, 0), (50, 1), (51, 1), (55, 3)] * 10):
+        passage = prose(("quoted", number), length)
+        for words in (passage[skipped : skipped + 49], passage, passage):
+            texts.append(prose(("before", len(texts)), 9) + words + prose(("after", len(texts)), 9))
+        expected[len(texts) - 1] = [(9, 9 + length)]
+    cut = PassageFinder().cut(documents(spark, enumerate(map(" ".join, texts))))
+    found = cut.where("n_repeated_words > 0").collect()
+    assert {row.doc_id: row.passages for row in found} == expected
+    assert all(row.doc_id - 1 in row.source_ids for row in found)
+
+
 def test_short_quotations_that_merely_follow_each_other_are_no_passage(spark):
     texts = [sentence(1, 30), sentence(2, 30), f"{sentence(1, 30)} {sentence(2, 30)}"]
     assert PassageFinder().alignments(documents(spark, enumerate(texts))).isEmpty()
