@@ -204,6 +204,13 @@ def test_an_unordered_input_splits_into_any_two_sets(spark):
     assert model.predict([np.arange(6)]).tolist() == [1, 0, 0, 1, 1, 0]
 
 
+def test_rare_values_have_their_own_bins_however_many_rows_there_are(spark):
+    rows = spark.range(400_000).selectExpr("if(id < 300, id, 0) AS zone", "if(id < 40, id, 0) AS seats", "id")
+    examples = Examples.of(rows.withColumn("fee", F.lit(1.0)), ["zone", "seats", "id"], "fee")
+    zones, seats, ids = examples.fit(replace(FEW_TREES, trees=1, depth=1), unordered=["zone"]).binning.edges
+    assert (zones.tolist(), seats.tolist(), len(ids)) == (list(range(300)), list(range(40)), FEW_TREES.bins)
+
+
 def test_the_saved_trees_predict_what_the_fitted_ones_do_even_at_a_threshold(spark, split, booster):
     trees = TreeEnsemble.from_arrow(booster.as_ensemble(spark).toArrow())
     on_distance = trees.threshold[trees.feature == FARE_INPUTS.index("trip_distance")]
