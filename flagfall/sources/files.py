@@ -10,6 +10,12 @@ from typing import Any
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# A task of a partitioned write buffers one row group for each file that it has open. If it meets this
+# many partitions, Spark sorts the rest of its rows instead, on disk if need be.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 32
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -49,6 +55,17 @@ def marked_overwrite(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+def partitioned(spark: SparkSession, writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+    """``partitionBy`` that passes each row on to its file, where Spark would first gather and sort a task's rows.
+
+    Unless the session has its own ``OPEN_FILES_SETTING``, it gets one. That stays, because Spark reads it
+    both to plan and to run a write, and another thread may be between the two.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    return writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*columns)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a ``marked_overwrite`` of ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

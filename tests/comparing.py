@@ -1,13 +1,15 @@
 """Comparing Spark results with each other and with DuckDB's, whatever the order of their rows."""
 
 import io
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.sources.inputs import INPUT_SCHEMAS
 
@@ -54,3 +56,20 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def partitioned_writes(spark: SparkSession) -> Iterator[list[bool]]:
+    """After the block, whether each partitioned write in it sorted its rows, starting from Spark's default."""
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(latest.apply, range(latest.size()))}
+
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    earlier, sorts = plans(), []
+    yield sorts
+    written = [plan for number, plan in plans().items() if number not in earlier and "__partition_columns" in plan]
+    sorts += [bool(re.search(r"WriteFiles \(\d+\)\n\W*Sort ", plan)) for plan in written]
