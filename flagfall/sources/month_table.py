@@ -122,7 +122,7 @@ class MonthTable:
     def _append(self, rows: DataFrame) -> None:
         # With an attempt number of its own, the write can't commit what a crashed one has left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        writer.mode("append").partitionBy(*SOURCE_MONTH).parquet(self.path)
+        files.partitioned(rows.sparkSession, writer.mode("append"), *SOURCE_MONTH).parquet(self.path)
 
     def _rewrite(self, kept: DataFrame, rows: DataFrame, months: Collection[Month], staging: str) -> None:
         """Replace months by ``kept`` and ``rows``. The kept rows are saved first, to survive a stop in mid-swap."""
@@ -147,7 +147,7 @@ class MonthTable:
 def _write_by_month(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
     """Each task writes the rows it has, so a month of any size needs no shuffle."""
     writer = files.marked_overwrite(rows).option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(*SOURCE_MONTH).parquet(folder)
+    files.partitioned(rows.sparkSession, writer, *SOURCE_MONTH).parquet(folder)
 
 
 def _convert_or_fail(name: str, given_type: str, stored_type: str) -> str:
