@@ -14,8 +14,9 @@ from flagfall.concurrency import concurrently
 from flagfall.errors import EmptyInputError
 from flagfall.functions.keys import in_source_months
 from flagfall.operators import routes
+from flagfall.operators.relational import in_shares
 from flagfall.operators.routes import RouteStatistics
-from flagfall.schemas import SOURCE_MONTH, Month
+from flagfall.schemas import SOURCE_MONTH, ZONE_PAIR, Month
 from flagfall.sources.warehouse import Warehouse
 
 MONTHLY_COUNTS = "monthly_route_counts"
@@ -56,5 +57,8 @@ def _publish(warehouse: Warehouse, statistics: RouteStatistics) -> RouteStatisti
 
 
 def _monthly_counts(trips: DataFrame) -> DataFrame:
+    """Few trips of a file share a route and a value, so a task that counted a whole file would hold most of it."""
+    route = [*SOURCE_MONTH, *ZONE_PAIR]
+    shares = in_shares(trips.select(*route, *routes.MEASURED_COLUMNS), route)
     # Rebalancing keeps a month's counts in few files, and still spreads a large month over many tasks.
-    return routes.route_counts(trips, SOURCE_MONTH).hint("rebalance", *SOURCE_MONTH)
+    return routes.route_counts(shares, ["share", *SOURCE_MONTH]).drop("share").hint("rebalance", *SOURCE_MONTH)

@@ -1,5 +1,6 @@
-"""General building blocks: size-checked broadcasts, costly columns and top-k reports."""
+"""General building blocks: size-checked broadcasts, costly columns, bounded tasks and top-k reports."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.flagfall.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+# Where nearly every row is a group of its own, a task's memory follows its rows. It then gets about so many.
+ROWS_PER_TASK = 500_000
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark the small side of a join for broadcast, but only if its size is known to allow it.
@@ -35,6 +39,26 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep each within ``ROWS_PER_TASK``, and the cluster busy unless the rows fit into one."""
+    return max(math.ceil(row_count / ROWS_PER_TASK), task_slots(spark)) if row_count > ROWS_PER_TASK else 1
+
+
+def in_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the rows out to tasks of about ``ROWS_PER_TASK``, and add the task's number as ``share``.
+
+    Rows with equal ``keys`` stay together, unless they are too many for one task: then they are spread by
+    their other values. Grouping by ``share`` and anything else needs no further shuffle.
+    """
+    digest = F.xxhash64(*keys)
+    sizes = rows.groupBy(digest.alias("digest")).count()
+    too_large = F.when(F.col("count") > ROWS_PER_TASK, F.col("digest"))
+    total, hot = sizes.agg(F.sum("count"), F.collect_list(too_large)).first()
+    tasks = tasks_for(rows.sparkSession, total or 0)
+    share = F.pmod(F.when(digest.isin(hot), F.xxhash64(*rows.columns)).otherwise(digest), F.lit(tasks))
+    return rows.withColumn("share", share.cast("int")).repartitionById(tasks, "share")
+
+
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1 in ``position``.
 

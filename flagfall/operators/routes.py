@@ -27,6 +27,7 @@ MAX_ZONE_ID = 263
 DISTANCE = "trip_distance"
 TOLLS = "tolls_amount"
 MEASURES = (DISTANCE, TOLLS, TARGET)
+MEASURED_COLUMNS = (DISTANCE, TOLLS, "total_amount", "tip_amount")
 LEVELS = {"pair": ZONE_PAIR, "borough": (*BOROUGH_PAIR, "zones_listed"), "global": ()}
 
 
