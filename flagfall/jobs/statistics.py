@@ -14,7 +14,7 @@ from flagfall.concurrency import concurrently
 from flagfall.errors import EmptyInputError
 from flagfall.functions.keys import in_source_months
 from flagfall.operators import routes
-from flagfall.operators.relational import in_shares
+from flagfall.operators.relational import in_shares, tasks_for
 from flagfall.operators.routes import RouteStatistics
 from flagfall.schemas import SOURCE_MONTH, ZONE_PAIR, Month
 from flagfall.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ TABLE_NAMES = tuple(field.name for field in fields(RouteStatistics))
 def publish_route_statistics(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> RouteStatistics:
     """Fully replace the zone pair, borough pair and global tables, from trips with their source month."""
     warehouse.month_table(MONTHLY_COUNTS).replace_all(_monthly_counts(trips))
-    return _publish(warehouse, RouteStatistics.from_counts(warehouse.table(MONTHLY_COUNTS), zones))
+    return _publish(warehouse, _over_all_months(warehouse.table(MONTHLY_COUNTS), zones))
 
 
 def refresh_route_statistics(
@@ -56,6 +56,12 @@ def _publish(warehouse: Warehouse, statistics: RouteStatistics) -> RouteStatisti
     return RouteStatistics(*concurrently(warehouse.spark, *writes))
 
 
+def _over_all_months(counts: DataFrame, zones: DataFrame) -> RouteStatistics:
+    """A value has about one count per route and month, and each level adds them up in the task that holds them."""
+    tasks = tasks_for(counts.sparkSession, counts.count())
+    return RouteStatistics.from_counts(counts.repartition(tasks, "measure", "value"), zones)
+
+
 def _monthly_counts(trips: DataFrame) -> DataFrame:
     """Few trips of a file share a route and a value, so a task that counted a whole file would hold most of it."""
     route = [*SOURCE_MONTH, *ZONE_PAIR]

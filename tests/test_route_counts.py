@@ -40,3 +40,23 @@ def test_trips_are_counted_only_once_they_are_in_shares(trips):
     assert steps == ["Exchange", "HashAggregate", "HashAggregate", "Exchange"]
     added = counts.groupBy(counts.drop("n").columns).agg(F.sum("n").alias("n"))
     assert_same_rows(added, routes.route_counts(trips, SOURCE_MONTH))
+
+
+@pytest.fixture
+def largest_tasks(monkeypatch):
+    """Each time that counts are added up into levels, the most rows that one task gets."""
+    sizes, roll_up = [], routes.roll_up
+
+    def watched(counts, *levels, **keys):
+        sizes.append(max(task_sizes(counts)))
+        return roll_up(counts, *levels, **keys)
+
+    monkeypatch.setattr(routes, "roll_up", watched)
+    return sizes
+
+
+def test_publishing_adds_up_the_stored_counts_in_bounded_tasks(warehouse, trips, zones, configure, largest_tasks):
+    configure("spark.sql.files.minPartitionNum", 1)
+    published = statistics.publish_route_statistics(warehouse, trips, zones)
+    assert largest_tasks[0] < 1.5 * ROWS_PER_TASK
+    assert_same_rows(published.stacked(), routes.RouteStatistics.of(trips, zones).stacked())
