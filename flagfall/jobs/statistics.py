@@ -39,7 +39,7 @@ def refresh_route_statistics(
     before = published_statistics(warehouse).zone_pair_stats
     counts = warehouse.month_table(MONTHLY_COUNTS)
     counts.replace_months(_monthly_counts(trips.where(in_source_months(changed))), changed)
-    fresh = RouteStatistics.from_counts(counts.read(), zones)
+    fresh = _over_all_months(counts.read(), zones)
     changes = warehouse.report("zone_pair_changes", routes.pair_changes(before, fresh.zone_pair_stats))
     _publish(warehouse, fresh)
     return changes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.jobs import statistics
 from flagfall.operators import relational, routes
-from flagfall.schemas import SOURCE_MONTH, ZONE_PAIR
+from flagfall.schemas import SOURCE_MONTH, ZONE_PAIR, Month
 from tests.builders import clean_frame, column, metered_trips, trip
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -60,3 +60,12 @@ def test_publishing_adds_up_the_stored_counts_in_bounded_tasks(warehouse, trips,
     published = statistics.publish_route_statistics(warehouse, trips, zones)
     assert largest_tasks[0] < 1.5 * ROWS_PER_TASK
     assert_same_rows(published.stacked(), routes.RouteStatistics.of(trips, zones).stacked())
+
+
+def test_refreshing_adds_up_the_stored_counts_in_bounded_tasks(warehouse, trips, zones, configure, largest_tasks):
+    configure("spark.sql.files.minPartitionNum", 1)
+    statistics.publish_route_statistics(warehouse, trips.where("processing_month <> '02'"), zones)
+    statistics.refresh_route_statistics(warehouse, trips, zones, [Month.of(2025, 2)])
+    assert largest_tasks[1] < 1.5 * ROWS_PER_TASK
+    refreshed = statistics.published_statistics(warehouse)
+    assert_same_rows(refreshed.stacked(), routes.RouteStatistics.of(trips, zones).stacked())
